@@ -1,0 +1,61 @@
+"""Handing rows to NumPy inside tasks, a batch at a time."""
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+MatrixFunction = Callable[[np.ndarray], np.ndarray]
+
+
+def to_matrix(vectors: pa.Array, width: int) -> np.ndarray:
+    """A batch of equally long arrays as a matrix with a row for each, and NaN for null."""
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), width)
+
+
+def map_to_number(function: MatrixFunction, values: list[Column]) -> Column:
+    """Apply a function from an (n, len(values)) matrix to n numbers. NaN comes back as null."""
+    width = len(values)
+
+    @F.arrow_udf("double")
+    def numbers(vectors: pa.Array) -> pa.Array:
+        return pa.array(function(to_matrix(vectors, width)), from_pandas=True)
+
+    return numbers(F.array(*values).cast("array<double>"))
+
+
+def map_to_vector(function: MatrixFunction, values: list[Column]) -> Column:
+    """Apply a function from an (n, len(values)) matrix to an (n, k) matrix."""
+    width = len(values)
+
+    @F.arrow_udf("array<double>")
+    def vectors(inputs: pa.Array) -> pa.Array:
+        result = function(to_matrix(inputs, width))
+        offsets = np.arange(len(result) + 1, dtype=np.int32) * result.shape[1]
+        return pa.ListArray.from_arrays(offsets, pa.array(result.ravel(), from_pandas=True))
+
+    return vectors(F.array(*values).cast("array<double>"))
+
+
+def sum_over_batches(rows: DataFrame, function: MatrixFunction, shape: tuple) -> np.ndarray:
+    """Add up an array of fixed `shape` that `function` computes from each batch of `rows`.
+
+    The function gets a matrix of all the columns, which must be numeric. Each task emits a single
+    partial sum, and Spark adds these up cell by cell.
+    """
+    n_cells = int(np.prod(shape))
+
+    def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = np.zeros(shape)
+        for batch in batches:
+            columns = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
+            cells += function(np.array(columns, dtype=float).T)
+        yield pa.record_batch({"cell": np.arange(n_cells), "value": cells.ravel()})
+
+    partials = rows.mapInArrow(partial_sum, "cell bigint, value double")
+    sums = partials.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
+    result = np.zeros(n_cells)
+    result[sums["cell"].to_numpy()] = sums["value"].to_numpy()
+    return result.reshape(shape)

@@ -1,0 +1,51 @@
+"""Shared readings of the prediction history and the account reviews.
+
+Each of them reduces to one row per customer, or per customer and run, with an aggregate. Windows
+and joins that follow therefore see few rows of any one customer, however many it had.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from holdfast.operators.skew import join_unique
+from holdfast.schema import KEY, PREDICTION, PROBABILITY
+
+# A prediction is judged by what the customer does within this many days after its run.
+HORIZON_DAYS = 30
+
+
+def valid_scores(runs: DataFrame) -> DataFrame:
+    """The rows whose probability lies from 0 to 1."""
+    return runs.where(F.col(PROBABILITY).between(0, 1))
+
+
+def valid_labels(runs: DataFrame) -> DataFrame:
+    """The rows that name a customer and have label 0 or 1."""
+    return runs.where(F.isnotnull(KEY) & F.col(PREDICTION).isin(0, 1))
+
+
+def valid_reviews(reviews: DataFrame) -> DataFrame:
+    """The account reviews that name a customer and say whether the customer had left."""
+    return reviews.where(F.isnotnull(KEY) & F.col("churned").isin(0, 1))
+
+
+def current_scores(runs: DataFrame) -> DataFrame:
+    """Each customer's latest valid probability, the greatest on ties, with its `run_ts`."""
+    return (
+        valid_scores(runs)
+        .where(F.isnotnull(KEY))
+        .groupBy(KEY)
+        .agg(F.max(F.struct("run_ts", PROBABILITY)).alias("latest"))
+        .select(KEY, "latest.*")
+    )
+
+
+def run_labels(runs: DataFrame) -> DataFrame:
+    """Each customer's `label` in each run: the greatest, if the run has several."""
+    return valid_labels(runs).groupBy(KEY, "run_ts").agg(F.max(PREDICTION).alias("label"))
+
+
+def with_outcome(rows: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The rows of reviewed customers, with `outcome` 1 if any review found the customer gone."""
+    outcomes = valid_reviews(reviews).groupBy(KEY).agg(F.max("churned").alias("outcome"))
+    return join_unique(rows, outcomes, KEY)
