@@ -104,7 +104,7 @@ class FeatureFit:
 
     def feature(self, column: str) -> Column:
         """A plain feature from its raw column. Values outside the fitted range are not clipped."""
-        value = self.roles.cleaned(column, keep_unknown=True)
+        value = self.roles.cleaned(column, unknown="keep")
         return min_max_scale(value, *self.ranges[column]) if column in self.ranges else value
 
     def indicator_columns(self) -> list[Column]:

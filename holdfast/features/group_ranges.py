@@ -25,13 +25,12 @@ def measure_ranges(drops: DataFrame) -> DataFrame:
 
 
 def with_own_ranges(drops: DataFrame) -> tuple[DataFrame, dict[str, tuple[Column, Column]]]:
-    """The kept records with their drop's ranges, and each measure's bounds as expressions.
+    """All records with their drop's ranges, and each measure's bounds as expressions.
 
     A window over the drop would move a whole file to one task. This joins one small row per drop.
     """
     bounds = {name: (_range_of(name).min_value, _range_of(name).max_value) for name in MEASURES}
-    ranges = broadcast_if_small(_ranges_by_drop(drops))
-    return first_per_drop(drops).join(ranges, "drop_ts"), bounds
+    return drops.join(broadcast_if_small(_ranges_by_drop(drops)), "drop_ts"), bounds
 
 
 def _range_of(measure: str) -> Column:
@@ -39,7 +38,7 @@ def _range_of(measure: str) -> Column:
 
 
 def _ranges_by_drop(drops: DataFrame) -> DataFrame:
-    numbers = [CUSTOMER_ROLES.model_value(name).alias(name) for name in MEASURES]
+    numbers = drops.withColumns({name: CUSTOMER_ROLES.model_value(name) for name in MEASURES})
     ranges = [
         F.struct(
             F.count(name).alias("n_values"),
@@ -48,5 +47,4 @@ def _ranges_by_drop(drops: DataFrame) -> DataFrame:
         ).alias(f"{name}_range")
         for name in MEASURES
     ]
-    kept = first_per_drop(drops, MEASURES)
-    return kept.select("drop_ts", *numbers).groupBy("drop_ts").agg(*ranges)
+    return first_per_drop(numbers, MEASURES).groupBy("drop_ts").agg(*ranges)

@@ -4,13 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType, StringType
+from pyspark.sql.types import FractionalType
 
 from holdfast.errors import require_columns
 from holdfast.functions.arrays import all_of, total
 from holdfast.functions.numbers import finite, parse_number
 from holdfast.functions.text import named, recode
-from holdfast.schema import KEY
+from holdfast.schema import KEY, TEXT
 
 
 def feature_names(features: DataFrame) -> list[str]:
@@ -26,7 +26,7 @@ def feature_values(features: DataFrame, names: Sequence[str]) -> list[Column]:
 
     def value(name: str) -> Column:
         column, data_type = named(name), types[name.lower()]
-        if isinstance(data_type, StringType):
+        if data_type == TEXT:
             return recode(column, {"0": 0.0, "1": 1.0}, parse_number(column))
         number = column.cast("double")
         return finite(number) if isinstance(data_type, FractionalType) else number
@@ -45,12 +45,11 @@ def feature_matrix(features: DataFrame) -> DataFrame:
 
 
 def complete_rows(features: DataFrame) -> DataFrame:
-    """The rows in which no feature is missing, with every feature as a double."""
+    """The rows in which no feature is missing, with text features read as numbers."""
     names = feature_names(features)
-    values = feature_values(features, names)
-    return features.where(all_of(value.isNotNull() for value in values)).select(
-        KEY, *[value.alias(name) for name, value in zip(names, values)]
-    )
+    values = dict(zip(names, feature_values(features, names)))
+    parsed = {name: values[name] for name in names if features.schema[name].dataType == TEXT}
+    return features.where(all_of(map(F.isnotnull, values.values()))).withColumns(parsed)
 
 
 def feature_means(complete: DataFrame, names: Sequence[str]) -> list[float]:

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from holdfast import schema
 from holdfast.functions.numbers import finite, parse_integer, parse_number
 from holdfast.functions.text import named, recode, without_spaces
 
+UnknownWords = Literal["number", "keep", "error"]
+
 
 @dataclass(frozen=True)
 class ColumnRoles:
@@ -56,22 +59,27 @@ class ColumnRoles:
     def words(self, column: str) -> dict[str, int]:
         """Every wording that an encoded column understands, with its number."""
         codes, synonyms = self.codes[column], self.synonyms.get(column, {})
-        return {**codes, **{word: codes[plain] for word, plain in synonyms.items() if plain in codes}}
+        others = {word: codes[plain] for word, plain in synonyms.items() if plain in codes}
+        return {**codes, **others}
 
     def encoded_text(self, column: str) -> Column:
         """Known words as their digits. Other text stays, so that it can still be inspected."""
         digits = {word: str(code) for word, code in self.words(column).items()}
         return recode(named(column), {**self.synonyms.get(column, {}), **digits}, named(column))
 
-    def cleaned(self, column: str, keep_unknown: bool) -> Column:
-        """A column after its role. Unknown words stay text or, if not kept, are read as integers."""
-        if column in self.codes and keep_unknown:
-            return self.encoded_text(column)
-        if column in self.codes:
-            return recode(named(column), self.words(column), parse_integer(named(column)))
+    def cleaned(self, column: str, unknown: UnknownWords) -> Column:
+        """A column after its role; see `clean` for what becomes of unknown words."""
+        raw = named(column)
         if column in (*self.integers, *self.decimals, *self.scaled):
             return self.number(column)
-        return self.standardized(column)
+        if column not in self.codes:
+            return self.standardized(column)
+        if unknown == "keep":
+            return self.encoded_text(column)
+        if unknown == "number":
+            return recode(raw, self.words(column), parse_integer(raw))
+        complaint = F.raise_error(F.concat(F.lit(f"unknown value in {column}: "), raw))
+        return recode(raw, self.words(column), F.when(raw.isNotNull(), complaint))
 
     def model_value(self, column: str) -> Column:
         """A column as a model sees it before scaling. Unknown words count if they are numbers."""
@@ -79,9 +87,13 @@ class ColumnRoles:
             return recode(named(column), self.words(column), parse_number(named(column)))
         return self.number(column).cast("double")
 
-    def clean(self, rows: DataFrame, keep_unknown: bool = False) -> DataFrame:
-        """Convert every column in one projection. No row is dropped and no value is an error."""
-        return rows.select(*[self.cleaned(name, keep_unknown).alias(name) for name in rows.columns])
+    def clean(self, rows: DataFrame, unknown: UnknownWords = "number") -> DataFrame:
+        """Convert every column in one projection, without dropping a row.
+
+        An unknown word in an encoded column is read as an integer, or else null ('number'). It
+        can instead stay, which leaves the column text ('keep'), or stop the job ('error').
+        """
+        return rows.select(*[self.cleaned(name, unknown).alias(name) for name in rows.columns])
 
     def is_unmapped(self, column: str) -> Column:
         """Whether an encoded column holds text that is not one of its words. Null for null."""

@@ -22,9 +22,11 @@ def finite(value: Column) -> Column:
     return F.when(is_finite(value), value)
 
 
-def parse_number(text: Column, data_type: str = "double") -> Column:
+def parse_number(text: Column) -> Column:
     """A finite ASCII decimal, with optional sign, exponent and outer white space, else null."""
-    return F.when(text.rlike(_PADDED_DECIMAL), finite(text.try_cast(data_type)))
+    # x % inf is x itself, but NaN after an overflow. Unlike `finite`, it parses the text once.
+    number = F.nanvl(text.try_cast("double") % math.inf, F.lit(None))
+    return F.when(text.rlike(_PADDED_DECIMAL), number)
 
 
 def parse_integer(text: Column) -> Column:

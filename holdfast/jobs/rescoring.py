@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.models.base import Model
-from holdfast.models.scoring import score_records
+from holdfast.models.scoring import score_drops, score_records
 from holdfast.operators.dedup import first_per_drop
 from holdfast.schema import ATTRIBUTES, KEY
 from holdfast.sinks.files import replace_partitions
@@ -16,9 +16,8 @@ def backfill(drops: DataFrame, model: Model, model_name: str, path: str) -> Data
     The history has a partition per model and drop. Only those in `drops` are replaced, so one
     drop can be redone alone and a repeated backfill leaves the same rows.
     """
-    scores = score_records(first_per_drop(drops), model, ["drop_ts", KEY])
-    named = scores.withColumn("model_name", F.lit(model_name))
-    return replace_partitions(named, path, "model_name", "drop_ts")
+    scores = score_drops(drops, model).withColumn("model_name", F.lit(model_name))
+    return replace_partitions(scores, path, "model_name", "drop_ts")
 
 
 def changed_records(extract: DataFrame, drops: DataFrame) -> DataFrame:

@@ -33,14 +33,3 @@ def forward(layers: Sequence[Layer], rows: np.ndarray) -> np.ndarray:
         sums = np.einsum("ri,ui->ru", np.ascontiguousarray(rows), layer.weights)
         rows = ACTIVATIONS[layer.activation](sums + layer.bias)
     return rows[:, 0]
-
-
-def finish(layers: Sequence[Layer], first_sums: np.ndarray) -> np.ndarray:
-    """The outputs, given the first layer's sums along the last axis.
-
-    Explanations vary one input at a time, which shifts those sums without a new product.
-    """
-    units = ACTIVATIONS[layers[0].activation](first_sums.reshape(-1, first_sums.shape[-1]))
-    for layer in layers[1:]:
-        units = ACTIVATIONS[layer.activation](units @ layer.weights.T + layer.bias)
-    return units.reshape(first_sums.shape[:-1])

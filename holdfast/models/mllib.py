@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.arrays import all_of
+from holdfast.functions.text import named
 from holdfast.models.base import ModelInput
 from holdfast.schema import PREDICTION, PROBABILITY
 
@@ -29,17 +30,14 @@ class PipelineClassifier:
     def predict(
         self, rows: DataFrame, values: Mapping[str, Column], keep: Sequence[str]
     ) -> DataFrame:
-        # The assembler rejects nulls. Incomplete rows pass with zeros and lose their result after.
-        filled = rows.select(
-            *keep,
-            all_of(value.isNotNull() for value in values.values()).alias("_complete"),
-            *[F.coalesce(value, F.lit(0.0)).alias(name) for name, value in values.items()],
-        )
+        inputs = rows.select(*keep, *[value.alias(name) for name, value in values.items()])
+        # Incomplete rows pass through as NaN and lose their result afterwards.
+        scored = self.pipeline.transform(inputs, {self.pipeline.stages[0].handleInvalid: "keep"})
         classifier = self.pipeline.stages[-1]
         outputs = {PREDICTION: F.col(classifier.getPredictionCol()).cast("int")}
         if classifier.hasParam("probabilityCol"):
             outputs[PROBABILITY] = vector_to_array(F.col(classifier.getProbabilityCol()))[1]
-        return self.pipeline.transform(filled).select(
-            *keep,
-            *[F.when(F.col("_complete"), value).alias(name) for name, value in outputs.items()],
+        is_complete = all_of(named(name).isNotNull() for name in values)
+        return scored.select(
+            *keep, *[F.when(is_complete, value).alias(name) for name, value in outputs.items()]
         )

@@ -16,7 +16,8 @@ from holdfast.features.roles import CUSTOMER_ROLES
 from holdfast.functions.numbers import Bound, min_max_scale
 from holdfast.functions.text import indicator, named
 from holdfast.models.base import Model, ModelInput
-from holdfast.schema import KEY, MEASURES
+from holdfast.operators.dedup import keep_first
+from holdfast.schema import KEY, MEASURES, ROW_ID
 
 Ranges = Mapping[str, Sequence[Bound]]
 
@@ -47,17 +48,28 @@ def score_records(
     return model.predict(records, record_inputs(model, ranges), keep)
 
 
-def score_each_drop(drops: DataFrame, model: Model) -> DataFrame:
-    """Score drops as independent runs: each is deduplicated and scaled by its own ranges."""
-    records, ranges = with_own_ranges(drops)
-    return score_records(records, model, ["drop_ts", KEY], ranges)
+def score_drops(drops: DataFrame, model: Model, ranges: Ranges | None = None) -> DataFrame:
+    """One prediction per drop and customer, from the customer's first record in that drop.
+
+    Scoring comes before deduplication. That scores a few rows in vain, but the shuffle then
+    carries two numbers per row instead of twenty texts.
+    """
+    keys = ["drop_ts", KEY]
+    scored = score_records(drops, model, [*keys, ROW_ID], ranges)
+    return keep_first(scored, keys, ROW_ID).drop(ROW_ID)
+
+
+def score_drops_independently(drops: DataFrame, model: Model) -> DataFrame:
+    """Like `score_drops`, but each drop is scaled by its own ranges, as a run of its own is."""
+    records, own_ranges = with_own_ranges(drops)
+    return score_drops(records, model, own_ranges)
 
 
 def record_inputs(model: Model, ranges: Ranges | None = None) -> dict[str, Column]:
     """A model's inputs as expressions over the raw customer columns."""
     if model.inputs is None:
         raise ModelError("a model without named inputs can only score a prepared feature file")
-    return {item.feature: scaled_input(item, raw_input(item), ranges) for item in model.inputs}
+    return {item.feature: _scaled_input(item, ranges) for item in model.inputs}
 
 
 def raw_input(item: ModelInput) -> Column:
@@ -67,8 +79,8 @@ def raw_input(item: ModelInput) -> Column:
     return CUSTOMER_ROLES.model_value(_source(item))
 
 
-def scaled_input(item: ModelInput, value: Column, ranges: Ranges | None = None) -> Column:
-    """`value` scaled as this input needs it: by `ranges` if given, else by its training range."""
+def _scaled_input(item: ModelInput, ranges: Ranges | None) -> Column:
+    value = raw_input(item)
     if ranges is not None and item.category is None and _source(item) in ranges:
         return min_max_scale(value, *ranges[_source(item)])
     if item.low is not None:

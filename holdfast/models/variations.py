@@ -1,31 +1,35 @@
-"""A network's outputs when inputs are swapped for those of a baseline row, on one batch."""
+"""A network's outputs when inputs are swapped for those of a baseline row, on one batch.
 
-from collections.abc import Sequence
+Changing one input only shifts the sums of the first layer, so that product is never redone.
+"""
+
+from collections.abc import Callable, Sequence
+from functools import partial
+from itertools import count
 
 import numpy as np
 
-from holdfast.models.layers import Layer, finish
+from holdfast.models.layers import ACTIVATIONS, Layer, forward
 
-# Rows per step, so that the (inputs, rows, units) arrays stay in the processor's cache.
-_CHUNK_ROWS = 256
+# Rows per step, so that a (units, rows) array stays in the processor's cache.
+_CHUNK_ROWS = 1024
 
-# Pairs of orderings tried before the first look at a row's error, between looks, and at most.
-_FIRST_PAIRS = 8
-_MORE_PAIRS = 4
-_MOST_PAIRS = 100_000
+# With fewer orders than this, the standard error cannot be judged.
+_LEAST_ORDERS = 16
 
 
 def outputs_with_each_replaced(
     layers: Sequence[Layer], baseline: np.ndarray, rows: np.ndarray
 ) -> np.ndarray:
     """A (rows, inputs) matrix of the output when that one input is set to its baseline value."""
-    first = layers[0]
-    outputs = np.empty(rows.shape)
-    for start in range(0, len(rows), _CHUNK_ROWS):
-        chunk = rows[start : start + _CHUNK_ROWS]
-        sums = chunk @ first.weights.T + first.bias
-        outputs[start : start + _CHUNK_ROWS] = finish(layers, sums - _shifts(first, chunk - baseline)).T
-    return outputs
+    _, weights, bias = layers[0]
+
+    def replace_each(chunk: np.ndarray) -> np.ndarray:
+        sums = weights @ chunk.T + bias[:, None]
+        shifts = map(np.outer, weights.T, (chunk - baseline).T)
+        return np.column_stack([_finish(layers, sums - shift) for shift in shifts])
+
+    return _in_chunks(replace_each, rows)
 
 
 def shapley_values(
@@ -34,47 +38,46 @@ def shapley_values(
     """Estimate Shapley values by switching inputs from baseline to actual in random orders.
 
     Each order is also walked backwards, which cancels all pairwise interactions (Mitchell et al.,
-    "Sampling Permutations for Shapley Value Estimation", 2022). A row gets more orders until the
-    root mean square of its estimates' standard errors is small enough. All rows see the same
-    sequence of orders, so a row's result does not depend on its batch.
+    "Sampling Permutations for Shapley Value Estimation", 2022). Orders are added until the root
+    mean square of the estimates' standard errors is at most `standard_error`.
     """
-    chunks = [rows[start : start + _CHUNK_ROWS] for start in range(0, len(rows), _CHUNK_ROWS)]
-    return np.concatenate(
-        [rows[:0], *(_estimate(layers, baseline, chunk, standard_error) for chunk in chunks)]
-    )
-
-
-def _estimate(layers, baseline, rows, standard_error) -> np.ndarray:
-    first, orders = layers[0], np.random.default_rng(0)
-    start = first.weights @ baseline + first.bias
-    shifts = _shifts(first, rows - baseline)
-    sums, squares = np.zeros((2, len(baseline), len(rows)))
-    result, open_rows = np.empty(rows.shape), np.arange(len(rows))
-    for n in range(1, _MOST_PAIRS + 1):
-        order = orders.permutation(len(baseline))
-        gains = (_gains(layers, start, shifts, order) + _gains(layers, start, shifts, order[::-1])) / 2
-        sums += gains
-        squares += gains**2
-        if n >= _FIRST_PAIRS and n % _MORE_PAIRS == 0:
-            result[open_rows] = (sums / n).T
-            variance = (squares - sums**2 / n).mean(axis=0) / (n * (n - 1))
-            unsure = variance > standard_error**2
-            if not unsure.any():
-                break
-            open_rows, shifts = open_rows[unsure], shifts[:, unsure]
-            sums, squares = sums[:, unsure], squares[:, unsure]
-    return result
-
-
-def _gains(layers, start: np.ndarray, shifts: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """An (inputs, rows) matrix of what each input adds when they are switched in this order."""
-    path = np.empty((len(order) + 1, *shifts.shape[1:]))
-    path[0] = start
-    for step, switched in enumerate(order):
-        np.add(path[step], shifts[switched], out=path[step + 1])
-    return np.diff(finish(layers, path), axis=0)[np.argsort(order)]
-
-
-def _shifts(first: Layer, distances: np.ndarray) -> np.ndarray:
-    """An (inputs, rows, units) array of what each input's distance adds to the first layer."""
-    return np.ascontiguousarray(distances.T[:, :, None] * first.weights.T[:, None, :])
+    return _in_chunks(partial(_estimate, layers, baseline, standard_error), rows)
+
+
+def _estimate(layers, baseline, standard_error, rows) -> np.ndarray:
+    # The steps in between need only single precision. With the two ends in double precision,
+    # the gains still add up exactly to the difference between them.
+    rough = [Layer(name, np.float32(weights), np.float32(bias)) for name, weights, bias in layers]
+    start = rough[0].weights @ np.float32(baseline) + rough[0].bias
+    shifts = np.einsum("ui,ri->iur", rough[0].weights, np.float32(rows - baseline), order="C")
+    at_baseline = np.repeat(forward(layers, baseline[None, :]), len(rows))
+    actual = forward(layers, rows)
+
+    def gains(order: np.ndarray) -> np.ndarray:
+        sums, outputs = start[:, None], []
+        for switched in order[:-1]:
+            sums = sums + shifts[switched]
+            outputs.append(_finish(rough, sums))
+        return np.diff([at_baseline, *outputs, actual], axis=0)[np.argsort(order)]
+
+    random, total, squares = np.random.default_rng(0), 0, 0
+    for n in count(1):
+        order = random.permutation(len(baseline))
+        sample = (gains(order) + gains(order[::-1])) / 2
+        total, squares = total + sample, squares + sample**2
+        is_unsure = (squares - total**2 / n).mean() > standard_error**2 * n * (n - 1)
+        if n >= _LEAST_ORDERS and not is_unsure:
+            return (total / n).T
+
+
+def _finish(layers: Sequence[Layer], first_sums: np.ndarray) -> np.ndarray:
+    """Each row's output, given the first layer's sums as a (units, rows) array."""
+    units = ACTIVATIONS[layers[0].activation](first_sums)
+    for activation, weights, bias in layers[1:]:
+        units = ACTIVATIONS[activation](weights @ units + bias[:, None])
+    return units[0]
+
+
+def _in_chunks(function: Callable[[np.ndarray], np.ndarray], rows: np.ndarray) -> np.ndarray:
+    chunks = np.split(rows, range(_CHUNK_ROWS, len(rows), _CHUNK_ROWS))
+    return np.concatenate([function(chunk) for chunk in chunks])

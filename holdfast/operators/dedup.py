@@ -8,17 +8,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from holdfast.functions.text import named
 from holdfast.schema import ATTRIBUTES, KEY, ROW_ID
 
+Order = Column | str
 
-def keep_first(rows: DataFrame, keys: Sequence[str], order: Column | str, **extra: Column) -> DataFrame:
+
+def keep_first(rows: DataFrame, keys: Sequence[str], order: Order, **extra: Column) -> DataFrame:
     """The row with the lowest `order` for each key, plus any `extra` aggregates of its group."""
     return _keep(rows, keys, F.min_by, order, extra)
 
 
-def keep_last(rows: DataFrame, keys: Sequence[str], order: Column | str, **extra: Column) -> DataFrame:
+def keep_last(rows: DataFrame, keys: Sequence[str], order: Order, **extra: Column) -> DataFrame:
     """The row with the highest `order` for each key, plus any `extra` aggregates of its group."""
     return _keep(rows, keys, F.max_by, order, extra)
 
@@ -39,13 +42,15 @@ def record_recency() -> Column:
 
 
 def _keep(rows, keys, pick, order, extra) -> DataFrame:
-    others = [name for name in rows.columns if name not in keys and name not in extra]
+    others = [field for field in rows.schema if field.name not in (*keys, *extra)]
+    columns = [named(field.name) for field in others]
     aggregates = [aggregate.alias(name) for name, aggregate in extra.items()]
-    kept = pick(F.struct(*map(named, others)), order).alias("_kept")
-    reduced = rows.groupBy(*map(named, keys)).agg(kept, *aggregates)
-    return reduced.select(
-        *[
-            F.col("_kept")[name].alias(name) if name in others else named(name)
-            for name in dict.fromkeys([*rows.columns, *extra])
-        ]
-    )
+    groups = rows.groupBy(*map(named, keys))
+    if all(isinstance(field.dataType, NumericType) for field in others):
+        # Numbers can be updated in a hash table; a struct would make Spark sort the rows.
+        picked = [pick(column, order).alias(field.name) for column, field in zip(columns, others)]
+        reduced = groups.agg(*picked, *aggregates)
+    else:
+        whole_row = pick(F.struct(*columns), order).alias("_kept")
+        reduced = groups.agg(whole_row, *aggregates).select("*", "_kept.*")
+    return reduced.select(*map(named, dict.fromkeys([*rows.columns, *extra])))

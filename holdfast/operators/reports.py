@@ -1,0 +1,16 @@
+"""Finishing small report tables."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from holdfast.schema import TEXT, struct
+from holdfast.session import small_table
+
+
+def with_row_for_each(
+    report: DataFrame, column: str, names: Sequence[str], zero: Sequence[str]
+) -> DataFrame:
+    """The report with a row for every name, also one without data, whose `zero` columns are 0."""
+    every = small_table(report.sparkSession, [(name,) for name in names], struct(**{column: TEXT}))
+    return every.join(report, column, "left").fillna(0, list(zero))

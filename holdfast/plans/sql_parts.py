@@ -77,6 +77,16 @@ def scaled(value: str, low: str, high: str) -> str:
     return f"CASE WHEN {low} < {high} THEN ({value} - {low}) / ({high} - {low}) ELSE {value} END"
 
 
+def prepared(column: str) -> str:
+    """A plain feature under its own name. A measure is scaled over all rows of the query."""
+    if column in ENCODED:
+        return coded(column, "'1'", "'0'", column) + f" AS {column}"
+    if column in MEASURES:
+        value = amount(column)
+        return f"{scaled(value, f'min({value}) OVER ()', f'max({value}) OVER ()')} AS {column}"
+    return f"{integer(column)} AS {column}"
+
+
 def stacked(relation: str, keep: str, values: dict[str, str]) -> str:
     """A row per row and named value, with the columns `keep`, column_name and value."""
     selects = (

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.arrays import names_where
-from holdfast.operators.skew import broadcast_if_small
+from holdfast.operators.skew import broadcast_if_small, hot_keys, is_one_of
 from holdfast.schema import ATTRIBUTES, CUSTOMER_COLUMNS, KEY, ROW_ID
 from holdfast.scratch import materialize
 
@@ -12,16 +12,21 @@ from holdfast.scratch import materialize
 def key_conflicts(drops: DataFrame) -> DataFrame:
     """What deduplication discards: ids repeated within a drop, and where their rows disagree.
 
-    Rows are first grouped by their whole content, which spreads a hot id over all tasks. A column
-    differs when its least and greatest value do, or when only some versions have a value.
+    Most ids occur once and are dropped early by a window. Hot ids go around that window, and are
+    spread over all tasks by grouping on the whole row first. A column differs when its least and
+    greatest value do, or when only some versions have a value.
     """
+    is_hot = is_one_of(F.col(KEY), hot_keys(drops, KEY))
+    n_with_id = F.count("*").over(Window.partitionBy(KEY, "drop_ts"))
+    repeated = drops.where(~is_hot).withColumn("n", n_with_id).where(F.col("n") > 1).drop("n")
 
     def differs(name: str) -> Column:
         partly_null = F.count(name).between(1, F.count("*") - 1)
         return (F.min(name) != F.max(name)) | partly_null
 
     return (
-        drops.groupBy(KEY, "drop_ts", *ATTRIBUTES)
+        repeated.unionByName(drops.where(is_hot))
+        .groupBy(KEY, "drop_ts", *ATTRIBUTES)
         .agg(F.count("*").alias("n_copies"), F.min(ROW_ID).alias(ROW_ID))
         .groupBy(KEY, "drop_ts")
         .agg(

@@ -11,6 +11,7 @@ from holdfast.models.base import Model
 from holdfast.models.layered import LayeredModel
 from holdfast.models.scoring import raw_input
 from holdfast.operators.dedup import first_per_drop, keep_first
+from holdfast.operators.reports import with_row_for_each
 from holdfast.schema import CATEGORIES, FEATURES, INDICATOR_FEATURES, KEY, PLAIN_FEATURES, ROW_ID
 
 
@@ -24,23 +25,30 @@ def feature_file_report(features: DataFrame) -> DataFrame:
         group: total(values[name] for name, (of, _) in INDICATOR_FEATURES.items() if of == group)
         for group in CATEGORIES
     }
-    broken = {name: group_sums[group] != 1 for name, (group, _) in INDICATOR_FEATURES.items()}
-    summaries = [
-        F.struct(
+    group_sum = F.coalesce(
+        *[
+            F.when(F.col("feature").startswith(f"{group}_"), F.col(group))
+            for group in CATEGORIES
+        ]
+    )
+    value = F.col("value")
+    report = (
+        features.withColumns(values | group_sums)
+        .unpivot(list(CATEGORIES), list(FEATURES), "feature", "value")
+        .groupBy("feature")
+        .agg(
             F.count_if(value.isNull()).alias("n_missing"),
             F.count_if(~value.between(0, 1)).alias("n_out_of_range"),
             F.min(value).alias("min_value"),
             F.max(value).alias("max_value"),
             F.avg(value).alias("mean_value"),
-            (F.count_if(broken[name]) if name in broken else F.lit(None)).alias("n_bad_group"),
-        ).alias(name)
-        for name, value in values.items()
-    ]
-    return (
-        features.agg(*summaries)
-        .unpivot([], list(FEATURES), "feature", "summary")
-        .select("feature", "summary.*")
+            F.count_if(group_sum != 1).alias("n_bad_group"),
+        )
     )
+    is_indicator = F.col("feature").isin(*INDICATOR_FEATURES)
+    return with_row_for_each(
+        report, "feature", FEATURES, zero=["n_missing", "n_out_of_range", "n_bad_group"]
+    ).withColumn("n_bad_group", F.when(is_indicator, F.col("n_bad_group")))
 
 
 def input_coverage(drops: DataFrame, models: Sequence[LayeredModel]) -> DataFrame:

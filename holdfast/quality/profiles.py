@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.arrays import as_rows
 from holdfast.functions.numbers import DECIMAL_PATTERN, is_finite
 from holdfast.functions.text import is_blank
+from holdfast.operators.reports import with_row_for_each
 
 # From narrow to wide. A column has the widest type that any of its values needs.
 TYPES = ("int", "bigint", "double", "string")
@@ -48,21 +48,20 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     Every figure comes from one table of value counts, so the input is read once.
     """
     value, n = F.col("value"), F.col("count")
-    counts = rows.unpivot([], list(columns), "column_name", "value").groupBy("column_name", "value")
-    placeholders = rows.sparkSession.range(1).select(
-        as_rows({"column_name": name, "count": 0} for name in columns)
-    )
     top = F.min(F.when(value.isNotNull(), F.struct((-n).alias("rarity"), value)))
-    return (
-        counts.count()
-        .unionByName(placeholders, allowMissingColumns=True)
+    profiles = (
+        rows.unpivot([], list(columns), "column_name", "value")
+        .groupBy("column_name", "value")
+        .count()
         .groupBy("column_name")
         .agg(
-            F.sum(F.when(value.isNull(), n).otherwise(0)).alias("n_null"),
-            F.sum(F.when(is_blank(value), n).otherwise(0)).alias("n_blank"),
+            F.sum(F.when(value.isNull(), n)).alias("n_null"),
+            F.sum(F.when(is_blank(value), n)).alias("n_blank"),
             F.count(value).alias("n_distinct"),
             F.max(F.length(value)).alias("max_length"),
             top["value"].alias("top_value"),
-            F.coalesce(-top["rarity"], F.lit(0)).alias("top_count"),
+            (-top["rarity"]).alias("top_count"),
         )
     )
+    counts = ["n_null", "n_blank", "n_distinct", "top_count"]
+    return with_row_for_each(profiles, "column_name", columns, zero=counts)

@@ -10,8 +10,10 @@ from holdfast.features.group_ranges import with_own_ranges
 from holdfast.features.matrix import feature_values
 from holdfast.models.base import OutputKind
 from holdfast.models.layered import LayeredModel
-from holdfast.models.scoring import raw_input, scaled_input
+from holdfast.models.scoring import Ranges, record_inputs
+from holdfast.operators.dedup import first_per_drop
 from holdfast.operators.ordering import SlicedOrder
+from holdfast.operators.reports import with_row_for_each
 from holdfast.reports.predictions import with_outcome
 from holdfast.schema import KEY, PROBABILITY, RISK_THRESHOLD
 from holdfast.scratch import materialize
@@ -68,8 +70,7 @@ def model_quality(scored: DataFrame, model_names: Sequence[str]) -> DataFrame:
             (F.sum(gone * (1 - p) * (1 - p) + stayed * p * p) / n_rows).alias("brier"),
         )
     )
-    names = scored.sparkSession.range(1).select(F.explode(F.lit(list(model_names))).alias("model_name"))
-    return names.join(quality, "model_name", "left").fillna(0, ["n_rows", "n_churned"])
+    return with_row_for_each(quality, "model_name", model_names, zero=["n_rows", "n_churned"])
 
 
 def threshold_sweep(scored: DataFrame) -> DataFrame:
@@ -157,18 +158,15 @@ def model_agreement(features: DataFrame, models: Sequence[LayeredModel]) -> Data
 def refit_shift(drops: DataFrame, model: LayeredModel) -> DataFrame:
     """How far each drop's scores move when it is scaled by its own ranges, not the training ones."""
     records, own_ranges = with_own_ranges(drops)
-    unscaled = {f"input_{no}": item for no, item in enumerate(model.inputs)}
 
-    def output(ranges) -> Column:
-        return model.output(
-            [scaled_input(item, F.col(name), ranges) for name, item in unscaled.items()]
-        )
+    def output(ranges: Ranges | None) -> Column:
+        return model.output(list(record_inputs(model, ranges).values()))
 
     refitted, trained = F.col("refitted"), F.col("trained")
     shift = F.abs(refitted - trained)
+    scored = records.withColumns({"refitted": output(own_ranges), "trained": output(None)})
     return (
-        records.withColumns({name: raw_input(item) for name, item in unscaled.items()})
-        .select("drop_ts", output(own_ranges).alias("refitted"), output(None).alias("trained"))
+        first_per_drop(scored, ["refitted", "trained"])
         .groupBy("drop_ts")
         .agg(
             F.count(shift).alias("n_scored"),

@@ -20,6 +20,12 @@ def write_csv(rows: DataFrame, path: str) -> int:
     return write_counted(rows, lambda writer: writer.csv(path, mode="overwrite", **CSV_DIALECT))
 
 
+def write_version(rows: DataFrame, path: str) -> int:
+    """Write one load or version of a table, marked when finished even if the cluster would not."""
+    marked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+    return write_counted(rows, lambda writer: writer.options(**marked).parquet(path, "overwrite"))
+
+
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Overwrite a Parquet table and return it as stored."""
     writer = rows.write.option("partitionOverwriteMode", "static").partitionBy(*partition_by)

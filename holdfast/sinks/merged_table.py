@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from holdfast import storage
+from holdfast.sinks.files import write_version
 from holdfast.storage import Entry
 
 
@@ -40,7 +41,7 @@ class MergedTable:
             rows = rows.unionByName(self._scan(live))
         number = int(live[-1].name.split("-")[0]) + 1 if live else 1
         version = f"{number:08d}-{'changes' if as_changes else 'full'}"
-        self.combine(rows).write.parquet(storage.join(self.path, version), mode="overwrite")
+        write_version(self.combine(rows), storage.join(self.path, version))
 
     def read(self) -> DataFrame:
         """The table after the last finished load."""

@@ -4,7 +4,7 @@ The input is a table of lines: file_name, line_no and line_text. A file is never
 in one task. Only its header is, which then goes out to the lines.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.csv_text import split_fields, without_byte_order_mark
@@ -77,20 +77,18 @@ def parse_customer_lines(lines: DataFrame) -> DataFrame:
         .when(F.size(fields) > F.col("width"), "long")
         .otherwise("ok")
     )
-
-    def value(column_no: int) -> Column:
-        return F.nullif(F.get(fields, F.col("places")[column_no]), F.lit(""))
-
+    values = F.transform("places", lambda place: F.nullif(F.get(fields, place), F.lit("")))
     return (
         lines.where(text != "")
         .join(broadcast_if_small(layouts), "file_name")
         .where(without_byte_order_mark(text) != F.col("header"))
         .withColumn("fields", F.when(F.col("has_key"), split_fields(text)))
+        .withColumns({"status": status, "values": values})
         .select(
             "file_name",
             "line_no",
             "line_text",
-            status.alias("status"),
-            *[value(no).alias(name) for no, name in enumerate(CUSTOMER_COLUMNS)],
+            "status",
+            *[F.get("values", no).alias(name) for no, name in enumerate(CUSTOMER_COLUMNS)],
         )
     )

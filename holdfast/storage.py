@@ -123,11 +123,16 @@ def read_json(spark: SparkSession, path: str) -> Any:
     return json.loads(read_bytes(spark, path))
 
 
-def write_json(spark: SparkSession, path: str, value: Any) -> None:
-    """Write a small JSON file, creating its folder."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, creating its folder."""
     system, location = _locate(spark, path)
     with closing(system.create(location, True)) as stream:
-        stream.write(json.dumps(value).encode())
+        stream.write(content)
+
+
+def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Write a small JSON file, creating its folder."""
+    write_bytes(spark, path, json.dumps(value).encode())
 
 
 def _entry(found) -> Entry:

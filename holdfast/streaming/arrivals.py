@@ -1,28 +1,51 @@
 """Scoring and publishing each customer file as it arrives."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from holdfast.functions.times import utc_second
 from holdfast.jobs.publish import Sinks, publish_runs, require_success
 from holdfast.models.base import Model
-from holdfast.models.scoring import score_each_drop
-from holdfast.schema import DROP_SCHEMA
+from holdfast.models.scoring import score_drops_independently
+from holdfast.schema import CUSTOMER_TYPES, DROP_SCHEMA, ROW_ID, struct
 from holdfast.scratch import cached
 from holdfast.streaming.plumbing import StreamRun, watch_csv
 
 
 def score_on_arrival(
-    spark: SparkSession, inbox: str, model: Model, sinks: Sinks, run: StreamRun
+    spark: SparkSession,
+    inbox: str,
+    model: Model,
+    sinks: Sinks,
+    run: StreamRun,
+    plain_files: bool = False,
 ) -> StreamingQuery:
     """Treat each drop that appears in `inbox` as a run of its own, archived under its `drop_ts`.
 
     A drop must appear at once, as one file or as a folder that is moved in. However many drops
     are waiting, they are scored in one job, and none affects another's scores. A batch that is
     replayed after a failure replaces its archived runs and is not appended to the table again.
+
+    Files start with row_id, drop_ts and exported_at. With `plain_files` they have the customer
+    columns only, and the second in which a file was last modified is its `drop_ts`.
     """
 
     def publish(drops: DataFrame, load_id: str) -> None:
-        with cached(score_each_drop(drops, model).withColumnRenamed("drop_ts", "run_ts")) as runs:
+        if plain_files:
+            drops = drops.withColumn(ROW_ID, F.struct("split", F.monotonically_increasing_id()))
+        predictions = score_drops_independently(drops, model)
+        with cached(predictions.withColumnRenamed("drop_ts", "run_ts")) as runs:
             require_success(publish_runs(runs, sinks, load_id))
 
-    return run.each_batch(watch_csv(spark, inbox, DROP_SCHEMA), "score_on_arrival", publish)
+    stream = _watch_plain(spark, inbox) if plain_files else watch_csv(spark, inbox, DROP_SCHEMA)
+    return run.each_batch(stream, "score_on_arrival", publish)
+
+
+def _watch_plain(spark: SparkSession, inbox: str) -> DataFrame:
+    return watch_csv(spark, inbox, struct(**CUSTOMER_TYPES)).withColumns(
+        {
+            "drop_ts": utc_second(F.col("_metadata.file_modification_time")),
+            "split": F.struct("_metadata.file_name", "_metadata.file_block_start"),
+        }
+    )

@@ -1,13 +1,13 @@
-"""Training a neural network or a forest with Spark ML, and judging it on held-out customers."""
+"""Training a neural network or a forest, and judging it on held-out customers."""
 
 import logging
-from collections.abc import Callable, Sequence
-from itertools import pairwise
+from collections.abc import Callable
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import MultilayerPerceptronClassifier, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,11 +23,11 @@ from holdfast.reports.evaluation import model_quality
 from holdfast.reports.predictions import with_outcome
 from holdfast.schema import KEY, RISK_THRESHOLD
 from holdfast.scratch import materialize
+from holdfast.training.architectures import OneHiddenLayer
+from holdfast.training.newton import Problem, solve
 
 log = logging.getLogger(__name__)
 
-SEED = 7
-
 Trainer = Callable[[DataFrame, list[str]], LayeredModel | PipelineClassifier]
 
 
@@ -44,7 +44,11 @@ def is_held_out() -> Column:
 
 
 def train_candidate(
-    features: DataFrame, reviews: DataFrame, trainer: Trainer, model_path: str, incumbent: Model
+    features: DataFrame,
+    reviews: DataFrame,
+    trainer: Trainer,
+    model_path: str,
+    incumbent: Model | None = None,
 ) -> Trained:
     """Train and save a model, then score with the reloaded copy and compare it with `incumbent`.
 
@@ -61,35 +65,27 @@ def train_candidate(
     else:
         save_model(spark, trainer(training, names), model_path)
     candidate = load_model(spark, model_path)
-    quality = _quality(examples.where("held_out"), {"candidate": candidate, "incumbent": incumbent})
+    rivals = {} if incumbent is None else {"incumbent": incumbent}
+    quality = _quality(examples.where("held_out"), {"candidate": candidate, **rivals})
     log.info("Held-out quality: %s", quality)
     return Trained(score_features(complete, candidate, keep=[KEY, "held_out"]), quality)
 
 
 def fit_network(
-    training: DataFrame, names: list[str], hidden: Sequence[int] = (8,), max_passes: int = 20
+    training: DataFrame, names: list[str], n_units: int = 8, prior_strength: float = 3.0
 ) -> LayeredModel:
-    """A multilayer perceptron, converted to plain weights like those of the pre-trained networks.
+    """A network with one hidden layer, as plain weights like those of the pre-trained networks.
 
-    Spark's perceptron has no penalty, so stopping early is what keeps it from fitting noise.
+    The weight penalty is `prior_strength` divided by the number of rows, so it keeps a small
+    sample from being overfitted and fades on a large one. Spark ML's perceptron has none.
     """
-    widths = [len(names), *hidden, 2]
-    estimator = MultilayerPerceptronClassifier(
-        labelCol="outcome", layers=widths, maxIter=max_passes, blockSize=1024, seed=SEED
-    )
-    flat = estimator.fit(_assembler(names).transform(training)).weights.toArray()
-    layers = []
-    for n_in, n_out in pairwise(widths):
-        weights, bias, flat = np.split(flat, [n_in * n_out, (n_in + 1) * n_out])
-        layers.append(Layer("sigmoid", weights.reshape(n_in, n_out).T, bias))
-    # A softmax over two classes is the sigmoid of the difference between them.
-    _, weights, bias = layers.pop()
-    layers.append(Layer("sigmoid", np.diff(weights, axis=0), np.diff(bias)))
-    return _scoring_model("network", names, layers)
+    network = OneHiddenLayer(len(names), n_units)
+    [fitted] = solve(training, names, network, [Problem(prior_strength / training.count())])
+    return _scoring_model("network", names, network.layers(fitted.coefficients))
 
 
 def fit_forest(
-    training: DataFrame, names: list[str], n_trees: int = 40, max_depth: int = 6
+    training: DataFrame, names: list[str], n_trees: int = 30, max_depth: int = 7
 ) -> PipelineClassifier:
     """A random forest. Its trees grow side by side, in one pass over the data per level."""
     forest = RandomForestClassifier(
@@ -98,13 +94,10 @@ def fit_forest(
         maxDepth=max_depth,
         minInstancesPerNode=10,
         featureSubsetStrategy="onethird",
-        seed=SEED,
+        seed=7,
     )
-    return PipelineClassifier(Pipeline(stages=[_assembler(names), forest]).fit(training))
-
-
-def _assembler(names: list[str]) -> VectorAssembler:
-    return VectorAssembler(inputCols=names, outputCol="features")
+    assembler = VectorAssembler(inputCols=names, outputCol="features")
+    return PipelineClassifier(Pipeline(stages=[assembler, forest]).fit(training))
 
 
 def _scoring_model(name: str, names: list[str], layers: list[Layer]) -> LayeredModel:
@@ -118,9 +111,9 @@ def _constant_model(names: list[str], probability: float) -> LayeredModel:
 
 
 def _quality(held_out: DataFrame, models: dict[str, Model]) -> dict[str, dict]:
-    candidate, incumbent = (
+    scored = [
         score_features(held_out, model, keep=["outcome"]).withColumn("model_name", F.lit(name))
         for name, model in models.items()
-    )
-    rated = model_quality(candidate.unionByName(incumbent), list(models))
+    ]
+    rated = model_quality(reduce(DataFrame.unionByName, scored), list(models))
     return {row.model_name: row.asDict() for row in rated.collect()}

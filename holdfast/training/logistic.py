@@ -13,10 +13,11 @@ from holdfast.features.matrix import complete_rows, feature_names
 from holdfast.models.artifacts import save_model
 from holdfast.models.base import ModelInput, OutputKind
 from holdfast.models.layered import LayeredModel
-from holdfast.models.layers import Layer
 from holdfast.reports.predictions import with_outcome
 from holdfast.schema import DOUBLE, INT, KEY, LONG, RISK_THRESHOLD, TEXT, struct
+from holdfast.scratch import materialize
 from holdfast.session import small_table
+from holdfast.training.architectures import Linear
 from holdfast.training.newton import Problem, solve
 
 log = logging.getLogger(__name__)
@@ -30,14 +31,16 @@ def train_logistic(
     Unless both outcomes occur there is no optimum; then nothing is saved and no rows come back.
     """
     spark, names = features.sparkSession, feature_names(features)
-    [fitted] = solve(with_outcome(complete_rows(features), reviews), names, [Problem(penalty)])
+    examples = materialize(with_outcome(complete_rows(features), reviews).drop(KEY))
+    linear = Linear(len(names))
+    [fitted] = solve(examples, names, linear, [Problem(penalty)])
     terms = []
     if fitted.coefficients is None:
         log.warning("No model was saved: %d training rows do not show both outcomes", fitted.n_rows)
     else:
-        layer = Layer("sigmoid", fitted.coefficients[None, :-1], fitted.coefficients[-1:])
         inputs = [ModelInput.called(name) for name in names]
-        model = LayeredModel("logistic", OutputKind.PROBA, RISK_THRESHOLD, inputs, [layer])
+        layers = linear.layers(fitted.coefficients)
+        model = LayeredModel("logistic", OutputKind.PROBA, RISK_THRESHOLD, inputs, layers)
         save_model(spark, model, model_path)
         terms = list(zip([*names, "intercept"], fitted.coefficients.tolist()))
     return small_table(spark, terms, struct(term=TEXT, weight=DOUBLE)).withColumns(
@@ -56,11 +59,12 @@ def cross_validate_penalty(
     The fold follows from the last character of the id, so a customer is never on both sides. The
     best penalty has the lowest mean loss over the folds; the stronger one wins ties.
     """
-    fold = F.ascii(F.right(KEY, F.lit(1))) % n_folds
+    names, fold = feature_names(features), F.ascii(F.right(KEY, F.lit(1))) % n_folds
+    labelled = with_outcome(complete_rows(features), reviews)
+    examples = materialize(labelled.withColumn("fold", fold).drop(KEY))
     grid = list(product(exponents, range(n_folds)))
-    examples = with_outcome(complete_rows(features), reviews)
     problems = [Problem(10.0**exponent, held_out) for exponent, held_out in grid]
-    solutions = dict(zip(grid, solve(examples, feature_names(features), problems, fold)))
+    solutions = dict(zip(grid, solve(examples, names, Linear(len(names)), problems)))
     losses: dict[int, list[float]] = {}
     for (exponent, _), solution in solutions.items():
         if solution.held_out_loss is not None:

@@ -1,8 +1,10 @@
-"""Penalised logistic regression by Newton's method, for many fits at once.
+"""Minimising penalised log loss by Newton's method, for many fits at once.
 
-With a few dozen features the Hessian is tiny, and Newton's method reaches the optimum in about six
-passes over the data where L-BFGS takes dozens. Every pass serves all fits, so cross-validating a
-grid of penalties reads the data no more often than a single fit does.
+Each pass is one Spark job that sums gradients and Hessians over all rows. With up to a few hundred
+coefficients the Hessian is small, and the optimum is reached in six to ten passes where L-BFGS
+takes dozens. Every pass serves all fits, so cross-validating a grid of penalties reads the data no
+more often than a single fit does. For a network the Hessian is the Gauss-Newton approximation,
+damped as in the Levenberg-Marquardt method.
 """
 
 import math
@@ -11,20 +13,17 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.errors import ModelError
 from holdfast.functions.text import named
 from holdfast.models.layers import sigmoid
 from holdfast.operators.matrix import sum_over_batches
-from holdfast.scratch import materialize
+from holdfast.training.architectures import Architecture
 
 MAX_PASSES = 200
 
-# A fit is done when a further step would lower its objective by less than this.
-TOLERANCE = 1e-14
-
 # The sums of a pass start with: rows, leavers and loss in training; rows and loss held out.
 _N_TOTALS = 5
 
@@ -39,7 +38,7 @@ class Problem:
 
 @dataclass(frozen=True)
 class Solution:
-    """The weights, with the unpenalised intercept last. None unless both outcomes occurred."""
+    """The coefficients, with the unpenalised bias last. None unless both outcomes occurred."""
 
     coefficients: np.ndarray | None
     n_rows: int
@@ -50,33 +49,38 @@ class Solution:
 def solve(
     examples: DataFrame,
     features: Sequence[str],
+    architecture: Architecture,
     problems: Sequence[Problem],
-    fold: Column | None = None,
 ) -> list[Solution]:
-    """Solve each problem on rows with complete `features` and an `outcome` of 0 or 1."""
-    fold = F.lit(0) if fold is None else fold
-    rows = materialize(examples.select(*map(named, features), "outcome", fold.alias("_fold")))
-    width = len(features) + 1
-    searches = [_Search(problem, width) for problem in problems]
+    """Solve each problem on rows with complete `features`, an `outcome` and, optionally, a `fold`.
+
+    `examples` is read once per pass, so it should be a stored table.
+    """
+    fold = "fold" if "fold" in examples.columns else F.lit(0)
+    rows = examples.select(*map(named, features), "outcome", fold)
+    searches = [_Search(architecture, problem) for problem in problems]
+    width = len(architecture.start())
     for _ in range(MAX_PASSES):
         running = [search for search in searches if search.solution is None]
         if not running:
             return [search.solution for search in searches]
         trials = [(search.trial, search.problem.held_out_fold) for search in running]
         shape = (len(trials), _N_TOTALS + width + width**2)
-        for search, sums in zip(running, sum_over_batches(rows, partial(_sums, trials), shape)):
+        all_sums = sum_over_batches(rows, partial(_batch_sums, architecture, trials), shape)
+        for search, sums in zip(running, all_sums):
             search.advance(sums)
-    raise ModelError(f"the logistic regression did not converge in {MAX_PASSES} passes")
+    raise ModelError(f"training did not converge in {MAX_PASSES} passes")
 
 
 class _Search:
     """One problem's way to its optimum. A step that makes things worse is halved."""
 
-    def __init__(self, problem: Problem, width: int):
-        self.problem = problem
-        self.penalties = np.append(np.full(width - 1, problem.penalty), 0)
-        self.best, self.best_objective = np.zeros(width), math.inf
-        self.trial = self.best
+    def __init__(self, architecture: Architecture, problem: Problem):
+        self.problem, self.tolerance = problem, architecture.tolerance
+        self.damping = architecture.damping
+        self.best = self.trial = architecture.start()
+        self.best_objective = math.inf
+        self.penalties = np.append(np.full(len(self.trial) - 1, problem.penalty), 0)
         self.solution: Solution | None = None
 
     def advance(self, sums: np.ndarray) -> None:
@@ -89,29 +93,32 @@ class _Search:
         objective = loss / n_rows + self.penalties @ self.trial**2 / 2
         if not objective <= self.best_objective * (1 + 1e-10):
             self.trial = (self.best + self.trial) / 2
+            self.damping *= 8
             return
         self.best, self.best_objective = self.trial, objective
         gradient = gradient / n_rows + self.penalties * self.best
-        hessian = hessian.reshape(width, width) / n_rows + np.diag(self.penalties)
+        hessian = hessian.reshape(width, width) / n_rows + np.diag(self.penalties + self.damping)
         step = np.linalg.solve(hessian, gradient)
         self.trial = self.best - step
-        if gradient @ step / 2 < TOLERANCE:
+        self.damping /= 2
+        expected_gain = gradient @ step / 2
+        if expected_gain < self.tolerance:
             mean_loss = held_out_loss / n_held_out if n_held_out else None
             self.solution = Solution(self.best, int(n_rows), int(n_held_out), mean_loss)
 
 
-def _sums(trials: list[tuple[np.ndarray, int | None]], batch: np.ndarray) -> np.ndarray:
+def _batch_sums(architecture: Architecture, trials: list[tuple], batch: np.ndarray) -> np.ndarray:
     """For each trial, a batch's totals, gradient and Hessian, laid out in one row."""
     inputs = np.column_stack([batch[:, :-2], np.ones(len(batch))])
     outcomes, folds = batch[:, -2], batch[:, -1]
     result = []
     for coefficients, held_out_fold in trials:
-        z = inputs @ coefficients
+        z, slopes = architecture.logits(coefficients, inputs)
         p, losses = sigmoid(z), np.logaddexp(0, np.where(outcomes == 1, -z, z))
         held_out = folds == held_out_fold
         used = ~held_out
         totals = [used.sum(), outcomes @ used, losses @ used, held_out.sum(), losses @ held_out]
-        gradient = ((p - outcomes) * used) @ inputs
-        hessian = (inputs.T * (p * (1 - p) * used)) @ inputs
-        result.append(np.concatenate([totals, gradient, hessian.ravel()]))
+        gradient = ((p - outcomes) * used) @ slopes
+        weighted = slopes * np.sqrt(p * (1 - p) * used)[:, None]
+        result.append(np.concatenate([totals, gradient, (weighted.T @ weighted).ravel()]))
     return np.array(result)
