@@ -11,7 +11,7 @@ from holdfast import storage
 
 @dataclass(frozen=True)
 class Ledger:
-    """A small JSON file per finished stage, written only after the stage's output is complete.
+    """A small JSON file per finished stage, which appears whole once the output is complete.
 
     An entry notes which files the output had. If they have changed since, say because a later run
     reused the path or a rewrite broke off, the stage no longer counts as finished.
@@ -23,7 +23,10 @@ class Ledger:
     def record(self, stage: str, result: dict, output: str | None = None) -> None:
         """Note that `stage` has finished, with what it reported and the path that it wrote."""
         entry = {"result": result, "output": output, "files": self._fingerprint(output)}
-        storage.write_json(self.spark, self._path(stage), entry)
+        name = f"{stage}-{len(self._paths(stage)) + 1:04d}.json"
+        draft = storage.join(self.folder, f"draft-{name}")
+        storage.write_json(self.spark, draft, entry)
+        storage.rename(self.spark, draft, storage.join(self.folder, name))
 
     def is_finished(self, stage: str) -> bool:
         """Whether `stage` has finished and its output is still as it left it."""
@@ -35,16 +38,13 @@ class Ledger:
         entry = self._entry(stage)
         return {} if entry is None else entry["result"]
 
-    def _path(self, stage: str) -> str:
-        return storage.join(self.folder, f"{stage}.json")
+    def _paths(self, stage: str) -> list[str]:
+        found = storage.entries(self.spark, self.folder)
+        return sorted(file.path for file in found if file.name.startswith(f"{stage}-"))
 
     def _entry(self, stage: str) -> dict | None:
-        if not storage.exists(self.spark, self._path(stage)):
-            return None
-        try:
-            return storage.read_json(self.spark, self._path(stage))
-        except json.JSONDecodeError:
-            return None
+        paths = self._paths(stage)
+        return storage.read_json(self.spark, paths[-1]) if paths else None
 
     def _fingerprint(self, output: str | None) -> str | None:
         if output is None:

@@ -7,7 +7,7 @@ from typing import NamedTuple, Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.schema import INDICATOR_FEATURES, RISK_THRESHOLD
+from holdfast.schema import CATEGORIES, INDICATOR_FEATURES, RISK_THRESHOLD, standard_name
 
 
 class OutputKind(StrEnum):
@@ -24,23 +24,31 @@ class OutputKind(StrEnum):
 
 
 class ModelInput(NamedTuple):
-    """One input of a model: its name and, if known, how to derive it from raw records.
+    """One input of a model: its name, and how to derive it from raw records.
 
     With a `category`, the input says whether `source_column` equals it. `low` and `high` are the
     range by which a measure was scaled in training.
     """
 
     feature: str
-    source_column: str | None = None
+    source_column: str
     category: str | None = None
     low: float | None = None
     high: float | None = None
 
     @classmethod
     def called(cls, feature: str) -> "ModelInput":
-        """The input for a column of a feature file, with its source if that is a standard one."""
-        source_column, category = INDICATOR_FEATURES.get(feature, (feature, None))
-        return cls(feature, source_column, category)
+        """The input for a column of a feature file, traced to its source as far as its name tells.
+
+        A standard indicator is recognised in any spelling. Another indicator's category is taken
+        to be the rest of its name.
+        """
+        if standard_name(feature) in INDICATOR_FEATURES:
+            return cls(feature, *INDICATOR_FEATURES[standard_name(feature)])
+        column, _, category = feature.partition("_")
+        if category and column.lower() in CATEGORIES:
+            return cls(feature, column.lower(), category)
+        return cls(feature, feature.lower())
 
 
 class Model(Protocol):

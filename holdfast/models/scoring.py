@@ -75,29 +75,25 @@ def record_inputs(model: Model, ranges: Ranges | None = None) -> dict[str, Colum
 def raw_input(item: ModelInput) -> Column:
     """One input from the raw customer columns before scaling; null when it is missing."""
     if item.category is not None:
-        return indicator(named(_source(item)), item.category).cast("double")
-    return CUSTOMER_ROLES.model_value(_source(item))
+        return indicator(named(item.source_column), item.category).cast("double")
+    return CUSTOMER_ROLES.model_value(item.source_column)
 
 
 def _scaled_input(item: ModelInput, ranges: Ranges | None) -> Column:
     value = raw_input(item)
-    if ranges is not None and item.category is None and _source(item) in ranges:
-        return min_max_scale(value, *ranges[_source(item)])
+    if ranges is not None and item.category is None and item.source_column in ranges:
+        return min_max_scale(value, *ranges[item.source_column])
     if item.low is not None:
         return min_max_scale(value, item.low, item.high)
-    if _source(item) in MEASURES:
+    if item.source_column in MEASURES:
         raise ModelError(f"the model has no training range for {item.feature}; pass ranges")
     return value
 
 
-def _source(item: ModelInput) -> str:
-    return (item.source_column or item.feature).lower()
-
-
 def _column_of(item: ModelInput, fit: FeatureFit | None) -> str | None:
     if fit is None:
         return item.feature
     if item.category is None:
-        return item.source_column or item.feature
+        return item.source_column
     wanted = (item.source_column, item.category)
     return next((name for *source, name in fit.indicators if tuple(source) == wanted), None)

@@ -62,10 +62,16 @@ CUSTOMER_COLUMNS = (
 )
 ATTRIBUTES = CUSTOMER_COLUMNS[1:]
 
+
+def standard_name(feature: str) -> str:
+    """A feature's name as the standard feature file spells it, such as contract_one_year."""
+    return feature.lower().replace(" ", "_").replace("-", "_")
+
+
 # The standard feature file: the plain features, then an indicator per expected category.
 PLAIN_FEATURES = tuple(column for column in ATTRIBUTES if column not in CATEGORIES)
 INDICATOR_FEATURES = {
-    f"{column}_{category}".lower().replace(" ", "_").replace("-", "_"): (column, category)
+    standard_name(f"{column}_{category}"): (column, category)
     for column, categories in EXPECTED_CATEGORIES.items()
     for category in categories
 }

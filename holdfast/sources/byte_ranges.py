@@ -36,6 +36,11 @@ def is_mounted(uri: str) -> bool:
     return uri.startswith("file:")
 
 
+def mounted_path(uri: str) -> str:
+    """The operating system's path for a qualified path on a mounted file system."""
+    return "/" + uri.removeprefix("file:").lstrip("/")
+
+
 def open_file(uri: str) -> pa.NativeFile:
     """Open a qualified path for reading from inside a task."""
     system, path = _locate(uri)
@@ -46,7 +51,7 @@ def copy_in_pieces(spark: SparkSession, copies: list[Copy], piece_bytes: int = P
     """Copy to mounted targets, a piece per task. A repeated task writes the same bytes again."""
 
     def write_piece(piece: dict) -> int:
-        descriptor = os.open(_locate(piece["target"])[1], os.O_WRONLY | os.O_CREAT, 0o666)
+        descriptor = os.open(mounted_path(piece["target"]), os.O_WRONLY | os.O_CREAT, 0o666)
         with open(descriptor, "wb") as target:
             target.seek(piece["target_offset"] + piece["offset"])
             return sum(target.write(block) for block in _blocks(piece))
@@ -117,5 +122,5 @@ def _blocks(piece: dict) -> Iterator[bytes]:
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     if is_mounted(uri):
-        return fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
+        return fs.LocalFileSystem(), mounted_path(uri)
     return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))

@@ -3,13 +3,14 @@
 import logging
 import time
 from dataclasses import dataclass
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast import storage
 from holdfast.errors import MissingInput
 from holdfast.sources import byte_ranges
-from holdfast.sources.byte_ranges import Copy
+from holdfast.sources.byte_ranges import Copy, is_mounted, mounted_path
 from holdfast.storage import Entry
 
 log = logging.getLogger(__name__)
@@ -62,12 +63,12 @@ def land(spark: SparkSession, source: str | None, raw_zone: str) -> Landing:
     storage.make_folder(spark, raw_zone)
     zone = storage.qualify(spark, raw_zone)
     manifest = {file.name: file.size for file in delivered}
-    if byte_ranges.is_mounted(zone):
+    if is_mounted(zone):
         with storage.staging_folder(spark, zone) as staging:
             byte_ranges.copy_in_pieces(spark, _copies(delivered, staging))
             storage.write_json(spark, storage.join(zone, _MANIFEST), manifest)
             for name in manifest:
-                storage.rename(spark, storage.join(staging, name), storage.join(zone, name))
+                Path(mounted_path(staging), name).replace(Path(mounted_path(zone), name))
     else:
         storage.write_json(spark, storage.join(zone, _MANIFEST), manifest)
         byte_ranges.copy_as_streams(spark, _copies(delivered, zone))

@@ -96,7 +96,7 @@ def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Give a file or folder a free name. On a mounted file system a file may also replace one."""
+    """Give a file or folder a name that is still free."""
     system, location = _locate(spark, source)
     if not system.rename(location, _java(spark, "fs.Path")(target)):
         raise OSError(f"cannot rename {source} to {target}")

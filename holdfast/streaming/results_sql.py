@@ -25,6 +25,10 @@ SELECT DISTINCT exported_at, {CUSTOMER} FROM customer_drops
 WHERE exported_at BETWEEN drop_ts - INTERVAL 14 DAYS AND drop_ts
 """
 
+UNTIMELY_ROWS = """
+FROM customer_drops WHERE (exported_at BETWEEN drop_ts - INTERVAL 14 DAYS AND drop_ts) IS NOT TRUE
+"""
+
 DAILY_INTAKE = """
 SELECT coalesce(exported_at, drop_ts)::DATE AS export_date, count(*) AS n_rows,
        count(*) FILTER (drop_ts > exported_at + INTERVAL 24 HOURS) AS n_late,

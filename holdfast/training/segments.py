@@ -1,6 +1,7 @@
 """Grouping customers with similar features, for planning retention offers."""
 
 from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -14,10 +15,18 @@ from holdfast.functions.text import named
 from holdfast.schema import KEY
 
 
+class _Clustering(NamedTuple):
+    n_unused: int
+    cost: float
+    seed: int
+    model: KMeansModel
+
+
 def segment_customers(features: DataFrame, n_segments: int = 8, n_starts: int = 2) -> DataFrame:
     """Each complete row's k-means segment, and its squared distance from that segment's mean."""
     names = feature_names(features)
-    points = VectorAssembler(inputCols=names, outputCol="features").transform(complete_rows(features))
+    assembler = VectorAssembler(inputCols=names, outputCol="features")
+    points = assembler.transform(complete_rows(features))
     if points.isEmpty():
         return points.select(KEY, F.lit(0).alias("segment"), F.lit(0.0).alias("squared_distance"))
     assigned = _best_clustering(points, n_segments, n_starts).transform(points)
@@ -35,11 +44,15 @@ def _best_clustering(points: DataFrame, k: int, n_starts: int) -> KMeansModel:
     """Of several starts run side by side, the one with most segments in use, then the tightest."""
 
     @inheritable_thread_target(points.sparkSession)
-    def start(seed: int) -> tuple[tuple, KMeansModel]:
-        estimator = KMeans(k=k, seed=seed, initSteps=3, maxIter=100, tol=0.01)
+    def start(seed: int, seeding_passes: int = 2) -> _Clustering:
+        estimator = KMeans(k=k, seed=seed, initSteps=seeding_passes, maxIter=100, tol=0.01)
         model = estimator.setPredictionCol("segment").fit(points)
         n_used = sum(size > 0 for size in model.summary.clusterSizes)
-        return (-n_used, model.summary.trainingCost), model
+        return _Clustering(k - n_used, model.summary.trainingCost, seed, model)
 
     with ThreadPoolExecutor(n_starts) as pool:
-        return min(pool.map(start, range(n_starts)), key=lambda result: result[0])[1]
+        best = min(pool.map(start, range(n_starts)))
+    if best.n_unused:
+        # Far outliers can use up the seeding passes, one each, before k centres are found.
+        best = min(best, start(n_starts, seeding_passes=2 * k))
+    return best.model

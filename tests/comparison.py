@@ -1,6 +1,8 @@
 """Running SQL over a data folder with DuckDB, and comparing results regardless of row order."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -30,6 +32,13 @@ def rows_of(table: DataFrame) -> list[tuple]:
     return sorted(map(tuple, table.collect()), key=_sort_key)
 
 
+def physical_plan(table: DataFrame, mode: str = "simple") -> str:
+    """The text of a DataFrame's physical plan."""
+    with redirect_stdout(io.StringIO()) as text:
+        table.explain(mode)
+    return text.getvalue()
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     def plain(data_type: pa.DataType) -> str:
         if pa.types.is_list(data_type):
