@@ -37,9 +37,7 @@ def build_parser() -> argparse.ArgumentParser:
         name = action.__name__.replace("_", "-")
         command = subparsers.add_parser(name, help=action.__doc__, description=action.__doc__)
         command.set_defaults(action=action)
-        for option, meaning in required.items():
-            command.add_argument(f"--{option.replace('_', '-')}", required=True, help=meaning)
-        return command
+        return _require(command, **required)
 
     model = "a saved model: JSON weights, a Spark ML pipeline or a pickle"
     source = "the customer file or its folder; without it, the landed copy is used"
@@ -68,11 +66,20 @@ def build_parser() -> argparse.ArgumentParser:
     _add_run_time(publish)
     _add_sinks(publish)
 
-    watch = add(commands.watch, inbox="the folder to watch", checkpoint="its progress", model=model)
-    watch.add_argument("--poll-seconds", type=int, help="keep running; by default, stop when idle")
+    watch = _add_stream_options(add(commands.watch, model=model))
     watch.add_argument("--plain-files", action="store_true", help="files have 20 columns only")
     _add_sinks(watch)
 
+    jobs = add(commands.stream).add_subparsers(dest="job", required=True)
+    also_required = {
+        "current-risk": {"model": model},
+        "remove-resends": {"set_aside": "the table for untimely rows"},
+        "match-outcomes": {"reviews": "the folder to watch for account reviews"},
+    }
+    for name in commands.STREAM_INPUTS:
+        job = _add_stream_options(jobs.add_parser(name))
+        _require(job, output=output, **also_required.get(name, {}))
+
     add(commands.read_resellers, files="a folder of CSV files with any headers", output=output)
     add(commands.validate, drops=drops, output=output)
     add(commands.backfill, drops=drops, model=model, model_name="its name there", output=output)
@@ -101,6 +108,17 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _require(command: argparse.ArgumentParser, **options: str) -> argparse.ArgumentParser:
+    for option, meaning in options.items():
+        command.add_argument(f"--{option.replace('_', '-')}", required=True, help=meaning)
+    return command
+
+
+def _add_stream_options(command: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    command.add_argument("--poll-seconds", type=int, help="keep running; else stop when idle")
+    return _require(command, inbox="the folder to watch", checkpoint="where progress is kept")
+
+
 def _add_sinks(command: argparse.ArgumentParser) -> None:
     command.add_argument("--archive", help="the archive's root; without it, nothing is archived")
     table = command.add_mutually_exclusive_group()

@@ -16,6 +16,7 @@ from holdfast.jobs.publish import Sinks, publish_file
 from holdfast.jobs.score import score_file
 from holdfast.models.artifacts import load_model
 from holdfast.plans.catalog import all_queries
+from holdfast.schema import DROP_SCHEMA, OUTCOME_SCHEMA, RUN_SCHEMA
 from holdfast.sinks.append_table import predictions_table
 from holdfast.sinks.archive import PredictionArchive
 from holdfast.sinks.files import write_table
@@ -23,12 +24,27 @@ from holdfast.sinks.jdbc_table import JdbcTable
 from holdfast.sources import raw_zone
 from holdfast.sources.csv_lines import read_lines
 from holdfast.streaming.arrivals import score_on_arrival
-from holdfast.streaming.plumbing import StreamRun
+from holdfast.streaming.current_risk import CurrentRisk
+from holdfast.streaming.daily_intake import DailyIntake
+from holdfast.streaming.outcome_matches import match_outcomes
+from holdfast.streaming.plumbing import StreamRun, await_all, watch_parquet
+from holdfast.streaming.resends import remove_resends
+from holdfast.streaming.risk_alerts import RiskAlerts
+from holdfast.streaming.running_fit import RunningFit
 from holdfast.training.classifiers import fit_forest, fit_network, train_candidate
 from holdfast.training.logistic import train_logistic
 
 TRAINERS = {"network": fit_network, "forest": fit_forest}
 
+STREAM_INPUTS = {
+    "current-risk": DROP_SCHEMA,
+    "remove-resends": DROP_SCHEMA,
+    "daily-intake": DROP_SCHEMA,
+    "running-fit": DROP_SCHEMA,
+    "risk-alerts": RUN_SCHEMA,
+    "match-outcomes": RUN_SCHEMA,
+}
+
 
 def run(spark: SparkSession, args: Namespace) -> None:
     """Wait for the customer file, then land, prepare, score and publish it, or resume doing so."""
@@ -74,6 +90,28 @@ def watch(spark: SparkSession, args: Namespace) -> None:
     score_on_arrival(spark, args.inbox, model, sinks, progress, args.plain_files).awaitTermination()
 
 
+def stream(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table up to date from the Parquet files that appear in a folder."""
+    progress, output = StreamRun(args.checkpoint, args.poll_seconds), args.output
+    rows = watch_parquet(spark, args.inbox, STREAM_INPUTS[args.job])
+    match args.job:
+        case "current-risk":
+            model = load_model(spark, args.model)
+            queries = [CurrentRisk(spark, output).start(rows, model, progress)]
+        case "remove-resends":
+            queries = remove_resends(rows, output, args.set_aside, progress)
+        case "daily-intake":
+            queries = [DailyIntake(spark, output).start(rows, progress)]
+        case "running-fit":
+            queries = [RunningFit(spark, output).start(rows, progress)]
+        case "risk-alerts":
+            queries = [RiskAlerts(spark, output).start(rows, progress)]
+        case "match-outcomes":
+            reviews = watch_parquet(spark, args.reviews, OUTCOME_SCHEMA)
+            queries = [match_outcomes(rows, reviews, output, progress)]
+    await_all(queries)
+
+
 def read_resellers(spark: SparkSession, args: Namespace) -> None:
     """Read resellers' files by their own headers, setting unreadable lines aside."""
     intake.load_reseller_lines(read_lines(spark, args.files), args.output)

@@ -1,6 +1,6 @@
 """Fitting categories and ranges on a table, and applying the fit to that table or later ones."""
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import cached_property
 from itertools import count
 from typing import NamedTuple
@@ -14,6 +14,7 @@ from holdfast.features.roles import ColumnRoles
 from holdfast.functions.arrays import total
 from holdfast.functions.numbers import min_max_scale
 from holdfast.functions.text import indicator, named
+from holdfast.operators.dedup import keep_first
 
 # Every category becomes a column. More than this many means that an id was taken for a category.
 MAX_INDICATORS = 10_000
@@ -55,10 +56,9 @@ class FeatureFit:
                 f"{', '.join(roles.categories)} hold more than {max_indicators} distinct values"
             )
         overall = next((row.ranges for row in found if row.column is None), None)
-        not_features = (roles.key, roles.order, *roles.categories)
         return cls(
             roles,
-            plain=[name for name in rows.columns if name not in not_features],
+            plain=_plain_columns(rows, roles),
             ranges=dict(zip(roles.scaled, overall or [[None, None]] * len(roles.scaled))),
             categories={
                 name: [category for column, category in levels if column == name]
@@ -66,6 +66,13 @@ class FeatureFit:
             },
         )
 
+    @classmethod
+    def of_raw(cls, rows: DataFrame, roles: ColumnRoles) -> "FeatureFit":
+        """Fit on the first row of each key, shuffling only the columns that have statistics."""
+        needed = [roles.key, roles.order, *roles.categories, *roles.scaled]
+        kept = keep_first(rows.select(*map(named, needed)), [roles.key], roles.order)
+        return replace(cls.of(kept, roles), plain=_plain_columns(rows, roles))
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FeatureFit":
         """Read a fit that `save` wrote."""
@@ -136,6 +143,11 @@ class FeatureFit:
         return features.select(*others, packed)
 
 
+def _plain_columns(rows: DataFrame, roles: ColumnRoles) -> list[str]:
+    not_plain = (roles.key, roles.order, *roles.categories)
+    return [name for name in rows.columns if name not in not_plain]
+
+
 def _statistics(rows: DataFrame, roles: ColumnRoles) -> DataFrame:
     """A row per (column, category), and one with a null column that has the ranges of all rows."""
     numbers = [f"number_{no}" for no in range(len(roles.scaled))]

@@ -7,7 +7,7 @@ Checking deliveries needs to know both.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 # A field is wholly quoted with inner quotes doubled, or holds no quote. The possessive
 # quantifiers keep matching linear in time and flat on the stack, however long the field.

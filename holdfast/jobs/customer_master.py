@@ -26,7 +26,7 @@ class CustomerMaster:
         self._table = MergedTable(spark, path, _STORED_SCHEMA, _newest, max_changes)
 
     def merge_extract(self, extract: DataFrame) -> None:
-        """Add a full customer file. Its records have no time, so any delivered record beats them."""
+        """Add a full customer file. Its records have no time, so delivered ones beat them."""
         self._merge(extract.withColumn("in_extract", F.lit(True)))
 
     def merge_drops(self, drops: DataFrame) -> None:

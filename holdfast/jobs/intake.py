@@ -27,9 +27,8 @@ def load_reseller_lines(lines: DataFrame, path: str) -> Sorted:
     parsed = parse_customer_lines(lines)
     rows = parsed.withColumn("line_text", F.when(unreadable, F.col("line_text")))
     accepted, quarantined = _sort(rows, unreadable, path)
-    return Sorted(
-        accepted.drop("line_text"), quarantined.select("file_name", "line_no", "status", "line_text")
-    )
+    set_aside = quarantined.select("file_name", "line_no", "status", "line_text")
+    return Sorted(accepted.drop("line_text"), set_aside)
 
 
 def quarantine_invalid(records: DataFrame, path: str) -> Sorted:
@@ -42,4 +41,7 @@ def quarantine_invalid(records: DataFrame, path: str) -> Sorted:
 def _sort(rows: DataFrame, is_bad: Column, path: str) -> Sorted:
     verdict = F.when(is_bad, "quarantined").otherwise("accepted")
     stored = write_table(rows.withColumn("verdict", verdict), path, "verdict")
-    return Sorted(*[stored.where(stored.verdict == name).drop("verdict") for name in Sorted._fields])
+    return Sorted(
+        accepted=stored.where(F.col("verdict") == "accepted").drop("verdict"),
+        quarantined=stored.where(F.col("verdict") == "quarantined").drop("verdict"),
+    )

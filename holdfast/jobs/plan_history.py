@@ -24,7 +24,9 @@ def plan_versions(drops: DataFrame) -> DataFrame:
     instant = epoch_seconds(F.col("exported_at")).cast("double")
     timeline = SlicedOrder.for_hot_keys(dated, KEY, "exported_at", instant)
     records = keep_last(dated, [KEY, "exported_at"], F.struct("drop_ts", F.bitwise_not(ROW_ID)))
-    linked = timeline.with_neighbours(records, previous=F.col("plan"), following=F.col("exported_at"))
+    linked = timeline.with_neighbours(
+        records, previous=F.col("plan"), following=F.col("exported_at")
+    )
     starts_version = ~F.col("plan").eqNullSafe(F.col("previous"))
     return (
         timeline.with_running_sums(linked, version_no=starts_version.cast("int"))

@@ -39,7 +39,7 @@ def load_id_of(run_ts: datetime) -> str:
 
 
 def publish_file(spark: SparkSession, path: str, run_ts: datetime, sinks: Sinks) -> list[Outcome]:
-    """Publish a predictions CSV as one run. Fails if it is missing or, at the end, if a sink did."""
+    """Publish a predictions CSV as one run. Fails if it is missing, or if a sink did."""
     return require_success(publish_run(read_predictions(spark, path), run_ts, sinks))
 
 

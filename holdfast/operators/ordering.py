@@ -122,7 +122,8 @@ class SlicedOrder:
             .select(*keys, F.struct(*carried).alias("_carried"))
         )
         whole = {name: combine(F.col(name), F.col("_carried")[name]) for name in local}
-        return rows.withColumns(local).join(summary, keys, "left").withColumns(whole).drop("_carried")
+        joined = rows.withColumns(local).join(summary, keys, "left")
+        return joined.withColumns(whole).drop("_carried")
 
 
 def with_rank(rows: DataFrame, value: Column, spread_by: str, name: str) -> tuple[DataFrame, int]:

@@ -28,7 +28,7 @@ def heavy_keys(rows: DataFrame, key: str, share: float) -> tuple[dict, int]:
         .collect()
     )
     n_total = sum(row.n for row in counts)
-    return {row.key: row.n for row in counts if row.listed and row.n >= share * n_total}, n_total
+    return {row.key: row.n for row in counts if row.listed and row.n / n_total >= share}, n_total
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:

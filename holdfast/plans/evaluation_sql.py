@@ -98,7 +98,8 @@ TOP_REASONS = f"""
 WITH numbered AS {_NUMBERED_ROWS.format(COMPLETE_ROWS)}
 SELECT customerid, output AS churn_probability,
        row_number() OVER (
-           PARTITION BY row_no ORDER BY weight * (value - mean) DESC, place)::INTEGER AS reason_rank,
+           PARTITION BY row_no ORDER BY weight * (value - mean) DESC, place
+       )::INTEGER AS reason_rank,
        feature, weight * (value - mean) AS contribution
 FROM {scored_features("logistic", "numbered")} JOIN {_cells("logistic")} USING (row_no)
 WHERE output > cutoff

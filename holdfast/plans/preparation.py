@@ -75,7 +75,7 @@ def reuse_saved_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered record prepared with a fit that was made once, on the full customer file."""
     path = storage.join(scratch_folder(spark, "fit"), "fit.json")
     extract = read_table(spark, data_dir, "customer_extract")
-    FeatureFit.of(first_per_customer(extract), CUSTOMER_ROLES).save(spark, path)
+    FeatureFit.of_raw(extract, CUSTOMER_ROLES).save(spark, path)
     fit = FeatureFit.load(spark, path)
     drops = read_table(spark, data_dir, "customer_drops")
     features = fit.transform(drops, ROW_ID, fit.n_unseen().alias("n_unseen"))

@@ -44,7 +44,8 @@ SELECT file_name, line_no,
             WHEN len(fields) > len(names) THEN 'long' ELSE 'ok' END AS status,
        {each("nullif(fields[list_position(names, '{0}')], '') AS {0}", CUSTOMER_COLUMNS)}
 FROM (
-    SELECT *, CASE WHEN list_contains(names, 'customerid') THEN {csv_fields("line_text")} END AS fields
+    SELECT *,
+           CASE WHEN list_contains(names, 'customerid') THEN {csv_fields("line_text")} END AS fields
     FROM csv_lines JOIN {HEADERS} USING (file_name)
     WHERE line_text <> '' AND {without_mark("line_text")} <> header)
 """
@@ -89,7 +90,8 @@ WITH kept AS (
     SELECT *, {finite("o_totalprice")} AS price FROM orders
     QUALIFY o_orderkey = min(o_orderkey) OVER (PARTITION BY o_custkey))
 SELECT o_custkey, o_orderkey,
-       CASE o_orderstatus WHEN 'F' THEN '1' WHEN 'O' THEN '0' ELSE o_orderstatus END AS o_orderstatus,
+       CASE o_orderstatus WHEN 'F' THEN '1' WHEN 'O' THEN '0' ELSE o_orderstatus END
+           AS o_orderstatus,
        {scaled("price", "min(price) OVER ()", "max(price) OVER ()")} AS o_totalprice,
        {indicators(["o_orderpriority"], "kept")} AS indicators,
        'o_orderpriority_' || replace(o_orderpriority, ' ', '_') AS indicator_name

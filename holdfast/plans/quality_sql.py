@@ -169,7 +169,8 @@ _LEVELS = "list_transform(list_sort(list_distinct(list({0}))), lambda level: ['{
 INPUT_COVERAGE = f"""
 WITH fitted AS (
     SELECT drop_ts,
-           [{each("['{0}', NULL]", PLAIN_FEATURES)}] || {each(_LEVELS, CATEGORIES, " || ")} AS features
+           [{each("['{0}', NULL]", PLAIN_FEATURES)}]
+           || {each(_LEVELS, CATEGORIES, " || ")} AS features
     FROM {KEPT_DROPS} GROUP BY drop_ts
 ), models AS (
     SELECT *, list_transform(inputs, lambda i: [i.source_column, i.category]) AS needed

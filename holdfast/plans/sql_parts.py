@@ -138,10 +138,11 @@ def record_inputs(relation: str, model: str, ranges_over: str | None = None) ->
             ends = [f"{end}(v_{name}) OVER ({ranges_over})" for end in ("min", "max")]
             final[name] = scaled(f"v_{name}", *ends)
     value = f"numbers[list_position({text_list(final)}, i.source_column)]"
-    category = f"[{each('{0}', CATEGORIES)}][list_position({text_list(CATEGORIES)}, i.source_column)]"
+    category = "CASE i.source_column " + each("WHEN '{0}' THEN {0} ", CATEGORIES, "") + "END"
     return f"""(
         SELECT r.* EXCLUDE (numbers), inputs, layers, list_transform(inputs, lambda i:
-            CASE WHEN i.category IS NOT NULL THEN ({category} IS NOT DISTINCT FROM i.category)::DOUBLE
+            CASE WHEN i.category IS NOT NULL
+                 THEN ({category} IS NOT DISTINCT FROM i.category)::DOUBLE
                  ELSE {scaled(value, "i.low", "i.high") if ranges_over is None else value} END) AS x
         FROM (SELECT *, [{", ".join(final.values())}] AS numbers
               FROM (SELECT *, {each(lambda name: f"{values[name]} AS v_{name}", values)}
@@ -156,7 +157,8 @@ def scored_features(model: str, relation: str = "feature_rows") -> str:
 
 def scored_records(relation: str, model: str, ranges_over: str | None = None) -> str:
     """Raw records with one saved model's `output`."""
-    return with_output(f"(SELECT * EXCLUDE (inputs) FROM {record_inputs(relation, model, ranges_over)})")
+    rows = record_inputs(relation, model, ranges_over)
+    return with_output(f"(SELECT * EXCLUDE (inputs) FROM {rows})")
 
 
 def indicators(columns: Iterable[str], fitted_on: str) -> str:
@@ -182,8 +184,8 @@ KEPT_DROPS = """(
 NEWEST_RECORDS = """(
     SELECT *, coalesce(exported_at, drop_ts) AS as_of FROM customer_drops
     WHERE customerid IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY customerid ORDER BY as_of DESC, drop_ts DESC, row_id) = 1
-)"""
+    QUALIFY row_number() OVER (
+        PARTITION BY customerid ORDER BY as_of DESC, drop_ts DESC, row_id) = 1)"""
 
 COMPLETE_ROWS = f"""(
     SELECT * FROM feature_rows WHERE {each("isfinite({0}::DOUBLE)", FEATURES, " AND ")})"""
@@ -207,9 +209,9 @@ CSV_FIELD = '("(?:[^"]|"")*"|[^",]*)'
 
 def csv_fields(line: str) -> str:
     """The unquoted fields of a line, or null if it is badly quoted."""
-    return f"""CASE WHEN regexp_full_match({line}, '{CSV_FIELD}(,{CSV_FIELD})*') THEN list_transform(
-        regexp_extract_all({line} || ',', '{CSV_FIELD},', 1),
-        lambda f: CASE WHEN f[1] = '"' THEN replace(f[2:-2], '""', '"') ELSE f END) END"""
+    return f"""CASE WHEN regexp_full_match({line}, '{CSV_FIELD}(,{CSV_FIELD})*')
+        THEN list_transform(regexp_extract_all({line} || ',', '{CSV_FIELD},', 1),
+                            lambda f: if(f[1] = '"', replace(f[2:-2], '""', '"'), f)) END"""
 
 
 def without_mark(line: str) -> str:

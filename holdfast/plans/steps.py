@@ -80,7 +80,7 @@ def scaled_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def challenger_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feature row as its key and the vector that the challenger gets, in that model's order."""
+    """Each feature row as its key and the challenger's inputs, in that model's own order."""
     features = read_table(spark, data_dir, "feature_rows")
     values = feature_values(features, saved_model(spark, data_dir, "challenger").features)
     return features.select(KEY, F.array(*values).alias("inputs"))

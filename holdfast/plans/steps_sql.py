@@ -20,7 +20,9 @@ def _of_drops(columns: str) -> str:
 
 FIRST_RECORDS = f"SELECT customerid, row_id, {each('{0}', ATTRIBUTES)} FROM {KEPT_EXTRACT}"
 
-WHOLE_NUMBERS = _of_drops(each(lambda name: f"{integer(name)} AS {name}", ["seniorcitizen", "tenure"]))
+WHOLE_NUMBERS = _of_drops(
+    f"{integer('seniorcitizen')} AS seniorcitizen, {integer('tenure')} AS tenure"
+)
 
 TOTALS_WITHOUT_SPACES = _of_drops("replace(totalcharges, ' ', '') AS totalcharges")
 
@@ -36,7 +38,9 @@ PLAIN_PHONE_WORDING = _of_drops(
     "if(multiplelines = 'No phone service', 'No', multiplelines) AS multiplelines"
 )
 
-PLAIN_INTERNET_WORDING = _of_drops(each("if({0} = 'No internet service', 'No', {0}) AS {0}", ADD_ONS))
+PLAIN_INTERNET_WORDING = _of_drops(
+    each("if({0} = 'No internet service', 'No', {0}) AS {0}", ADD_ONS)
+)
 
 ENCODED_FLAGS = _of_drops(each(prepared, FLAGS))
 

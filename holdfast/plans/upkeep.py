@@ -13,7 +13,7 @@ N_LOADS = 2
 
 
 def upsert_customer_master(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's newest raw record, from the full file and the drops merged in load by load."""
+    """Each customer's newest raw record, from the full file and the drops, load by load."""
     master = CustomerMaster(spark, scratch_folder(spark, "customer-master"))
     master.merge_extract(read_table(spark, data_dir, "customer_extract"))
     for load in split_by_time(read_table(spark, data_dir, "customer_drops"), "drop_ts", N_LOADS):

@@ -64,6 +64,7 @@ def score_drift(runs: DataFrame) -> DataFrame:
     over the merged scores then give both distribution functions at every step.
     """
     scores = valid_scores(runs).select("run_ts", PROBABILITY)
+    # This window is not partitioned, but sees only one row per run.
     in_time = Window.orderBy("run_ts")
     calendar = broadcast_if_small(
         scores.groupBy("run_ts")
@@ -97,18 +98,15 @@ def score_drift(runs: DataFrame) -> DataFrame:
 
 def _bin_counts(records: DataFrame) -> DataFrame:
     """Kept rows per source, column and bin. Both are structs, so that null joins with null."""
-
-    def bin_of(category: Column, step: Column) -> Column:
-        return F.struct(category.cast("string").alias("category"), step.cast("double").alias("step"))
-
-    widths = {name: CUSTOMER_ROLES.number(name) / width for name, width in BIN_WIDTHS.items()}
-    bins = {
-        **{name: bin_of(F.col(name), F.lit(None)) for name in CATEGORIES},
-        **{name: bin_of(F.lit(None), floor_as_double(F.col(name))) for name in BIN_WIDTHS},
+    steps = {name: CUSTOMER_ROLES.number(name) / width for name, width in BIN_WIDTHS.items()}
+    pairs = {
+        **{name: F.struct(name, F.lit(None)) for name in CATEGORIES},
+        **{name: F.struct(F.lit(None), floor_as_double(F.col(name))) for name in BIN_WIDTHS},
     }
+    bins = {name: pair.cast("struct<category:string,step:double>") for name, pair in pairs.items()}
     return (
         first_per_drop(records, list(bins))
-        .withColumns(widths)
+        .withColumns(steps)
         .withColumns(bins)
         .unpivot("drop_ts", list(bins), "column_name", "bin")
         .groupBy("drop_ts", "column_name", "bin.category", "bin.step")

@@ -67,7 +67,7 @@ def measure_percentiles(drops: DataFrame, percentiles: Sequence[int] = PERCENTIL
         for position, pct in enumerate(percentiles)
     )
     return (
-        drops.select("drop_ts", *[CUSTOMER_ROLES.model_value(name).alias(name) for name in MEASURES])
+        drops.withColumns({name: CUSTOMER_ROLES.model_value(name) for name in MEASURES})
         .groupBy("drop_ts")
         .agg(*figures)
         .select("drop_ts", one_per_percentile)

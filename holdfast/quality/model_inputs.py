@@ -26,10 +26,7 @@ def feature_file_report(features: DataFrame) -> DataFrame:
         for group in CATEGORIES
     }
     group_sum = F.coalesce(
-        *[
-            F.when(F.col("feature").startswith(f"{group}_"), F.col(group))
-            for group in CATEGORIES
-        ]
+        *[F.when(F.col("feature").startswith(f"{group}_"), F.col(group)) for group in CATEGORIES]
     )
     value = F.col("value")
     report = (
@@ -61,7 +58,12 @@ def input_coverage(drops: DataFrame, models: Sequence[LayeredModel]) -> DataFram
     flags = {level: f"has_{no}" for no, level in enumerate(levels)}
 
     def has(column: str, category: str | None) -> Column:
-        return F.lit(column in PLAIN_FEATURES) if category is None else F.col(flags[column, category])
+        if category is None:
+            return F.lit(column in PLAIN_FEATURES)
+        return F.col(flags[column, category])
+
+    def occurs(column: str, category: str) -> Column:
+        return F.bool_or((F.col("column") == column) & F.col("category").eqNullSafe(category))
 
     def verdict(model: LayeredModel) -> dict[str, Column | str]:
         needed = [(item.source_column, item.category) for item in model.inputs]
@@ -84,10 +86,7 @@ def input_coverage(drops: DataFrame, models: Sequence[LayeredModel]) -> DataFram
         .groupBy("drop_ts")
         .agg(
             (len(PLAIN_FEATURES) + F.count("category")).cast("int").alias("n_features"),
-            *[
-                F.bool_or((F.col("column") == column) & F.col("category").eqNullSafe(category)).alias(flag)
-                for (column, category), flag in flags.items()
-            ],
+            *[occurs(*level).alias(flag) for level, flag in flags.items()],
         )
         .select("drop_ts", as_rows(map(verdict, models)))
     )

@@ -35,9 +35,9 @@ def bad_columns() -> Column:
 def unmapped_values(drops: DataFrame) -> DataFrame:
     """Each text that the flag and gender encodings do not know, with its reach and first drop."""
     encoded = list(CUSTOMER_ROLES.codes)
-    unknown = [F.when(CUSTOMER_ROLES.is_unmapped(name), F.col(name)).alias(name) for name in encoded]
+    unknown = {name: F.when(CUSTOMER_ROLES.is_unmapped(name), F.col(name)) for name in encoded}
     return (
-        drops.select(KEY, "drop_ts", *unknown)
+        drops.withColumns(unknown)
         .where(F.coalesce(*encoded).isNotNull())
         .unpivot([KEY, "drop_ts"], encoded, "column_name", "raw_value")
         .where(F.col("raw_value").isNotNull())

@@ -132,7 +132,8 @@ def model_agreement(features: DataFrame, models: Sequence[LayeredModel]) -> Data
 
     def agreement(a: LayeredModel, b: LayeredModel) -> Column:
         gap = F.abs(outputs[a.name] - outputs[b.name])
-        votes = 2 * (outputs[a.name] > a.cutoff).cast("int") + (outputs[b.name] > b.cutoff).cast("int")
+        label_a, label_b = ((outputs[model.name] > model.cutoff).cast("int") for model in (a, b))
+        votes = 2 * label_a + label_b
         comparable = OutputKind.LABEL not in (a.kind, b.kind)
         return F.struct(
             F.lit(a.name).alias("model_a"),
@@ -156,7 +157,7 @@ def model_agreement(features: DataFrame, models: Sequence[LayeredModel]) -> Data
 
 
 def refit_shift(drops: DataFrame, model: LayeredModel) -> DataFrame:
-    """How far each drop's scores move when it is scaled by its own ranges, not the training ones."""
+    """How far each drop's scores move when its own ranges replace the training ranges."""
     records, own_ranges = with_own_ranges(drops)
 
     def output(ranges: Ranges | None) -> Column:

@@ -40,7 +40,10 @@ def customers_reached(runs: DataFrame) -> DataFrame:
         runs.groupBy("run_ts")
         .agg(distinct_sketch(F.col(KEY)).alias("customers"))
         .groupBy(F.to_date("run_ts").alias("run_date"))
-        .agg(F.count("*").cast("int").alias("n_runs"), F.hll_union_agg("customers").alias("customers"))
+        .agg(
+            F.count("*").cast("int").alias("n_runs"),
+            F.hll_union_agg("customers").alias("customers"),
+        )
         .select(
             "run_date",
             "n_runs",
@@ -100,7 +103,9 @@ def risk_streaks(runs: DataFrame, min_runs: int = 3) -> DataFrame:
     )
 
 
-def run_accuracy(runs: DataFrame, reviews: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+def run_accuracy(
+    runs: DataFrame, reviews: DataFrame, horizon_days: int = HORIZON_DAYS
+) -> DataFrame:
     """Each run's labels against what its customers did within the horizon after it.
 
     Runs are not paired with reviews. Time is cut into periods as long as the horizon, so a horizon

@@ -12,10 +12,19 @@ DEFAULT_SETTINGS = {
     # The JVM never compiles a method of more than 8000 bytes. Cleaning twenty columns at once
     # generates one, and runs twice as fast when Spark is told to split it.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Splitting rows into accepted and quarantined ones then needs no sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "2",
+    # Weeks of records for deduplicating and joining streams do not fit on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Recording where in Python each column was made triples the time to build a wide plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(name: str = "holdfast", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """The session for command-line jobs. Master and resources are left to spark-submit."""
     merged = {**DEFAULT_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=merged).getOrCreate()

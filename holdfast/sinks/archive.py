@@ -1,13 +1,13 @@
 """The prediction archive: one headered CSV per run, named after the run's UTC time."""
 
 import re
+import time
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from holdfast import storage
 from holdfast.schema import KEY, LABEL_SCHEMA, PREDICTION, PREDICTION_SCHEMA, PROBABILITY
@@ -18,6 +18,7 @@ from holdfast.sources.csv_files import CSV_DIALECT, read_csv_as
 FOLDER = "predictions"
 _FILE_NAME = "predictions_%s.csv"
 _FILE_PATTERN = r"predictions_(\d{8}_\d{6})\.csv"
+_REPLACED_FOLDER = "replaced"
 
 
 def run_stamp(run_ts: datetime) -> str:
@@ -32,7 +33,11 @@ def archive_name(run_ts: Column) -> Column:
 
 @dataclass(frozen=True)
 class PredictionArchive:
-    """The archive below `root`. A run is written aside first, so a failed job damages none."""
+    """The archive below `root`.
+
+    A run is written aside and then moved into place, so a failed job damages none. When a run is
+    published again, what was published before is kept on record in the folder `replaced`.
+    """
 
     spark: SparkSession
     root: str
@@ -48,15 +53,15 @@ class PredictionArchive:
         """
         with storage.staging_folder(self.spark, self.folder) as staging:
             staged = storage.join(staging, "run")
-            n_rows = write_csv(predictions.select(*_layout(predictions).names), staged)
-            self._commit(staged, _FILE_NAME % run_stamp(run_ts), _layout(predictions))
+            n_rows = write_csv(predictions.select(*_layout(predictions)), staged)
+            self._commit(staged, _FILE_NAME % run_stamp(run_ts))
         return n_rows
 
     def put_runs(self, runs: DataFrame) -> int:
         """Archive every `run_ts` of `runs` in a single job. Returns their number of rows."""
         layout = _layout(runs)
-        balanced = runs.select("run_ts", *layout.names).hint("rebalance", "run_ts")
-        files = balanced.select(*layout.names, _file_name(F.col("run_ts")).alias("file"))
+        balanced = runs.select("run_ts", *layout).hint("rebalance", "run_ts")
+        files = balanced.select(*layout, _file_name(F.col("run_ts")).alias("file"))
         with storage.staging_folder(self.spark, self.folder) as staging:
             staged = storage.join(staging, "runs")
             n_rows = write_counted(
@@ -64,7 +69,7 @@ class PredictionArchive:
             )
             for run in storage.entries(self.spark, staged):
                 if run.is_folder:
-                    self._commit(run.path, run.name.removeprefix("file="), layout)
+                    self._commit(run.path, run.name.removeprefix("file="))
         return n_rows
 
     def read(self) -> DataFrame:
@@ -104,17 +109,17 @@ class PredictionArchive:
                 return PROBABILITY not in storage.first_line(self.spark, part.path).lower()
         return False
 
-    def _commit(self, staged: str, name: str, layout: StructType) -> None:
+    def _commit(self, staged: str, name: str) -> None:
         target = storage.join(self.folder, name)
         if storage.exists(self.spark, target):
-            write_csv(read_csv_as(self.spark, staged, layout), target)
-        else:
-            storage.rename(self.spark, staged, target)
+            earlier = storage.join(self.root, _REPLACED_FOLDER, name)
+            storage.make_folder(self.spark, earlier)
+            storage.rename(self.spark, target, storage.join(earlier, str(time.time_ns())))
+        storage.rename(self.spark, staged, target)
 
 
-def _layout(predictions: DataFrame) -> StructType:
-    names = PREDICTION_SCHEMA.names if PROBABILITY in predictions.columns else LABEL_SCHEMA.names
-    return predictions.select(*names).schema
+def _layout(predictions: DataFrame) -> list[str]:
+    return PREDICTION_SCHEMA.names if PROBABILITY in predictions.columns else LABEL_SCHEMA.names
 
 
 def _file_name(run_ts: Column) -> Column:

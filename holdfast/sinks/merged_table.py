@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from holdfast import storage
+from holdfast.operators.skew import broadcast_if_small
 from holdfast.sinks.files import write_version
 from holdfast.storage import Entry
 
@@ -43,10 +44,12 @@ class MergedTable:
         version = f"{number:08d}-{'changes' if as_changes else 'full'}"
         write_version(self.combine(rows), storage.join(self.path, version))
 
-    def read(self) -> DataFrame:
-        """The table after the last finished load."""
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The table after the last finished load, or just its rows with the given keys."""
         live = self._live_versions()
         rows = self._scan(live)
+        if keys is not None and live:
+            rows = rows.join(broadcast_if_small(keys.distinct()), keys.columns, "left_semi")
         return self.combine(rows).select(*self.schema.names) if len(live) > 1 else rows
 
     def _live_versions(self) -> list[Entry]:

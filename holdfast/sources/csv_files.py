@@ -1,6 +1,7 @@
 """Reading headered CSV files by column name."""
 
 from collections.abc import Sequence
+from pathlib import PurePosixPath
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -59,10 +60,12 @@ def read_customer_file(spark: SparkSession, paths: Paths) -> DataFrame:
 
 
 def _open(spark: SparkSession, paths: Paths, **options) -> DataFrame:
+    listed = [paths] if isinstance(paths, str) else list(paths)
+    hidden = [path for path in listed if PurePosixPath(path).name.startswith("_")]
+    if hidden:
+        raise MissingInput(f"Spark would skip {hidden[0]}, as its name starts with an underscore")
     try:
-        return spark.read.csv(
-            paths if isinstance(paths, str) else list(paths), **CSV_DIALECT, **options
-        )
+        return spark.read.csv(listed, **CSV_DIALECT, **options)
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise MissingInput(f"no CSV file at {paths}") from error

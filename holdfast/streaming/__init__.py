@@ -1 +1 @@
-"""Structured Streaming jobs. Each continues from its checkpoint without losing or repeating rows."""
+"""Structured Streaming jobs. Each continues after a stop without losing or repeating rows."""

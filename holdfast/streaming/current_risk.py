@@ -29,8 +29,9 @@ class CurrentRisk:
         """Score a stream of delivered records, in any order, by the model's training ranges."""
 
         def merge(batch: DataFrame, _load_id: str) -> None:
-            newest = _newest(batch.where(F.isnotnull(KEY)).withColumn("as_of", record_time()))
-            scored = score_records(newest, model, [KEY, "as_of", "drop_ts", ROW_ID])
+            # Scoring first leaves one shuffle, of predictions rather than of whole records.
+            dated = batch.where(F.isnotnull(KEY)).withColumn("as_of", record_time())
+            scored = score_records(dated, model, [KEY, "as_of", "drop_ts", ROW_ID])
             self._table.merge(scored.to(_STORED_SCHEMA))
 
         return run.each_batch(records, "current_risk", merge)

@@ -57,7 +57,7 @@ class RiskAlerts:
         def alert(batch: DataFrame, load_id: str) -> None:
             # Alerts go first: a replay finds them written, and may merge the scores again.
             scores = batch.select(*_SCORE_TYPES)
-            with_past = scores.unionByName(self._last_scores.read())
+            with_past = scores.unionByName(self._last_scores.read(keys=scores.select(KEY)))
             self._alerts.append(threshold_crossings(with_past), load_id)
             self._last_scores.merge(scores)
 

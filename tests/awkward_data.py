@@ -24,12 +24,12 @@ ODD_NUMBERS += ["-2147483648.5", "9223372036854775808", ".5", " 3 ", "4\t", "1 2
 ODD_NUMBERS += ["NaN", "Infinity", "1d", "0x1p3", "１２", "1_000", "-0", "\x013", "3 ", "1e", "."]
 ODD_WORDS = [None, " ", "yes", "Yes ", "1", "0.5", "3e9", "No phone service", "No internet service"]
 ODD_WORDS += ['see "note", a\\b ' * 300, "Ｙｅｓ", "Male"]
-ODD_CATEGORIES = [None, " ", "_", "dsl", "Fiber_optic", "a.b`c", 'Voucher, "gift"', "📞", "～", "É", "é"]
+ODD_CATEGORIES = [None, " ", "_", "dsl", "Fiber_optic", "a.b`c", 'Voucher, "gift"']
+ODD_CATEGORIES += ["📞", "～", "É", "é"]
 
 # The second time does not exist on clocks in the United States, which skip that hour.
 START = datetime(2025, 3, 2, 2, 30)
-TIMES = [START + timedelta(days=days, hours=hours) for days, hours in
-         [(0, 0), (7, 0), (7, 5), (14, 0), (21, 0), (30, 0), (37, 0), (60, 0)]]
+TIMES = [START + timedelta(days=days) for days in (0, 7, 7.25, 14, 21, 30, 37, 60)]
 TICK = timedelta(microseconds=1)
 DELAYS = [timedelta(days=days) + tick * TICK for days in (0, 1, 7, 14) for tick in (-1, 0, 1)]
 
@@ -124,19 +124,19 @@ def _lines(draw: random.Random) -> list[dict]:
     standard = ",".join(schema.CUSTOMER_COLUMNS)
     headers = {
         "standard.csv": standard,
-        "_marked.csv": '﻿"CustomerID",TENURE,gender',
+        "_marked.csv": '\ufeff"CustomerID",TENURE,gender',
         "repeats.csv": 'tenure,customerid,Tenure,,"a,""b",,İ, gender',
         "keyless.csv": "gender,tenure",
         "broken.csv": 'customerid,"tenure',
         "empty_header.csv": "",
         "one_column.csv": "customerid",
     }
-    fields = ["", '""', "007", " x ", '"a,b"', '"say ""hi"""', "a\\", '"a\\"', 'a"b', '"a"b', '"', "é"]
-    fields += ['""""', '"' + 'long, ""text"" ' * 2000 + '"', "﻿x"]
+    fields = ["", '""', "007", " x ", '"a,b"', '"say ""hi"""', "a\\", '"a\\"', 'a"b', '"a"b']
+    fields += ['"', "é", '""""', '"' + 'long, ""text"" ' * 2000 + '"', "\ufeffx"]
     rows = [{"file_name": "only_header.csv", "line_no": 5, "line_text": standard}]
     for name, header in headers.items():
         data = [",".join(draw.choices(fields, k=draw.choice([1, 2, 3, 3, 8]))) for _ in range(40)]
-        texts = [header, *data, "", header, "﻿" + header, ",".join(customer().values())]
+        texts = [header, *data, "", header, "\ufeff" + header, ",".join(customer().values())]
         rows += [
             {"file_name": name, "line_no": 2 * no - 3, "line_text": text}
             for no, text in enumerate(texts)

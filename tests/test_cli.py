@@ -1,5 +1,8 @@
 """The command line, from arguments to stored results."""
 
+import shutil
+
+import pyarrow.parquet as pq
 import pytest
 
 from holdfast import cli
@@ -7,6 +10,7 @@ from holdfast.jobs.customer_master import CustomerMaster
 from holdfast.jobs.latest_predictions import LatestPredictions
 from holdfast.models.artifacts import load_model, save_model
 from holdfast.plans import risk_sql, upkeep_sql
+from holdfast.session import DEFAULT_SETTINGS
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.samples import CUSTOMERS, PREDICTIONS, RUN_TS, new_sinks, tenure_model, write_csv_file
 
@@ -68,6 +72,31 @@ def test_commands_that_write_a_table(spark, holdfast, tmp_path, line):
     assert not spark.read.parquet(str(tmp_path / "table")).isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        ("current-risk --model @/model.json", "customer_drops"),
+        ("remove-resends --set-aside @/late", "customer_drops"),
+        ("daily-intake", "customer_drops"),
+        ("running-fit", "customer_drops"),
+        ("risk-alerts", "prediction_runs"),
+        ("match-outcomes --reviews @/churn_outcomes", "prediction_runs"),
+    ],
+)
+def test_streams_run_on_the_state_store_of_the_command_line(
+    spark, holdfast, small_dir, tmp_path, set_option, job, table
+):
+    for name, value in DEFAULT_SETTINGS.items():
+        if spark.conf.isModifiable(name):
+            set_option(name, value)
+    for name in (table, "churn_outcomes"):
+        (tmp_path / name).mkdir()
+        shutil.copy(f"{small_dir}/{name}.parquet", tmp_path / name)
+    holdfast(f"stream {job} --inbox @/{table} --checkpoint @/progress --output @/table")
+    parts = map(pq.read_metadata, (tmp_path / "table").rglob("part-*.parquet"))
+    assert sum(part.num_rows for part in parts) > 0
+
+
 def test_merging(spark, holdfast, small_dir, tmp_path):
     records = "--extract %/customer_extract.parquet --drops %/customer_drops.parquet"
     holdfast(f"merge-master {records} --output @/master")

@@ -55,8 +55,8 @@ def test_measure_percentiles(spark, data_dir):
         assert row.approx_value in (values or [None])
         if values:
             wanted, slack = len(values) * row.pct / 100, 0.002 * len(values) + 1
-            first, last = bisect_left(values, row.approx_value), bisect_right(values, row.approx_value)
-            assert first + 1 - slack <= wanted <= last + slack
+            assert bisect_left(values, row.approx_value) + 1 <= wanted + slack
+            assert bisect_right(values, row.approx_value) >= wanted - slack
 
 
 def test_heavy_keys(spark, data_dir):
@@ -73,7 +73,8 @@ def test_customers_reached(spark, data_dir):
     for row in rows:
         ages = [((row.run_date - run["run_ts"].date()).days, run) for run in runs]
         assert row.n_runs == len({run["run_ts"] for age, run in ages if age == 0})
-        for estimate, days in [(row.approx_day, 1), (row.approx_week, 7), (row.approx_total, math.inf)]:
+        estimates = {1: row.approx_day, 7: row.approx_week, math.inf: row.approx_total}
+        for days, estimate in estimates.items():
             customers = {run["customerid"] for age, run in ages if 0 <= age < days} - {None}
             assert is_near(estimate, len(customers))
 

@@ -85,7 +85,8 @@ def test_preparing_a_file(spark, tmp_path):
     assert prepared.path.endswith("new/features.csv")
     assert (prepared.raw, prepared.features) == (Size(5, 20), Size(4, 21))
     assert features.columns == ["customerid", *fit.feature_names]
-    assert rows_of(features.select("customerid", "tenure", "monthlycharges", "contract_Two_year")) == [
+    shown = features.select("customerid", "tenure", "monthlycharges", "contract_Two_year")
+    assert rows_of(shown) == [
         (None, None, 50.0, 0),
         (" x ", 1.0, 50.0, 0),
         ("007", 0.0, 50.0, 0),

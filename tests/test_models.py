@@ -94,7 +94,7 @@ def test_a_failure_on_real_rows_reports_the_columns(features):
         predictions_of(features, predict=lambda frame: np.zeros(1)[frame.y.astype(int)])
 
 
-def test_a_model_too_large_to_broadcast_is_read_by_the_tasks(spark, features, tmp_path, monkeypatch):
+def test_tasks_read_a_model_too_large_to_broadcast(spark, features, tmp_path, monkeypatch):
     monkeypatch.setattr(supplied, "MAX_BROADCAST_MODEL_BYTES", 10)
     path = tmp_path / "model.pkl"
     path.write_bytes(cloudpickle.dumps(SimpleNamespace(predict=lambda frame: frame.x)))

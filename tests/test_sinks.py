@@ -57,7 +57,7 @@ def table(request, spark, tmp_path):
 @given(
     st.lists(
         st.tuples(
-            st.none() | st.text('0a ,"\\#\t\'é📞﻿ ', min_size=1, max_size=6),
+            st.none() | st.text('0a ,"\\#\t\'é📞\ufeff ', min_size=1, max_size=6),
             st.none() | st.integers(0, 1),
             st.none() | st.floats(allow_nan=False),
         ),
@@ -109,7 +109,8 @@ def test_compaction_reads_single_files_of_both_layouts(spark, tmp_path):
     folder = tmp_path / "predictions"
     label = {"customerID": "007", "prediction": 1}
     write_csv_file(folder / "predictions_20250309_023005.csv", [label, label])
-    write_csv_file(folder / "predictions_20250310_023005.csv", [label | {"churn_probability": None}])
+    unscored = label | {"churn_probability": None}
+    write_csv_file(folder / "predictions_20250310_023005.csv", [unscored])
     history = compact_archive(PredictionArchive(spark, str(tmp_path)), str(tmp_path / "history"))
     assert rows_of(history) == [
         (RUN_TS, RUN_TS.date(), "007", 1, None, True, 2),

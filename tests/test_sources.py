@@ -42,7 +42,8 @@ def test_a_new_delivery_replaces_the_older_copy(spark, source, tmp_path):
     raw_zone.land(spark, str(source / "_a.csv"), str(zone))
     fallback = raw_zone.land(spark, None, str(zone))
     assert (zone / "_a.csv").read_bytes() == b"new\n"
-    assert (fallback.origin, [file.name for file in fallback.files]) == ("existing_copy", ["_a.csv"])
+    assert fallback.origin == "existing_copy"
+    assert [file.name for file in fallback.files] == ["_a.csv"]
 
 
 def test_a_copy_placed_by_hand_serves_without_a_source(spark, source):
@@ -101,6 +102,11 @@ def test_types_are_inferred_only_on_request(spark, tmp_path):
     assert rows_of(read_csv_inferred(spark, path)) == [(7, 1.5)]
 
 
+def test_a_file_that_spark_would_skip_is_an_error(spark, source):
+    with pytest.raises(MissingInput, match="underscore"):
+        read_csv(spark, str(source / "_a.csv"), PREDICTION_SCHEMA)
+
+
 def test_a_part_with_another_header_is_not_read_by_position(spark, tmp_path):
     write_csv_file(tmp_path / "a.csv", [{"customerid": "1", "prediction": "0"}])
     write_csv_file(tmp_path / "b.csv", [{"prediction": "0", "customerid": "1"}])

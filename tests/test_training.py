@@ -73,14 +73,20 @@ def test_cross_validation(spark, small_dir):
     found = training.cross_validate_penalty(spark, small_dir).toPandas()
     assert len(found) == 9
     for row in found.itertuples():
-        held_out = examples[folds == row.fold]
-        p = probabilities(held_out, descend(examples[folds != row.fold], 10.0**row.penalty_exponent))
+        held_out, others = examples[folds == row.fold], examples[folds != row.fold]
+        p = probabilities(held_out, descend(others, 10.0**row.penalty_exponent))
         loss = -np.log(np.where(held_out.outcome == 1, p, 1 - p)).mean()
         assert (row.n_rows, row.log_loss) == (len(held_out), pytest.approx(loss, abs=1e-5))
     best = found.groupby("penalty_exponent").log_loss.mean().idxmin()
     assert found.is_best.tolist() == (found.penalty_exponent == best).tolist()
 
 
+def test_folds_follow_the_last_code_point_of_any_id(spark, awkward_dir):
+    folds = examples_of(awkward_dir).customerid.map(lambda customer: ord(customer[-1]) % 3)
+    rows = training.cross_validate_penalty(spark, awkward_dir).collect()
+    assert {row.fold: row.n_rows for row in rows} == folds.value_counts().to_dict()
+
+
 def test_cross_validation_without_rows_has_no_best(spark, empty_dir):
     rows = training.cross_validate_penalty(spark, empty_dir).collect()
     assert [(row.n_rows, row.log_loss, row.is_best) for row in rows] == [(0, None, False)] * 9
@@ -159,7 +165,8 @@ def best_of_ten_k_means(points: np.ndarray) -> float:
 def test_segments_are_tight_and_settled(spark, request, folder):
     sql = f"SELECT * REPLACE (row_number() OVER () AS customerid) FROM {COMPLETE_ROWS}"
     numbered = run_sql(sql, request.getfixturevalue(folder))
-    found = numbered.to_pandas().merge(segment_customers(spark.createDataFrame(numbered)).toPandas())
+    segments = segment_customers(spark.createDataFrame(numbered))
+    found = numbered.to_pandas().merge(segments.toPandas())
     points = found[list(FEATURES)].to_numpy(float)
     means = found.groupby("segment")[list(FEATURES)].mean()
     distances = ((points[:, None] - means.to_numpy()) ** 2).sum(axis=2)
