@@ -88,8 +88,12 @@ def build_parser() -> argparse.ArgumentParser:
     master = add(commands.merge_master, output=output)
     master.add_argument("--extract", help="a Parquet table with the full customer file")
     master.add_argument("--drops", help=drops)
+    latest = add(commands.merge_latest, runs="a Parquet table of prediction runs", output=output)
+    for merge in (master, latest):
+        merge.add_argument(
+            "--max-changes", type=int, default=0, help="loads stored as changes between rewrites"
+        )
 
-    add(commands.merge_latest, runs="a Parquet table of prediction runs", output=output)
     add(commands.compact_archive, archive="the archive's root", output=output)
     _add_run_time(add(commands.correct_run, archive="the archive's root"), required=True)
 

@@ -135,7 +135,7 @@ def plan_history(spark: SparkSession, args: Namespace) -> None:
 
 def merge_master(spark: SparkSession, args: Namespace) -> None:
     """Merge a full customer file, delivered records or both into the customer master."""
-    master = CustomerMaster(spark, args.output)
+    master = CustomerMaster(spark, args.output, args.max_changes)
     if args.extract:
         master.merge_extract(spark.read.parquet(args.extract))
     if args.drops:
@@ -144,7 +144,8 @@ def merge_master(spark: SparkSession, args: Namespace) -> None:
 
 def merge_latest(spark: SparkSession, args: Namespace) -> None:
     """Merge runs into the table of each customer's latest prediction."""
-    LatestPredictions(spark, args.output).merge_runs(spark.read.parquet(args.runs))
+    latest = LatestPredictions(spark, args.output, args.max_changes)
+    latest.merge_runs(spark.read.parquet(args.runs))
 
 
 def compact_archive(spark: SparkSession, args: Namespace) -> None:

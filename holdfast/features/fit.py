@@ -137,9 +137,9 @@ class FeatureFit:
 
     def pack_indicators(self, features: DataFrame) -> DataFrame:
         """Fold the indicator columns into one array, for a schema that is the same on all data."""
-        names = [item.name for item in self.indicators]
+        names = dict.fromkeys(item.name for item in self.indicators)
         packed = F.array(*map(named, names)).cast("array<int>").alias("indicators")
-        others = [named(name) for name in features.columns if name not in set(names)]
+        others = [named(name) for name in features.columns if name not in names]
         return features.select(*others, packed)
 
 

@@ -1,7 +1,5 @@
 """The durable record of which stages of a run have finished."""
 
-import hashlib
-import json
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -13,7 +11,7 @@ from holdfast import storage
 class Ledger:
     """A small JSON file per finished stage, which appears whole once the output is complete.
 
-    An entry notes which files the output had. If they have changed since, say because a later run
+    An entry has a fingerprint of the output. If that has changed since, say because a later run
     reused the path or a rewrite broke off, the stage no longer counts as finished.
     """
 
@@ -46,8 +44,5 @@ class Ledger:
         paths = self._paths(stage)
         return storage.read_json(self.spark, paths[-1]) if paths else None
 
-    def _fingerprint(self, output: str | None) -> str | None:
-        if output is None:
-            return None
-        files = sorted(storage.entries(self.spark, output))
-        return hashlib.sha256(json.dumps(files).encode()).hexdigest()
+    def _fingerprint(self, output: str | None) -> list[int] | None:
+        return None if output is None else storage.fingerprint(self.spark, output)

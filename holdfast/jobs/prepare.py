@@ -11,8 +11,8 @@ from holdfast import storage
 from holdfast.features.fit import FeatureFit
 from holdfast.features.roles import CUSTOMER_ROLES
 from holdfast.operators.dedup import keep_first
-from holdfast.schema import FEATURE_SCHEMA, KEY, ROW_ID
-from holdfast.scratch import cached
+from holdfast.schema import DOUBLE, FEATURES, KEY, ROW_ID, TEXT, struct
+from holdfast.scratch import materialize, scratch_scope
 from holdfast.sinks.files import write_csv
 from holdfast.sources.csv_files import Paths, read_csv, read_csv_as, read_customer_file
 
@@ -22,6 +22,9 @@ log = logging.getLogger(__name__)
 _FIT_FILE = "_fit.json"
 _SCHEMA_FILE = "_schema.json"
 
+# Flags are doubles here, because other tools write 1.0 in a column that has nulls.
+_STANDARD_SCHEMA = struct(customerid=TEXT, **dict.fromkeys(FEATURES, DOUBLE))
+
 
 @dataclass(frozen=True)
 class Size:
@@ -52,12 +55,11 @@ def prepare_file(
     """
     path = features_path.rstrip("/").removesuffix(".csv") + ".csv"
     records = read_customer_file(spark, raw)
-    kept = keep_first(records, [KEY], ROW_ID, _n_copies=F.count("*"))
-    if fit is None:
-        with cached(kept):
+    kept = keep_first(records, [KEY], ROW_ID, _n_copies=F.count("*")).drop(ROW_ID)
+    with scratch_scope(spark):
+        if fit is None:
+            kept = materialize(kept)
             fit = FeatureFit.of(kept.drop("_n_copies"), CUSTOMER_ROLES)
-            n_raw, n_kept = _write_features(kept, fit, path)
-    else:
         n_raw, n_kept = _write_features(kept, fit, path)
     raw_size = Size(n_raw, len(records.columns) - 1)
     prepared = Prepared(path, raw_size, Size(n_kept, 1 + len(fit.feature_names)), fit)
@@ -72,7 +74,7 @@ def read_feature_file(spark: SparkSession, path: str) -> tuple[DataFrame, Featur
     """
     schema_file = storage.join(path, _SCHEMA_FILE)
     if not (storage.is_folder(spark, path) and storage.exists(spark, schema_file)):
-        return read_csv(spark, path, FEATURE_SCHEMA), None
+        return read_csv(spark, path, _STANDARD_SCHEMA), None
     schema = StructType.fromJson(storage.read_json(spark, schema_file))
     return read_csv_as(spark, path, schema), FeatureFit.load(spark, storage.join(path, _FIT_FILE))
 

@@ -1,7 +1,8 @@
 """Reducing a table to one whole row per key.
 
 These are aggregates rather than windows: every task reduces its own rows first, so a key with a
-third of all rows sends one row per task through the shuffle. Null keys form one group.
+third of all rows sends one row per task through the shuffle. Null keys form one group. The
+order must not be null, though a struct may have null fields.
 """
 
 from collections.abc import Sequence

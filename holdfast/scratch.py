@@ -3,16 +3,35 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast import storage
 from holdfast.errors import HoldfastError
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder in the cluster's shared space. It lasts as long as the application."""
-    return storage.transient_folder(spark, _shared_root(spark), f"holdfast-{label}")
+    """A new, empty folder in the cluster's shared space.
+
+    It lasts until the enclosing `scratch_scope` ends or, outside any, until the application does.
+    """
+    if _scope.get() is None:
+        return storage.transient_folder(spark, _shared_root(spark), f"holdfast-{label}")
+    return storage.new_folder(spark, _scope.get(), label)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made within a block when it ends, so that they do not pile up."""
+    with storage.temporary_folder(spark, _shared_root(spark), "holdfast-scope") as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -23,16 +42,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors for one block of work. Lost partitions are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -51,7 +51,7 @@ class PredictionArchive:
 
         `predictions` may be derived from the archived run that it replaces.
         """
-        with storage.staging_folder(self.spark, self.folder) as staging:
+        with storage.temporary_folder(self.spark, self.folder) as staging:
             staged = storage.join(staging, "run")
             n_rows = write_csv(predictions.select(*_layout(predictions)), staged)
             self._commit(staged, _FILE_NAME % run_stamp(run_ts))
@@ -62,7 +62,7 @@ class PredictionArchive:
         layout = _layout(runs)
         balanced = runs.select("run_ts", *layout).hint("rebalance", "run_ts")
         files = balanced.select(*layout, _file_name(F.col("run_ts")).alias("file"))
-        with storage.staging_folder(self.spark, self.folder) as staging:
+        with storage.temporary_folder(self.spark, self.folder) as staging:
             staged = storage.join(staging, "runs")
             n_rows = write_counted(
                 files, lambda writer: writer.partitionBy("file").csv(staged, **CSV_DIALECT)

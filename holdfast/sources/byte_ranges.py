@@ -97,12 +97,14 @@ def _for_each_piece(spark: SparkSession, copies: list[Copy], piece_bytes: int, w
         return pa.array([work(piece) for piece in pieces.to_pylist()], pa.int64())
 
     schema = struct(source=TEXT, size=LONG, target=TEXT, target_offset=LONG)
+    n_pieces = sum(copy.size // piece_bytes + 1 for copy in copies)
+    n_tasks = max(1, min(n_pieces, parallelism(spark)))
     offsets = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(piece_bytes))
     return (
         small_table(spark, copies, schema)
         .withColumn("offset", F.explode(offsets))
         .withColumn("length", F.least(F.col("size") - F.col("offset"), F.lit(piece_bytes)))
-        .repartition(parallelism(spark), "source", "offset")
+        .repartition(n_tasks, "source", "offset")
         .withColumn("result", apply(F.struct("*")))
     )
 

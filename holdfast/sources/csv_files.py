@@ -15,6 +15,7 @@ from holdfast.schema import CUSTOMER_COLUMNS, EXTRACT_SCHEMA, ROW_ID, TEXT
 CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

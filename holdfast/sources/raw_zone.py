@@ -64,7 +64,7 @@ def land(spark: SparkSession, source: str | None, raw_zone: str) -> Landing:
     zone = storage.qualify(spark, raw_zone)
     manifest = {file.name: file.size for file in delivered}
     if is_mounted(zone):
-        with storage.staging_folder(spark, zone) as staging:
+        with storage.temporary_folder(spark, zone) as staging:
             byte_ranges.copy_in_pieces(spark, _copies(delivered, staging))
             storage.write_json(spark, storage.join(zone, _MANIFEST), manifest)
             for name in manifest:

@@ -69,6 +69,20 @@ def finished_folders(spark: SparkSession, parent: str) -> list[Entry]:
     return sorted(folder for folder in folders if exists(spark, join(folder.path, SUCCESS)))
 
 
+def fingerprint(spark: SparkSession, folder: str) -> list[int]:
+    """Figures that change when a folder is rewritten or damaged, without fetching its listing.
+
+    They are its number of files, their total size, and the times of markers such as _SUCCESS.
+    """
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return []
+    content = system.getContentSummary(location)
+    markers = system.globStatus(location.suffix("/[._]*"))
+    times = sorted(marker.getModificationTime() for marker in markers)
+    return [content.getFileCount(), content.getLength(), *times]
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     system, location = _locate(spark, path)
@@ -76,18 +90,25 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"cannot create the folder {path}")
 
 
+def new_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Create a folder with a new name in `parent`, and return its path."""
+    folder = join(parent, f"{prefix}-{uuid.uuid4().hex}")
+    make_folder(spark, folder)
+    return folder
+
+
 def transient_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a folder with a new name in `parent`. It is removed when the application ends."""
-    folder = _new_folder(spark, parent, prefix)
+    """Create a new folder that is removed when the application ends."""
+    folder = new_folder(spark, parent, prefix)
     system, location = _locate(spark, folder)
     system.deleteOnExit(location)
     return folder
 
 
 @contextmanager
-def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Create a hidden folder with a new name in `parent`, and remove it after the block."""
-    folder = _new_folder(spark, parent, "_staging")
+def temporary_folder(spark: SparkSession, parent: str, prefix: str = "_staging") -> Iterator[str]:
+    """Create a new folder, by default one that readers skip, and remove it after the block."""
+    folder = new_folder(spark, parent, prefix)
     try:
         yield folder
     finally:
@@ -140,12 +161,6 @@ def _entry(found) -> Entry:
     return Entry(path, found.getLen(), found.isDirectory(), found.getModificationTime())
 
 
-def _new_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    folder = join(parent, f"{prefix}-{uuid.uuid4().hex}")
-    make_folder(spark, folder)
-    return folder
-
-
 def _java(spark: SparkSession, name: str):
     return getattr(spark._jvm, f"org.apache.hadoop.{name}")
 

@@ -9,7 +9,7 @@ from holdfast.jobs.publish import Sinks, publish_runs, require_success
 from holdfast.models.base import Model
 from holdfast.models.scoring import score_drops_independently
 from holdfast.schema import CUSTOMER_TYPES, DROP_SCHEMA, ROW_ID, struct
-from holdfast.scratch import cached
+from holdfast.scratch import materialize
 from holdfast.streaming.plumbing import StreamRun, watch_csv
 
 
@@ -34,9 +34,9 @@ def score_on_arrival(
     def publish(drops: DataFrame, load_id: str) -> None:
         if plain_files:
             drops = drops.withColumn(ROW_ID, F.struct("split", F.monotonically_increasing_id()))
-        predictions = score_drops_independently(drops, model)
-        with cached(predictions.withColumnRenamed("drop_ts", "run_ts")) as runs:
-            require_success(publish_runs(runs, sinks, load_id))
+        predictions = materialize(score_drops_independently(drops, model))
+        runs = predictions.withColumnRenamed("drop_ts", "run_ts")
+        require_success(publish_runs(runs, sinks, load_id))
 
     stream = _watch_plain(spark, inbox) if plain_files else watch_csv(spark, inbox, DROP_SCHEMA)
     return run.each_batch(stream, "score_on_arrival", publish)

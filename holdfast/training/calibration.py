@@ -1,5 +1,6 @@
 """Correcting published probabilities to match observed churn, without reordering customers."""
 
+import numpy as np
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,7 +53,8 @@ def _fit_steps(rates: DataFrame) -> Column:
     fitted = IsotonicRegression(
         featuresCol=PROBABILITY, labelCol="churn_rate", weightCol="n_customers"
     ).fit(rates)
-    starts, levels = fitted.boundaries.toArray().tolist(), fitted.predictions.toArray().tolist()
-    if not levels:
+    levels, first_places = np.unique(fitted.predictions.toArray(), return_index=True)
+    if len(levels) == 0:
         return F.lit(None).cast("double")
-    return F.lit(levels)[count_below(F.col(PROBABILITY), starts[1:], inclusive=True)]
+    starts = fitted.boundaries.toArray()[first_places].tolist()
+    return F.lit(levels.tolist())[count_below(F.col(PROBABILITY), starts[1:], inclusive=True)]

@@ -12,6 +12,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast import storage
 from holdfast.features.matrix import complete_rows, feature_names
 from holdfast.models.artifacts import load_model, save_model
 from holdfast.models.base import Model, ModelInput, OutputKind
@@ -52,7 +53,8 @@ def train_candidate(
 ) -> Trained:
     """Train and save a model, then score with the reloaded copy and compare it with `incumbent`.
 
-    The trainer sees features and outcomes of the training customers, and no ids.
+    The trainer sees features and outcomes of the training customers, and no ids. The comparison
+    is also saved next to the model, with the ending .quality.json.
     """
     spark, names = features.sparkSession, feature_names(features)
     complete = complete_rows(features).withColumn("held_out", is_held_out())
@@ -67,6 +69,7 @@ def train_candidate(
     candidate = load_model(spark, model_path)
     rivals = {} if incumbent is None else {"incumbent": incumbent}
     quality = _quality(examples.where("held_out"), {"candidate": candidate, **rivals})
+    storage.write_json(spark, f"{model_path}.quality.json", quality)
     log.info("Held-out quality: %s", quality)
     return Trained(score_features(complete, candidate, keep=[KEY, "held_out"]), quality)
 

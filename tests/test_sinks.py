@@ -3,7 +3,7 @@
 from datetime import timedelta
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
@@ -64,6 +64,7 @@ def table(request, spark, tmp_path):
         min_size=30,
     )
 )
+@example([('a"\x00"', 1, 0.5), ('\\"', None, None), (None, None, None)])
 def test_values_survive_a_csv_file(spark, tmp_path_factory, rows):
     path = str(tmp_path_factory.mktemp("csv") / "predictions.csv")
     assert write_csv(small_table(spark, rows, PREDICTION_SCHEMA), path) == len(rows)
