@@ -12,7 +12,7 @@ from holdfast.errors import ModelError
 from holdfast.functions.arrays import total
 from holdfast.models.base import ModelInput, OutputKind, threshold_label
 from holdfast.models.layers import ACTIVATIONS, Layer, forward
-from holdfast.operators.matrix import map_to_number
+from holdfast.operators.batches import map_to_number
 from holdfast.schema import PREDICTION, PROBABILITY
 
 

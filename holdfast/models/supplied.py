@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from holdfast.errors import ModelError, TooLarge
 from holdfast.models.base import ModelInput, OutputKind, threshold_label
-from holdfast.operators.matrix import to_matrix
+from holdfast.operators.batches import to_matrix
 from holdfast.schema import PREDICTION, PROBABILITY, RISK_THRESHOLD
 
 MAX_BROADCAST_MODEL_BYTES = 512 << 20

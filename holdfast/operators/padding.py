@@ -1,4 +1,4 @@
-"""Finishing small report tables."""
+"""Padding a report with the rows for which there was no data."""
 
 from collections.abc import Sequence
 

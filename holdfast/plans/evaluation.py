@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.models.base import OutputKind
 from holdfast.models.layered import LayeredModel
-from holdfast.plans.scoring import saved_model, saved_models
+from holdfast.plans.model_table import saved_model, saved_models
 from holdfast.reports import evaluation, explanations
 from holdfast.sources.tables import read_table
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.jobs.intake import quarantine_invalid
-from holdfast.plans.scoring import saved_model, saved_models
+from holdfast.plans.model_table import saved_model, saved_models
 from holdfast.quality import drift, duplicates, estimates, model_inputs, profiles, validation
 from holdfast.quality.reconciliation import sink_differences
 from holdfast.schema import CUSTOMER_COLUMNS, KEY, ROW_ID

@@ -5,32 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast import storage
 from holdfast.jobs import rescoring
 from holdfast.jobs.score import read_predictions
-from holdfast.models.artifacts import all_models, load_model, model_named, save_model
-from holdfast.models.layered import LayeredModel
+from holdfast.models.artifacts import load_model
 from holdfast.models.scoring import score_features
+from holdfast.plans.model_table import export_model, saved_model
 from holdfast.schema import PREDICTION_SCHEMA
 from holdfast.scratch import scratch_folder
 from holdfast.sinks.files import write_csv
 from holdfast.sources.tables import read_table
 
 
-def saved_model(spark: SparkSession, data_dir: str, name: str) -> LayeredModel:
-    """One model of the data folder's model table."""
-    return model_named(read_table(spark, data_dir, "saved_models"), name)
-
-
-def saved_models(spark: SparkSession, data_dir: str) -> list[LayeredModel]:
-    """All models of the data folder's model table."""
-    return all_models(read_table(spark, data_dir, "saved_models"))
-
-
-def export_model(spark: SparkSession, data_dir: str, name: str, folder: str) -> str:
-    """Write one model of the model table as a file that the jobs load, and return its path."""
-    path = storage.join(folder, f"{name}.json")
-    save_model(spark, saved_model(spark, data_dir, name), path)
-    return path
-
-
 def score_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature file scored by the logistic model, which has its own cutoff for the label."""
     return _score_to_file(spark, data_dir, "logistic")

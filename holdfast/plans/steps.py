@@ -15,7 +15,7 @@ from holdfast.functions.text import named
 from holdfast.models.base import threshold_label
 from holdfast.models.scoring import score_records
 from holdfast.operators.dedup import first_per_customer
-from holdfast.plans.scoring import saved_model
+from holdfast.plans.model_table import saved_model
 from holdfast.schema import ADD_ONS, CATEGORIES, FLAGS, KEY, MEASURES, PROBABILITY, ROW_ID
 from holdfast.sources.tables import read_table
 

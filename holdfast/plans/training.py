@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast import storage
-from holdfast.plans.scoring import saved_model
+from holdfast.plans.model_table import saved_model
 from holdfast.scratch import scratch_folder
 from holdfast.sources.tables import read_table
 from holdfast.training import calibration, classifiers, logistic, segments

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from holdfast.features.roles import CUSTOMER_ROLES
 from holdfast.functions.numbers import floor_as_double
+from holdfast.history import valid_scores
 from holdfast.operators.dedup import first_per_drop
 from holdfast.operators.ordering import SlicedOrder
 from holdfast.operators.skew import broadcast_if_small
-from holdfast.reports.predictions import valid_scores
 from holdfast.schema import CATEGORIES, PROBABILITY
 from holdfast.scratch import materialize
 

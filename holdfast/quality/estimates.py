@@ -2,18 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.features.roles import CUSTOMER_ROLES
 from holdfast.functions.arrays import as_rows
+from holdfast.functions.sketches import distinct_sketch
 from holdfast.operators.skew import heavy_keys
 from holdfast.schema import KEY, LONG, MEASURES, TEXT, struct
 from holdfast.session import small_table
 
-# 2^14 registers give a standard error of 0.8%, so an estimate is practically always within 5%.
-SKETCH_BITS = 14
-
 # A column with more values than this should not be expanded into indicators.
 WIDE_COLUMN = 100
 
@@ -23,11 +21,6 @@ PERCENTILES = (1, 25, 50, 75, 99)
 PERCENTILE_ACCURACY = 2000
 
 
-def distinct_sketch(text: Column) -> Column:
-    """An aggregate that sketches the distinct non-null values. Sketches can be merged."""
-    return F.hll_sketch_agg(F.when(text.isNotNull(), F.xxhash64(text)), SKETCH_BITS)
-
-
 def column_cardinality(rows: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
     """About how many distinct values each column has in each group, and whether too many."""
     figures = [

@@ -11,7 +11,7 @@ from holdfast.models.base import Model
 from holdfast.models.layered import LayeredModel
 from holdfast.models.scoring import raw_input
 from holdfast.operators.dedup import first_per_drop, keep_first
-from holdfast.operators.reports import with_row_for_each
+from holdfast.operators.padding import with_row_for_each
 from holdfast.schema import CATEGORIES, FEATURES, INDICATOR_FEATURES, KEY, PLAIN_FEATURES, ROW_ID
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import DECIMAL_PATTERN, is_finite
 from holdfast.functions.text import is_blank
-from holdfast.operators.reports import with_row_for_each
+from holdfast.operators.padding import with_row_for_each
 
 # From narrow to wide. A column has the widest type that any of its values needs.
 TYPES = ("int", "bigint", "double", "string")

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from holdfast.features.group_ranges import with_own_ranges
 from holdfast.features.matrix import feature_values
+from holdfast.history import with_outcome
 from holdfast.models.base import OutputKind
 from holdfast.models.layered import LayeredModel
 from holdfast.models.scoring import Ranges, record_inputs
 from holdfast.operators.dedup import first_per_drop
 from holdfast.operators.ordering import SlicedOrder
-from holdfast.operators.reports import with_row_for_each
-from holdfast.reports.predictions import with_outcome
+from holdfast.operators.padding import with_row_for_each
 from holdfast.schema import KEY, PROBABILITY, RISK_THRESHOLD
 from holdfast.scratch import materialize
 

@@ -17,7 +17,7 @@ from holdfast.functions.text import named
 from holdfast.models.layered import LayeredModel
 from holdfast.models.layers import forward
 from holdfast.models.variations import outputs_with_each_replaced, shapley_values
-from holdfast.operators.matrix import map_to_vector, sum_over_batches
+from holdfast.operators.batches import map_to_vector, sum_over_batches
 from holdfast.schema import INDICATOR_FEATURES, KEY, PROBABILITY, RISK_THRESHOLD
 from holdfast.session import parallelism
 

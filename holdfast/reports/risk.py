@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.features.roles import CUSTOMER_ROLES
+from holdfast.history import current_scores
 from holdfast.operators.dedup import first_per_customer
 from holdfast.operators.ordering import with_rank
-from holdfast.reports.predictions import current_scores
 from holdfast.schema import CATEGORIES, KEY, PROBABILITY
 from holdfast.scratch import materialize
 

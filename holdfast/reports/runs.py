@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from holdfast.functions.sketches import distinct_sketch
 from holdfast.functions.times import days
+from holdfast.history import HORIZON_DAYS, run_labels, valid_reviews, valid_scores
 from holdfast.operators.ordering import exact_quantiles
-from holdfast.quality.estimates import distinct_sketch
-from holdfast.reports.predictions import HORIZON_DAYS, run_labels, valid_reviews, valid_scores
 from holdfast.schema import KEY, PREDICTION, PROBABILITY
 
 

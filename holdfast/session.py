@@ -19,15 +19,16 @@ DEFAULT_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording where in Python each column was made triples the time to build a wide plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """The session for command-line jobs. Master and resources are left to spark-submit."""
-    merged = {**DEFAULT_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(name).config(map=merged).getOrCreate()
+    """The session for command-line jobs. Whatever spark-submit or `settings` set comes first."""
+    spark = SparkSession.builder.appName(name).config(map=dict(settings or {})).getOrCreate()
+    for option, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(option, None) is None:
+            spark.conf.set(option, value)
+    return spark
 
 
 def parallelism(spark: SparkSession) -> int:

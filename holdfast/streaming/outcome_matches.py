@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType
 
 from holdfast.functions.times import follows_within
-from holdfast.reports.predictions import HORIZON_DAYS, valid_labels, valid_reviews
+from holdfast.history import HORIZON_DAYS, valid_labels, valid_reviews
 from holdfast.schema import HOUSE_ACCOUNT, INT, KEY, PREDICTION, TEXT, TIME, struct
 from holdfast.streaming.plumbing import MAX_DELAY_DAYS, StreamRun, first_copies
 

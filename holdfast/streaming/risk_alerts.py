@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from holdfast import storage
-from holdfast.reports.predictions import current_scores, valid_scores
+from holdfast.history import current_scores, valid_scores
 from holdfast.schema import DOUBLE, KEY, PROBABILITY, RISK_THRESHOLD, TEXT, TIME, struct
 from holdfast.sinks.append_table import ParquetTable
 from holdfast.sinks.merged_table import MergedTable

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.arrays import count_below
-from holdfast.reports.predictions import current_scores, valid_reviews
+from holdfast.history import current_scores, valid_reviews
 from holdfast.schema import KEY, PROBABILITY
 from holdfast.scratch import materialize
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from holdfast import storage
 from holdfast.features.matrix import complete_rows, feature_names
+from holdfast.history import with_outcome
 from holdfast.models.artifacts import load_model, save_model
 from holdfast.models.base import Model, ModelInput, OutputKind
 from holdfast.models.layered import LayeredModel
@@ -21,7 +22,6 @@ from holdfast.models.layers import Layer
 from holdfast.models.mllib import PipelineClassifier
 from holdfast.models.scoring import score_features
 from holdfast.reports.evaluation import model_quality
-from holdfast.reports.predictions import with_outcome
 from holdfast.schema import KEY, RISK_THRESHOLD
 from holdfast.scratch import materialize
 from holdfast.training.architectures import OneHiddenLayer

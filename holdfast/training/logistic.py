@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from holdfast.features.matrix import complete_rows, feature_names
+from holdfast.history import with_outcome
 from holdfast.models.artifacts import save_model
 from holdfast.models.base import ModelInput, OutputKind
 from holdfast.models.layered import LayeredModel
-from holdfast.reports.predictions import with_outcome
 from holdfast.schema import DOUBLE, INT, KEY, LONG, RISK_THRESHOLD, TEXT, struct
 from holdfast.scratch import materialize
 from holdfast.session import small_table

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from holdfast.errors import ModelError
 from holdfast.functions.text import named
 from holdfast.models.layers import sigmoid
-from holdfast.operators.matrix import sum_over_batches
+from holdfast.operators.batches import sum_over_batches
 from holdfast.training.architectures import Architecture
 
 MAX_PASSES = 200
@@ -61,9 +61,9 @@ def solve(
     searches = [_Search(architecture, problem) for problem in problems]
     width = len(architecture.start())
     for _ in range(MAX_PASSES):
-        running = [search for search in searches if search.solution is None]
+        running = [search for search in searches if not search.is_done]
         if not running:
-            return [search.solution for search in searches]
+            return [search.best for search in searches]
         trials = [(search.trial, search.problem.held_out_fold) for search in running]
         shape = (len(trials), _N_TOTALS + width + width**2)
         all_sums = sum_over_batches(rows, partial(_batch_sums, architecture, trials), shape)
@@ -73,38 +73,51 @@ def solve(
 
 
 class _Search:
-    """One problem's way to its optimum. A step that makes things worse is halved."""
+    """One problem's way to its optimum, which ends when the next step promises too little."""
 
     def __init__(self, architecture: Architecture, problem: Problem):
         self.problem, self.tolerance = problem, architecture.tolerance
-        self.damping = architecture.damping
-        self.best = self.trial = architecture.start()
-        self.best_objective = math.inf
+        self.trial, self.damping = architecture.start(), architecture.damping
         self.penalties = np.append(np.full(len(self.trial) - 1, problem.penalty), 0)
-        self.solution: Solution | None = None
+        # The share of a full step to take. Far outliers make full steps overshoot again and again.
+        self.stride = 1.0
+        self.best: Solution | None = None
+        self.best_objective = self.expected_gain = math.inf
+
+    @property
+    def is_done(self) -> bool:
+        return self.expected_gain < self.tolerance
 
     def advance(self, sums: np.ndarray) -> None:
+        """Take the sums at the trial coefficients, and choose the next ones to try."""
         width = len(self.trial)
         totals, gradient, hessian = np.split(sums, [_N_TOTALS, _N_TOTALS + width])
         n_rows, n_gone, loss, n_held_out, held_out_loss = totals.tolist()
         if n_gone in (0, n_rows):
-            self.solution = Solution(None, int(n_rows), int(n_held_out), None)
+            self.best, self.expected_gain = Solution(None, int(n_rows), int(n_held_out), None), 0
             return
         objective = loss / n_rows + self.penalties @ self.trial**2 / 2
-        if not objective <= self.best_objective * (1 + 1e-10):
-            self.trial = (self.best + self.trial) / 2
-            self.damping *= 8
-            return
-        self.best, self.best_objective = self.trial, objective
-        gradient = gradient / n_rows + self.penalties * self.best
-        hessian = hessian.reshape(width, width) / n_rows + np.diag(self.penalties + self.damping)
-        step = np.linalg.solve(hessian, gradient)
-        self.trial = self.best - step
-        self.damping /= 2
-        expected_gain = gradient @ step / 2
-        if expected_gain < self.tolerance:
+        if objective < self.best_objective:
             mean_loss = held_out_loss / n_held_out if n_held_out else None
-            self.solution = Solution(self.best, int(n_rows), int(n_held_out), mean_loss)
+            self.best = Solution(self.trial, int(n_rows), int(n_held_out), mean_loss)
+            self.best_objective = objective
+            self._step_on(gradient / n_rows, hessian.reshape(width, width) / n_rows)
+        else:
+            self._step_half_back()
+
+    def _step_on(self, loss_gradient: np.ndarray, loss_hessian: np.ndarray) -> None:
+        gradient = loss_gradient + self.penalties * self.trial
+        step = np.linalg.solve(loss_hessian + np.diag(self.penalties + self.damping), gradient)
+        self.stride = min(1.0, 2 * self.stride)
+        self.trial = self.trial - self.stride * step
+        self.expected_gain = gradient @ step / 2
+        self.damping /= 2
+
+    def _step_half_back(self) -> None:
+        self.trial = (self.best.coefficients + self.trial) / 2
+        self.stride /= 2
+        self.expected_gain /= 2
+        self.damping *= 8
 
 
 def _batch_sums(architecture: Architecture, trials: list[tuple], batch: np.ndarray) -> np.ndarray:

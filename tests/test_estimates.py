@@ -11,7 +11,7 @@ import pytest
 from holdfast.models.layers import Layer, forward
 from holdfast.models.variations import shapley_values
 from holdfast.plans import evaluation, quality, risk
-from holdfast.plans.scoring import saved_model
+from holdfast.plans.model_table import saved_model
 from holdfast.plans.sql_parts import COMPLETE_ROWS, amount, stacked
 from holdfast.schema import CUSTOMER_COLUMNS, MEASURES
 from tests.comparison import run_sql

@@ -10,7 +10,7 @@ from holdfast.jobs.intake import load_reseller_lines, quarantine_invalid
 from holdfast.jobs.latest_predictions import LatestPredictions
 from holdfast.jobs.rescoring import backfill
 from holdfast.plans import quality_sql, scoring_sql, upkeep_sql
-from holdfast.plans.scoring import saved_model
+from holdfast.plans.model_table import saved_model
 from holdfast.quality.duplicates import repeated_drops
 from holdfast.schema import LINE_SCHEMA
 from holdfast.session import small_table

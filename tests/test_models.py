@@ -19,7 +19,7 @@ from holdfast.models.base import OutputKind
 from holdfast.models.layers import Layer, forward
 from holdfast.models.scoring import score_features, score_records
 from holdfast.models.supplied import SuppliedModel
-from holdfast.plans.scoring import saved_model
+from holdfast.plans.model_table import saved_model
 from holdfast.schema import DOUBLE, EXTRACT_SCHEMA, TEXT, struct
 from holdfast.session import small_table
 from holdfast.sources.tables import read_table

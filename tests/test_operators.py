@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from holdfast.operators.batches import sum_over_batches
 from holdfast.operators.dedup import keep_first, keep_last
 from holdfast.operators.loads import split_by_time
-from holdfast.operators.matrix import sum_over_batches
 from holdfast.operators.ordering import SLICE, SlicedOrder, exact_quantiles, with_rank
 from holdfast.operators.skew import broadcast_if_small, heavy_keys, join_unique
 from holdfast.schema import DOUBLE, LONG, TEXT, struct

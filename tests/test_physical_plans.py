@@ -6,7 +6,7 @@ import pytest
 
 from holdfast.models.scoring import score_drops, score_features
 from holdfast.plans import evaluation, preparation, quality, risk
-from holdfast.plans.scoring import saved_model
+from holdfast.plans.model_table import saved_model
 from holdfast.sources.tables import read_table
 from tests.comparison import physical_plan
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from holdfast.models.artifacts import load_model
 from holdfast.models.scoring import score_features
 from holdfast.plans import training
-from holdfast.plans.scoring import saved_model
+from holdfast.plans.model_table import saved_model
 from holdfast.plans.sql_parts import COMPLETE_ROWS, CURRENT_SCORES, OUTCOMES
 from holdfast.schema import DOUBLE, FEATURES, TEXT, struct
 from holdfast.session import small_table
