@@ -26,7 +26,7 @@ from holdfast.sources.csv_lines import read_lines
 from holdfast.streaming.arrivals import score_on_arrival
 from holdfast.streaming.current_risk import CurrentRisk
 from holdfast.streaming.daily_intake import DailyIntake
-from holdfast.streaming.outcome_matches import match_outcomes
+from holdfast.streaming.outcome_matches import busy_accounts_in, match_outcomes
 from holdfast.streaming.plumbing import StreamRun, await_all, watch_parquet
 from holdfast.streaming.resends import remove_resends
 from holdfast.streaming.risk_alerts import RiskAlerts
@@ -108,7 +108,9 @@ def stream(spark: SparkSession, args: Namespace) -> None:
             queries = [RiskAlerts(spark, output).start(rows, progress)]
         case "match-outcomes":
             reviews = watch_parquet(spark, args.reviews, OUTCOME_SCHEMA)
-            queries = [match_outcomes(rows, reviews, output, progress)]
+            present = spark.read.schema(OUTCOME_SCHEMA).option("recursiveFileLookup", True)
+            busy = busy_accounts_in(present.parquet(args.reviews))
+            queries = [match_outcomes(rows, reviews, output, progress, busy)]
     await_all(queries)
 
 

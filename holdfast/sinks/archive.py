@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from holdfast import storage
 from holdfast.schema import KEY, LABEL_SCHEMA, PREDICTION, PREDICTION_SCHEMA, PROBABILITY
-from holdfast.sinks.files import write_counted, write_csv
+from holdfast.sinks.files import spread_over_writers, write_counted, write_csv
 from holdfast.sources.csv_files import CSV_DIALECT, read_csv_as
 
 # An archived run is called predictions/predictions_20250131_174502.csv.
@@ -60,7 +60,7 @@ class PredictionArchive:
     def put_runs(self, runs: DataFrame) -> int:
         """Archive every `run_ts` of `runs` in a single job. Returns their number of rows."""
         layout = _layout(runs)
-        balanced = runs.select("run_ts", *layout).hint("rebalance", "run_ts")
+        balanced = spread_over_writers(runs.select("run_ts", *layout), "run_ts")
         files = balanced.select(*layout, _file_name(F.col("run_ts")).alias("file"))
         with storage.temporary_folder(self.spark, self.folder) as staging:
             staged = storage.join(staging, "runs")

@@ -33,12 +33,18 @@ def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return _stored(rows, path)
 
 
-def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Replace the partitions of a Parquet table that `rows` has, and return the whole table.
+def spread_over_writers(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Arrange rows so that a large partition gets many writers and a small one a single file.
 
-    Rebalancing gives a large partition many writers and a small one a single file.
+    A large partition is divided by where its rows come from, which also parts exact copies.
     """
-    writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+    marked = rows.withColumn("_origin", F.spark_partition_id())
+    return marked.repartitionByRange(*partition_by, "_origin").drop("_origin")
+
+
+def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Replace the partitions of a Parquet table that `rows` has, and return the whole table."""
+    writer = spread_over_writers(rows, *partition_by).write.partitionBy(*partition_by)
     writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
     return _stored(rows, path)
 

@@ -20,7 +20,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The text files in a folder as a table of lines, numbered from 1 within each file.
 
     Large files are read in splits. A line's number is its place in its split plus the number of
-    lines in the file's earlier splits.
+    lines in the file's earlier splits. As always, Spark skips names that start with _ or a dot.
     """
     split = ["file_name", "file_block_start"]
     lines = materialize(

@@ -9,6 +9,7 @@ from pyspark.sql.types import BooleanType
 
 from holdfast.functions.times import follows_within
 from holdfast.history import HORIZON_DAYS, valid_labels, valid_reviews
+from holdfast.operators.skew import hot_keys
 from holdfast.schema import HOUSE_ACCOUNT, INT, KEY, PREDICTION, TEXT, TIME, struct
 from holdfast.streaming.plumbing import MAX_DELAY_DAYS, StreamRun, first_copies
 
@@ -25,6 +26,11 @@ MATCH_SCHEMA = struct(
 N_SALTS = 64
 
 
+def busy_accounts_in(past_reviews: DataFrame) -> list[str]:
+    """The house account and every customer with more than a task's share of these reviews."""
+    return sorted({HOUSE_ACCOUNT, *hot_keys(valid_reviews(past_reviews), KEY)})
+
+
 def match_outcomes(
     runs: DataFrame,
     reviews: DataFrame,
@@ -38,9 +44,10 @@ def match_outcomes(
     sets the watermark, so their relative pace does not matter, and both sides' state expires.
 
     Copies are removed before the join. Reviews of `busy_accounts` are also salted, and their
-    predictions sent to every salt; that list is part of the state and must not change later.
+    predictions sent to every salt. The state is keyed by salt, so the list of the first start
+    stays in force.
     """
-    is_busy = F.col(KEY).isin(*busy_accounts)
+    is_busy = F.col(KEY).isin(run.pinned(runs.sparkSession, "busy_accounts", list(busy_accounts)))
     labels = valid_labels(runs).select(KEY, "run_ts", PREDICTION)
     predictions = first_copies(labels, "run_ts", 0, "run_time").withColumn(
         "salt", F.explode(F.sequence(F.lit(0), F.when(is_busy, N_SALTS - 1).otherwise(0)))

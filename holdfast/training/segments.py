@@ -1,7 +1,6 @@
 """Grouping customers with similar features, for planning retention offers."""
 
 from concurrent.futures import ThreadPoolExecutor
-from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -10,18 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.features.matrix import complete_rows, feature_names
-from holdfast.functions.arrays import total
 from holdfast.functions.text import named
 from holdfast.schema import KEY
 
 
-class _Clustering(NamedTuple):
-    n_unused: int
-    cost: float
-    seed: int
-    model: KMeansModel
-
-
 def segment_customers(features: DataFrame, n_segments: int = 8, n_starts: int = 2) -> DataFrame:
     """Each complete row's k-means segment, and its squared distance from that segment's mean."""
     names = feature_names(features)
@@ -29,30 +20,27 @@ def segment_customers(features: DataFrame, n_segments: int = 8, n_starts: int =
     points = assembler.transform(complete_rows(features))
     if points.isEmpty():
         return points.select(KEY, F.lit(0).alias("segment"), F.lit(0.0).alias("squared_distance"))
-    assigned = _best_clustering(points, n_segments, n_starts).transform(points)
-    # The model's centres are the means of the assignment before this one, so take them afresh.
     averages = F.array(*[F.avg(named(name)) for name in names])
-    means = dict(assigned.groupBy("segment").agg(averages).collect())
+    # Two seeding passes are enough, unless far outliers use them up before all centres are found.
+    for seeding_passes in (2, 2 * n_segments):
+        assigned = _best_clustering(points, n_segments, n_starts, seeding_passes).transform(points)
+        # The model's centres are the means of the assignment before this one, so take them afresh.
+        means = dict(assigned.groupBy("segment").agg(averages).collect())
+        if len(means) == n_segments:
+            break
     own_mean = F.lit([means.get(no) for no in range(n_segments)])[F.col("segment")]
-    gaps = [named(name) - F.col("_mean")[no] for no, name in enumerate(names)]
-    return assigned.withColumn("_mean", own_mean).select(
-        KEY, "segment", total(gap**2 for gap in gaps).alias("squared_distance")
-    )
+    squares = F.zip_with(F.array(*map(named, names)), own_mean, lambda x, mean: (x - mean) ** 2)
+    distance = F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
+    return assigned.select(KEY, "segment", distance.alias("squared_distance"))
 
 
-def _best_clustering(points: DataFrame, k: int, n_starts: int) -> KMeansModel:
-    """Of several starts run side by side, the one with most segments in use, then the tightest."""
+def _best_clustering(points: DataFrame, k: int, n_starts: int, seeding_passes: int) -> KMeansModel:
+    """The tightest clustering of several starts, which run side by side."""
 
     @inheritable_thread_target(points.sparkSession)
-    def start(seed: int, seeding_passes: int = 2) -> _Clustering:
+    def start(seed: int) -> KMeansModel:
         estimator = KMeans(k=k, seed=seed, initSteps=seeding_passes, maxIter=100, tol=0.01)
-        model = estimator.setPredictionCol("segment").fit(points)
-        n_used = sum(size > 0 for size in model.summary.clusterSizes)
-        return _Clustering(k - n_used, model.summary.trainingCost, seed, model)
+        return estimator.setPredictionCol("segment").fit(points)
 
     with ThreadPoolExecutor(n_starts) as pool:
-        best = min(pool.map(start, range(n_starts)))
-    if best.n_unused:
-        # Far outliers can use up the seeding passes, one each, before k centres are found.
-        best = min(best, start(n_starts, seeding_passes=2 * k))
-    return best.model
+        return min(pool.map(start, range(n_starts)), key=lambda model: model.summary.trainingCost)

@@ -1,5 +1,9 @@
 """Cleaning, fitting and preparing."""
 
+import codecs
+import gzip
+from pathlib import Path
+
 import pytest
 from pyspark.errors import SparkRuntimeException
 
@@ -110,6 +114,13 @@ def test_a_saved_fit_keeps_the_columns_of_a_file_that_lacks_a_category(spark, tm
     assert rows_of(read_feature_file(spark, output)[0].select("tenure")) == [(2.0,)]
 
 
+@pytest.mark.parametrize(("name", "pack"), [("raw.csv", bytes), ("raw.csv.gz", gzip.compress)])
+def test_a_byte_order_mark_and_compression_do_not_matter(spark, tmp_path, name, pack):
+    content = Path(write_csv_file(tmp_path / "plain.csv", CUSTOMERS)).read_bytes()
+    (tmp_path / name).write_bytes(pack(codecs.BOM_UTF8 + content))
+    assert prepare_file(spark, str(tmp_path / name), str(tmp_path / "out")).features == Size(4, 21)
+
+
 def test_a_file_with_only_a_header(spark, tmp_path):
     (tmp_path / "raw.csv").write_text(",".join(CUSTOMER_COLUMNS) + "\n")
     prepared = prepare_file(spark, str(tmp_path / "raw.csv"), str(tmp_path / "features"))
