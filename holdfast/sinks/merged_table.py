@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -9,7 +10,6 @@ from pyspark.sql.types import StructType
 from holdfast import storage
 from holdfast.operators.skew import broadcast_if_small
 from holdfast.sinks.files import write_version
-from holdfast.storage import Entry
 
 
 @dataclass(frozen=True)
@@ -40,7 +40,7 @@ class MergedTable:
         as_changes = 0 < len(live) <= self.max_changes
         if live and not as_changes:
             rows = rows.unionByName(self._scan(live))
-        number = int(live[-1].name.split("-")[0]) + 1 if live else 1
+        number = int(basename(live[-1]).split("-")[0]) + 1 if live else 1
         version = f"{number:08d}-{'changes' if as_changes else 'full'}"
         write_version(self.combine(rows), storage.join(self.path, version))
 
@@ -52,10 +52,10 @@ class MergedTable:
             rows = rows.join(broadcast_if_small(keys.distinct()), keys.columns, "left_semi")
         return self.combine(rows).select(*self.schema.names) if len(live) > 1 else rows
 
-    def _live_versions(self) -> list[Entry]:
+    def _live_versions(self) -> list[str]:
         versions = storage.finished_folders(self.spark, self.path)
-        full = [no for no, version in enumerate(versions) if version.name.endswith("-full")]
+        full = [no for no, version in enumerate(versions) if version.endswith("-full")]
         return versions[full[-1] :] if full else []
 
-    def _scan(self, versions: list[Entry]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*[entry.path for entry in versions])
+    def _scan(self, versions: list[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*versions)

@@ -63,10 +63,11 @@ def entries(spark: SparkSession, path: str) -> Iterator[Entry]:
         yield from map(_entry, system.listStatus(location))
 
 
-def finished_folders(spark: SparkSession, parent: str) -> list[Entry]:
-    """The subfolders that Spark has written to the end, in order of their names."""
-    folders = (entry for entry in entries(spark, parent) if entry.is_folder)
-    return sorted(folder for folder in folders if exists(spark, join(folder.path, SUCCESS)))
+def finished_folders(spark: SparkSession, parent: str) -> list[str]:
+    """The paths of the subfolders that Spark has written to the end, in order of their names."""
+    system, location = _locate(spark, parent)
+    markers = system.globStatus(location.suffix(f"/*/{SUCCESS}"))
+    return sorted(marker.getPath().getParent().toString() for marker in markers)
 
 
 def fingerprint(spark: SparkSession, folder: str) -> list[int]:

@@ -139,13 +139,19 @@ def test_a_load_that_breaks_off_leaves_nothing(table, predictions, breaking_off)
     assert rows_of(table.read()) == PREDICTIONS
 
 
-def test_rows_that_a_repeated_task_staged_twice_are_not_kept(sql_table, predictions, monkeypatch):
+def test_rows_that_repeated_tasks_committed_twice_land_once(sql_table, predictions, monkeypatch):
     def write_twice(rows, write):
         write(rows.write)
         return write_counted(rows, write)
 
     monkeypatch.setattr(jdbc_table, "write_counted", write_twice)
-    with pytest.raises(SinkFailed, match="8 rows were staged instead of 4"):
+    assert sql_table.append(predictions, "run-1") == 4
+    assert rows_of(sql_table.read()) == PREDICTIONS
+
+
+def test_a_load_of_which_the_database_lost_rows_is_not_kept(sql_table, predictions, monkeypatch):
+    monkeypatch.setattr(jdbc_table, "write_counted", lambda *job: write_counted(*job) + 1)
+    with pytest.raises(SinkFailed, match="4 rows were staged instead of 5"):
         sql_table.append(predictions, "run-1")
     assert sql_table.read().count() == 0
 
