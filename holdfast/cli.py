@@ -2,7 +2,7 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from holdfast import commands
@@ -14,6 +14,12 @@ from holdfast.sources.raw_zone import POLL_SECONDS, WAIT_SECONDS
 
 log = logging.getLogger("holdfast")
 
+_MODEL = "a saved model: JSON weights, a Spark ML pipeline or a pickle"
+_SOURCE = "the customer file or its folder; without it, the landed copy is used"
+_FIT = "a saved fit to prepare with, instead of fitting on the file"
+_DROPS = "a Parquet table of delivered records"
+_OUTPUT = "the table to write"
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if the job reported a failure."""
@@ -31,22 +37,18 @@ def main(argv: Sequence[str] | None = None) -> int:
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="holdfast", description="Churn scoring on Spark.")
-    subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-
-    def add(action, **required: str) -> argparse.ArgumentParser:
-        name = action.__name__.replace("_", "-")
-        command = subparsers.add_parser(name, help=action.__doc__, description=action.__doc__)
-        command.set_defaults(action=action)
-        return _require(command, **required)
-
-    model = "a saved model: JSON weights, a Spark ML pipeline or a pickle"
-    source = "the customer file or its folder; without it, the landed copy is used"
-    fit = "a saved fit to prepare with, instead of fitting on the file"
-    drops, output = "a Parquet table of delivered records", "the table to write"
-
-    run = add(commands.run, work_dir="shared folder for the files of each stage", model=model)
-    run.add_argument("--source", help=source)
-    run.add_argument("--fit", help=fit)
+    menu = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    _add_scoring_commands(menu)
+    _add_streaming_commands(menu)
+    _add_table_commands(menu)
+    _add_analysis_commands(menu)
+    return parser
+
+
+def _add_scoring_commands(menu) -> None:
+    run = _add(menu, commands.run, work_dir="shared folder for each stage's files", model=_MODEL)
+    run.add_argument("--source", help=_SOURCE)
+    run.add_argument("--fit", help=_FIT)
     run.add_argument("--until", choices=STAGES, default=STAGES[-1], help="stop after this stage")
     run.add_argument("--poll-seconds", type=float, default=POLL_SECONDS)
     run.add_argument("--wait-seconds", type=float, default=WAIT_SECONDS)
@@ -54,50 +56,58 @@ def build_parser() -> argparse.ArgumentParser:
     _add_run_time(run)
     _add_sinks(run)
 
-    add(commands.ingest, raw_zone="the folder to land in").add_argument("--source", help=source)
+    ingest = _add(menu, commands.ingest, raw_zone="the folder to land in")
+    ingest.add_argument("--source", help=_SOURCE)
 
-    prepare = add(commands.prepare, raw="the customer CSV", features="the feature CSV to write")
-    prepare.add_argument("--fit", help=fit)
+    prepare = _add(menu, commands.prepare, raw="the customer CSV", features="the CSV to write")
+    prepare.add_argument("--fit", help=_FIT)
     prepare.add_argument("--save-fit", help="also save the fit here, for later files")
 
-    add(commands.score, features="the feature CSV", model=model, predictions="the CSV to write")
+    _add(menu, commands.score, features="the feature CSV", model=_MODEL, predictions="the output")
 
-    publish = add(commands.publish, predictions="the predictions CSV")
+    publish = _add(menu, commands.publish, predictions="the predictions CSV")
     _add_run_time(publish)
     _add_sinks(publish)
 
-    watch = _add_stream_options(add(commands.watch, model=model))
+
+def _add_streaming_commands(menu) -> None:
+    watch = _add_stream_options(_add(menu, commands.watch, model=_MODEL))
     watch.add_argument("--plain-files", action="store_true", help="files have 20 columns only")
     _add_sinks(watch)
 
-    jobs = add(commands.stream).add_subparsers(dest="job", required=True)
+    jobs = _add(menu, commands.stream).add_subparsers(dest="job", required=True)
     also_required = {
-        "current-risk": {"model": model},
+        "current-risk": {"model": _MODEL},
         "remove-resends": {"set_aside": "the table for untimely rows"},
         "match-outcomes": {"reviews": "the folder to watch for account reviews"},
     }
     for name in commands.STREAM_INPUTS:
         job = _add_stream_options(jobs.add_parser(name))
-        _require(job, output=output, **also_required.get(name, {}))
+        _require(job, output=_OUTPUT, **also_required.get(name, {}))
 
-    add(commands.read_resellers, files="a folder of CSV files with any headers", output=output)
-    add(commands.validate, drops=drops, output=output)
-    add(commands.backfill, drops=drops, model=model, model_name="its name there", output=output)
-    add(commands.plan_history, drops=drops, output=output)
 
-    master = add(commands.merge_master, output=output)
+def _add_table_commands(menu) -> None:
+    _add(menu, commands.read_resellers, files="a folder of CSV files", output=_OUTPUT)
+    _add(menu, commands.validate, drops=_DROPS, output=_OUTPUT)
+    _add(menu, commands.backfill, drops=_DROPS, model=_MODEL, model_name="its name", output=_OUTPUT)
+    _add(menu, commands.plan_history, drops=_DROPS, output=_OUTPUT)
+
+    master = _add(menu, commands.merge_master, output=_OUTPUT)
     master.add_argument("--extract", help="a Parquet table with the full customer file")
-    master.add_argument("--drops", help=drops)
-    latest = add(commands.merge_latest, runs="a Parquet table of prediction runs", output=output)
+    master.add_argument("--drops", help=_DROPS)
+    latest = _add(menu, commands.merge_latest, runs="a Parquet table of runs", output=_OUTPUT)
     for merge in (master, latest):
         merge.add_argument(
             "--max-changes", type=int, default=0, help="loads stored as changes between rewrites"
         )
 
-    add(commands.compact_archive, archive="the archive's root", output=output)
-    _add_run_time(add(commands.correct_run, archive="the archive's root"), required=True)
+    _add(menu, commands.compact_archive, archive="the archive's root", output=_OUTPUT)
+    _add_run_time(_add(menu, commands.correct_run, archive="the archive's root"), required=True)
+
 
-    train = add(
+def _add_analysis_commands(menu) -> None:
+    train = _add(
+        menu,
         commands.train,
         features="a Parquet table of prepared features",
         reviews="a Parquet table of account reviews",
@@ -106,10 +116,16 @@ def build_parser() -> argparse.ArgumentParser:
     train.add_argument("kind", choices=["logistic", *commands.TRAINERS])
     train.add_argument("--incumbent", help="the saved model to compare a network or forest with")
 
-    query = add(commands.query, data_dir="the folder of Parquet tables")
+    query = _add(menu, commands.query, data_dir="the folder of Parquet tables")
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")
     query.add_argument("--output", help="write the result here instead of showing its start")
-    return parser
+
+
+def _add(menu, action: Callable, **required: str) -> argparse.ArgumentParser:
+    name = action.__name__.replace("_", "-")
+    command = menu.add_parser(name, help=action.__doc__, description=action.__doc__)
+    command.set_defaults(action=action)
+    return _require(command, **required)
 
 
 def _require(command: argparse.ArgumentParser, **options: str) -> argparse.ArgumentParser:

@@ -98,7 +98,7 @@ class FeatureFit:
         for column, categories in self.categories.items():
             for category in categories:
                 base = f"{column}_{category.replace(' ', '_')}"
-                names = (base if no == 1 else f"{base}__{no}" for no in count(1))
+                names = (base if i == 1 else f"{base}__{i}" for i in count(1))
                 name = next(name for name in names if _folded(name) not in taken)
                 taken.add(_folded(name))
                 result.append(Indicator(column, category, name))
@@ -150,7 +150,7 @@ def _plain_columns(rows: DataFrame, roles: ColumnRoles) -> list[str]:
 
 def _statistics(rows: DataFrame, roles: ColumnRoles) -> DataFrame:
     """A row per (column, category), and one with a null column that has the ranges of all rows."""
-    numbers = [f"number_{no}" for no in range(len(roles.scaled))]
+    numbers = [f"number_{i}" for i in range(len(roles.scaled))]
     levels = [
         F.when(
             named(name).isNotNull(),

@@ -28,11 +28,11 @@ class LayeredModel:
 
     def __post_init__(self):
         width = len(self.inputs)
-        for no, layer in enumerate(self.layers, start=1):
+        for i, layer in enumerate(self.layers, start=1):
             if layer.activation not in ACTIVATIONS:
                 raise ModelError(f"{self.name}: unknown activation '{layer.activation}'")
             if layer.weights.shape != (len(layer.bias), width):
-                raise ModelError(f"{self.name}: layer {no} does not fit its {width} inputs")
+                raise ModelError(f"{self.name}: layer {i} does not fit its {width} inputs")
             width = len(layer.bias)
         if not self.layers or width != 1:
             raise ModelError(f"{self.name}: the last layer must have exactly one unit")

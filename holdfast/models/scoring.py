@@ -1,6 +1,6 @@
 """Applying a model to prepared features or straight to raw records.
 
-Scoring is a projection. The key never leaves its row, so there is no shuffle and no join.
+Scoring itself is a projection: the key never leaves its row, so nothing is joined back.
 """
 
 from collections.abc import Mapping, Sequence

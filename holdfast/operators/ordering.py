@@ -136,7 +136,7 @@ def with_rank(rows: DataFrame, value: Column, spread_by: str, name: str) -> tupl
     cuts = cut_points(rows, value)
     sliced = rows.withColumn(SLICE, 2 * count_below(value, cuts) + value.isin(cuts).cast("int"))
     sizes = dict(sliced.groupBy(SLICE).count().collect())
-    starts = list(accumulate((sizes.get(no, 0) for no in range(2 * len(cuts) + 1)), initial=0))
+    starts = list(accumulate((sizes.get(i, 0) for i in range(2 * len(cuts) + 1)), initial=0))
     scatter = F.when(F.col(SLICE) % 2 == 1, F.hash(spread_by))
     rank_in_slice = F.rank().over(Window.partitionBy(SLICE, scatter).orderBy(value))
     rank = F.lit(starts).cast("array<bigint>")[F.col(SLICE)] + rank_in_slice

@@ -102,14 +102,14 @@ def with_output(relation: str) -> str:
         SELECT * EXCLUDE (x), list_count(x) = len(x) AS is_complete,
                list_transform(x, lambda v: coalesce(v, 0)) AS units
         FROM {relation})"""
-    for no in range(1, MAX_LAYERS + 1):
+    for i in range(1, MAX_LAYERS + 1):
         rows = f"""(
             SELECT * EXCLUDE (activation, weights, bias) REPLACE (coalesce(list_transform(
                 list_transform(weights, lambda w, j: bias[j] + list_dot_product(w, units)),
                 lambda z: CASE activation WHEN 'relu' THEN greatest(z, 0)
                                           WHEN 'sigmoid' THEN 1 / (1 + exp(-z)) ELSE z END
             ), units) AS units)
-            FROM (SELECT *, unnest(layers[{no}]) FROM {rows}))"""
+            FROM (SELECT *, unnest(layers[{i}]) FROM {rows}))"""
     return f"""(
         SELECT * EXCLUDE (layers, units, is_complete),
                CASE WHEN is_complete THEN units[1] END AS output

@@ -55,7 +55,7 @@ def input_coverage(drops: DataFrame, models: Sequence[LayeredModel]) -> DataFram
     """
     sources = [(item.source_column, item.category) for model in models for item in model.inputs]
     levels = sorted({source for source in sources if source[1] is not None})
-    flags = {level: f"has_{no}" for no, level in enumerate(levels)}
+    flags = {level: f"has_{i}" for i, level in enumerate(levels)}
 
     def has(column: str, category: str | None) -> Column:
         if category is None:

@@ -128,7 +128,7 @@ def calibration_gains(scored: DataFrame) -> DataFrame:
 
 def model_agreement(features: DataFrame, models: Sequence[LayeredModel]) -> DataFrame:
     """How often each two models agree on the rows that both can score, from a single pass."""
-    outputs = {model.name: F.col(f"output_{no}") for no, model in enumerate(models)}
+    outputs = {model.name: F.col(f"output_{i}") for i, model in enumerate(models)}
 
     def agreement(a: LayeredModel, b: LayeredModel) -> Column:
         gap = F.abs(outputs[a.name] - outputs[b.name])
@@ -149,7 +149,7 @@ def model_agreement(features: DataFrame, models: Sequence[LayeredModel]) -> Data
     pairs = combinations(sorted(models, key=lambda model: model.name), 2)
     return (
         features.select(
-            *[_output(features, model).alias(f"output_{no}") for no, model in enumerate(models)]
+            *[_output(features, model).alias(f"output_{i}") for i, model in enumerate(models)]
         )
         .agg(F.array(*[agreement(a, b) for a, b in pairs]).alias("pairs"))
         .select(F.inline("pairs"))

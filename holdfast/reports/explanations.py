@@ -33,8 +33,8 @@ def top_reasons(features: DataFrame, model: LayeredModel, n: int = 3) -> DataFra
     weights = model.layers[0].weights[0].tolist()
     terms = zip(model.features, weights, feature_means(complete, model.features))
     contributions = [
-        F.struct((weight * (named(name) - mean)).alias("amount"), F.lit(-no).alias("earliness"))
-        for no, (name, weight, mean) in enumerate(terms)
+        F.struct((weight * (named(name) - mean)).alias("amount"), F.lit(-i).alias("earliness"))
+        for i, (name, weight, mean) in enumerate(terms)
     ]
     greatest = F.slice(F.sort_array(F.array(*contributions), asc=False), 1, n)
     return (
@@ -74,7 +74,7 @@ def contract_offers(features: DataFrame, model: LayeredModel) -> DataFrame:
         .select(KEY, map_to_vector(outputs, list(map(named, model.features))).alias("scores"))
         .select(
             KEY,
-            *[scores[no].alias(name) for no, name in enumerate(names)],
+            *[scores[i].alias(name) for i, name in enumerate(names)],
             F.element_at(F.lit(list(terms.values())), best).alias("best_contract"),
         )
     )

@@ -54,7 +54,7 @@ class MergedTable:
 
     def _live_versions(self) -> list[str]:
         versions = storage.finished_folders(self.spark, self.path)
-        full = [no for no, version in enumerate(versions) if version.endswith("-full")]
+        full = [i for i, version in enumerate(versions) if version.endswith("-full")]
         return versions[full[-1] :] if full else []
 
     def _scan(self, versions: list[str]) -> DataFrame:

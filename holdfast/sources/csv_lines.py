@@ -89,6 +89,6 @@ def parse_customer_lines(lines: DataFrame) -> DataFrame:
             "line_no",
             "line_text",
             "status",
-            *[F.get("values", no).alias(name) for no, name in enumerate(CUSTOMER_COLUMNS)],
+            *[F.get("values", i).alias(name) for i, name in enumerate(CUSTOMER_COLUMNS)],
         )
     )

@@ -28,7 +28,7 @@ def segment_customers(features: DataFrame, n_segments: int = 8, n_starts: int =
         means = dict(assigned.groupBy("segment").agg(averages).collect())
         if len(means) == n_segments:
             break
-    own_mean = F.lit([means.get(no) for no in range(n_segments)])[F.col("segment")]
+    own_mean = F.lit([means.get(i) for i in range(n_segments)])[F.col("segment")]
     squares = F.zip_with(F.array(*map(named, names)), own_mean, lambda x, mean: (x - mean) ** 2)
     distance = F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
     return assigned.select(KEY, "segment", distance.alias("squared_distance"))

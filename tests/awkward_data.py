@@ -111,12 +111,12 @@ def _drops(draw: random.Random) -> list[dict]:
     rows += [row | {"drop_ts": TIMES[5]} for row in [*first, first[0]]]
     rows += [delivered(TIMES[6], customer(totalcharges=" ", monthlycharges="1e300"))]
     standard = [
-        {name: usual[no % len(usual)] for name, usual in schema.EXPECTED_CATEGORIES.items()}
-        for no in range(4)
+        {name: usual[i % len(usual)] for name, usual in schema.EXPECTED_CATEGORIES.items()}
+        for i in range(4)
     ]
     return rows + [
-        delivered(TIMES[7], customer(customerid=str(2**31 + no), **categories))
-        for no, categories in enumerate(standard)
+        delivered(TIMES[7], customer(customerid=str(2**31 + i), **categories))
+        for i, categories in enumerate(standard)
     ]
 
 
@@ -138,8 +138,8 @@ def _lines(draw: random.Random) -> list[dict]:
         data = [",".join(draw.choices(fields, k=draw.choice([1, 2, 3, 3, 8]))) for _ in range(40)]
         texts = [header, *data, "", header, "\ufeff" + header, ",".join(customer().values())]
         rows += [
-            {"file_name": name, "line_no": 2 * no - 3, "line_text": text}
-            for no, text in enumerate(texts)
+            {"file_name": name, "line_no": 2 * i - 3, "line_text": text}
+            for i, text in enumerate(texts)
         ]
     return draw.sample(rows, len(rows))
 

@@ -100,10 +100,10 @@ def test_preparing_a_file(spark, tmp_path):
 
 def test_the_first_record_wins_across_the_splits_of_a_file(spark, tmp_path, set_option):
     set_option("spark.sql.files.maxPartitionBytes", 2000)
-    records = [customer(customerid=str(no % 7), seniorcitizen=str(no)) for no in range(300)]
+    records = [customer(customerid=str(i % 7), seniorcitizen=str(i)) for i in range(300)]
     raw = write_csv_file(tmp_path / "raw.csv", records)
     features, _ = read_feature_file(spark, prepare_file(spark, raw, str(tmp_path / "out")).path)
-    assert rows_of(features.select("seniorcitizen")) == [(no,) for no in range(7)]
+    assert rows_of(features.select("seniorcitizen")) == [(i,) for i in range(7)]
 
 
 def test_a_saved_fit_keeps_the_columns_of_a_file_that_lacks_a_category(spark, tmp_path):

@@ -70,7 +70,7 @@ def test_every_record_is_accepted_or_quarantined_unchanged(spark, awkward_dir, t
 
 def test_unreadable_lines_are_set_aside_with_their_text(spark, tmp_path):
     files = {"a.csv": ["Tenure,CustomerID", "5,007", '6,"cut'], "b.csv": ["tenure", "7"]}
-    lines = [(name, no, line) for name in files for no, line in enumerate(files[name], 1)]
+    lines = [(name, i, line) for name in files for i, line in enumerate(files[name], 1)]
     accepted, set_aside = load_reseller_lines(small_table(spark, lines, LINE_SCHEMA), str(tmp_path))
     assert rows_of(accepted.select("status", "customerid", "tenure")) == [("ok", "007", "5")]
     assert rows_of(set_aside) == [("a.csv", 3, "bad_quotes", '6,"cut'), ("b.csv", 2, "no_key", "7")]

@@ -119,5 +119,5 @@ def test_lines_are_numbered_across_splits(spark, tmp_path, set_option):
     files = {"a.csv": [f"line {number}" * (number % 3) for number in range(150)], "b.csv": ["x"]}
     for name, lines in files.items():
         (tmp_path / name).write_text("\n".join(lines) + "\n")
-    expected = [(name, no, line) for name in files for no, line in enumerate(files[name], 1)]
+    expected = [(name, i, line) for name in files for i, line in enumerate(files[name], 1)]
     assert rows_of(read_lines(spark, str(tmp_path))) == expected
