@@ -23,9 +23,9 @@ SLICE = "_slice"
 SLICES_PER_TASK = 4
 
 
-def cut_points(rows: DataFrame, value: Column) -> list:
+def cut_points(rows: DataFrame, value: Column, slices_per_task: int = SLICES_PER_TASK) -> list:
     """Ascending values that cut `rows` into a few slices per task, of about equal size."""
-    n_slices = SLICES_PER_TASK * parallelism(rows.sparkSession)
+    n_slices = slices_per_task * parallelism(rows.sparkSession)
     values = rows.select(value.alias("value")).dropna()
     if isinstance(values.schema[0].dataType, NumericType):
         shares = [position / n_slices for position in range(1, n_slices)]

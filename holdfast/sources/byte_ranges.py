@@ -47,6 +47,12 @@ def open_file(uri: str) -> pa.NativeFile:
     return system.open_input_file(path)
 
 
+def create_file(uri: str) -> pa.NativeFile:
+    """Open a qualified path in an existing folder for writing from inside a task."""
+    system, path = _locate(uri)
+    return system.open_output_stream(path, compression=None)
+
+
 def copy_in_pieces(spark: SparkSession, copies: list[Copy], piece_bytes: int = PIECE_BYTES) -> None:
     """Copy to mounted targets, a piece per task. A repeated task writes the same bytes again."""
 
