@@ -46,7 +46,7 @@ class AdditiveModel:
 
         def strength(pair: Term) -> float:
             gradient, curvature = model._histograms(pair, model._cells(pair, bins), slopes)
-            return float((gradient * _shallow_tree(gradient, curvature, TREE_DEPTH)).sum())
+            return float((gradient * _quadrant_tree(gradient, curvature)).sum())
 
         pairs = sorted(combinations(columns, 2), key=strength, reverse=True)[:n_pairs]
         model._boost(pairs, bins, labels, n_cycles)
@@ -72,7 +72,8 @@ class AdditiveModel:
         cells = {term: self._cells(term, bins) for term in terms}
         for term in terms * n_cycles:
             histograms = self._histograms(term, cells[term], _slopes(log_odds, labels))
-            step = LEARNING_RATE * _shallow_tree(*histograms, TREE_DEPTH)
+            grow = _interval_tree if len(term) == 1 else _quadrant_tree
+            step = LEARNING_RATE * grow(*histograms)
             self.tables[term] = self.tables.get(term, 0) + step
             log_odds += step.ravel()[cells[term]]
 
@@ -106,19 +107,29 @@ def _slopes(log_odds: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.nd
     return labels - probability, probability * (1 - probability)
 
 
-def _shallow_tree(gradient: np.ndarray, curvature: np.ndarray, depth: int) -> np.ndarray:
-    """The value in each cell of a greedy regression tree grown on a histogram."""
-    total_gradient, total_curvature = gradient.sum(), curvature.sum()
-    splits = []
-    for axis, n_bins in enumerate(gradient.shape):
-        if depth and n_bins > 1:
-            others = tuple(other for other in range(gradient.ndim) if other != axis)
-            left, weight = (part.sum(axis=others).cumsum()[:-1] for part in (gradient, curvature))
-            gains = left**2 / (weight + _RIDGE)
-            gains += (total_gradient - left) ** 2 / (total_curvature - weight + _RIDGE)
-            splits.append((gains.max(), axis, gains.argmax() + 1))
-    if not splits:
-        return np.full(gradient.shape, total_gradient / (total_curvature + _RIDGE))
-    _, axis, cut = max(splits)
-    sides = zip(np.split(gradient, [cut], axis), np.split(curvature, [cut], axis))
-    return np.concatenate([_shallow_tree(*side, depth - 1) for side in sides], axis)
+def _interval_tree(gradient: np.ndarray, curvature: np.ndarray, depth: int = TREE_DEPTH) -> np.ndarray:
+    """The value in each bin of a greedy regression tree grown on one feature's histogram."""
+    if depth == 0 or len(gradient) == 1:
+        return np.full(len(gradient), gradient.sum() / (curvature.sum() + _RIDGE))
+    sums, weights = (_both_sides(part, axis=0)[:, :-1] for part in (gradient, curvature))
+    cut = (sums**2 / (weights + _RIDGE)).sum(axis=0).argmax() + 1
+    sides = zip(np.split(gradient, [cut]), np.split(curvature, [cut]))
+    return np.concatenate([_interval_tree(*side, depth - 1) for side in sides])
+
+
+def _quadrant_tree(gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+    """The value in each cell of the best tree that cuts each of two features once.
+
+    Both cuts are chosen together, since a pure interaction shows in neither feature alone.
+    """
+    sums, weights = (_both_sides(_both_sides(part, -1), -2) for part in (gradient, curvature))
+    leaves = sums / (weights + _RIDGE)
+    row, column = np.unravel_index((sums * leaves).sum(axis=(0, 1)).argmax(), gradient.shape)
+    rows, columns = np.indices(gradient.shape)
+    return leaves[(rows > row).astype(int), (columns > column).astype(int), row, column]
+
+
+def _both_sides(histogram: np.ndarray, axis: int) -> np.ndarray:
+    """For a cut after each bin, the sums up to it and beyond it, along a new first axis."""
+    up_to = histogram.cumsum(axis)
+    return np.stack([up_to, histogram.sum(axis, keepdims=True) - up_to])

@@ -24,14 +24,17 @@ from holdfast.scratch import materialize
 CLASSES = [NO_LICENSE, UNKNOWN, *TEMPLATES]
 SAMPLE_PARAGRAPHS = 2_000
 MIN_TEMPLATE_SHARE = 0.7
-# The share of held-out examples given a wrong family that may pass the confidence threshold.
-WRONG_FAMILY_RATE = 0.02
+# The share of held-out notices of unlisted licences whose likeliest family may be confident enough.
+FALSE_FAMILY_RATE = 0.02
 
 # A paragraph ends at a blank line, or at a line break that also ends a sentence.
 _PARAGRAPH_END = r"\n(?:(?<=[.!?]\n)|(?<=[.!?]\r\n)|\s*\n)"
 _NOT_A_WORD = r"[^\p{L}\p{N}]+"
+_PLACEHOLDER = "xxx"
 _VARIANTS = 32
-_DROPPED_WORDS_PERCENT = 10
+_DAMAGE_PERCENT = 10
+_CONTEXTS = 500
+_CONTEXT_WORDS = 200
 _FOLDS = 4
 _TEMPERATURES = (0.5, 0.7, 1.0, 1.4, 2.0)
 
@@ -64,20 +67,10 @@ class LicenseModel:
         ordinary = materialize(_ordinary_paragraphs(docs, wording, sample_paragraphs))
         vocabulary = _vocabulary(wording, ordinary)
         examples = materialize(_examples(templates, ordinary))
-
-        vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "ngrams", "features", binary=True)
-        regression = LogisticRegression(
-            family="multinomial", regParam=1e-4, standardization=False, maxIter=60
-        )
-        # The sample is bounded and small, and every iteration is a Spark job over its partitions.
-        fitted = regression.fit(vectorizer.transform(examples.where("not held_out").coalesce(1)))
-        matrix, labels = fitted.coefficientMatrix, range(len(CLASSES))
-        known = [(row.label, row.ngrams) for row in wording if CLASSES[row.label] in TEMPLATES]
         model = cls(
             vocabulary,
-            matrix.toArray().T.tolist(),
-            fitted.interceptVector.toArray().tolist(),
-            [[list(map(vocabulary.index, ngrams)) for of, ngrams in known if of == label] for label in labels],
+            *_fit_weights(examples.where("not held_out"), vocabulary),
+            [_template_features(wording, name, vocabulary) for name in CLASSES],
         )
         return model._calibrated(examples.where("held_out"))
 
@@ -143,9 +136,9 @@ class LicenseModel:
         losses = [-F.sum(F.log(_softmax(logits, logits[label], heat))) for heat in _TEMPERATURES]
         _, temperature = min(zip(scored.agg(*losses).first(), _TEMPERATURES))
         best_family = F.array_max(F.slice(logits, CLASSES.index(UNKNOWN) + 2, len(TEMPLATES)))
-        wrong = scored.where((label != CLASSES.index(NO_LICENSE)) & (logits[label] != best_family))
-        limit = F.percentile(_softmax(logits, best_family, temperature), 1 - WRONG_FAMILY_RATE)
-        return replace(self, temperature=temperature, min_confidence=wrong.agg(limit).first()[0])
+        limit = F.percentile(_softmax(logits, best_family, temperature), 1 - FALSE_FAMILY_RATE)
+        min_confidence = scored.where(label == CLASSES.index(UNKNOWN)).agg(limit).first()[0]
+        return replace(self, temperature=temperature, min_confidence=min_confidence)
 
 
 def scan_licenses(docs: DataFrame, sample_paragraphs: int = SAMPLE_PARAGRAPHS) -> DataFrame:
@@ -206,29 +199,55 @@ def _ordinary_paragraphs(docs: DataFrame, wording: list, max_paragraphs: int) ->
 
 
 def _vocabulary(wording: list, ordinary: DataFrame) -> list[str]:
-    ngrams = {ngram for row in wording for ngram in row.ngrams if "xxx" not in ngram}
+    ngrams = {ngram for row in wording for ngram in row.ngrams if _PLACEHOLDER not in ngram}
     seen = ordinary.select(F.explode("ngrams").alias("ngram")).where(F.col("ngram").isin(ngrams))
     counts = dict(seen.groupBy("ngram").count().collect())
     return sorted(ngrams, key=lambda ngram: (-counts.get(ngram, 0), ngram))
 
 
+def _template_features(wording: list, name: str, vocabulary: list[str]) -> list[list[int]]:
+    own = [row.ngrams for row in wording if CLASSES[row.label] == name and name in TEMPLATES]
+    return [list(map(vocabulary.index, ngrams)) for ngrams in own]
+
+
 def _examples(templates: DataFrame, ordinary: DataFrame) -> DataFrame:
-    """Ordinary paragraphs, and templates with words left out; every other one follows a paragraph."""
+    """Labelled word lists, a share of them held out.
+
+    Notices are templates with a few words left out, every other one after an ordinary paragraph.
+    Ordinary paragraphs are no notices, and neither are a template's words when they stand apart.
+    """
     draw, variant = F.col("draw"), F.col("variant")
+
+    def without(percent: int) -> Column:
+        return F.filter("words", lambda _, at: F.pmod(F.xxhash64(draw, at), F.lit(100)) >= percent)
+
     variants = templates.withColumn("variant", F.explode(F.sequence(F.lit(1), F.lit(_VARIANTS))))
     variants = variants.withColumn("draw", F.xxhash64("words", "variant"))
-    damaged = F.filter(
-        "words", lambda _, at: F.pmod(F.xxhash64(draw, at), F.lit(100)) >= _DROPPED_WORDS_PERCENT
+    slot = F.pmod(draw, F.lit(_CONTEXTS))
+    contexts = ordinary.groupBy(slot.alias("slot")).agg(
+        F.min_by(F.slice("words", 1, _CONTEXT_WORDS), draw).alias("context")
+    )
+    notices = (
+        variants.withColumn("slot", F.when(variant % 2 == 0, slot))
+        .join(F.broadcast(contexts), "slot", "left")
+        .withColumn("words", F.concat(F.coalesce("context", F.array()), without(_DAMAGE_PERCENT)))
     )
-    slot = F.pmod(draw, F.lit(SAMPLE_PARAGRAPHS // _FOLDS))
-    contexts = ordinary.groupBy(slot.alias("slot")).agg(F.min_by("words", draw).alias("context"))
-    placed = variants.withColumn("slot", F.when(variant % 2 == 0, slot))
-    placed = placed.join(F.broadcast(contexts), "slot", "left")
-    notices = placed.withColumn("words", F.concat(F.coalesce("context", F.array()), damaged))
-    others = ordinary.withColumn("label", F.lit(CLASSES.index(NO_LICENSE)))
-    return notices.unionByName(others, allowMissingColumns=True).select(
-        "label",
-        "words",
-        _ngrams(F.col("words")).alias("ngrams"),
-        (F.pmod(F.hash(draw), F.lit(_FOLDS)) == 0).alias("held_out"),
+    apart = F.flatten(F.transform(without(50), lambda word: F.array(word, F.lit(_PLACEHOLDER))))
+    scattered = variants.where(variant % 2 == 1).withColumn("words", apart)
+    others = ordinary.select("words", "draw").union(scattered.select("words", "draw"))
+    return (
+        notices.select("words", "draw", "label")
+        .union(others.withColumn("label", F.lit(CLASSES.index(NO_LICENSE))))
+        .withColumn("ngrams", _ngrams(F.col("words")))
+        .withColumn("held_out", F.pmod(F.hash(draw), F.lit(_FOLDS)) == 0)
+    )
+
+
+def _fit_weights(training: DataFrame, vocabulary: list[str]) -> tuple[list, list]:
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "ngrams", "features", binary=True)
+    regression = LogisticRegression(
+        family="multinomial", regParam=1e-4, standardization=False, maxIter=60
     )
+    # The sample is bounded and small, and every iteration is a Spark job over its partitions.
+    fitted = regression.fit(vectorizer.transform(training.coalesce(1)))
+    return fitted.coefficientMatrix.toArray().T.tolist(), fitted.interceptVector.toArray().tolist()

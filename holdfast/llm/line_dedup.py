@@ -74,14 +74,15 @@ def _fingerprint_positions(docs: DataFrame, min_lines: int, min_words: int) -> D
         )
 
     def context(_: Column, at: Column) -> Column:
-        return F.array(*[F.get("lines", at + step) for step in range(1 - min_lines, min_lines)])
+        return F.array(*[F.get("lines", at + step) for step in range(-reach, reach + 1)])
 
+    reach = _reach(min_lines)
     filled = F.filter(F.transform(F.split("text", "\n"), trimmed), lambda line: line["text"] != "")
     return (
         docs.select(row_key().alias("key"), F.transform(filled, hashed).alias("lines"))
         .select("key", F.explode(F.transform("lines", context)).alias("context"))
         .where(F.coalesce(*_windows_around(F.col("context"), min_lines, min_words)).isNotNull())
-        .withColumn("fingerprint", F.col("context")[min_lines - 1]["hash"])
+        .withColumn("fingerprint", F.col("context")[reach]["hash"])
     )
 
 
@@ -90,7 +91,7 @@ def _windows_around(context: Column, min_lines: int, min_words: int) -> list[Col
 
     Of equal hashes the rightmost counts as the minimum.
     """
-    middle = min_lines - 1
+    middle = _reach(min_lines)
     fingerprint = context[middle]["hash"]
 
     def window(first: int, last: int) -> Column:
@@ -107,9 +108,13 @@ def _windows_around(context: Column, min_lines: int, min_words: int) -> list[Col
         )
         return F.when(all_of(conditions), match)
 
-    return [
-        window(first, last) for first in range(min_lines) for last in range(middle, first + min_lines)
-    ]
+    firsts = range(middle + 1)
+    return [window(first, last) for first in firsts for last in range(middle, first + middle + 1)]
+
+
+def _reach(min_lines: int) -> int:
+    """How far a window extends beyond one line. Windows must overlap to cover blank lines."""
+    return max(min_lines - 1, 1)
 
 
 def _without_lines(numbers: Column) -> Column:

@@ -61,8 +61,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
     null ids, and an empty table gives none.
 
     Returns:
-        `doc_id`, its row `key`, its `fingerprint`, and `component_id`: the smallest id of its
-        group, which is null only if all its ids are.
+        `doc_id`, its row `key`, its `fingerprint`, `component` (a fingerprint that stands for the
+        group) and `component_id`: the group's smallest id, which is null only if all its ids are.
     """
     fingerprint = simhash(text_or_empty(), shingle_words).alias("fingerprint")
     rows = materialize(docs.select("doc_id", row_key().alias("key"), fingerprint))
@@ -72,21 +72,22 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
     names = linked.groupBy("component").agg(F.min("smallest").alias("component_id"))
     named = join_unique(linked.drop("smallest"), names, "component")
     of_fingerprint = distinct.join(named, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("component_id", "smallest").alias("component_id")
+        "fingerprint",
+        F.coalesce("component", "fingerprint").alias("component"),
+        F.coalesce("component_id", "smallest").alias("component_id"),
     )
     grouped = join_unique(rows, materialize(of_fingerprint), "fingerprint")
-    return grouped.select("doc_id", "key", "fingerprint", "component_id")
+    return grouped.select("doc_id", "key", "fingerprint", "component", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
     """One unchanged row of each group of `near_duplicate_groups`: the one with the smallest id.
 
-    Should rows tie for it, the lowest hash of the text decides, and a repeated row stays once.
-    Groups that hold only null ids count as one group.
+    Null ids rank last. Among equal ids a hash of the text decides, and a repeated row stays once.
     """
     groups = near_duplicate_groups(docs, shingle_words, radius)
-    counted = materialize(groups.groupBy("key", "component_id").count())
-    winners = counted.groupBy("component_id").agg(F.min("key").alias("key"))
+    counted = materialize(groups.groupBy("key", "component").count())
+    winners = counted.groupBy("component").agg(F.min("key").alias("key"))
     stays = F.col("stays").isNotNull()
     exceptions = (
         counted.join(winners.select("key", F.lit(True).alias("stays")), "key", "left")
