@@ -22,6 +22,8 @@ from holdfast.scratch import materialize
 
 SAMPLE_DOCS = 6_000
 SAMPLE_BYTES = 16 << 20
+# Knowing that a word is rare in ordinary text takes more text than seeing it in toxic text.
+ORDINARY_PER_TOXIC = 3
 
 # The savings, in bytes, up to which calibration may choose to ignore a window.
 WINDOW_THRESHOLDS = (0, 1, 2, 3, 4)
@@ -66,16 +68,18 @@ class Calibration(NamedTuple):
 def train_dictionaries(
     docs: DataFrame, labels: DataFrame, sample_docs: int, sample_bytes: int
 ) -> Dictionaries:
-    """Train on whole labelled texts: at most `sample_docs` and `sample_bytes` of each class."""
+    """Train on whole labelled texts, within the bounds that `score_toxicity` describes."""
+    shares = (1, ORDINARY_PER_TOXIC)
     ordinary_ids, toxic_ids = (
-        labels.where(F.col("label") == label).orderBy(F.xxhash64("doc_id")).limit(sample_docs)
-        for label in (0, 1)
+        labels.where(F.col("label") == label).sort(F.xxhash64("doc_id")).limit(sample_docs // share)
+        for label, share in enumerate(shares)
     )
     drawn = F.broadcast(ordinary_ids.union(toxic_ids))
     examples = materialize(docs.select("doc_id", "text").join(drawn, "doc_id"))
 
     def words(label: int) -> Words:
-        sample = sample_texts(examples.where(F.col("label") == label), sample_docs, sample_bytes)
+        own = examples.where(F.col("label") == label)
+        sample = sample_texts(own, sample_docs, sample_bytes // shares[label])
         texts = sample.select(terminated_text()).toArrow()[0].combine_chunks()
         return Words.of(Chunk.of(texts.sort()))
 
@@ -106,10 +110,10 @@ def score_toxicity(
 ) -> DataFrame:
     """Learn from `labels` (`doc_id`, and `label` 1 for toxic) and score every whole text.
 
-    The dictionaries see at most `sample_docs` texts and `sample_bytes` of each class. Nothing but
-    the text enters a score; null and empty texts score like any text without toxic wording. Every
-    row is scored, also repeated rows and null ids. Null labels are ignored, and without any label
-    nothing is toxic. An empty table gives no rows.
+    The dictionaries see at most `sample_docs` ordinary texts of `sample_bytes` in all, and a third
+    as much toxic text. Nothing but the text enters a score; null and empty texts score like any
+    text without toxic wording. Every row is scored, also repeated rows and null ids. Null labels
+    are ignored, and without any label nothing is toxic. An empty table gives no rows.
 
     Returns:
         `doc_id`, its row `key`, `score` from 0 to 1, and `predicted`: 1 from 0.5 on, else 0.
