@@ -8,8 +8,10 @@ from datetime import UTC, datetime
 from holdfast import commands
 from holdfast.errors import HoldfastError
 from holdfast.jobs.daily_run import RETRY_SECONDS, STAGES
+from holdfast.models.base import OutputKind
 from holdfast.plans.catalog import all_queries
 from holdfast.session import build_session
+from holdfast.sinks.merged_table import MAX_CHANGES
 from holdfast.sources.raw_zone import POLL_SECONDS, WAIT_SECONDS
 
 log = logging.getLogger("holdfast")
@@ -63,7 +65,15 @@ def _add_scoring_commands(menu) -> None:
     prepare.add_argument("--fit", help=_FIT)
     prepare.add_argument("--save-fit", help="also save the fit here, for later files")
 
-    _add(menu, commands.score, features="the feature CSV", model=_MODEL, predictions="the output")
+    score = _add(
+        menu, commands.score, features="the feature CSV", model=_MODEL, predictions="the output"
+    )
+    for command in (run, score):
+        _add_model_options(command)
+    for command in (run, prepare, score):
+        command.add_argument(
+            "--keep-spelling", action="store_true", help="spell columns as the input's header does"
+        )
 
     publish = _add(menu, commands.publish, predictions="the predictions CSV")
     _add_run_time(publish)
@@ -73,6 +83,7 @@ def _add_scoring_commands(menu) -> None:
 def _add_streaming_commands(menu) -> None:
     watch = _add_stream_options(_add(menu, commands.watch, model=_MODEL))
     watch.add_argument("--plain-files", action="store_true", help="files have 20 columns only")
+    _add_model_options(watch)
     _add_sinks(watch)
 
     jobs = _add(menu, commands.stream).add_subparsers(dest="job", required=True)
@@ -98,7 +109,7 @@ def _add_table_commands(menu) -> None:
     latest = _add(menu, commands.merge_latest, runs="a Parquet table of runs", output=_OUTPUT)
     for merge in (master, latest):
         merge.add_argument(
-            "--max-changes", type=int, default=0, help="loads stored as changes between rewrites"
+            "--max-changes", type=int, default=MAX_CHANGES, help="loads stored apart before merging"
         )
 
     _add(menu, commands.compact_archive, archive="the archive's root", output=_OUTPUT)
@@ -134,6 +145,15 @@ def _require(command: argparse.ArgumentParser, **options: str) -> argparse.Argum
     return command
 
 
+def _add_model_options(command: argparse.ArgumentParser) -> None:
+    pickled = command.add_argument_group("options for a pickled model")
+    pickled.add_argument("--kind", type=OutputKind, choices=list(OutputKind), help="its output")
+    pickled.add_argument("--threshold", type=float, help="the probability above which it labels 1")
+    pickled.add_argument(
+        "--accepts-missing", action="store_const", const=True, help="pass it incomplete rows as NaN"
+    )
+
+
 def _add_stream_options(command: argparse.ArgumentParser) -> argparse.ArgumentParser:
     command.add_argument("--poll-seconds", type=int, help="keep running; else stop when idle")
     return _require(command, inbox="the folder to watch", checkpoint="where progress is kept")

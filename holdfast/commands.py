@@ -26,7 +26,7 @@ from holdfast.sources.csv_lines import read_lines
 from holdfast.streaming.arrivals import score_on_arrival
 from holdfast.streaming.current_risk import CurrentRisk
 from holdfast.streaming.daily_intake import DailyIntake
-from holdfast.streaming.outcome_matches import busy_accounts_in, match_outcomes
+from holdfast.streaming.outcome_matches import match_outcomes
 from holdfast.streaming.plumbing import StreamRun, await_all, watch_parquet
 from holdfast.streaming.resends import remove_resends
 from holdfast.streaming.risk_alerts import RiskAlerts
@@ -57,6 +57,8 @@ def run(spark: SparkSession, args: Namespace) -> None:
         poll_seconds=args.poll_seconds,
         wait_seconds=args.wait_seconds,
         retry_seconds=args.retry_seconds,
+        model_options=_model_options(args),
+        keep_spelling=args.keep_spelling,
     )
     run_scoring(spark, settings, args.run_ts, args.until)
 
@@ -68,14 +70,16 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
 
 def prepare(spark: SparkSession, args: Namespace) -> None:
     """Turn a raw customer file into the feature file."""
-    prepared = prepare_file(spark, args.raw, args.features, _fit(spark, args))
+    raw = raw_zone.paths_to_read(spark, args.raw)
+    prepared = prepare_file(spark, raw, args.features, _fit(spark, args), args.keep_spelling)
     if args.save_fit:
         prepared.fit.save(spark, args.save_fit)
 
 
 def score(spark: SparkSession, args: Namespace) -> None:
     """Score a feature file into a predictions file."""
-    score_file(spark, args.features, args.model, args.predictions)
+    options = _model_options(args)
+    score_file(spark, args.features, args.model, args.predictions, options, args.keep_spelling)
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
@@ -85,7 +89,7 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 
 def watch(spark: SparkSession, args: Namespace) -> None:
     """Score and publish each customer file that appears in a folder."""
-    model, sinks = load_model(spark, args.model), _sinks(spark, args)
+    model, sinks = load_model(spark, args.model, **_model_options(args)), _sinks(spark, args)
     progress = StreamRun(args.checkpoint, args.poll_seconds)
     score_on_arrival(spark, args.inbox, model, sinks, progress, args.plain_files).awaitTermination()
 
@@ -108,9 +112,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
             queries = [RiskAlerts(spark, output).start(rows, progress)]
         case "match-outcomes":
             reviews = watch_parquet(spark, args.reviews, OUTCOME_SCHEMA)
-            present = spark.read.schema(OUTCOME_SCHEMA).option("recursiveFileLookup", True)
-            busy = busy_accounts_in(present.parquet(args.reviews))
-            queries = [match_outcomes(rows, reviews, output, progress, busy)]
+            queries = [match_outcomes(rows, reviews, output, progress)]
     await_all(queries)
 
 
@@ -183,6 +185,11 @@ def _fit(spark: SparkSession, args: Namespace) -> FeatureFit | None:
     return FeatureFit.load(spark, args.fit) if args.fit else None
 
 
+def _model_options(args: Namespace) -> dict[str, object]:
+    given = {name: getattr(args, name) for name in ("kind", "threshold", "accepts_missing")}
+    return {name: value for name, value in given.items() if value is not None}
+
+
 def _sinks(spark: SparkSession, args: Namespace) -> Sinks:
     archive = PredictionArchive(spark, args.archive) if args.archive else None
     if args.jdbc_url:

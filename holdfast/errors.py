@@ -15,10 +15,6 @@ class MissingColumns(HoldfastError):
     """A table lacks columns that a job needs."""
 
 
-class TooLarge(HoldfastError):
-    """Something that has to fit in one process, such as a category list, does not."""
-
-
 class ModelError(HoldfastError):
     """A model is malformed, or failed on the rows it was given."""
 

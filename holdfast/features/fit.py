@@ -1,6 +1,7 @@
 """Fitting categories and ranges on a table, and applying the fit to that table or later ones."""
 
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Callable
+from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
 from itertools import count
 from typing import NamedTuple
@@ -9,15 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast import storage
-from holdfast.errors import MissingInput, TooLarge, require_columns
+from holdfast.errors import MissingInput, require_columns
 from holdfast.features.roles import ColumnRoles
 from holdfast.functions.arrays import total
 from holdfast.functions.numbers import min_max_scale
-from holdfast.functions.text import indicator, named
+from holdfast.functions.text import named
 from holdfast.operators.dedup import keep_first
-
-# Every category becomes a column. More than this many means that an id was taken for a category.
-MAX_INDICATORS = 10_000
+from holdfast.operators.skew import MAX_BROADCAST_BYTES
+from holdfast.schema import INT, TEXT, struct
+from holdfast.session import small_table
 
 
 class Indicator(NamedTuple):
@@ -35,26 +36,23 @@ class FeatureFit:
     Attributes:
         plain: The feature columns that are not indicators, in table order.
         ranges: The least and greatest value of each scaled column; None without values.
-        categories: The values of each category column, in code-point order.
+        categories: The values of each category column, in code-point order. They make up the
+            header of the feature file, so a fit is about as large as that header.
+        spellings: How columns are to be spelt in the features, where not as in `roles`.
     """
 
     roles: ColumnRoles
     plain: list[str]
     ranges: dict[str, list[float | None]]
     categories: dict[str, list[str]]
+    spellings: dict[str, str] = field(default_factory=dict)
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, roles: ColumnRoles, max_indicators: int = MAX_INDICATORS
-    ) -> "FeatureFit":
+    def of(cls, rows: DataFrame, roles: ColumnRoles) -> "FeatureFit":
         """Fit on rows that are already deduplicated, in one pass and one small shuffle."""
         require_columns(rows.columns, [*roles.categories, *roles.scaled], "the table to fit on")
-        found = _statistics(rows, roles).take(max_indicators + 2)
+        found = _statistics(rows, roles).collect()
         levels = sorted((row.column, row.category) for row in found if row.column is not None)
-        if len(levels) > max_indicators:
-            raise TooLarge(
-                f"{', '.join(roles.categories)} hold more than {max_indicators} distinct values"
-            )
         overall = next((row.ranges for row in found if row.column is None), None)
         return cls(
             roles,
@@ -97,7 +95,7 @@ class FeatureFit:
         result = []
         for column, categories in self.categories.items():
             for category in categories:
-                base = f"{column}_{category.replace(' ', '_')}"
+                base = f"{self.spelled(column)}_{category.replace(' ', '_')}"
                 names = (base if i == 1 else f"{base}__{i}" for i in count(1))
                 name = next(name for name in names if _folded(name) not in taken)
                 taken.add(_folded(name))
@@ -107,40 +105,75 @@ class FeatureFit:
     @property
     def feature_names(self) -> list[str]:
         """The columns of the feature table after its key."""
-        return [*self.plain, *(item.name for item in self.indicators)]
+        return [*map(self.spelled, self.plain), *(item.name for item in self.indicators)]
+
+    def spelled(self, column: str) -> str:
+        """A raw column's name as the features spell it."""
+        return self.spellings.get(column, column)
 
     def feature(self, column: str) -> Column:
         """A plain feature from its raw column. Values outside the fitted range are not clipped."""
         value = self.roles.cleaned(column, unknown="keep")
         return min_max_scale(value, *self.ranges[column]) if column in self.ranges else value
 
-    def indicator_columns(self) -> list[Column]:
-        """The indicators from the raw columns. A null or unseen category gives zeros."""
-        return [
-            indicator(_as_text(item.column), item.category).alias(item.name)
-            for item in self.indicators
-        ]
+    def plain_features(self) -> list[Column]:
+        """The key and all features but the indicators, under their names."""
+        features = [self.feature(name).alias(self.spelled(name)) for name in self.plain]
+        return [named(self.roles.key).alias(self.spelled(self.roles.key)), *features]
+
+    def with_category_numbers(self, rows: DataFrame) -> DataFrame:
+        """Raw rows with the number of each of their categories, null unless the fit knows it.
+
+        One join per column looks them up, so the plan does not grow with the categories.
+        """
+        needed = [self.roles.key, *self.plain, *self.categories]
+        require_columns(rows.columns, needed, "the table to prepare")
+        for column, categories in self.categories.items():
+            schema = struct(**{_number_of(column): INT, "_category": TEXT})
+            known = small_table(rows.sparkSession, enumerate(categories), schema)
+            if sum(len(category.encode()) + 16 for category in categories) <= MAX_BROADCAST_BYTES:
+                known = F.broadcast(known)
+            is_same = _as_text(column) == F.col("_category")
+            rows = rows.join(known, is_same, "left").drop("_category")
+        return rows
+
+    def indicator_cells(self, zeros: Callable[[Column], Column], one: Column) -> Column:
+        """All indicators of a row `with_category_numbers`, put together from runs of zeros."""
+        parts = []
+        for column, categories in self.categories.items():
+            before, n_cells = named(_number_of(column)), F.lit(len(categories))
+            hot = F.concat(zeros(before), one, zeros(n_cells - before - 1))
+            parts.append(F.coalesce(hot, zeros(n_cells)))
+        return F.concat(zeros(F.lit(0)), *parts)
 
     def n_unseen(self) -> Column:
-        """How many of a raw row's categories are neither null nor known to the fit."""
+        """An `extra` column: how many of a row's categories are neither null nor known."""
         return total(
-            (named(column).isNotNull() & ~_as_text(column).isin(categories)).cast("int")
-            for column, categories in self.categories.items()
+            (named(column).isNotNull() & named(_number_of(column)).isNull()).cast("int")
+            for column in self.categories
         )
 
+    def transform_packed(self, rows: DataFrame, *extra: Column | str) -> DataFrame:
+        """The key, the plain features, one array `indicators` and any `extra` columns.
+
+        A null or unseen category gives zeros.
+        """
+        cells = self.indicator_cells(lambda n: F.array_repeat(F.lit(0), n), F.array(F.lit(1)))
+        numbered = self.with_category_numbers(rows)
+        return numbered.select(*self.plain_features(), cells.alias("indicators"), *extra)
+
     def transform(self, rows: DataFrame, *extra: Column | str) -> DataFrame:
-        """The key, the features and any `extra` columns, as one projection without a shuffle."""
-        needed = [self.roles.key, *self.plain, *self.categories]
-        require_columns(rows.columns, needed, "the table to prepare")
-        plain = [self.feature(name).alias(name) for name in self.plain]
-        return rows.select(named(self.roles.key), *plain, *self.indicator_columns(), *extra)
-
-    def pack_indicators(self, features: DataFrame) -> DataFrame:
-        """Fold the indicator columns into one array, for a schema that is the same on all data."""
-        names = dict.fromkeys(item.name for item in self.indicators)
-        packed = F.array(*map(named, names)).cast("array<int>").alias("indicators")
-        others = [named(name) for name in features.columns if name not in names]
-        return features.select(*others, packed)
+        """Like `transform_packed`, for consumers that need a named column per indicator."""
+        numbers = {column: count() for column in self.categories}
+        indicators = [
+            named(_number_of(column)).eqNullSafe(next(numbers[column])).cast("int").alias(name)
+            for column, _, name in self.indicators
+        ]
+        return self.with_category_numbers(rows).select(*self.plain_features(), *indicators, *extra)
+
+
+def _number_of(column: str) -> str:
+    return f"_number_of_{column}"
 
 
 def _plain_columns(rows: DataFrame, roles: ColumnRoles) -> list[str]:

@@ -16,29 +16,31 @@ from holdfast.schema import MEASURES
 def measure_ranges(drops: DataFrame) -> DataFrame:
     """Each measure's range in each drop, and whether it is wide enough for scaling to apply."""
     per_measure = as_rows({"column_name": name, "range": _range_of(name)} for name in MEASURES)
+    numbers = drops.withColumns({name: CUSTOMER_ROLES.model_value(name) for name in MEASURES})
     return (
-        _ranges_by_drop(drops)
+        _ranges_by_drop(first_per_drop(numbers, MEASURES), "drop_ts")
         .select("drop_ts", per_measure)
         .select("drop_ts", "column_name", "range.*")
         .withColumn("is_scaled", F.coalesce(F.col("min_value") < F.col("max_value"), F.lit(False)))
     )
 
 
-def with_own_ranges(drops: DataFrame) -> tuple[DataFrame, dict[str, tuple[Column, Column]]]:
-    """All records with their drop's ranges, and each measure's bounds as expressions.
+def with_own_ranges(
+    kept: DataFrame, drop: str = "drop_ts"
+) -> tuple[DataFrame, dict[str, tuple[Column, Column]]]:
+    """Stored first records with their drop's ranges, and each measure's bounds as expressions.
 
     A window over the drop would move a whole file to one task. This joins one small row per drop.
     """
     bounds = {name: (_range_of(name).min_value, _range_of(name).max_value) for name in MEASURES}
-    return drops.join(broadcast_if_small(_ranges_by_drop(drops)), "drop_ts"), bounds
+    return kept.join(broadcast_if_small(_ranges_by_drop(kept, drop)), drop), bounds
 
 
 def _range_of(measure: str) -> Column:
     return F.col(f"{measure}_range")
 
 
-def _ranges_by_drop(drops: DataFrame) -> DataFrame:
-    numbers = drops.withColumns({name: CUSTOMER_ROLES.model_value(name) for name in MEASURES})
+def _ranges_by_drop(kept: DataFrame, drop: str) -> DataFrame:
     ranges = [
         F.struct(
             F.count(name).alias("n_values"),
@@ -47,4 +49,4 @@ def _ranges_by_drop(drops: DataFrame) -> DataFrame:
         ).alias(f"{name}_range")
         for name in MEASURES
     ]
-    return first_per_drop(numbers, MEASURES).groupBy("drop_ts").agg(*ranges)
+    return kept.groupBy(drop).agg(*ranges)

@@ -7,7 +7,7 @@ from pyspark.sql.types import BooleanType
 from holdfast.functions.times import record_time
 from holdfast.operators.dedup import keep_last, record_recency
 from holdfast.schema import CUSTOMER_COLUMNS, CUSTOMER_TYPES, KEY, LONG, TIME, struct
-from holdfast.sinks.merged_table import MergedTable
+from holdfast.sinks.merged_table import MAX_CHANGES, MergedTable
 
 # A stored record keeps its times and row id, so that it can be ranked against any later arrival.
 _STORED_SCHEMA = struct(
@@ -22,8 +22,8 @@ class CustomerMaster:
     reordered or repeated. Nobody is ever deleted.
     """
 
-    def __init__(self, spark: SparkSession, path: str, max_changes: int = 0):
-        self._table = MergedTable(spark, path, _STORED_SCHEMA, _newest, max_changes)
+    def __init__(self, spark: SparkSession, path: str, max_changes: int = MAX_CHANGES):
+        self._table = MergedTable(spark, path, _STORED_SCHEMA, KEY, _newest, max_changes)
 
     def merge_extract(self, extract: DataFrame) -> None:
         """Add a full customer file. Its records have no time, so delivered ones beat them."""

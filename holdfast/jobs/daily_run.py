@@ -2,8 +2,8 @@
 
 import logging
 import time
-from collections.abc import Callable
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import asdict, dataclass, field
 from datetime import datetime
 
 from pyspark.sql import SparkSession
@@ -37,6 +37,8 @@ class RunSettings:
             the ledgers. Runs that use the same one must not overlap.
         model: A model, or the path of a saved one.
         fit: Categories and ranges to prepare with. None fits them on each file.
+        model_options: How to load a pickled `model`; see SuppliedModel.
+        keep_spelling: Whether the output files spell their columns as the delivered header does.
     """
 
     source: str | None
@@ -47,6 +49,8 @@ class RunSettings:
     poll_seconds: float = raw_zone.POLL_SECONDS
     wait_seconds: float = raw_zone.WAIT_SECONDS
     retry_seconds: float = RETRY_SECONDS
+    model_options: Mapping[str, object] = field(default_factory=dict)
+    keep_spelling: bool = False
 
     @property
     def raw_zone(self) -> str:
@@ -163,17 +167,18 @@ class _Run:
         return {}
 
     def _prepare(self) -> dict[str, Size]:
-        paths = [file.path for file in raw_zone.landed_files(self.spark, self.settings.raw_zone)]
-        prepared = prepare_file(self.spark, paths, self.settings.features_path, self.settings.fit)
+        settings = self.settings
+        paths = [file.path for file in raw_zone.landed_files(self.spark, settings.raw_zone)]
+        prepared = prepare_file(
+            self.spark, paths, settings.features_path, settings.fit, settings.keep_spelling
+        )
         return {"raw": prepared.raw, "features": prepared.features}
 
     def _score(self) -> dict[str, Size]:
         settings = self.settings
-        return {
-            "scored": score_file(
-                self.spark, settings.features_path, settings.model, settings.predictions_path
-            )
-        }
+        features, predictions = settings.features_path, settings.predictions_path
+        size = score_file(self.spark, features, settings.model, predictions, settings.model_options)
+        return {"scored": size}
 
     def _archive(self) -> dict[str, Size]:
         predictions = read_predictions(self.spark, self.settings.predictions_path)

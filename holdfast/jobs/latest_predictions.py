@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.schema import KEY, PREDICTION, PREDICTION_TYPES, PROBABILITY, TIME, struct
-from holdfast.sinks.merged_table import MergedTable
+from holdfast.sinks.merged_table import MAX_CHANGES, MergedTable
 
 _STORED_SCHEMA = struct(**PREDICTION_TYPES, run_ts=TIME, first_run_ts=TIME)
 
@@ -15,8 +15,8 @@ class LatestPredictions:
     The latest run wins and, within it, the greatest probability and then the greatest label.
     """
 
-    def __init__(self, spark: SparkSession, path: str, max_changes: int = 0):
-        self._table = MergedTable(spark, path, _STORED_SCHEMA, _latest, max_changes)
+    def __init__(self, spark: SparkSession, path: str, max_changes: int = MAX_CHANGES):
+        self._table = MergedTable(spark, path, _STORED_SCHEMA, KEY, _latest, max_changes)
 
     def merge_runs(self, runs: DataFrame) -> None:
         """Insert and update the customers of these runs, creating the table if absent."""

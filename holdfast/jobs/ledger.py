@@ -22,9 +22,7 @@ class Ledger:
         """Note that `stage` has finished, with what it reported and the path that it wrote."""
         entry = {"result": result, "output": output, "files": self._fingerprint(output)}
         name = f"{stage}-{len(self._paths(stage)) + 1:04d}.json"
-        draft = storage.join(self.folder, f"draft-{name}")
-        storage.write_json(self.spark, draft, entry)
-        storage.rename(self.spark, draft, storage.join(self.folder, name))
+        storage.commit_json(self.spark, self.folder, name, entry)
 
     def is_finished(self, stage: str) -> bool:
         """Whether `stage` has finished and its output is still as it left it."""

@@ -7,6 +7,7 @@ from holdfast.functions.times import epoch_seconds
 from holdfast.operators.dedup import keep_last
 from holdfast.operators.ordering import SlicedOrder
 from holdfast.schema import CATEGORIES, KEY, ROW_ID
+from holdfast.scratch import materialize
 from holdfast.sinks.files import write_table
 
 PLAN_COLUMNS = (*CATEGORIES, "monthlycharges")
@@ -22,8 +23,9 @@ def plan_versions(drops: DataFrame) -> DataFrame:
         KEY, "exported_at", "drop_ts", ROW_ID, F.struct(*PLAN_COLUMNS).alias("plan")
     )
     instant = epoch_seconds(F.col("exported_at")).cast("double")
-    timeline = SlicedOrder.for_hot_keys(dated, KEY, "exported_at", instant)
-    records = keep_last(dated, [KEY, "exported_at"], F.struct("drop_ts", F.bitwise_not(ROW_ID)))
+    delivery = F.struct("drop_ts", F.bitwise_not(ROW_ID))
+    records = materialize(keep_last(dated, [KEY, "exported_at"], delivery))
+    timeline = SlicedOrder.for_hot_keys(records, KEY, "exported_at", instant)
     linked = timeline.with_neighbours(
         records, previous=F.col("plan"), following=F.col("exported_at")
     )

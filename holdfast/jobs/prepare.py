@@ -1,30 +1,21 @@
 """Turning a raw customer file into the feature file."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from holdfast import storage
+from holdfast.features.feature_file import write_feature_file
 from holdfast.features.fit import FeatureFit
 from holdfast.features.roles import CUSTOMER_ROLES
 from holdfast.operators.dedup import keep_first
-from holdfast.schema import DOUBLE, FEATURES, KEY, ROW_ID, TEXT, struct
+from holdfast.schema import KEY, ROW_ID
 from holdfast.scratch import materialize, scratch_scope
-from holdfast.sinks.files import write_csv
-from holdfast.sources.csv_files import Paths, read_csv, read_csv_as, read_customer_file
+from holdfast.sources.csv_files import Paths, read_customer_file, read_header
 
 log = logging.getLogger(__name__)
 
-# These lie among the parts of a feature file. Spark skips names that start with an underscore.
-_FIT_FILE = "_fit.json"
-_SCHEMA_FILE = "_schema.json"
-
-# Flags are doubles here, because other tools write 1.0 in a column that has nulls.
-_STANDARD_SCHEMA = struct(customerid=TEXT, **dict.fromkeys(FEATURES, DOUBLE))
-
 
 @dataclass(frozen=True)
 class Size:
@@ -45,13 +36,18 @@ class Prepared:
 
 
 def prepare_file(
-    spark: SparkSession, raw: Paths, features_path: str, fit: FeatureFit | None = None
+    spark: SparkSession,
+    raw: Paths,
+    features_path: str,
+    fit: FeatureFit | None = None,
+    keep_spelling: bool = False,
 ) -> Prepared:
     """Keep each customer's first record, clean, encode and scale it, and write the feature CSV.
 
     Categories and ranges come from the kept records, unless a saved `fit` is given to keep the
     features comparable between files. The raw file is read once and shuffled once. The output
-    name gets the ending .csv if it lacks it.
+    name gets the ending .csv if it lacks it. Column names are in lower case, unless a new fit is
+    told to `keep_spelling` as delivered.
     """
     path = features_path.rstrip("/").removesuffix(".csv") + ".csv"
     records = read_customer_file(spark, raw)
@@ -60,30 +56,13 @@ def prepare_file(
         if fit is None:
             kept = materialize(kept)
             fit = FeatureFit.of(kept.drop("_n_copies"), CUSTOMER_ROLES)
-        n_raw, n_kept = _write_features(kept, fit, path)
-    raw_size = Size(n_raw, len(records.columns) - 1)
+            if keep_spelling:
+                delivered = {name.lower(): name for name in read_header(spark, raw)}
+                fit = replace(fit, spellings=delivered)
+        # Raw rows are counted after the shuffle, where a recomputed task cannot count twice.
+        read = Observation()
+        n_kept = write_feature_file(kept.observe(read, F.sum("_n_copies").alias("n")), fit, path)
+    raw_size = Size(read.get["n"] or 0, len(records.columns) - 1)
     prepared = Prepared(path, raw_size, Size(n_kept, 1 + len(fit.feature_names)), fit)
     log.info("Prepared %s: raw %s, features %s", path, prepared.raw, prepared.features)
     return prepared
-
-
-def read_feature_file(spark: SparkSession, path: str) -> tuple[DataFrame, FeatureFit | None]:
-    """A feature CSV with its types, and its fit if `prepare_file` wrote it.
-
-    A file that was prepared elsewhere is read with the standard feature schema, by column name.
-    """
-    schema_file = storage.join(path, _SCHEMA_FILE)
-    if not (storage.is_folder(spark, path) and storage.exists(spark, schema_file)):
-        return read_csv(spark, path, _STANDARD_SCHEMA), None
-    schema = StructType.fromJson(storage.read_json(spark, schema_file))
-    return read_csv_as(spark, path, schema), FeatureFit.load(spark, storage.join(path, _FIT_FILE))
-
-
-def _write_features(kept: DataFrame, fit: FeatureFit, path: str) -> tuple[int, int]:
-    # Raw rows are counted after the shuffle, where a recomputed task cannot count twice.
-    spark, read = kept.sparkSession, Observation()
-    features = fit.transform(kept.observe(read, F.sum("_n_copies").alias("n_rows")))
-    n_kept = write_csv(features, path)
-    fit.save(spark, storage.join(path, _FIT_FILE))
-    storage.write_json(spark, storage.join(path, _SCHEMA_FILE), features.schema.jsonValue())
-    return read.get["n_rows"] or 0, n_kept

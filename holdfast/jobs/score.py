@@ -1,34 +1,46 @@
 """Scoring a feature file into a predictions file."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.errors import require_columns
-from holdfast.jobs.prepare import Size, read_feature_file
+from holdfast.features.feature_file import fit_of, read_feature_file
+from holdfast.jobs.prepare import Size
 from holdfast.models.artifacts import load_model
 from holdfast.models.base import Model
-from holdfast.models.scoring import score_features
-from holdfast.schema import LABEL_SCHEMA, PREDICTION_SCHEMA
+from holdfast.models.scoring import input_columns, score_features
+from holdfast.schema import KEY, LABEL_SCHEMA
 from holdfast.sinks.files import write_csv
-from holdfast.sources.csv_files import read_csv
+from holdfast.sources.csv_files import read_csv, read_csv_as, store_schema, stored_schema
+from holdfast.sources.labels import TEXT_LABELS, with_typed_labels
 
 log = logging.getLogger(__name__)
 
 
 def score_file(
-    spark: SparkSession, features_path: str, model: Model | str, predictions_path: str
+    spark: SparkSession,
+    features_path: str,
+    model: Model | str,
+    predictions_path: str,
+    model_options: Mapping[str, object] | None = None,
+    keep_spelling: bool = False,
 ) -> Size:
     """Score every row of a feature CSV and overwrite the predictions CSV.
 
-    `model` is a model or the path of a saved one. An absent file, key, input column or model is
-    reported by name before anything is scored or overwritten.
+    `model` is a model, or the path of a saved one to load with `model_options`. An absent file,
+    key, input column or model is reported by name before anything is scored or overwritten. The
+    key is spelt as in a file of `prepare_file`, and in others too if told to `keep_spelling`.
     """
-    features, fit = read_feature_file(spark, features_path)
-    loaded = load_model(spark, model) if isinstance(model, str) else model
-    predictions = score_features(features, loaded, fit)
+    loaded = load_model(spark, model, **(model_options or {})) if isinstance(model, str) else model
+    fit = fit_of(spark, features_path)
+    needed = None if loaded.inputs is None else set(input_columns(loaded.inputs, fit).values())
+    features, _ = read_feature_file(spark, features_path, needed, keep_spelling)
+    key = next((name for name in features.columns if name.lower() == KEY), KEY)
+    predictions = score_features(features, loaded, fit, keep=[key])
     try:
-        n_rows = write_csv(predictions, predictions_path)
+        n_rows = write_predictions(predictions, predictions_path)
     except Exception as error:
         error.add_note(f"Columns supplied: {', '.join(features.columns)}")
         raise
@@ -36,8 +48,17 @@ def score_file(
     return Size(n_rows, len(predictions.columns))
 
 
+def write_predictions(predictions: DataFrame, path: str) -> int:
+    """Overwrite a predictions CSV, noting the type of its labels; return its number of rows."""
+    n_rows = write_csv(predictions, path)
+    store_schema(predictions.sparkSession, path, predictions.schema)
+    return n_rows
+
+
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:
-    """A predictions CSV of two or three columns, with its types. A malformed value is an error."""
-    predictions = read_csv(spark, path, PREDICTION_SCHEMA, mode="FAILFAST")
+    """A predictions CSV with its types, whatever its labels are. A malformed value is an error."""
+    if schema := stored_schema(spark, path):
+        return read_csv_as(spark, path, schema, mode="FAILFAST")
+    predictions = read_csv(spark, path, TEXT_LABELS, mode="FAILFAST")
     require_columns(predictions.columns, LABEL_SCHEMA.names, f"the predictions file {path}")
-    return predictions
+    return with_typed_labels(predictions)

@@ -1,24 +1,18 @@
 """Saving and loading models: as rows of the model table, or as files."""
 
-import json
-import pickle
-from functools import partial
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast import storage
-from holdfast.errors import MissingInput, ModelError, TooLarge
-from holdfast.models import supplied
+from holdfast.errors import MissingInput, ModelError
 from holdfast.models.base import Model
 from holdfast.models.layered import LayeredModel
 from holdfast.models.mllib import PipelineClassifier
 from holdfast.models.supplied import SuppliedModel
-from holdfast.sources.byte_ranges import open_file
 
-# Jobs that apply every model of a table put all of them into one plan.
-MAX_MODELS = 100
+# Enough of a file's start to get past the white space before JSON.
+_SNIFFED_BYTES = 4096
 
 
 def model_named(saved_models: DataFrame, name: str) -> LayeredModel:
@@ -31,10 +25,7 @@ def model_named(saved_models: DataFrame, name: str) -> LayeredModel:
 
 def all_models(saved_models: DataFrame) -> list[LayeredModel]:
     """Every model of the model table, in order of their names."""
-    rows = saved_models.take(MAX_MODELS + 1)
-    if len(rows) > MAX_MODELS:
-        raise TooLarge(f"the table has more than {MAX_MODELS} models; select some of them first")
-    models = [LayeredModel.from_dict(row.asDict(recursive=True)) for row in rows]
+    models = [LayeredModel.from_dict(row.asDict(recursive=True)) for row in saved_models.collect()]
     return sorted(models, key=lambda model: model.name)
 
 
@@ -49,8 +40,8 @@ def save_model(spark: SparkSession, model: LayeredModel | PipelineClassifier, pa
 def load_model(spark: SparkSession, path: str, **options) -> Model:
     """Load JSON weights, a Spark ML pipeline folder or a pickled object, whichever is at `path`.
 
-    `options` apply to a pickled object; see SuppliedModel. Unpickling runs code, so only name a
-    file that you trust.
+    The format is told from the content. `options` are those of SuppliedModel and apply to a
+    pickled object only. Unpickling runs code, so only name a file that you trust.
     """
     if not storage.exists(spark, path):
         raise MissingInput(f"no model at {path}")
@@ -61,16 +52,12 @@ def load_model(spark: SparkSession, path: str, **options) -> Model:
 
 
 def _load(spark: SparkSession, artifact: storage.Entry, options: dict) -> Model:
-    if artifact.is_folder:
-        return PipelineClassifier(PipelineModel.load(artifact.path))
-    if artifact.size > supplied.MAX_BROADCAST_MODEL_BYTES:
-        return SuppliedModel.from_loader(partial(_unpickle, artifact.path), **options)
-    content = storage.read_bytes(spark, artifact.path)
-    if content.lstrip().startswith(b"{"):
-        return LayeredModel.from_dict(json.loads(content))
-    return SuppliedModel.from_bytes(spark, content, **options)
-
-
-def _unpickle(uri: str):
-    with open_file(uri) as file:
-        return pickle.loads(file.read())
+    start = b"" if artifact.is_folder else storage.read_bytes(spark, artifact.path, _SNIFFED_BYTES)
+    is_json = start.lstrip().startswith(b"{")
+    if not (artifact.is_folder or is_json):
+        return SuppliedModel.from_file(artifact.path, **options)
+    if options:
+        raise ValueError(f"{', '.join(options)} can only be set for a pickled object")
+    if is_json:
+        return LayeredModel.from_dict(storage.read_json(spark, artifact.path))
+    return PipelineClassifier(PipelineModel.load(artifact.path))

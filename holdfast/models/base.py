@@ -27,7 +27,8 @@ class ModelInput(NamedTuple):
     """One input of a model: its name, and how to derive it from raw records.
 
     With a `category`, the input says whether `source_column` equals it. `low` and `high` are the
-    range by which a measure was scaled in training.
+    range by which a measure was scaled in training. `is_guess` marks a category that was only
+    read off the input's name, in which spaces and underscores look the same.
     """
 
     feature: str
@@ -35,6 +36,7 @@ class ModelInput(NamedTuple):
     category: str | None = None
     low: float | None = None
     high: float | None = None
+    is_guess: bool = False
 
     @classmethod
     def called(cls, feature: str) -> "ModelInput":
@@ -44,10 +46,11 @@ class ModelInput(NamedTuple):
         to be the rest of its name.
         """
         if standard_name(feature) in INDICATOR_FEATURES:
-            return cls(feature, *INDICATOR_FEATURES[standard_name(feature)])
+            standard = INDICATOR_FEATURES[standard_name(feature)]
+            return cls(feature, *standard, is_guess=feature not in INDICATOR_FEATURES)
         column, _, category = feature.partition("_")
         if category and column.lower() in CATEGORIES:
-            return cls(feature, column.lower(), category)
+            return cls(feature, column.lower(), category, is_guess=True)
         return cls(feature, feature.lower())
 
 

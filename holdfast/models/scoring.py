@@ -3,6 +3,8 @@
 Scoring itself is a projection: the key never leaves its row, so nothing is joined back.
 """
 
+import logging
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +20,9 @@ from holdfast.functions.text import indicator, named
 from holdfast.models.base import Model, ModelInput
 from holdfast.operators.dedup import keep_first
 from holdfast.schema import KEY, MEASURES, ROW_ID
+from holdfast.scratch import materialize
+
+log = logging.getLogger(__name__)
 
 Ranges = Mapping[str, Sequence[Bound]]
 
@@ -27,20 +32,39 @@ def score_features(
 ) -> DataFrame:
     """One prediction per row of a feature table. Absent columns fail before any job starts.
 
-    Inputs are taken by name. With the `fit` that made the table, indicators are found by their
-    category instead, and one for a category that the table happens to lack is 0.
+    Inputs are taken by name. With the `fit` that made the table, indicators are found through it.
+    One for a category that the table happens to lack is 0, which is logged as a warning.
     """
     require_columns(features.columns, keep, "the feature table")
     if model.inputs is None:
         columns = {name: name for name in feature_names(features) if name not in keep}
     else:
-        columns = {item.feature: _column_of(item, fit) for item in model.inputs}
+        columns = input_columns(model.inputs, fit)
+    if absent := [feature for feature, name in columns.items() if name is None]:
+        log.warning("No row has the category of these inputs, which are 0: %s", ", ".join(absent))
     present = [name for name in columns.values() if name is not None]
     found = dict(zip(present, feature_values(features, present)))
     values = {feature: found.get(name, F.lit(0.0)) for feature, name in columns.items()}
     return model.predict(features, values, keep)
 
 
+def input_columns(inputs: Sequence[ModelInput], fit: FeatureFit | None) -> dict[str, str | None]:
+    """The column of a feature table that serves each input; None for a category that it lacks."""
+    if fit is None:
+        return {item.feature: item.feature for item in inputs}
+    by_category = {(column, category): name for column, category, name in fit.indicators}
+    by_name = {(column, name[len(column) :]): name for column, _, name in fit.indicators}
+
+    def column_of(item: ModelInput) -> str | None:
+        source = item.source_column
+        if item.category is None:
+            return source
+        named_alike = by_name.get((source, item.feature[len(source) :])) if item.is_guess else None
+        return named_alike or by_category.get((source, item.category))
+
+    return {item.feature: column_of(item) for item in inputs}
+
+
 def score_records(
     records: DataFrame, model: Model, keep: Sequence[str] = (KEY,), ranges: Ranges | None = None
 ) -> DataFrame:
@@ -59,28 +83,68 @@ def score_drops(drops: DataFrame, model: Model, ranges: Ranges | None = None) ->
     return keep_first(scored, keys, ROW_ID).drop(ROW_ID)
 
 
-def score_drops_independently(drops: DataFrame, model: Model) -> DataFrame:
-    """Like `score_drops`, but each drop is scaled by its own ranges, as a run of its own is."""
-    records, own_ranges = with_own_ranges(drops)
-    return score_drops(records, model, own_ranges)
+def score_drops_independently(
+    drops: DataFrame, model: Model, drop: str = "drop_ts", keep: Sequence[str] = ()
+) -> DataFrame:
+    """Like `score_drops`, but each drop is scaled by its own ranges, as a run of its own is.
+
+    The column `drop` tells drops apart, and the `keep` columns stay with their record.
+    """
+    kept, own_ranges = with_own_ranges(first_inputs(drops, model, drop, keep), drop)
+    return model.predict(kept, stored_inputs(model, own_ranges), [drop, KEY, *keep])
+
+
+def first_inputs(
+    drops: DataFrame, model: Model, drop: str = "drop_ts", keep: Sequence[str] = ()
+) -> DataFrame:
+    """A stored table with the unscaled inputs of each customer's first record in each drop.
+
+    The records are parsed once, and only numbers are shuffled. The three measures keep their
+    names, and the other inputs are named by position.
+    """
+    numbers = {name: CUSTOMER_ROLES.model_value(name) for name in MEASURES}
+    numbers |= {name: raw_input(item) for name, item in _by_stored_name(model)}
+    parsed = drops.select(drop, KEY, ROW_ID, *keep, *[x.alias(name) for name, x in numbers.items()])
+    return materialize(keep_first(parsed, [drop, KEY], ROW_ID).drop(ROW_ID))
+
+
+def stored_inputs(model: Model, ranges: Ranges | None = None) -> dict[str, Column]:
+    """A model's inputs as expressions over the columns of `first_inputs`."""
+    stored = _by_stored_name(model)
+    return {item.feature: _scaled(F.col(name), item, ranges) for name, item in stored}
 
 
 def record_inputs(model: Model, ranges: Ranges | None = None) -> dict[str, Column]:
     """A model's inputs as expressions over the raw customer columns."""
-    if model.inputs is None:
-        raise ModelError("a model without named inputs can only score a prepared feature file")
-    return {item.feature: _scaled_input(item, ranges) for item in model.inputs}
+    return {item.feature: _scaled(raw_input(item), item, ranges) for item in _named_inputs(model)}
 
 
 def raw_input(item: ModelInput) -> Column:
     """One input from the raw customer columns before scaling; null when it is missing."""
-    if item.category is not None:
-        return indicator(named(item.source_column), item.category).cast("double")
-    return CUSTOMER_ROLES.model_value(item.source_column)
+    if item.category is None:
+        return CUSTOMER_ROLES.model_value(item.source_column)
+    text, category = named(item.source_column), item.category
+    if item.is_guess:
+        if re.search(r"__\d+$", item.feature):
+            raise ModelError(f"only a fit tells the category of {item.feature}; prepare the file")
+        text, category = F.replace(text, F.lit(" "), F.lit("_")), category.replace(" ", "_")
+    return indicator(text, category).cast("double")
+
+
+def _named_inputs(model: Model) -> Sequence[ModelInput]:
+    if model.inputs is None:
+        raise ModelError("a model without named inputs can only score a prepared feature file")
+    return model.inputs
+
 
+def _by_stored_name(model: Model) -> list[tuple[str, ModelInput]]:
+    return [
+        (item.source_column if item.source_column in MEASURES else f"input_{number}", item)
+        for number, item in enumerate(_named_inputs(model))
+    ]
 
-def _scaled_input(item: ModelInput, ranges: Ranges | None) -> Column:
-    value = raw_input(item)
+
+def _scaled(value: Column, item: ModelInput, ranges: Ranges | None) -> Column:
     if ranges is not None and item.category is None and item.source_column in ranges:
         return min_max_scale(value, *ranges[item.source_column])
     if item.low is not None:
@@ -88,12 +152,3 @@ def _scaled_input(item: ModelInput, ranges: Ranges | None) -> Column:
     if item.source_column in MEASURES:
         raise ModelError(f"the model has no training range for {item.feature}; pass ranges")
     return value
-
-
-def _column_of(item: ModelInput, fit: FeatureFit | None) -> str | None:
-    if fit is None:
-        return item.feature
-    if item.category is None:
-        return item.source_column
-    wanted = (item.source_column, item.category)
-    return next((name for *source, name in fit.indicators if tuple(source) == wanted), None)

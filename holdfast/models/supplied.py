@@ -15,12 +15,13 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.errors import ModelError, TooLarge
+from holdfast import storage
+from holdfast.errors import ModelError
 from holdfast.models.base import ModelInput, OutputKind, threshold_label
 from holdfast.operators.batches import to_matrix
 from holdfast.schema import PREDICTION, PROBABILITY, RISK_THRESHOLD
-
-MAX_BROADCAST_MODEL_BYTES = 512 << 20
+from holdfast.scratch import scratch_folder
+from holdfast.sources.byte_ranges import create_file, open_file
 
 _LABEL_TYPES = {"int": pa.int32(), "double": pa.float64(), "string": pa.string()}
 
@@ -48,22 +49,26 @@ class SuppliedModel:
 
     @classmethod
     def from_object(cls, spark: SparkSession, model: Any, **options) -> "SuppliedModel":
-        """Wrap a trained object that is in memory."""
-        return cls.from_bytes(spark, cloudpickle.dumps(model), **options)
+        """Wrap a trained object that is in memory, by pickling it into the shared scratch space."""
+        uri = storage.join(storage.qualify(spark, scratch_folder(spark, "model")), "model.pkl")
+        with create_file(uri) as file:
+            cloudpickle.dump(model, file)
+        return cls.from_file(uri, **options)
 
     @classmethod
-    def from_bytes(
-        cls,
-        spark: SparkSession,
-        content: bytes,
-        parse: Callable[[bytes], Any] = pickle.loads,
-        **options,
+    def from_file(
+        cls, uri: str, parse: Callable[[bytes], Any] = pickle.loads, **options
     ) -> "SuppliedModel":
-        """Wrap a serialised object. Unpickling runs code, so only pass content that you trust."""
-        if len(content) > MAX_BROADCAST_MODEL_BYTES:
-            raise TooLarge("the model is too large to broadcast; save it and load it by its path")
-        shared = spark.sparkContext.broadcast(content)
-        return cls.from_loader(lambda: parse(shared.value), **options)
+        """Wrap a serialised object of any size, which each task reads from a qualified path.
+
+        Unpickling runs code, so only name a file that you trust.
+        """
+
+        def load() -> Any:
+            with open_file(uri) as file:
+                return parse(file.read())
+
+        return cls.from_loader(load, **options)
 
     @classmethod
     def from_loader(cls, load: Callable[[], Any], **options) -> "SuppliedModel":

@@ -45,19 +45,18 @@ def shapley_values(
 
 
 def _estimate(layers, baseline, standard_error, rows) -> np.ndarray:
-    # The steps in between need only single precision. With the two ends in double precision,
-    # the gains still add up exactly to the difference between them.
-    rough = [Layer(name, np.float32(weights), np.float32(bias)) for name, weights, bias in layers]
-    start = rough[0].weights @ np.float32(baseline) + rough[0].bias
-    shifts = np.einsum("ui,ri->iur", rough[0].weights, np.float32(rows - baseline), order="C")
+    _, weights, bias = layers[0]
+    actual_terms = np.einsum("ui,ri->iur", weights, rows, order="C")
     at_baseline = np.repeat(forward(layers, baseline[None, :]), len(rows))
     actual = forward(layers, rows)
 
     def gains(order: np.ndarray) -> np.ndarray:
-        sums, outputs = start[:, None], []
-        for switched in order[:-1]:
-            sums = sums + shifts[switched]
-            outputs.append(_finish(rough, sums))
+        # The unswitched inputs are summed afresh, since taking an extreme baseline value away
+        # again would leave nothing but rounding error.
+        switched, outputs = bias[:, None], []
+        for n_switched in range(1, len(order)):
+            switched, rest = switched + actual_terms[order[n_switched - 1]], order[n_switched:]
+            outputs.append(_finish(layers, switched + (weights[:, rest] @ baseline[rest])[:, None]))
         return np.diff([at_baseline, *outputs, actual], axis=0)[np.argsort(order)]
 
     random, total, squares = np.random.default_rng(0), 0, 0
@@ -65,8 +64,10 @@ def _estimate(layers, baseline, standard_error, rows) -> np.ndarray:
         order = random.permutation(len(baseline))
         sample = (gains(order) + gains(order[::-1])) / 2
         total, squares = total + sample, squares + sample**2
-        is_unsure = (squares - total**2 / n).mean() > standard_error**2 * n * (n - 1)
-        if n >= _LEAST_ORDERS and not is_unsure:
+        spread = squares - total**2 / n
+        # A row without an output has no estimate, and must not end the sampling for the others.
+        known = spread[np.isfinite(spread)]
+        if n >= _LEAST_ORDERS and known.sum() <= known.size * standard_error**2 * n * (n - 1):
             return (total / n).T
 
 

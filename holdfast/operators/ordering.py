@@ -122,7 +122,7 @@ class SlicedOrder:
             .select(*keys, F.struct(*carried).alias("_carried"))
         )
         whole = {name: combine(F.col(name), F.col("_carried")[name]) for name in local}
-        joined = rows.withColumns(local).join(summary, keys, "left")
+        joined = rows.withColumns(local).join(broadcast_if_small(summary), keys, "left")
         return joined.withColumns(whole).drop("_carried")
 
 

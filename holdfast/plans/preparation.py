@@ -65,7 +65,7 @@ def prepare_order_features(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = keep_first(orders, [roles.key], roles.order)
     fit = FeatureFit.of(kept, roles)
     name = vocabulary.indicator_name(F.lit("o_orderpriority"), F.col("o_orderpriority"))
-    features = fit.pack_indicators(fit.transform(kept, roles.order, name.alias("indicator_name")))
+    features = fit.transform_packed(kept, roles.order, name.alias("indicator_name"))
     return features.select(
         roles.key, roles.order, "o_orderstatus", "o_totalprice", "indicators", "indicator_name"
     )
@@ -78,5 +78,5 @@ def reuse_saved_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     FeatureFit.of_raw(extract, CUSTOMER_ROLES).save(spark, path)
     fit = FeatureFit.load(spark, path)
     drops = read_table(spark, data_dir, "customer_drops")
-    features = fit.transform(drops, ROW_ID, fit.n_unseen().alias("n_unseen"))
-    return fit.pack_indicators(features).select(ROW_ID, *MEASURES, "indicators", "n_unseen")
+    features = fit.transform_packed(drops, ROW_ID, fit.n_unseen().alias("n_unseen"))
+    return features.select(ROW_ID, *MEASURES, "indicators", "n_unseen")

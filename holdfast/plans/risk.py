@@ -1,10 +1,17 @@
 """Reports on customers at risk and on the past runs."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.reports import risk, runs
+from holdfast.plans.model_table import saved_model
+from holdfast.reports import retention, risk, runs
+from holdfast.reports.backtest import backtest
 from holdfast.sources.tables import read_table
 
+# When the full customer file was taken.
+EXTRACT_TIME = datetime(2025, 3, 1)
+
 
 def top_risk_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred customers most likely to leave on each kind of contract."""
@@ -47,3 +54,20 @@ def run_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's labels against what customers did in the following 30 days."""
     reviews = read_table(spark, data_dir, "churn_outcomes")
     return runs.run_accuracy(read_table(spark, data_dir, "prediction_runs"), reviews)
+
+
+def backtest_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account review with the network's score of the record as it was known by then."""
+    return backtest(
+        read_table(spark, data_dir, "churn_outcomes"),
+        read_table(spark, data_dir, "customer_extract"),
+        EXTRACT_TIME,
+        read_table(spark, data_dir, "customer_drops"),
+        saved_model(spark, data_dir, "network"),
+    )
+
+
+def retention_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of customers on each kind of contract who are still there after each month."""
+    extract = read_table(spark, data_dir, "customer_extract")
+    return retention.retention_curves(extract, read_table(spark, data_dir, "churn_outcomes"))

@@ -1,6 +1,15 @@
 """What the exact reports on customers and runs return, in DuckDB's SQL."""
 
-from holdfast.plans.sql_parts import CURRENT_SCORES, KEPT_EXTRACT, RUN_LABELS, amount
+from holdfast.plans.sql_parts import (
+    CURRENT_SCORES,
+    KEPT_EXTRACT,
+    OUTCOMES,
+    RUN_LABELS,
+    THRESHOLDED,
+    amount,
+    integer,
+    scored_records,
+)
 
 TOP_RISK_CUSTOMERS = f"""
 SELECT contract,
@@ -73,3 +82,32 @@ FROM (SELECT *, (SELECT max(churned) FROM churn_outcomes o
       FROM {RUN_LABELS} l)
 GROUP BY run_ts
 """
+
+_KNOWN_BEFORE_REVIEW = f"""(
+    SELECT * FROM (SELECT customerid, observed_at, max(churned) AS churned FROM churn_outcomes
+                   WHERE churned IN (0, 1) GROUP BY ALL)
+    JOIN (FROM customer_drops UNION ALL BY NAME FROM {KEPT_EXTRACT}) USING (customerid)
+    WHERE coalesce(drop_ts, TIMESTAMP '2025-03-01') < observed_at
+    QUALIFY row_number() OVER (
+        PARTITION BY customerid, observed_at
+        ORDER BY drop_ts IS NULL, coalesce(exported_at, drop_ts) DESC, drop_ts DESC, row_id) = 1)"""
+
+SCORES_BEFORE_REVIEWS = f"""
+SELECT customerid, observed_at, churned, row_id, drop_ts, {THRESHOLDED}
+FROM {scored_records(_KNOWN_BEFORE_REVIEW, "network")}
+"""
+
+RETENTION_CURVES = f"""
+WITH customers AS (
+    SELECT contract, {integer("tenure")} AS months, outcome
+    FROM {KEPT_EXTRACT} JOIN {OUTCOMES} USING (customerid) WHERE months >= 0),
+steps AS (
+    SELECT contract, months AS tenure,
+           (SELECT count(*) FROM customers o
+            WHERE o.contract IS NOT DISTINCT FROM c.contract AND o.months >= c.months) AS n_at_risk,
+           count(*) FILTER (outcome = 1) AS n_churned, count(*) FILTER (outcome = 0) AS n_censored
+    FROM customers c GROUP BY contract, months)
+SELECT *, product(1 - n_churned / n_at_risk) OVER (PARTITION BY contract ORDER BY tenure)
+          AS retention
+FROM steps
+"""

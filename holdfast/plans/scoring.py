@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast import storage
 from holdfast.jobs import rescoring
-from holdfast.jobs.score import read_predictions
+from holdfast.jobs.score import read_predictions, write_predictions
 from holdfast.models.artifacts import load_model
 from holdfast.models.scoring import score_features
 from holdfast.plans.model_table import export_model, saved_model
 from holdfast.schema import PREDICTION_SCHEMA
 from holdfast.scratch import scratch_folder
-from holdfast.sinks.files import write_csv
 from holdfast.sources.tables import read_table
 
 
@@ -45,5 +44,5 @@ def _score_to_file(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     folder = scratch_folder(spark, name)
     model = load_model(spark, export_model(spark, data_dir, name, folder))
     path = storage.join(folder, "predictions.csv")
-    write_csv(score_features(read_table(spark, data_dir, "feature_rows"), model), path)
+    write_predictions(score_features(read_table(spark, data_dir, "feature_rows"), model), path)
     return read_predictions(spark, path)

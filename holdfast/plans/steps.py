@@ -4,19 +4,19 @@ When a feature or a label looks wrong, these show what one step made of the stor
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.features.fit import FeatureFit
 from holdfast.features.matrix import feature_values
-from holdfast.features.roles import CUSTOMER_ROLES
-from holdfast.functions.text import named
+from holdfast.features.roles import CUSTOMER_ROLES, ColumnRoles
 from holdfast.models.base import threshold_label
 from holdfast.models.scoring import score_records
 from holdfast.operators.dedup import first_per_customer
 from holdfast.plans.model_table import saved_model
-from holdfast.schema import ADD_ONS, CATEGORIES, FLAGS, KEY, MEASURES, PROBABILITY, ROW_ID
+from holdfast.schema import ADD_ONS, FLAGS, KEY, PREDICTION, PROBABILITY, ROW_ID
 from holdfast.sources.tables import read_table
 
 
@@ -66,17 +66,15 @@ def encoded_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     return _converted(spark, data_dir, CUSTOMER_ROLES.encoded_text, ["gender"])
 
 
-def indicator_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A row per customer of the full file and indicator column, with its 0 or 1."""
-    fit, features = _fitted_features(spark, data_dir)
-    names = [item.name for item in fit.indicators]
-    cells = F.map_from_arrays(F.lit(names), F.array(*map(named, names))).cast("map<string, int>")
-    return features.select(KEY, F.explode(cells).alias("indicator", "value"))
+def indicator_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer of the full file with one 0 or 1 for every category found in it."""
+    return _fitted_features(spark, data_dir, replace(CUSTOMER_ROLES, scaled=()))
 
 
 def scaled_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures of the full file's customers, scaled by their own ranges."""
-    return _fitted_features(spark, data_dir)[1].select(KEY, *MEASURES)
+    features = _fitted_features(spark, data_dir, replace(CUSTOMER_ROLES, categories=()))
+    return features.drop("indicators")
 
 
 def challenger_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,9 +85,13 @@ def challenger_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def relabelled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every past prediction, with the label that today's threshold gives its probability."""
+    """Every past prediction, with the label that today's threshold gives its probability.
+
+    A prediction without a probability, as in a label-only run, keeps the label that it has.
+    """
     runs = read_table(spark, data_dir, "prediction_runs")
-    return runs.withColumn("label", threshold_label(F.col(PROBABILITY)))
+    label = F.when(F.isnull(PROBABILITY), F.col(PREDICTION))
+    return runs.withColumn("label", label.otherwise(threshold_label(F.col(PROBABILITY))))
 
 
 def extract_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,8 +107,7 @@ def _converted(
     return drops.select(ROW_ID, *[convert(name).alias(name) for name in columns])
 
 
-def _fitted_features(spark: SparkSession, data_dir: str) -> tuple[FeatureFit, DataFrame]:
+def _fitted_features(spark: SparkSession, data_dir: str, roles: ColumnRoles) -> DataFrame:
     extract = read_table(spark, data_dir, "customer_extract")
-    kept = first_per_customer(extract, [*MEASURES, *CATEGORIES])
-    fit = FeatureFit.of(kept, CUSTOMER_ROLES)
-    return fit, fit.transform(kept)
+    kept = first_per_customer(extract, [*roles.scaled, *roles.categories])
+    return FeatureFit.of(kept, roles).transform_packed(kept)

@@ -6,10 +6,10 @@ from holdfast.plans.sql_parts import (
     amount,
     each,
     feature_inputs,
+    indicators,
     integer,
     prepared,
     scored_records,
-    stacked,
 )
 from holdfast.schema import ADD_ONS, ATTRIBUTES, CATEGORIES, FLAGS, MEASURES
 
@@ -46,15 +46,8 @@ ENCODED_FLAGS = _of_drops(each(prepared, FLAGS))
 
 ENCODED_GENDER = _of_drops(prepared("gender"))
 
-INDICATOR_CELLS = f"""
-WITH cells AS {stacked(KEPT_EXTRACT, "customerid", {name: name for name in CATEGORIES})},
-levels AS (
-    SELECT column_name, value AS level, column_name || '_' || replace(value, ' ', '_') AS base,
-           row_number() OVER (PARTITION BY lower(base) ORDER BY value) AS copy_no
-    FROM cells WHERE value IS NOT NULL GROUP BY column_name, value)
-SELECT customerid, if(copy_no = 1, base, base || '__' || copy_no) AS indicator,
-       (value IS NOT DISTINCT FROM level)::INTEGER AS value
-FROM cells JOIN levels USING (column_name)
+INDICATOR_ARRAYS = f"""
+SELECT customerid, {indicators(CATEGORIES, KEPT_EXTRACT)} AS indicators FROM {KEPT_EXTRACT}
 """
 
 SCALED_MEASURES = f"SELECT customerid, {each(prepared, MEASURES)} FROM {KEPT_EXTRACT}"
@@ -63,7 +56,9 @@ CHALLENGER_INPUTS = f"""
 SELECT customerid, x AS inputs FROM {feature_inputs("feature_rows", "model_name = 'challenger'")}
 """
 
-RELABELLED_RUNS = "SELECT *, if(churn_probability > 0.5, 1, 0) AS label FROM prediction_runs"
+RELABELLED_RUNS = """
+SELECT *, coalesce((churn_probability > 0.5)::INTEGER, prediction) AS label FROM prediction_runs
+"""
 
 EXTRACT_PREDICTIONS = f"""
 SELECT row_id, customerid, {THRESHOLDED} FROM {scored_records("customer_extract", "network")}

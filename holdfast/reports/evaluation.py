@@ -11,8 +11,7 @@ from holdfast.features.matrix import feature_values
 from holdfast.history import with_outcome
 from holdfast.models.base import OutputKind
 from holdfast.models.layered import LayeredModel
-from holdfast.models.scoring import Ranges, record_inputs
-from holdfast.operators.dedup import first_per_drop
+from holdfast.models.scoring import Ranges, first_inputs, stored_inputs
 from holdfast.operators.ordering import SlicedOrder
 from holdfast.operators.padding import with_row_for_each
 from holdfast.schema import KEY, PROBABILITY, RISK_THRESHOLD
@@ -158,16 +157,15 @@ def model_agreement(features: DataFrame, models: Sequence[LayeredModel]) -> Data
 
 def refit_shift(drops: DataFrame, model: LayeredModel) -> DataFrame:
     """How far each drop's scores move when its own ranges replace the training ranges."""
-    records, own_ranges = with_own_ranges(drops)
+    kept, own_ranges = with_own_ranges(first_inputs(drops, model))
 
     def output(ranges: Ranges | None) -> Column:
-        return model.output(list(record_inputs(model, ranges).values()))
+        return model.output(list(stored_inputs(model, ranges).values()))
 
     refitted, trained = F.col("refitted"), F.col("trained")
     shift = F.abs(refitted - trained)
-    scored = records.withColumns({"refitted": output(own_ranges), "trained": output(None)})
     return (
-        first_per_drop(scored, ["refitted", "trained"])
+        kept.withColumns({"refitted": output(own_ranges), "trained": output(None)})
         .groupBy("drop_ts")
         .agg(
             F.count(shift).alias("n_scored"),

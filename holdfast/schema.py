@@ -20,9 +20,6 @@ PROBABILITY = "churn_probability"
 # A customer counts as likely to leave when the probability is strictly above this.
 RISK_THRESHOLD = 0.5
 
-# The account on which billing books all unassigned lines.
-HOUSE_ACCOUNT = "AAA-0000000"
-
 ADD_ONS = (
     "onlinesecurity",
     "onlinebackup",

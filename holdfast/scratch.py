@@ -1,10 +1,10 @@
 """Intermediate results that are used more than once and survive the loss of an executor."""
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast import storage
@@ -47,7 +47,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise HoldfastError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="holdfast-"))
-    return context.getCheckpointDir()
+    # With everything in one process, the folder that Spark keeps for the application is shared.
+    return f"file:{SparkFiles.getRootDirectory()}"

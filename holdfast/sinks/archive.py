@@ -1,29 +1,34 @@
 """The prediction archive: one headered CSV per run, named after the run's UTC time."""
 
 import re
-import time
+import uuid
+from collections import defaultdict
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from holdfast import storage
-from holdfast.schema import KEY, LABEL_SCHEMA, PREDICTION, PREDICTION_SCHEMA, PROBABILITY
+from holdfast.errors import MissingInput
+from holdfast.schema import KEY, PREDICTION, PREDICTION_SCHEMA, PROBABILITY, TEXT
 from holdfast.sinks.files import spread_over_writers, write_counted, write_csv
 from holdfast.sources.csv_files import CSV_DIALECT, read_csv_as
+from holdfast.sources.labels import TEXT_LABELS, with_typed_labels
 
 # An archived run is called predictions/predictions_20250131_174502.csv.
 FOLDER = "predictions"
 _FILE_NAME = "predictions_%s.csv"
 _FILE_PATTERN = r"predictions_(\d{8}_\d{6})\.csv"
-_REPLACED_FOLDER = "replaced"
+_STAMP = "%Y%m%d_%H%M%S"
+_MANIFESTS = "manifests"
 
 
 def run_stamp(run_ts: datetime) -> str:
     """A run's time as it appears in names."""
-    return run_ts.strftime("%Y%m%d_%H%M%S")
+    return run_ts.strftime(_STAMP)
 
 
 def archive_name(run_ts: Column) -> Column:
@@ -35,8 +40,12 @@ def archive_name(run_ts: Column) -> Column:
 class PredictionArchive:
     """The archive below `root`.
 
-    A run is written aside and then moved into place, so a failed job damages none. When a run is
-    published again, what was published before is kept on record in the folder `replaced`.
+    Tasks write each version of a run in its final place, and no data is ever moved. The version
+    counts once a small file in `manifests` names its folder and its columns, so a stop at any point
+    leaves either the old run or the new one. A run published alone lies in a subfolder of its name,
+    and runs published together in a folder `runs-*`. Earlier versions stay on record.
+
+    CSV files that another program has put under an archive name are read too.
     """
 
     spark: SparkSession
@@ -51,75 +60,112 @@ class PredictionArchive:
 
         `predictions` may be derived from the archived run that it replaces.
         """
-        with storage.temporary_folder(self.spark, self.folder) as staging:
-            staged = storage.join(staging, "run")
-            n_rows = write_csv(predictions.select(*_layout(predictions)), staged)
-            self._commit(staged, _FILE_NAME % run_stamp(run_ts))
+        name, rows = _FILE_NAME % run_stamp(run_ts), predictions.select(*_layout(predictions))
+        folder = f"{name}/{uuid.uuid4().hex}"
+        n_rows = write_csv(rows, storage.join(self.folder, folder))
+        self._commit({name: folder}, rows.schema)
         return n_rows
 
     def put_runs(self, runs: DataFrame) -> int:
-        """Archive every `run_ts` of `runs` in a single job. Returns their number of rows."""
-        layout = _layout(runs)
+        """Archive every `run_ts` of `runs` in one job and commit. Returns the number of rows."""
+        layout, version = _layout(runs), f"runs-{uuid.uuid4().hex}"
         balanced = spread_over_writers(runs.select("run_ts", *layout), "run_ts")
         files = balanced.select(*layout, _file_name(F.col("run_ts")).alias("file"))
-        with storage.temporary_folder(self.spark, self.folder) as staging:
-            staged = storage.join(staging, "runs")
-            n_rows = write_counted(
-                files, lambda writer: writer.partitionBy("file").csv(staged, **CSV_DIALECT)
-            )
-            for run in storage.entries(self.spark, staged):
-                if run.is_folder:
-                    self._commit(run.path, run.name.removeprefix("file="))
+        path = storage.join(self.folder, version)
+        n_rows = write_counted(
+            files, lambda writer: writer.partitionBy("file").csv(path, **CSV_DIALECT)
+        )
+        written = [run.name for run in storage.entries(self.spark, path) if run.is_folder]
+        folders = {name.removeprefix("file="): f"{version}/{name}" for name in written}
+        self._commit(folders, files.drop("file").schema)
         return n_rows
 
+    def run_times(self) -> list[datetime]:
+        """The time of every archived run, in order."""
+        stamps = (re.fullmatch(_FILE_PATTERN, name)[1] for name in self._runs())
+        return sorted(datetime.strptime(stamp, _STAMP) for stamp in stamps)
+
     def read(self) -> DataFrame:
         """All runs as run_ts, the prediction columns and `label_only`.
 
         Runs of a model without probabilities have two columns; they are marked `label_only`.
-        A run may be a folder of parts or a single file.
+        If any run has text labels, all labels are given as text.
         """
-        paths: dict[bool, list[str]] = {False: [], True: []}
-        for run in storage.entries(self.spark, self.folder):
-            if re.fullmatch(_FILE_PATTERN, run.name):
-                paths[self._is_label_only(run.path)].append(run.path)
-        layouts = [self._read(found, label_only) for label_only, found in paths.items() if found]
-        return reduce(DataFrame.unionByName, layouts or [self._read([], False)])
+        paths = defaultdict(list)
+        for path, layout in self._runs().values():
+            paths[layout].append(path)
+        scans = [layout.scan(self.spark, found) for layout, found in paths.items()]
+        scans = scans or [_Layout(PREDICTION_SCHEMA).scan(self.spark, [])]
+        if any(scan.schema[PREDICTION].dataType == TEXT for scan in scans):
+            scans = [scan.withColumn(PREDICTION, F.col(PREDICTION).cast(TEXT)) for scan in scans]
+        return reduce(DataFrame.union, map(_in_common_layout, scans))
 
     def read_run(self, run_ts: datetime) -> DataFrame:
         """One run, with the two or three columns that it was archived with."""
-        path = storage.join(self.folder, _FILE_NAME % run_stamp(run_ts))
-        layout = LABEL_SCHEMA if self._is_label_only(path) else PREDICTION_SCHEMA
-        return read_csv_as(self.spark, path, layout, mode="FAILFAST")
-
-    def _read(self, paths: list[str], label_only: bool) -> DataFrame:
-        layout = LABEL_SCHEMA if label_only else PREDICTION_SCHEMA
-        last_two_names = F.substring_index("_metadata.file_path", "/", -2)
-        stamp = F.regexp_extract(last_two_names, _FILE_PATTERN, 1)
-        return read_csv_as(self.spark, paths, layout, mode="FAILFAST").select(
-            F.to_timestamp_ntz(stamp, F.lit("yyyyMMdd_HHmmss")).alias("run_ts"),
-            KEY,
-            PREDICTION,
-            F.lit(None).cast("double").alias(PROBABILITY) if label_only else PROBABILITY,
-            F.lit(label_only).alias("label_only"),
-        )
+        name, runs = _FILE_NAME % run_stamp(run_ts), self._runs()
+        if name not in runs:
+            raise MissingInput(f"the archive {self.root} has no run {name}")
+        path, layout = runs[name]
+        return layout.scan(self.spark, [path]).drop("run_ts")
+
+    def _runs(self) -> dict[str, tuple[str, "_Layout"]]:
+        """The path and layout of each run's latest version, by the run's name."""
+        runs = {}
+        for manifest in self._manifests():
+            commit = storage.read_json(self.spark, manifest)
+            layout = _Layout(StructType.fromJson(commit["schema"]))
+            for name, folder in commit["runs"].items():
+                runs[name] = storage.join(self.folder, folder), layout
+        for entry in storage.entries(self.spark, self.folder):
+            is_foreign = entry.name not in runs and re.fullmatch(_FILE_PATTERN, entry.name)
+            if is_foreign and (layout := _Layout.of_foreign(self.spark, entry.path)):
+                runs[entry.name] = entry.path, layout
+        return runs
+
+    def _manifests(self) -> list[str]:
+        found = storage.entries(self.spark, storage.join(self.root, _MANIFESTS))
+        return sorted(entry.path for entry in found if entry.name[0].isdigit())
+
+    def _commit(self, folders: dict[str, str], schema: StructType) -> None:
+        name = f"{len(self._manifests()):08d}-{uuid.uuid4().hex}.json"
+        commit = {"runs": folders, "schema": schema.toNullable().jsonValue()}
+        storage.commit_json(self.spark, storage.join(self.root, _MANIFESTS), name, commit)
+
 
-    def _is_label_only(self, run: str) -> bool:
-        for part in storage.entries(self.spark, run):
+@dataclass(frozen=True)
+class _Layout:
+    """The columns of archived files. Of foreign files, the labels' type has yet to be found."""
+
+    schema: StructType
+    is_foreign: bool = False
+
+    @classmethod
+    def of_foreign(cls, spark: SparkSession, path: str) -> "_Layout | None":
+        """Go by the header. None if there is no part, as after a first version that broke off."""
+        for part in storage.entries(spark, path):
             if part.size and part.name.endswith(".csv"):
-                return PROBABILITY not in storage.first_line(self.spark, part.path).lower()
-        return False
+                has_probability = PROBABILITY in storage.first_line(spark, part.path).lower()
+                return cls(TEXT_LABELS if has_probability else TEXT_LABELS[:2], is_foreign=True)
+        return None
+
+    def scan(self, spark: SparkSession, paths: list[str]) -> DataFrame:
+        """The files' own columns, and `run_ts` from the last archive name in their paths."""
+        stamp = F.regexp_extract("_metadata.file_path", f".*{_FILE_PATTERN}", 1)
+        run_ts = F.to_timestamp_ntz(stamp, F.lit("yyyyMMdd_HHmmss"))
+        rows = read_csv_as(spark, paths, self.schema, mode="FAILFAST").withColumn("run_ts", run_ts)
+        return with_typed_labels(rows) if self.is_foreign else rows
+
 
-    def _commit(self, staged: str, name: str) -> None:
-        target = storage.join(self.folder, name)
-        if storage.exists(self.spark, target):
-            earlier = storage.join(self.root, _REPLACED_FOLDER, name)
-            storage.make_folder(self.spark, earlier)
-            storage.rename(self.spark, target, storage.join(earlier, str(time.time_ns())))
-        storage.rename(self.spark, staged, target)
+def _in_common_layout(rows: DataFrame) -> DataFrame:
+    label_only = PROBABILITY not in rows.columns
+    probability = F.lit(None).cast("double").alias(PROBABILITY) if label_only else PROBABILITY
+    marker = F.lit(label_only).alias("label_only")
+    return rows.select("run_ts", F.col(KEY).alias(KEY), PREDICTION, probability, marker)
 
 
 def _layout(predictions: DataFrame) -> list[str]:
-    return PREDICTION_SCHEMA.names if PROBABILITY in predictions.columns else LABEL_SCHEMA.names
+    key = next((name for name in predictions.columns if name.lower() == KEY), KEY)
+    return [key, PREDICTION, *({PROBABILITY} & set(predictions.columns))]
 
 
 def _file_name(run_ts: Column) -> Column:

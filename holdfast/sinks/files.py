@@ -5,8 +5,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 
+from holdfast import storage
+from holdfast.session import parallelism
 from holdfast.sources.csv_files import CSV_DIALECT
 
+# The rows of one partition value that this many tasks hold go to one writer.
+TASKS_PER_WRITER = 8
+
+# monotonically_increasing_id counts the rows of a task in this many low bits.
+_ROW_NUMBER_BITS = 33
+
 
 def write_counted(rows: DataFrame, write: Callable[[DataFrameWriter], None]) -> int:
     """Run a write and return the number of rows it wrote, without a second pass."""
@@ -20,6 +28,20 @@ def write_csv(rows: DataFrame, path: str) -> int:
     return write_counted(rows, lambda writer: writer.csv(path, mode="overwrite", **CSV_DIALECT))
 
 
+def write_lines(lines: DataFrame, header: str, path: str) -> int:
+    """Like `write_csv` for one column of finished lines. Every part starts with `header`."""
+    opens_part = F.monotonically_increasing_id() % (1 << _ROW_NUMBER_BITS) == 0
+    before = F.when(opens_part, f"{header}\n").otherwise("")
+    headed = lines.toDF("line").select(F.concat(before, "line").alias("line"))
+    n_rows = write_counted(
+        headed, lambda writer: writer.option("maxRecordsPerFile", 0).mode("overwrite").text(path)
+    )
+    if n_rows == 0:
+        only_part = storage.join(path, "part-header.txt")
+        storage.write_bytes(lines.sparkSession, only_part, f"{header}\n".encode())
+    return n_rows
+
+
 def write_version(rows: DataFrame, path: str) -> int:
     """Write one load or version of a table, marked when finished even if the cluster would not."""
     marked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -36,10 +58,13 @@ def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
 def spread_over_writers(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Arrange rows so that a large partition gets many writers and a small one a single file.
 
-    A large partition is divided by where its rows come from, which also parts exact copies.
+    A large partition is divided by where its rows come from, which also parts exact copies and
+    needs no sampling pass: no writer's file gets more rows than `TASKS_PER_WRITER` tasks held.
     """
-    marked = rows.withColumn("_origin", F.spark_partition_id())
-    return marked.repartitionByRange(*partition_by, "_origin").drop("_origin")
+    origin = F.floor(F.spark_partition_id() / TASKS_PER_WRITER)
+    n_writers = parallelism(rows.sparkSession)
+    marked = rows.withColumn("_origin", origin)
+    return marked.repartition(n_writers, *partition_by, "_origin").drop("_origin")
 
 
 def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:

@@ -4,58 +4,93 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from posixpath import basename
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from holdfast import storage
 from holdfast.operators.skew import broadcast_if_small
+from holdfast.schema import INT
 from holdfast.sinks.files import write_version
 
+MAX_CHANGES = 16
+N_BUCKETS = 1024
+# The table is rewritten once its stored changes have grown to this share of its size.
+REWRITE_SHARE = 0.5
+
+_BUCKET = "_bucket"
+
 
 @dataclass(frozen=True)
 class MergedTable:
     """A keyed table kept as numbered versions in a folder, for one writer at a time.
 
     A merge only ever writes a new version, and readers see finished versions alone, so a stopped
-    load leaves the previous table readable. Versions before the last full one are never read
-    again and may be expired by the store's retention rules.
+    load leaves the previous table readable. A load is stored as changes, at a cost that follows
+    the load. Changes are merged with each other now and then, and into the table only when they
+    have become about as large as it. Versions before the last full one are never read again and
+    may be expired by the store's retention rules.
+
+    Files are sorted by a hash bucket of the key, so a lookup of few keys skips most of their pages.
 
     Attributes:
-        combine: Reduces rows of `schema` to one per key. It must not care how its input is
+        combine: Reduces rows of `schema` to one per `key`. It must not care how its input is
             grouped, ordered or repeated; that is what makes late and replayed loads harmless.
-        max_changes: How many loads in a row are stored as changes only, at a cost that follows
-            the load rather than the table, before one rewrites the table in full.
+        max_changes: The most versions of changes that a reader may have to combine. With 0, every
+            load rewrites the table.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
+    key: str
     combine: Callable[[DataFrame], DataFrame]
-    max_changes: int = 0
+    max_changes: int = MAX_CHANGES
 
     def merge(self, load: DataFrame) -> None:
         """Insert and update the rows of `load`, creating the table if absent."""
         live = self._live_versions()
+        kind, absorbed = self._next_version(live)
         rows = load.select(*self.schema.names)
-        as_changes = 0 < len(live) <= self.max_changes
-        if live and not as_changes:
-            rows = rows.unionByName(self._scan(live))
+        if absorbed:
+            rows = rows.unionByName(self._scan(absorbed).drop(_BUCKET))
         number = int(basename(live[-1]).split("-")[0]) + 1 if live else 1
-        version = f"{number:08d}-{'changes' if as_changes else 'full'}"
-        write_version(self.combine(rows), storage.join(self.path, version))
+        stored = self.combine(rows).withColumn(_BUCKET, self._bucket())
+        version = storage.join(self.path, f"{number:08d}-{kind}")
+        write_version(stored.sortWithinPartitions(_BUCKET), version)
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The table after the last finished load, or just its rows with the given keys."""
         live = self._live_versions()
         rows = self._scan(live)
         if keys is not None and live:
-            rows = rows.join(broadcast_if_small(keys.distinct()), keys.columns, "left_semi")
-        return self.combine(rows).select(*self.schema.names) if len(live) > 1 else rows
+            wanted = broadcast_if_small(keys.select(self.key).distinct())
+            buckets = wanted.agg(F.collect_set(self._bucket())).first()[0]
+            if len(buckets) < N_BUCKETS:
+                rows = rows.where(F.col(_BUCKET).isin(buckets))
+            rows = rows.join(wanted, self.key, "left_semi")
+        rows = rows.drop(_BUCKET)
+        return (self.combine(rows) if len(live) > 1 else rows).select(*self.schema.names)
+
+    def _next_version(self, live: list[str]) -> tuple[str, list[str]]:
+        """The kind of the next version, and the live versions that it takes the place of."""
+        if not live or self.max_changes == 0:
+            return "full", live
+        if len(live) <= self.max_changes:
+            return "changes", []
+        full, *changes = (storage.total_size(self.spark, version) for version in live)
+        return ("full", live) if sum(changes) >= REWRITE_SHARE * full else ("merged", live[1:])
 
     def _live_versions(self) -> list[str]:
-        versions = storage.finished_folders(self.spark, self.path)
-        full = [i for i, version in enumerate(versions) if version.endswith("-full")]
-        return versions[full[-1] :] if full else []
+        live = []
+        for version in storage.finished_folders(self.spark, self.path):
+            n_kept = {"full": 0, "merged": 1, "changes": len(live)}[version.rpartition("-")[2]]
+            live[n_kept:] = [version]
+        return live
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(N_BUCKETS)).cast("int")
 
     def _scan(self, versions: list[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*versions)
+        stored = StructType([*self.schema, StructField(_BUCKET, INT)])
+        return self.spark.read.schema(stored).parquet(*versions)

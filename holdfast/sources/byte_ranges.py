@@ -20,15 +20,20 @@ from holdfast.storage import Entry
 
 PIECE_BYTES = 256 << 20
 _BLOCK_BYTES = 8 << 20
+_LINE_SEARCH_BYTES = 64 << 10
+
+# The piece of NAME that begins with the first line after some byte is called NAME!<that byte>.
+_CONTINUATION = r"!\d{16}$"
+# Spark unpacks files with these endings, which it could not do with a piece of one.
+_COMPRESSED = (".bz2", ".deflate", ".gz", ".gzip", ".lz4", ".snappy", ".zst", ".zstd")
 
 
 class Copy(NamedTuple):
-    """A whole source file that is to appear in `target` from the byte `target_offset` on."""
+    """A whole source file of a known size, and where its copy is to be."""
 
     source: str
     size: int
     target: str
-    target_offset: int = 0
 
 
 def is_mounted(uri: str) -> bool:
@@ -41,6 +46,11 @@ def mounted_path(uri: str) -> str:
     return "/" + uri.removeprefix("file:").lstrip("/")
 
 
+def is_continuation(path: str) -> bool:
+    """Whether a file is a second or later piece that `copy_as_pieces` wrote."""
+    return re.search(_CONTINUATION, path) is not None
+
+
 def open_file(uri: str) -> pa.NativeFile:
     """Open a qualified path for reading from inside a task."""
     system, path = _locate(uri)
@@ -59,28 +69,37 @@ def copy_in_pieces(spark: SparkSession, copies: list[Copy], piece_bytes: int = P
     def write_piece(piece: dict) -> int:
         descriptor = os.open(mounted_path(piece["target"]), os.O_WRONLY | os.O_CREAT, 0o666)
         with open(descriptor, "wb") as target:
-            target.seek(piece["target_offset"] + piece["offset"])
+            target.seek(piece["offset"])
             return sum(target.write(block) for block in _blocks(piece))
 
     _run(_for_each_piece(spark, copies, piece_bytes, write_piece))
 
 
-def copy_as_streams(spark: SparkSession, copies: list[Copy]) -> None:
-    """Copy to stores that can only be written from start to end, a file per task."""
+def copy_as_pieces(spark: SparkSession, copies: list[Copy], piece_bytes: int = PIECE_BYTES) -> None:
+    """Copy to stores without positioned writes, each task making an object of whole lines.
 
-    def write_file(piece: dict) -> int:
-        system, path = _locate(piece["target"])
-        with system.open_output_stream(path, compression=None) as target:
-            return sum(target.write(block) for block in _blocks(piece))
+    The first piece has the target's name. In order of their names, a file's pieces hold exactly
+    its bytes. A compressed file cannot be cut and stays one piece.
+    """
+
+    def write_piece(piece: dict) -> int:
+        start, end = (_cut_near(piece, piece["offset"] + n) for n in (0, piece["length"]))
+        if piece["offset"] and start == end:
+            return 0
+        suffix = f"!{piece['offset']:016d}" if piece["offset"] else ""
+        with create_file(piece["target"] + suffix) as target:
+            return sum(map(target.write, _blocks(piece | {"offset": start, "length": end - start})))
 
-    largest = max(copy.size for copy in copies)
-    _run(_for_each_piece(spark, copies, max(largest, 1), write_file))
+    _run(_for_each_piece(spark, copies, piece_bytes, write_piece))
 
 
 def measure_files(
     spark: SparkSession, files: Iterable[Entry], piece_bytes: int = PIECE_BYTES
 ) -> DataFrame:
-    """file_name, n_lines and n_bytes of each file. A last line without a line feed counts too."""
+    """file_name, n_lines and n_bytes of each file, with its pieces counted as one.
+
+    A last line without a line feed counts too.
+    """
 
     def count_lines(piece: dict) -> int:
         n_lines, block = 0, b"\n"
@@ -89,7 +108,7 @@ def measure_files(
         is_last = piece["offset"] + piece["length"] == piece["size"]
         return n_lines + (is_last and not block.endswith(b"\n"))
 
-    readings = [Copy(file.path, file.size, file.name) for file in files]
+    readings = [Copy(file.path, file.size, re.sub(_CONTINUATION, "", file.name)) for file in files]
     return (
         _for_each_piece(spark, readings, piece_bytes, count_lines)
         .groupBy(F.col("target").alias("file_name"))
@@ -102,7 +121,7 @@ def _for_each_piece(spark: SparkSession, copies: list[Copy], piece_bytes: int, w
     def apply(pieces: pa.Array) -> pa.Array:
         return pa.array([work(piece) for piece in pieces.to_pylist()], pa.int64())
 
-    schema = struct(source=TEXT, size=LONG, target=TEXT, target_offset=LONG)
+    schema = struct(source=TEXT, size=LONG, target=TEXT)
     n_pieces = sum(copy.size // piece_bytes + 1 for copy in copies)
     n_tasks = max(1, min(n_pieces, parallelism(spark)))
     offsets = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(piece_bytes))
@@ -119,6 +138,19 @@ def _run(work: DataFrame) -> None:
     work.write.format("noop").mode("overwrite").save()
 
 
+def _cut_near(piece: dict, position: int) -> int:
+    """The first place from `position` on where the piece's source may be cut."""
+    if position == 0:
+        return 0
+    if not piece["source"].lower().endswith(_COMPRESSED):
+        with open_file(piece["source"]) as source:
+            for start in range(position - 1, piece["size"], _LINE_SEARCH_BYTES):
+                found = source.read_at(_LINE_SEARCH_BYTES, start).find(b"\n")
+                if found >= 0:
+                    return start + found + 1
+    return piece["size"]
+
+
 def _blocks(piece: dict) -> Iterator[bytes]:
     with open_file(piece["source"]) as source:
         if source.size() != piece["size"]:

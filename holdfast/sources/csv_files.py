@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from holdfast import storage
 from holdfast.errors import MissingInput, require_columns
 from holdfast.schema import CUSTOMER_COLUMNS, EXTRACT_SCHEMA, ROW_ID, TEXT
+from holdfast.sources.byte_ranges import is_continuation
 
 # RFC 4180: inner quotes are doubled, backslashes are plain text and outer spaces are data.
 CSV_DIALECT = {
@@ -22,17 +24,41 @@ CSV_DIALECT = {
 
 Paths = str | Sequence[str]
 
+# This lies among the parts of a file. Spark skips names that start with an underscore.
+_SCHEMA_FILE = "_schema.json"
 
-def read_csv(spark: SparkSession, paths: Paths, known: StructType, **options) -> DataFrame:
+
+def store_schema(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Note the types of a CSV file that Spark has written, since the file cannot tell them."""
+    storage.write_json(spark, storage.join(path, _SCHEMA_FILE), schema.jsonValue())
+
+
+def stored_schema(spark: SparkSession, path: str) -> StructType | None:
+    """What `store_schema` noted, or None for a file from elsewhere."""
+    noted = storage.join(path, _SCHEMA_FILE)
+    if storage.is_folder(spark, path) and storage.exists(spark, noted):
+        return StructType.fromJson(storage.read_json(spark, noted)).toNullable()
+    return None
+
+
+def read_header(spark: SparkSession, paths: Paths) -> list[str]:
+    """The column names of files that share one header, as they are spelt there."""
+    return _open(spark, [path for path in _listed(paths) if not is_continuation(path)]).columns
+
+
+def read_csv(
+    spark: SparkSession, paths: Paths, known: StructType, keep_spelling: bool = False, **options
+) -> DataFrame:
     """Read files that share one header, whatever the order and case of its names.
 
-    Columns of `known` get its spelling and type. Other columns are text, so that nothing is
-    guessed and an id such as 007 keeps its zeros.
+    Columns of `known` get its type and, unless told to `keep_spelling`, its spelling. Other
+    columns are text, so that nothing is guessed and an id such as 007 keeps its zeros.
     """
     declared = {field.name.lower(): field for field in known}
-    header = _open(spark, paths).columns
+    header = read_header(spark, paths)
     fields = [declared.get(name.lower(), StructField(name, TEXT)) for name in header]
-    return read_csv_as(spark, paths, StructType(fields), **options)
+    rows = read_csv_as(spark, paths, StructType(fields), **options)
+    return rows.toDF(*header) if keep_spelling else rows
 
 
 def read_csv_as(spark: SparkSession, paths: Paths, schema: StructType, **options) -> DataFrame:
@@ -49,9 +75,19 @@ def read_customer_file(spark: SparkSession, paths: Paths) -> DataFrame:
     """A raw customer file as text columns, with a `row_id` that rises in file order.
 
     A file without its own `row_id` gets one from each row's place in its split, at no cost.
+    `paths` may include the headerless pieces in which a large file was landed.
     """
-    records = read_csv(spark, paths, EXTRACT_SCHEMA)
+    pieces = [path for path in _listed(paths) if is_continuation(path)]
+    starts = [path for path in _listed(paths) if not is_continuation(path)]
+    records = read_csv(spark, starts, EXTRACT_SCHEMA)
     require_columns(records.columns, CUSTOMER_COLUMNS, "the customer file")
+    if not pieces:
+        return _with_row_id(records)
+    rest = _open(spark, pieces, schema=records.schema, header=False)
+    return _with_row_id(records).union(_with_row_id(rest))
+
+
+def _with_row_id(records: DataFrame) -> DataFrame:
     if ROW_ID in records.columns:
         return records
     place = F.struct(
@@ -60,13 +96,17 @@ def read_customer_file(spark: SparkSession, paths: Paths) -> DataFrame:
     return records.withColumn(ROW_ID, place)
 
 
+def _listed(paths: Paths) -> list[str]:
+    return [paths] if isinstance(paths, str) else list(paths)
+
+
 def _open(spark: SparkSession, paths: Paths, **options) -> DataFrame:
-    listed = [paths] if isinstance(paths, str) else list(paths)
+    listed = _listed(paths)
     hidden = [path for path in listed if PurePosixPath(path).name.startswith("_")]
     if hidden:
         raise MissingInput(f"Spark would skip {hidden[0]}, as its name starts with an underscore")
     try:
-        return spark.read.csv(listed, **CSV_DIALECT, **options)
+        return spark.read.csv(listed, **(CSV_DIALECT | options))
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise MissingInput(f"no CSV file at {paths}") from error

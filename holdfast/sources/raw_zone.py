@@ -4,13 +4,14 @@ import logging
 import time
 from dataclasses import dataclass
 from pathlib import Path
+from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast import storage
 from holdfast.errors import MissingInput
 from holdfast.sources import byte_ranges
-from holdfast.sources.byte_ranges import Copy, is_mounted, mounted_path
+from holdfast.sources.byte_ranges import PIECE_BYTES, Copy, is_mounted, mounted_path
 from holdfast.storage import Entry
 
 log = logging.getLogger(__name__)
@@ -18,7 +19,7 @@ log = logging.getLogger(__name__)
 POLL_SECONDS = 10
 WAIT_SECONDS = 18 * 60 * 60
 
-# Names and sizes of the files of the latest delivery, so that older files are not mixed in.
+# The folder, names and sizes of the latest delivery's files, so that older ones are not mixed in.
 _MANIFEST = ".delivery.json"
 
 
@@ -48,11 +49,16 @@ def wait_for_delivery(
         time.sleep(min(poll_seconds, remaining))
 
 
-def land(spark: SparkSession, source: str | None, raw_zone: str) -> Landing:
+def land(
+    spark: SparkSession, source: str | None, raw_zone: str, piece_bytes: int = PIECE_BYTES
+) -> Landing:
     """Copy a file, or the files of a folder, into the raw zone, replacing older copies.
 
     Without a source the copy that was landed last is used. A source that cannot be read is an
     error and never falls back, as that would score old data as if it were new.
+
+    Each task copies `piece_bytes`, and a copy that fails leaves the earlier delivery usable. On
+    HDFS and object stores every delivery gets a new folder, and a large file stays in pieces.
     """
     if source is None:
         log.warning("No source is configured; using the copy in %s", raw_zone)
@@ -62,38 +68,51 @@ def land(spark: SparkSession, source: str | None, raw_zone: str) -> Landing:
         raise MissingInput(f"the source {source} cannot be read or holds no file")
     storage.make_folder(spark, raw_zone)
     zone = storage.qualify(spark, raw_zone)
-    manifest = {file.name: file.size for file in delivered}
     if is_mounted(zone):
         with storage.temporary_folder(spark, zone) as staging:
-            byte_ranges.copy_in_pieces(spark, _copies(delivered, staging))
-            storage.write_json(spark, storage.join(zone, _MANIFEST), manifest)
-            for name in manifest:
-                Path(mounted_path(staging), name).replace(Path(mounted_path(zone), name))
+            byte_ranges.copy_in_pieces(spark, _copies(delivered, staging), piece_bytes)
+            _write_manifest(spark, zone, "", delivered)
+            for file in delivered:
+                Path(mounted_path(staging), file.name).replace(Path(mounted_path(zone), file.name))
     else:
-        storage.write_json(spark, storage.join(zone, _MANIFEST), manifest)
-        byte_ranges.copy_as_streams(spark, _copies(delivered, zone))
+        folder = storage.new_folder(spark, zone, "delivery")
+        byte_ranges.copy_as_pieces(spark, _copies(delivered, folder), piece_bytes)
+        _write_manifest(spark, zone, basename(folder), _data_files(spark, folder))
     log.info("Landed %d file(s) from %s in %s", len(delivered), source, raw_zone)
     return Landing("source", landed_files(spark, raw_zone))
 
 
 def landed_files(spark: SparkSession, raw_zone: str) -> list[Entry]:
     """The files of the latest delivery, or all files if they were put there by hand."""
-    files = _data_files(spark, raw_zone)
-    if not files:
-        raise MissingInput(f"there is no source and no landed copy in {raw_zone}")
     manifest = storage.join(raw_zone, _MANIFEST)
     if not storage.exists(spark, manifest):
+        files = _data_files(spark, raw_zone)
+        if not files:
+            raise MissingInput(f"there is no source and no landed copy in {raw_zone}")
         return files
-    sizes = storage.read_json(spark, manifest)
+    delivery = storage.read_json(spark, manifest)
+    files, sizes = _data_files(spark, storage.join(raw_zone, delivery["folder"])), delivery["sizes"]
     intact = [file for file in files if sizes.get(file.name) == file.size]
     if len(intact) < len(sizes):
         raise MissingInput(f"the copy in {raw_zone} differs from the delivery in {_MANIFEST}")
     return intact
 
 
+def paths_to_read(spark: SparkSession, path: str) -> list[str]:
+    """The latest delivery's files if `path` is a raw zone, or else `path` itself."""
+    if storage.is_folder(spark, path) and storage.exists(spark, storage.join(path, _MANIFEST)):
+        return [file.path for file in landed_files(spark, path)]
+    return [path]
+
+
 def describe(spark: SparkSession, raw_zone: str) -> DataFrame:
-    """file_name, n_lines and n_bytes of every file in the raw zone."""
-    return byte_ranges.measure_files(spark, _data_files(spark, raw_zone))
+    """file_name, n_lines and n_bytes of every file of the latest delivery."""
+    return byte_ranges.measure_files(spark, landed_files(spark, raw_zone))
+
+
+def _write_manifest(spark: SparkSession, zone: str, folder: str, files: list[Entry]) -> None:
+    delivery = {"folder": folder, "sizes": {file.name: file.size for file in files}}
+    storage.write_json(spark, storage.join(zone, _MANIFEST), delivery)
 
 
 def _copies(files: list[Entry], folder: str) -> list[Copy]:

@@ -84,6 +84,12 @@ def fingerprint(spark: SparkSession, folder: str) -> list[int]:
     return [content.getFileCount(), content.getLength(), *times]
 
 
+def total_size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files below a folder, without fetching its listing."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     system, location = _locate(spark, path)
@@ -124,11 +130,11 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot rename {source} to {target}")
 
 
-def read_bytes(spark: SparkSession, path: str) -> bytes:
-    """The content of a small file."""
+def read_bytes(spark: SparkSession, path: str, limit: int | None = None) -> bytes:
+    """The content of a small file, or the first `limit` bytes of any file."""
     system, location = _locate(spark, path)
     with closing(system.open(location)) as stream:
-        return bytes(stream.readAllBytes())
+        return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
 
 
 def first_line(spark: SparkSession, path: str) -> str:
@@ -157,6 +163,13 @@ def write_json(spark: SparkSession, path: str, value: Any) -> None:
     write_bytes(spark, path, json.dumps(value).encode())
 
 
+def commit_json(spark: SparkSession, folder: str, name: str, value: Any) -> None:
+    """Write a small JSON file under a name that is still free, so that it appears whole or not."""
+    draft = join(folder, f"draft-{name}")
+    write_json(spark, draft, value)
+    rename(spark, draft, join(folder, name))
+
+
 def _entry(found) -> Entry:
     path = found.getPath().toString()
     return Entry(path, found.getLen(), found.isDirectory(), found.getModificationTime())

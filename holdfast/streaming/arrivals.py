@@ -1,5 +1,7 @@
 """Scoring and publishing each customer file as it arrives."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,8 +10,10 @@ from holdfast.functions.times import utc_second
 from holdfast.jobs.publish import Sinks, publish_runs, require_success
 from holdfast.models.base import Model
 from holdfast.models.scoring import score_drops_independently
-from holdfast.schema import CUSTOMER_TYPES, DROP_SCHEMA, ROW_ID, struct
+from holdfast.operators.skew import broadcast_if_small
+from holdfast.schema import CUSTOMER_TYPES, DROP_SCHEMA, ROW_ID, TEXT, TIME, struct
 from holdfast.scratch import materialize
+from holdfast.session import small_table
 from holdfast.streaming.plumbing import StreamRun, watch_csv
 
 
@@ -28,14 +32,16 @@ def score_on_arrival(
     replayed after a failure replaces its archived runs and is not appended to the table again.
 
     Files start with row_id, drop_ts and exported_at. With `plain_files` they have the customer
-    columns only, and the second in which a file was last modified is its `drop_ts`.
+    columns only. Each file, or each folder of Spark's part files, is then a drop, and runs at the
+    second of its last modification or, if another run has that second, at the next free one.
     """
 
     def publish(drops: DataFrame, load_id: str) -> None:
         if plain_files:
-            drops = drops.withColumn(ROW_ID, F.struct("split", F.monotonically_increasing_id()))
-        predictions = materialize(score_drops_independently(drops, model))
-        runs = predictions.withColumnRenamed("drop_ts", "run_ts")
+            runs = _score_plain(drops, model, sinks, run, load_id)
+        else:
+            predictions = materialize(score_drops_independently(drops, model))
+            runs = predictions.withColumnRenamed("drop_ts", "run_ts")
         require_success(publish_runs(runs, sinks, load_id))
 
     stream = _watch_plain(spark, inbox) if plain_files else watch_csv(spark, inbox, DROP_SCHEMA)
@@ -45,7 +51,32 @@ def score_on_arrival(
 def _watch_plain(spark: SparkSession, inbox: str) -> DataFrame:
     return watch_csv(spark, inbox, struct(**CUSTOMER_TYPES)).withColumns(
         {
-            "drop_ts": utc_second(F.col("_metadata.file_modification_time")),
+            "path": F.regexp_replace("_metadata.file_path", r"/part-\d{5}-[^/]*$", ""),
+            "modified": F.unix_seconds("_metadata.file_modification_time"),
             "split": F.struct("_metadata.file_name", "_metadata.file_block_start"),
         }
     )
+
+
+def _score_plain(
+    records: DataFrame, model: Model, sinks: Sinks, run: StreamRun, load_id: str
+) -> DataFrame:
+    """Score by path, and give each path a run time that a replay of the batch finds again."""
+    spark = records.sparkSession
+    ordered = records.withColumn(ROW_ID, F.struct("split", F.monotonically_increasing_id()))
+    scored = materialize(score_drops_independently(ordered, model, "path", keep=["modified"]))
+
+    def choose_times() -> dict[str, str]:
+        taken, chosen = set(sinks.archive.run_times() if sinks.archive else []), {}
+        last_change = utc_second(F.timestamp_seconds(F.max("modified")))
+        for path, moment in sorted(scored.groupBy("path").agg(last_change).collect()):
+            while moment in taken:
+                moment += timedelta(seconds=1)
+            taken.add(moment)
+            chosen[path] = moment.isoformat()
+        return chosen
+
+    chosen = run.pinned(spark, f"run-times-{load_id}", choose_times)
+    times = [(path, datetime.fromisoformat(moment)) for path, moment in chosen.items()]
+    run_times = small_table(spark, times, struct(path=TEXT, run_ts=TIME))
+    return scored.join(broadcast_if_small(run_times), "path").drop("path", "modified")

@@ -9,7 +9,7 @@ from holdfast.models.base import Model
 from holdfast.models.scoring import score_records
 from holdfast.operators.dedup import keep_last, record_recency
 from holdfast.schema import KEY, LONG, PREDICTION_TYPES, ROW_ID, TIME, struct
-from holdfast.sinks.merged_table import MergedTable
+from holdfast.sinks.merged_table import MAX_CHANGES, MergedTable
 from holdfast.streaming.plumbing import StreamRun
 
 _STORED_SCHEMA = struct(**PREDICTION_TYPES, as_of=TIME, drop_ts=TIME, row_id=LONG)
@@ -22,8 +22,8 @@ class CurrentRisk:
     batch twice changes nothing. Most batches write only the customers that they touch.
     """
 
-    def __init__(self, spark: SparkSession, path: str, max_changes: int = 16):
-        self._table = MergedTable(spark, path, _STORED_SCHEMA, _newest, max_changes)
+    def __init__(self, spark: SparkSession, path: str, max_changes: int = MAX_CHANGES):
+        self._table = MergedTable(spark, path, _STORED_SCHEMA, KEY, _newest, max_changes)
 
     def start(self, records: DataFrame, model: Model, run: StreamRun) -> StreamingQuery:
         """Score a stream of delivered records, in any order, by the model's training ranges."""

@@ -41,7 +41,7 @@ class DailyIntake:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = MergedTable(spark, path, _STORED_SCHEMA, _fullest)
+        self._table = MergedTable(spark, path, _STORED_SCHEMA, "export_date", _fullest)
 
     def start(self, records: DataFrame, run: StreamRun) -> StreamingQuery:
         """Count a stream of delivered records, in any order."""

@@ -1,7 +1,5 @@
 """Pairing streamed predictions with the account reviews that follow them."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,8 +7,7 @@ from pyspark.sql.types import BooleanType
 
 from holdfast.functions.times import follows_within
 from holdfast.history import HORIZON_DAYS, valid_labels, valid_reviews
-from holdfast.operators.skew import hot_keys
-from holdfast.schema import HOUSE_ACCOUNT, INT, KEY, PREDICTION, TEXT, TIME, struct
+from holdfast.schema import INT, KEY, PREDICTION, TEXT, TIME, struct
 from holdfast.streaming.plumbing import MAX_DELAY_DAYS, StreamRun, first_copies
 
 MATCH_SCHEMA = struct(
@@ -22,13 +19,8 @@ MATCH_SCHEMA = struct(
     is_correct=BooleanType(),
 )
 
-# The number of tasks over which the reviews of a busy account are spread.
-N_SALTS = 64
-
-
-def busy_accounts_in(past_reviews: DataFrame) -> list[str]:
-    """The house account and every customer with more than a task's share of these reviews."""
-    return sorted({HOUSE_ACCOUNT, *hot_keys(valid_reviews(past_reviews), KEY)})
+# The number of tasks over which the reviews of any one account are spread.
+N_BUCKETS = 8
 
 
 def match_outcomes(
@@ -36,21 +28,22 @@ def match_outcomes(
     reviews: DataFrame,
     path: str,
     run: StreamRun,
-    busy_accounts: Sequence[str] = (HOUSE_ACCOUNT,),
+    n_buckets: int = N_BUCKETS,
 ) -> StreamingQuery:
     """Append each prediction once with each timely review of its customer within the horizon.
 
     Runs must come in order of their time and reviews in order of their reports. The slower stream
     sets the watermark, so their relative pace does not matter, and both sides' state expires.
 
-    Copies are removed before the join. Reviews of `busy_accounts` are also salted, and their
-    predictions sent to every salt. The state is keyed by salt, so the list of the first start
-    stays in force.
+    Copies are removed before the join. Every account's reviews are divided into `n_buckets` by a
+    hash of their time and its predictions are sent to each, so an account that turns busy at any
+    moment is shared by as many tasks. That many copies of each prediction are held as state. The
+    state is keyed by bucket, so the number of the first start stays in force.
     """
-    is_busy = F.col(KEY).isin(run.pinned(runs.sparkSession, "busy_accounts", list(busy_accounts)))
+    n_buckets = run.pinned(runs.sparkSession, "n_buckets", lambda: n_buckets)
     labels = valid_labels(runs).select(KEY, "run_ts", PREDICTION)
     predictions = first_copies(labels, "run_ts", 0, "run_time").withColumn(
-        "salt", F.explode(F.sequence(F.lit(0), F.when(is_busy, N_SALTS - 1).otherwise(0)))
+        "bucket", F.explode(F.sequence(F.lit(0), F.lit(n_buckets - 1)))
     )
     timely = (
         valid_reviews(reviews)
@@ -58,7 +51,7 @@ def match_outcomes(
         .select(KEY, "observed_at", "churned")
     )
     outcomes = first_copies(timely, "observed_at", MAX_DELAY_DAYS, "review_time").withColumn(
-        "salt", F.when(is_busy, F.pmod(F.hash("observed_at"), N_SALTS)).otherwise(0)
+        "bucket", F.pmod(F.hash("observed_at"), n_buckets)
     )
     # The bounds on the watermarked columns only tell Spark when state may go; they are a day loose.
     may_match = F.expr(
@@ -67,7 +60,7 @@ def match_outcomes(
     )
     observed_at, run_ts = F.col("observed_at"), F.col("run_ts")
     in_horizon = (observed_at != run_ts) & follows_within(observed_at, run_ts, HORIZON_DAYS)
-    same_task = [predictions[KEY] == outcomes[KEY], predictions["salt"] == outcomes["salt"]]
+    same_task = [predictions[KEY] == outcomes[KEY], predictions["bucket"] == outcomes["bucket"]]
     matches = predictions.join(outcomes, [*same_task, may_match, in_horizon]).select(
         predictions[KEY],
         "run_ts",

@@ -8,7 +8,7 @@ from holdfast import storage
 from holdfast.history import current_scores, valid_scores
 from holdfast.schema import DOUBLE, KEY, PROBABILITY, RISK_THRESHOLD, TEXT, TIME, struct
 from holdfast.sinks.append_table import ParquetTable
-from holdfast.sinks.merged_table import MergedTable
+from holdfast.sinks.merged_table import MAX_CHANGES, MergedTable
 from holdfast.streaming.plumbing import StreamRun
 
 _SCORE_TYPES = {KEY: TEXT, "run_ts": TIME, PROBABILITY: DOUBLE}
@@ -41,12 +41,13 @@ class RiskAlerts:
     queried, rather than in Python state that would be visited customer by customer.
     """
 
-    def __init__(self, spark: SparkSession, path: str, max_changes: int = 16):
+    def __init__(self, spark: SparkSession, path: str, max_changes: int = MAX_CHANGES):
         self._alerts = ParquetTable(spark, storage.join(path, "alerts"), ALERT_SCHEMA)
         self._last_scores = MergedTable(
             spark,
             storage.join(path, "last_scores"),
             struct(**_SCORE_TYPES),
+            KEY,
             current_scores,
             max_changes,
         )

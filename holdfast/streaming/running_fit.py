@@ -9,12 +9,14 @@ from holdfast.features.roles import CUSTOMER_ROLES
 from holdfast.functions.arrays import as_rows
 from holdfast.operators.dedup import first_per_drop, keep_last
 from holdfast.schema import CATEGORIES, DOUBLE, MEASURES, TEXT, TIME, struct
+from holdfast.scratch import materialize
 from holdfast.sinks.append_table import ParquetTable
 from holdfast.streaming.plumbing import StreamRun
 
 FIT_SCHEMA = struct(
     drop_ts=TIME, column_name=TEXT, min_value=DOUBLE, max_value=DOUBLE, categories=ArrayType(TEXT)
 )
+_BOUNDS = {"min_value": F.min, "max_value": F.max}
 
 
 class RunningFit:
@@ -43,35 +45,38 @@ class RunningFit:
 def extend_fit(fit: DataFrame, drops: DataFrame) -> DataFrame:
     """The fit after each of `drops`, starting from `fit`. Earlier drops are not needed.
 
-    Each drop is reduced to one row per column before the running figures are taken.
+    Each drop is reduced to one row per column before the running figures are taken. A category
+    is gathered once, with the first drop that held it, however many drops repeat it.
     """
     no_number, no_category = F.lit(None).cast("double"), F.lit(None).cast("string")
     cells = [
         {"column_name": name, "number": CUSTOMER_ROLES.model_value(name), "category": no_category}
         for name in MEASURES
     ] + [{"column_name": name, "number": no_number, "category": F.col(name)} for name in CATEGORIES]
-    own_fits = (
+    earlier = fit.select("column_name", F.explode_outer("categories").alias("category"), *_BOUNDS)
+    found = materialize(
         first_per_drop(drops, [*MEASURES, *CATEGORIES])
         .select("drop_ts", as_rows(cells))
         .groupBy("drop_ts", "column_name", "category")
-        .agg(F.min("number").alias("low"), F.max("number").alias("high"))
-        .groupBy("drop_ts", "column_name")
-        .agg(
-            F.min("low").alias("min_value"),
-            F.max("high").alias("max_value"),
-            F.collect_list("category").alias("categories"),
-        )
+        .agg(F.min("number").alias("min_value"), F.max("number").alias("max_value"))
+        .unionByName(earlier, allowMissingColumns=True)
     )
+    # The earlier fit has a null time, which within a struct comes before every other.
+    arrival = F.struct("drop_ts")
+    firsts = (
+        found.dropna(subset="category")
+        .groupBy("column_name", "category")
+        .agg(F.min(arrival).alias("since"))
+        .groupBy("column_name")
+        .agg(F.sort_array(F.collect_list(F.struct("category", "since"))).alias("firsts"))
+    )
+    seen = F.coalesce(F.filter("firsts", lambda first: first.since <= arrival).category, F.array())
     so_far = Window.partitionBy("column_name").orderBy(F.asc_nulls_first("drop_ts"))
-    seen = F.sort_array(F.array_distinct(F.flatten(F.collect_list("categories").over(so_far))))
     return (
-        own_fits.unionByName(fit.drop("drop_ts"), allowMissingColumns=True)
-        .select(
-            "drop_ts",
-            "column_name",
-            F.min("min_value").over(so_far).alias("min_value"),
-            F.max("max_value").over(so_far).alias("max_value"),
-            F.when(F.col("column_name").isin(*CATEGORIES), seen).alias("categories"),
-        )
+        found.groupBy("drop_ts", "column_name")
+        .agg(*[end(end(name)).over(so_far).alias(name) for name, end in _BOUNDS.items()])
         .where(F.isnotnull("drop_ts"))
+        .join(firsts, "column_name", "left")
+        .withColumn("categories", F.when(F.col("column_name").isin(*CATEGORIES), seen))
+        .select(*FIT_SCHEMA.names)
     )

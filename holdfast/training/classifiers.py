@@ -53,13 +53,14 @@ def train_candidate(
 ) -> Trained:
     """Train and save a model, then score with the reloaded copy and compare it with `incumbent`.
 
-    The trainer sees features and outcomes of the training customers, and no ids. The comparison
-    is also saved next to the model, with the ending .quality.json.
+    The trainer sees features and outcomes of the training customers, and no ids. A customer's
+    row counts once however often it is repeated, so that a flood of copies cannot bend the model.
+    The comparison is also saved next to the model, with the ending .quality.json.
     """
     spark, names = features.sparkSession, feature_names(features)
     complete = complete_rows(features).withColumn("held_out", is_held_out())
-    examples = materialize(with_outcome(complete, reviews).drop(KEY))
-    training = examples.where(~F.col("held_out")).drop("held_out")
+    examples = materialize(with_outcome(complete, reviews))
+    training = materialize(examples.where(~F.col("held_out")).distinct().drop(KEY, "held_out"))
     churn_rate = training.agg(F.avg("outcome")).first()[0]
     if churn_rate in (None, 0, 1):
         log.warning("The training rows do not show both outcomes; saving a constant model")

@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from holdfast import schema
 from holdfast.sources.tables import TABLE_SCHEMAS
 
+HOUSE_ACCOUNT = "AAA-0000000"
 IDS = [None, "007", "7", " 7", "7 ", " ", "é-1", "É-1", '"q",1', "#1", "a\\", "📞", "～0", "null"]
 IDS += [f"C-{number:03d}" for number in range(25)]
 ODD_NUMBERS = [None, " ", "12.7", "-0.9", "1e12", "1e999", "2147483647.9", "2147483648", "+5", "5."]
@@ -50,7 +51,8 @@ def write_tables(folder: Path, models_from: str, **tables: list[dict]) -> str:
     for name, layout in schemas.items():
         table = pa.Table.from_pylist(tables.get(name, []), layout)
         pq.write_table(table, folder / f"{name}.parquet")
-    shutil.copyfile(f"{models_from}/saved_models.parquet", folder / "saved_models.parquet")
+    for name in {"saved_models", "supplied_models"} - set(tables):
+        shutil.copyfile(f"{models_from}/{name}.parquet", folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -71,7 +73,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
 
 
 def _id(draw: random.Random) -> str | None:
-    return schema.HOUSE_ACCOUNT if draw.random() < 1 / 3 else draw.choice(IDS)
+    return HOUSE_ACCOUNT if draw.random() < 1 / 3 else draw.choice(IDS)
 
 
 def _record(draw: random.Random) -> dict:

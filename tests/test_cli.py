@@ -1,9 +1,11 @@
 """The command line, from arguments to stored results."""
 
 import shutil
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import cloudpickle
 
 from holdfast import cli
 from holdfast.jobs.customer_master import CustomerMaster
@@ -50,6 +52,47 @@ def test_each_stage_alone(spark, holdfast, tmp_path):
     assert spark.read.parquet(str(tmp_path / "history")).count() == 3
 
 
+@pytest.mark.parametrize(
+    "lines",
+    [
+        ["run --source @/inbox --work-dir @/work --warehouse @/out MODEL"],
+        ["watch --inbox @/inbox --plain-files --checkpoint @/progress --warehouse @/out MODEL"],
+        [
+            "prepare --raw @/inbox --features @/features.csv",
+            "score --features @/features.csv --predictions @/scores.csv MODEL",
+            "publish --predictions @/scores.csv --warehouse @/out",
+        ],
+    ],
+    ids=["run", "watch", "score"],
+)
+def test_options_for_a_pickled_model(spark, holdfast, tmp_path, lines):
+    trained = SimpleNamespace(feature_names_in_=["tenure"], predict_proba=None)
+    trained.predict = lambda frame: frame.tenure.fillna(0.75)
+    (tmp_path / "model.pkl").write_bytes(cloudpickle.dumps(trained))
+    options = "--model @/model.pkl --kind score --threshold 0.4 --accepts-missing"
+    for line in lines:
+        holdfast(line.replace("MODEL", options))
+    expected = [(None, 1, 0.75), (" x ", 1, 1.0), ("007", 0, 0.0), ("7", 1, 0.5)]
+    assert rows_of(new_sinks(spark, tmp_path / "out").table.read()) == expected
+
+
+def test_the_delivered_spelling_can_be_kept(spark, holdfast, tmp_path):
+    spelt = {"customerid": "customerID", "contract": "Contract", "tenure": "Tenure"}
+    records = [{spelt.get(name, name): value for name, value in row.items()} for row in CUSTOMERS]
+    write_csv_file(tmp_path / "inbox" / "customers.csv", records)
+    holdfast(
+        "run --source @/inbox --work-dir @/work --model @/model.json --keep-spelling"
+        " --archive @/out --warehouse @/out"
+    )
+
+    def header(pattern: str) -> set[str]:
+        return set(next(tmp_path.glob(pattern)).read_text().splitlines()[0].split(","))
+
+    assert {"customerID", "Tenure", "Contract_One_year"} < header("work/features.csv/part-*")
+    assert "customerID" in header("out/predictions/*/*/part-*")
+    assert rows_of(new_sinks(spark, tmp_path / "out").table.read()) == PREDICTIONS
+
+
 def test_watching_a_folder(spark, holdfast, tmp_path):
     holdfast(
         "watch --inbox @/inbox --plain-files --checkpoint @/progress --model @/model.json"

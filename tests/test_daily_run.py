@@ -3,7 +3,9 @@
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
+from types import SimpleNamespace
 
+import numpy as np
 import pytest
 
 from holdfast import storage
@@ -14,6 +16,8 @@ from holdfast.jobs.ledger import Ledger
 from holdfast.jobs.prepare import Size
 from holdfast.jobs.publish import Sinks
 from holdfast.jobs.score import read_predictions, score_file
+from holdfast.models.base import OutputKind
+from holdfast.models.supplied import SuppliedModel
 from tests.awkward_data import customer
 from tests.comparison import rows_of
 from tests.samples import (
@@ -148,3 +152,24 @@ def test_the_next_run_adds_to_both_sinks_and_can_use_the_landed_copy(spark, sett
     runs = settings.sinks.archive.read().groupBy("run_ts").count()
     assert rows_of(runs) == [(RUN_TS, 4), (NEXT_DAY, 4)]
     assert settings.sinks.table.read().count() == 8
+
+
+@pytest.mark.parametrize("labels", [("No", "Yes, soon"), ("0", "007"), (0.25, 2.5)])
+def test_any_labels_reach_both_sinks(spark, settings, labels):
+    trained = SimpleNamespace(predict=lambda frame: np.take(labels, frame.tenure > 0.7))
+    model = SuppliedModel.from_object(spark, trained, kind=OutputKind.LABEL)
+    run_scoring(spark, replace(settings, model=model), RUN_TS)
+    expected = [(None, None), (" x ", labels[1]), ("007", labels[0]), ("7", labels[0])]
+    assert rows_of(settings.sinks.archive.read_run(RUN_TS)) == expected
+    assert rows_of(settings.sinks.table.read().drop("churn_probability")) == expected
+
+
+def test_categories_that_the_model_never_sees_do_not_stop_the_run(spark, settings):
+    columns = ("internetservice", "contract", "paymentmethod")
+    remarks = [
+        customer(customerid=f"r{n}", tenure="10", **dict.fromkeys(columns, f"remark {n}"))
+        for n in range(8_400)
+    ]
+    write_csv_file(Path(settings.source), CUSTOMERS + remarks)
+    assert run_scoring(spark, settings, RUN_TS).sizes["features"] == Size(8_404, 21 + 25_200)
+    assert rows_of(settings.sinks.table.read())[:5] == [*PREDICTIONS, ("r0", 0, 0.0)]

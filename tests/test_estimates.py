@@ -105,6 +105,16 @@ def test_shapley_estimates_approach_the_exact_values():
     assert np.sqrt(np.mean((estimates - exact) ** 2)) < 0.003
 
 
+@pytest.mark.parametrize("outlier", [1e39, 1e45])
+def test_attributions_add_up_despite_an_extreme_value(spark, small_dir, outlier):
+    layers = saved_model(spark, small_dir, "network").layers
+    rows = np.random.default_rng(3).random((20, 26))
+    rows[0, 15] = outlier
+    baseline = rows.mean(axis=0)
+    gaps = forward(layers, rows) - forward(layers, baseline[None, :])
+    assert np.allclose(shapley_values(layers, baseline, rows, 0.01).sum(axis=1), gaps)
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
 def test_network_attributions(spark, request, folder):
     data_dir = request.getfixturevalue(folder)

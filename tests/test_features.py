@@ -1,21 +1,25 @@
 """Cleaning, fitting and preparing."""
 
 import codecs
+import csv
 import gzip
+import re
 from pathlib import Path
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from holdfast.errors import MissingColumns, MissingInput, TooLarge
+from holdfast.errors import MissingColumns, MissingInput
+from holdfast.features import fit as fit_module
+from holdfast.features.feature_file import read_feature_file, read_packed_features
 from holdfast.features.fit import FeatureFit
 from holdfast.features.matrix import feature_matrix
 from holdfast.features.roles import CUSTOMER_ROLES, ColumnRoles
-from holdfast.jobs.prepare import Size, prepare_file, read_feature_file
+from holdfast.jobs.prepare import Size, prepare_file
 from holdfast.schema import CUSTOMER_COLUMNS, DOUBLE, TEXT, struct
 from holdfast.session import small_table
-from tests.awkward_data import customer
-from tests.comparison import rows_of
+from tests.awkward_data import IDS, ODD_CATEGORIES, customer
+from tests.comparison import physical_plan, rows_of
 from tests.samples import CUSTOMERS, write_csv_file
 
 ROLES = ColumnRoles(key="id", order="place", categories=["c"], scaled=["x"])
@@ -69,11 +73,41 @@ def test_a_reloaded_fit_gives_the_same_features_on_other_data(spark, tmp_path):
     assert rows_of(features) == [("n", 1.5, 0, 0, 1)]
 
 
-def test_an_id_like_category_is_refused(spark):
-    table = rows(spark, *[("a", str(number), 0.0) for number in range(6)])
-    assert len(FeatureFit.of(table, ROLES, max_indicators=6).indicators) == 6
-    with pytest.raises(TooLarge):
-        FeatureFit.of(table, ROLES, max_indicators=5)
+def test_an_id_like_category_needs_no_larger_plan(spark):
+    table = spark.range(25_000).selectExpr("string(id) id", "lpad(id, 5, '0') c", "0d x")
+    features = FeatureFit.of(table, ROLES).transform_packed(table.where("id in ('0', '24999')"))
+    assert [row[2] for row in rows_of(features)] == [[1] + [0] * 24_999, [0] * 24_999 + [1]]
+    assert "12345" not in re.sub(r"#\d+|id=\d+", "", physical_plan(features))
+
+
+def test_categories_too_many_to_broadcast_are_joined(spark, monkeypatch, no_automatic_broadcast):
+    monkeypatch.setattr(fit_module, "MAX_BROADCAST_BYTES", 0)
+    table = rows(spark, ("a", "y", 0.0), ("b", "x", 0.0), ("c", None, 0.0))
+    features = FeatureFit.of(table, ROLES).transform_packed(table)
+    assert "Broadcast" not in physical_plan(features)
+    assert [row[2] for row in rows_of(features)] == [[0, 1], [1, 0], [0, 0]]
+
+
+def test_any_csv_reader_sees_the_same_feature_file(spark, tmp_path, set_option):
+    set_option("spark.sql.adaptive.coalescePartitions.enabled", False)
+    records = [
+        customer(customerid=name, contract=category, remark=category)
+        for name, category in zip(IDS, ODD_CATEGORIES * 2)
+    ]
+    path = prepare_file(spark, write_csv_file(tmp_path / "raw.csv", records), f"{tmp_path}/f").path
+    parts = [part.read_text(encoding="utf-8").splitlines() for part in Path(path).glob("part-*")]
+    written = [row for lines in parts for row in csv.DictReader(lines)]
+    features, fit = read_feature_file(spark, path)
+    as_text = [
+        {name: "" if value is None else str(value) for name, value in row.asDict().items()}
+        for row in features.collect()
+    ]
+    assert len(parts) > 1 and sorted(written, key=repr) == sorted(as_text, key=repr)
+    packed = read_packed_features(spark, path).collect()
+    assert {row.customerid: (row.remark, row.indicators) for row in packed} == {
+        row["customerid"]: (row["remark"], [row[at] == value for at, value, _ in fit.indicators])
+        for row in records
+    }
 
 
 def test_a_feature_matrix_needs_the_key(spark):

@@ -1,5 +1,6 @@
 """The jobs that keep tables: what they store, and that repeats and stops do no harm."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
@@ -14,9 +15,10 @@ from holdfast.plans.model_table import saved_model
 from holdfast.quality.duplicates import repeated_drops
 from holdfast.schema import LINE_SCHEMA
 from holdfast.session import small_table
+from holdfast.sinks.merged_table import MergedTable
 from holdfast.sources.tables import read_table
 from tests.awkward_data import TIMES, customer, write_tables
-from tests.comparison import assert_same_rows, rows_of, run_sql
+from tests.comparison import assert_same_rows, physical_plan, rows_of, run_sql
 
 
 def jumbled_loads(rows) -> list:
@@ -50,6 +52,42 @@ def test_a_stopped_load_leaves_the_previous_table(spark, awkward_dir, tmp_path,
     assert_same_rows(latest.read(), run_sql(upkeep_sql.LATEST_PREDICTIONS, awkward_dir))
 
 
+def test_small_loads_never_rewrite_the_table_and_large_ones_do(spark, tmp_path):
+    def load(n_rows: int, value: int):
+        return spark.range(n_rows).select(F.xxhash64("id"), F.lit(value)).toDF("key", "value")
+
+    def greatest(rows):
+        return rows.groupBy("key").agg(F.max("value").alias("value"))
+
+    table = MergedTable(spark, str(tmp_path), load(0, 0).schema, "key", greatest, max_changes=2)
+    for value, n_rows in enumerate([10_000, 100, 100, 100]):
+        table.merge(load(n_rows, value))
+    found = table.read(keys=load(101, 0))
+    assert rows_of(found.groupBy("value").count()) == [(0, 1), (3, 100)]
+    assert "PushedFilters: [In(_bucket" in physical_plan(found, "formatted")
+    for value, n_rows in [(4, 9_000), (5, 100)]:
+        table.merge(load(n_rows, value))
+    written = [(path.name[9:], pq.read_table(path).num_rows) for path in sorted(tmp_path.iterdir())]
+    assert written == [
+        ("full", 10_000),
+        ("changes", 100),
+        ("changes", 100),
+        ("merged", 100),
+        ("changes", 9_000),
+        ("full", 10_000),
+    ]
+    assert rows_of(table.read().groupBy("value").count()) == [(0, 1_000), (4, 8_900), (5, 100)]
+
+
+def test_upserts_store_changes_by_default(spark, awkward_dir, tmp_path):
+    for _ in range(2):
+        runs = read_table(spark, awkward_dir, "prediction_runs")
+        LatestPredictions(spark, str(tmp_path / "latest")).merge_runs(runs)
+        drops = read_table(spark, awkward_dir, "customer_drops")
+        CustomerMaster(spark, str(tmp_path / "master")).merge_drops(drops)
+    assert len(list(tmp_path.glob("*/00000002-changes"))) == 2
+
+
 def test_a_backfill_replaces_only_its_own_drops(spark, awkward_dir, tmp_path):
     drops = read_table(spark, awkward_dir, "customer_drops")
     model = saved_model(spark, awkward_dir, "challenger")

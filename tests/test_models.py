@@ -13,16 +13,16 @@ from pyspark.sql import functions as F
 from holdfast.errors import MissingColumns, MissingInput, ModelError
 from holdfast.jobs.prepare import Size, prepare_file
 from holdfast.jobs.score import read_predictions, score_file
-from holdfast.models import supplied
-from holdfast.models.artifacts import load_model, save_model
+from holdfast.models.artifacts import all_models, load_model, save_model
 from holdfast.models.base import OutputKind
 from holdfast.models.layers import Layer, forward
 from holdfast.models.scoring import score_features, score_records
 from holdfast.models.supplied import SuppliedModel
 from holdfast.plans.model_table import saved_model
-from holdfast.schema import DOUBLE, EXTRACT_SCHEMA, TEXT, struct
+from holdfast.schema import DOUBLE, EXTRACT_SCHEMA, MODEL_SCHEMA, TEXT, struct
 from holdfast.session import small_table
 from holdfast.sources.tables import read_table
+from tests.awkward_data import customer
 from tests.comparison import assert_same_rows, rows_of
 from tests.samples import CUSTOMERS, table, tenure_model, write_csv_file
 
@@ -94,9 +94,10 @@ def test_a_failure_on_real_rows_reports_the_columns(features):
         predictions_of(features, predict=lambda frame: np.zeros(1)[frame.y.astype(int)])
 
 
-def test_tasks_read_a_model_too_large_to_broadcast(spark, features, tmp_path, monkeypatch):
-    monkeypatch.setattr(supplied, "MAX_BROADCAST_MODEL_BYTES", 10)
-    path = tmp_path / "model.pkl"
+def test_the_format_of_a_model_is_told_from_its_content(spark, features, tmp_path):
+    save_model(spark, tenure_model(), str(tmp_path / "weights.pkl"))
+    assert load_model(spark, str(tmp_path / "weights.pkl")).features == ["tenure"]
+    path = tmp_path / "pickle.json"
     path.write_bytes(cloudpickle.dumps(SimpleNamespace(predict=lambda frame: frame.x)))
     assert rows_of(score_features(features, load_model(spark, str(path))))[2] == ("c", 1, 0.75)
 
@@ -115,6 +116,45 @@ def test_a_model_trained_on_feature_file_names_also_scores_raw_records(spark, tm
     assert rows_of(score_records(table(spark, EXTRACT_SCHEMA, CUSTOMERS[:2]), model)) == expected
 
 
+def echoing(spark, feature: str) -> SuppliedModel:
+    """A model whose probability is its only input."""
+    trained = SimpleNamespace(feature_names_in_=[feature], predict=lambda frame: frame[feature])
+    return SuppliedModel.from_object(spark, trained)
+
+
+def test_named_indicators_get_their_true_values(spark, tmp_path, caplog):
+    methods = {"auto": "Credit card (automatic)", "upper": "CREDIT CARD", "plain": "Credit card"}
+    records = [customer(customerid=name, paymentmethod=method) for name, method in methods.items()]
+    raw, output = write_csv_file(tmp_path / "raw.csv", records), str(tmp_path / "out.csv")
+    prepared = prepare_file(spark, raw, str(tmp_path / "features")).path
+
+    def flagged(predictions) -> list[str]:
+        return [row[0] for row in rows_of(predictions.where("prediction = 1"))]
+
+    def from_file(feature: str) -> list[str]:
+        score_file(spark, prepared, echoing(spark, feature), output)
+        return flagged(read_predictions(spark, output))
+
+    def from_records(feature: str) -> list[str]:
+        extract = table(spark, EXTRACT_SCHEMA, records)
+        return flagged(score_records(extract, echoing(spark, feature)))
+
+    automatic = "PaymentMethod_Credit_card_(automatic)"
+    assert from_file(automatic) == from_records(automatic) == ["auto"]
+    assert from_file("paymentmethod_CREDIT_CARD") == ["upper"]
+    assert from_file("paymentmethod_Credit_card__2") == ["plain"]
+    with pytest.raises(ModelError, match="only a fit"):
+        from_records("paymentmethod_Credit_card__2")
+    assert "which are 0" not in caplog.text
+    assert from_file("PaymentMethod_Cash") == []
+    assert "which are 0: PaymentMethod_Cash" in caplog.text
+
+
+def test_a_model_table_may_have_any_number_of_models(spark):
+    rows = [replace(tenure_model(), name=f"{number:03d}").to_dict() for number in range(150)]
+    assert len(all_models(table(spark, MODEL_SCHEMA, rows))) == 150
+
+
 def test_expression_and_matrix_scoring_agree(spark, awkward_dir):
     features = read_table(spark, awkward_dir, "feature_rows")
     logistic = saved_model(spark, awkward_dir, "logistic")

@@ -57,6 +57,8 @@ EQUIVALENT_SQL = {
     risk.label_transitions: risk_sql.LABEL_TRANSITIONS,
     risk.risk_streaks: risk_sql.RISK_STREAKS,
     risk.run_accuracy: risk_sql.RUN_ACCURACY,
+    risk.backtest_point_in_time: risk_sql.SCORES_BEFORE_REVIEWS,
+    risk.retention_curves: risk_sql.RETENTION_CURVES,
     evaluation.compare_models: evaluation_sql.MODEL_AGREEMENT,
     evaluation.evaluate_models: evaluation_sql.MODEL_QUALITY,
     evaluation.threshold_sweep: evaluation_sql.THRESHOLD_SWEEP,
@@ -74,7 +76,7 @@ EQUIVALENT_SQL = {
     steps.plain_internet_wording: steps_sql.PLAIN_INTERNET_WORDING,
     steps.encoded_flags: steps_sql.ENCODED_FLAGS,
     steps.encoded_gender: steps_sql.ENCODED_GENDER,
-    steps.indicator_cells: steps_sql.INDICATOR_CELLS,
+    steps.indicator_arrays: steps_sql.INDICATOR_ARRAYS,
     steps.scaled_measures: steps_sql.SCALED_MEASURES,
     steps.challenger_inputs: steps_sql.CHALLENGER_INPUTS,
     steps.relabelled_runs: steps_sql.RELABELLED_RUNS,

@@ -8,19 +8,20 @@ from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from holdfast import storage
 from holdfast.errors import MissingInput, SinkFailed
 from holdfast.jobs.archive_upkeep import compact_archive, correct_run
 from holdfast.jobs.publish import Sinks, publish_file, publish_run
 from holdfast.jobs.score import read_predictions
-from holdfast.schema import PREDICTION_SCHEMA, RUN_SCHEMA
+from holdfast.schema import DOUBLE, PREDICTION_SCHEMA, RUN_SCHEMA, TEXT, struct
 from holdfast.session import small_table
 from holdfast.sinks import jdbc_table
-from holdfast.sinks.append_table import predictions_table
+from holdfast.sinks.append_table import ParquetTable, predictions_table
 from holdfast.sinks.archive import PredictionArchive
-from holdfast.sinks.files import write_counted, write_csv
+from holdfast.sinks.files import spread_over_writers, write_counted, write_csv
 from holdfast.sinks.jdbc_table import JdbcTable
 from holdfast.sources.tables import read_table
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, physical_plan, rows_of
 from tests.samples import PREDICTIONS, RUN_TS, new_sinks, unwritable_sinks, write_csv_file
 
 NEXT_DAY = RUN_TS + timedelta(days=1)
@@ -106,6 +107,53 @@ def test_a_failed_replacement_leaves_the_old_run(spark, predictions, breaking_of
     assert rows_of(archive.read().select(*PREDICTION_SCHEMA.names)) == PREDICTIONS
 
 
+@pytest.mark.parametrize("step", ["write_json", "rename"])
+def test_a_stopped_commit_leaves_the_old_runs(spark, predictions, tmp_path, monkeypatch, step):
+    archive = PredictionArchive(spark, str(tmp_path))
+    archive.put(predictions, RUN_TS)
+
+    def stopped(*_):
+        raise KeyboardInterrupt
+
+    for run_ts in (RUN_TS, NEXT_DAY):
+        with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+            patch.setattr(storage, step, stopped)
+            archive.put(predictions.limit(1), run_ts)
+    assert rows_of(archive.read().select(*PREDICTION_SCHEMA.names)) == PREDICTIONS
+    assert archive.put(predictions.limit(1), RUN_TS) == archive.read().count() == 1
+
+
+def test_many_runs_take_one_commit_and_none_is_opened_to_plan_a_read(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    rename, moved = storage.rename, []
+    monkeypatch.setattr(storage, "rename", lambda *move: moved.append(rename(*move)))
+    monkeypatch.delattr(storage, "first_line")
+    archive = PredictionArchive(spark, str(tmp_path))
+    n_rows = archive.put_runs(read_table(spark, awkward_dir, "prediction_runs"))
+    assert (archive.read().count(), len(archive.run_times()), len(moved)) == (n_rows, 8, 1)
+
+
+def test_runs_with_different_kinds_of_labels_are_read_together(spark, predictions, tmp_path):
+    archive = PredictionArchive(spark, str(tmp_path))
+    archive.put(predictions, RUN_TS)
+    archive.put(predictions.withColumn("prediction", F.lit("Yes")), NEXT_DAY)
+    assert rows_of(archive.read().select("prediction").distinct()) == [("0",), ("1",), ("Yes",)]
+
+
+@pytest.mark.parametrize("labels", [[1, -2], [1.0, 2.5], ["1", "007"], ["No", "1"]])
+def test_the_labels_of_a_file_from_elsewhere_keep_their_type(spark, tmp_path, labels):
+    rows = [{"customerID": "a", "prediction": label} for label in labels]
+    path = write_csv_file(tmp_path / "a.csv", rows)
+    assert repr([row.prediction for row in read_predictions(spark, path).collect()]) == repr(labels)
+
+
+def test_copies_of_one_row_get_several_writers_without_sampling(spark):
+    spread = spread_over_writers(spark.range(0, 640, 1, 64).select(F.lit(1).alias("run")), "run")
+    assert "rangepartitioning" not in physical_plan(spread)
+    assert spread.select(F.spark_partition_id()).distinct().count() > 3
+
+
 def test_compaction_reads_single_files_of_both_layouts(spark, tmp_path):
     folder = tmp_path / "predictions"
     label = {"customerID": "007", "prediction": 1}
@@ -131,6 +179,26 @@ def test_labels_alone_load_without_a_probability(table, predictions):
     assert rows_of(table.read()) == [(*row[:2], None) for row in PREDICTIONS]
 
 
+def test_an_existing_table_of_another_layout_is_filled_by_name(spark, table, predictions):
+    layout = struct(churn_probability=DOUBLE, note=TEXT, Prediction=TEXT, customerID=TEXT)
+    earlier = small_table(spark, [(0.9, "earlier", "Yes", "old")], layout)
+    if isinstance(table, JdbcTable):
+        earlier.write.jdbc(table.url, table.name)
+    else:
+        ParquetTable(spark, table.path, layout).append(earlier)
+    assert table.append(predictions.where("customerid = '7'")) == 1
+    assert table.read().columns == layout.names
+    assert rows_of(table.read()) == [(0.5, None, "0", "7"), (0.9, "earlier", "Yes", "old")]
+
+
+@pytest.mark.parametrize("change", [{"extra": 1}, {"prediction": "Yes"}, {"prediction": 0.5}])
+def test_a_load_that_the_table_cannot_hold_adds_nothing(table, predictions, change):
+    table.append(predictions)
+    with pytest.raises(SinkFailed, match=next(iter(change))):
+        table.append(predictions.withColumns({name: F.lit(x) for name, x in change.items()}))
+    assert rows_of(table.read()) == PREDICTIONS
+
+
 def test_a_load_that_breaks_off_leaves_nothing(table, predictions, breaking_off):
     with pytest.raises(SparkRuntimeException):
         table.append(breaking_off, "run-1")

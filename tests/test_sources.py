@@ -1,6 +1,8 @@
 """Landing files and reading them."""
 
+import gzip
 import threading
+from pathlib import Path
 
 import pytest
 
@@ -8,8 +10,9 @@ from holdfast import storage
 from holdfast.errors import MissingInput
 from holdfast.schema import PREDICTION_SCHEMA
 from holdfast.sources import byte_ranges, raw_zone
-from holdfast.sources.csv_files import read_csv, read_csv_inferred
+from holdfast.sources.csv_files import read_csv, read_csv_inferred, read_customer_file
 from holdfast.sources.csv_lines import read_lines
+from tests.awkward_data import customer
 from tests.comparison import rows_of
 from tests.samples import write_csv_file
 
@@ -76,11 +79,50 @@ def test_a_large_file_is_copied_and_measured_in_pieces(spark, source, tmp_path):
     assert rows_of(measured) == [("_a.csv", 4, len(CONTENT))]
 
 
-def test_a_streamed_copy_is_exact_whatever_its_name_suggests(spark, source, tmp_path):
-    file = storage.status(spark, str(source / "_a.csv"))
-    copy = byte_ranges.Copy(file.path, file.size, f"file:{tmp_path}/copy.gz")
-    byte_ranges.copy_as_streams(spark, [copy])
-    assert (tmp_path / "copy.gz").read_bytes() == CONTENT
+@pytest.fixture
+def object_store(monkeypatch, tmp_path) -> str:
+    """A raw zone that is treated as if it allowed neither positioned writes nor renames."""
+    monkeypatch.setattr(raw_zone, "is_mounted", lambda uri: False)
+    return str(tmp_path / "store")
+
+
+def contents(landing: raw_zone.Landing) -> list[bytes]:
+    return [Path(byte_ranges.mounted_path(file.path)).read_bytes() for file in landing.files]
+
+
+@pytest.mark.parametrize("piece_bytes", [1, 5, 9])
+def test_many_tasks_land_one_file_in_an_object_store(spark, source, object_store, piece_bytes):
+    pieces = contents(raw_zone.land(spark, str(source / "_a.csv"), object_store, piece_bytes))
+    assert len(pieces) > 1 and b"".join(pieces) == CONTENT
+    assert rows_of(raw_zone.describe(spark, object_store)) == [("_a.csv", 4, len(CONTENT))]
+
+
+def test_a_compressed_file_is_landed_whole_and_exactly(spark, object_store, tmp_path):
+    (tmp_path / "a.csv.gz").write_bytes(packed := gzip.compress(CONTENT, compresslevel=0))
+    assert contents(raw_zone.land(spark, str(tmp_path / "a.csv.gz"), object_store, 5)) == [packed]
+
+
+def test_landed_pieces_are_read_as_one_file_in_order(spark, object_store, tmp_path):
+    ids = [str(number) for number in range(60)]
+    source = write_csv_file(tmp_path / "a.csv", [customer(customerid=name) for name in ids])
+    assert len(raw_zone.land(spark, source, object_store, piece_bytes=400).files) > 10
+    records = read_customer_file(spark, raw_zone.paths_to_read(spark, object_store))
+    assert [row.customerid for row in sorted(records.collect(), key=lambda row: row.row_id)] == ids
+
+
+def test_a_failed_copy_leaves_the_earlier_delivery(spark, source, object_store, monkeypatch):
+    raw_zone.land(spark, str(source), object_store)
+    (source / "_a.csv").write_bytes(b"newer\n")
+    copy = byte_ranges.copy_as_pieces
+
+    def breaking_off(session, copies, piece_bytes):
+        copy(session, copies[:1], piece_bytes)
+        raise OSError("connection lost")
+
+    monkeypatch.setattr(byte_ranges, "copy_as_pieces", breaking_off)
+    with pytest.raises(OSError, match="connection lost"):
+        raw_zone.land(spark, str(source), object_store)
+    assert contents(raw_zone.land(spark, None, object_store)) == [CONTENT, b""]
 
 
 def test_waiting_ends_when_the_file_arrives(spark, tmp_path):

@@ -113,6 +113,20 @@ def test_a_new_model_holds_up_on_held_out_customers(spark, medium_dir, tmp_path,
     assert everyone.where(F.isnull("churn_probability")).count() == features.count() - len(scored)
 
 
+def test_a_third_of_copies_of_the_most_misleading_row_do_no_harm(spark, medium_dir, tmp_path):
+    features, reviews = tables(spark, medium_dir)
+    incumbent = saved_model(spark, medium_dir, "logistic")
+    gone = reviews.where("churned = 1")
+    leavers = features.where(~is_held_out()).join(gone, "customerid", "semi")
+    scored = score_features(leavers, incumbent, keep=features.columns).dropna()
+    unlikeliest = scored.orderBy("churn_probability").select(*features.columns).first()
+    flooded = features.union(small_table(spark, [unlikeliest] * 1_100, features.schema))
+    _, plain = train_candidate(features, reviews, fit_network, str(tmp_path / "plain"))
+    _, quality = train_candidate(flooded, reviews, fit_network, str(tmp_path / "model"), incumbent)
+    assert quality["candidate"]["auc"] > quality["incumbent"]["auc"] - 0.04
+    assert quality["candidate"]["auc"] == pytest.approx(plain["candidate"]["auc"])
+
+
 def test_held_out_outcomes_do_not_reach_the_model(spark, small_dir, tmp_path):
     features, reviews = tables(spark, small_dir)
     flipped = reviews.withColumn("churned", F.when(is_held_out(), 1).otherwise(F.col("churned")))
