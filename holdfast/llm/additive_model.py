@@ -107,7 +107,9 @@ def _slopes(log_odds: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.nd
     return labels - probability, probability * (1 - probability)
 
 
-def _interval_tree(gradient: np.ndarray, curvature: np.ndarray, depth: int = TREE_DEPTH) -> np.ndarray:
+def _interval_tree(
+    gradient: np.ndarray, curvature: np.ndarray, depth: int = TREE_DEPTH
+) -> np.ndarray:
     """The value in each bin of a greedy regression tree grown on one feature's histogram."""
     if depth == 0 or len(gradient) == 1:
         return np.full(len(gradient), gradient.sum() / (curvature.sum() + _RIDGE))

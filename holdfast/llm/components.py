@@ -72,7 +72,7 @@ def _local_stars(edges: DataFrame, n_groups: int, salt: int) -> DataFrame:
 def _between_leaders(stars: DataFrame, leaders: DataFrame) -> DataFrame:
     one_end = materialize(join_unique(stars, leaders.toDF("node", "a"), "node"))
     both_ends = join_unique(one_end, leaders.toDF("leader", "b"), "leader").where("a != b")
-    return both_ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return both_ends.select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b").distinct()
 
 
 def _inherit(leaders: DataFrame, components: DataFrame) -> DataFrame:

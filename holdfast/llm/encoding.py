@@ -30,7 +30,7 @@ _PRE_TOKENS_PER_CALL = 128
 
 # Texts are always cut between these two characters, so no pre-token can contain them both.
 _SEPARATOR = "\x7f\x0b"
-_PROBE = "A word, it's here.  Two\n\n lines é   \t12.5 end "
+_PROBE = "A word, it's here.  Two\n\n lines é \u00a0 \t12.5 end "
 
 
 class PreTokens(NamedTuple):

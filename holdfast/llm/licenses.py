@@ -102,8 +102,8 @@ class LicenseModel:
         unigrams = [ngram for ngram in self.vocabulary if " " not in ngram]
         listed = F.transform(words, lambda word: F.when(word.isin(unigrams), word))
         present = F.filter(_ngrams(listed), lambda ngram: ngram.isin(self.vocabulary))
-        vocabulary = _constant(self.vocabulary, "array<string>")
-        return F.transform(present, lambda ngram: F.array_position(vocabulary, ngram).cast("int") - 1)
+        known = _constant(self.vocabulary, "array<string>")
+        return F.transform(present, lambda ngram: F.array_position(known, ngram).cast("int") - 1)
 
     def _logits(self, features: Column) -> Column:
         weights = _constant(self.weights, "array<array<double>>")
@@ -131,8 +131,8 @@ class LicenseModel:
 
     def _calibrated(self, held_out: DataFrame) -> "LicenseModel":
         logits, label = F.col("logits"), F.col("label")
-        scored = held_out.select(label, self._logits(self._features(F.col("words"))).alias("logits"))
-        scored = materialize(scored)
+        features = self._features(F.col("words"))
+        scored = materialize(held_out.select(label, self._logits(features).alias("logits")))
         losses = [-F.sum(F.log(_softmax(logits, logits[label], heat))) for heat in _TEMPERATURES]
         _, temperature = min(zip(scored.agg(*losses).first(), _TEMPERATURES))
         best_family = F.array_max(F.slice(logits, CLASSES.index(UNKNOWN) + 2, len(TEMPLATES)))
@@ -171,7 +171,9 @@ def _softmax(logits: Column, logit: Column, temperature: float) -> Column:
 
 def _best_share(ngrams: Column, templates: Column) -> Column:
     """The largest share of any template's n-grams that is among `ngrams`."""
-    shares = F.transform(templates, lambda own: F.size(F.array_intersect(own, ngrams)) / F.size(own))
+    shares = F.transform(
+        templates, lambda template: F.size(F.array_intersect(template, ngrams)) / F.size(template)
+    )
     return F.coalesce(F.array_max(shares), F.lit(0.0))
 
 
@@ -186,7 +188,7 @@ def _templates(spark: SparkSession) -> DataFrame:
 
 
 def _ordinary_paragraphs(docs: DataFrame, wording: list, max_paragraphs: int) -> DataFrame:
-    """A sample of the corpus, less the paragraphs that hold half of a template and may be notices."""
+    """A sample of the corpus, less paragraphs that hold half of a template and may be notices."""
     paragraphs = docs.select(F.explode(F.split("text", _PARAGRAPH_END)).alias("text"))
     drawn = paragraphs.withColumn("draw", F.xxhash64("text"))
     lowest = drawn.select("draw").distinct().orderBy("draw").limit(max_paragraphs)

@@ -35,12 +35,12 @@ def text_statistics(data: bytes) -> dict[str, float]:
     words = data.lower().split()
     lines = [line for line in map(bytes.strip, data.splitlines()) if line]
     n_bytes, n_words, n_lines = (max(1, len(units)) for units in (data, words, lines))
-    byte_shares = _KIND_OF_BYTE @ np.bincount(np.frombuffer(data, np.uint8), minlength=256) / n_bytes
+    byte_counts = np.bincount(np.frombuffer(data, np.uint8), minlength=256)
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     frequencies = Counter(words)
     n_triples = max(0, len(words) - 2)
     return dict(
-        zip(_BYTE_KINDS, byte_shares),
+        zip(_BYTE_KINDS, _KIND_OF_BYTE @ byte_counts / n_bytes),
         log_words=math.log(n_words),
         word_length=lengths.sum() / n_words,
         short_words=np.count_nonzero(lengths <= 3) / n_words,

@@ -49,8 +49,8 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with its checksum."""
     pieces = pack_documents(_texts(spark, data_dir), tokenizer_file(BYTE_VOCABULARY), end_id=1)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    crc = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", crc, "doc_tokens", "sequence_id", "offset")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -140,7 +140,8 @@ def _shared_buckets(distinct: DataFrame, radius: int, limit: int) -> DataFrame:
         rows = crowded.withColumn("mask", F.explode(F.create_map(*chain(*pairs))[F.col("mask")]))
         rows = rows.distinct() if settled else rows
         rows = rows.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
-        large = broadcast_if_small(rows.groupBy("mask", "bits").count().where(F.col("count") > limit))
+        sizes = rows.groupBy("mask", "bits").count()
+        large = broadcast_if_small(sizes.where(F.col("count") > limit))
         masks = [row.mask for row in large.select("mask").distinct().collect()]
         settled.append(rows.join(large, ["mask", "bits"], "left_anti") if masks else rows)
         if masks:

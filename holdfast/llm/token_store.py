@@ -80,8 +80,9 @@ class TokenStore:
         def plain_arrays(texts: pa.Array) -> pa.Array:
             return pa.array([ids.tobytes() for ids in serialized(texts)], pa.binary())
 
-        sample = sample_texts(docs, sample_docs, sample_bytes)
-        arrays = sorted(bytes(row[0]) for row in sample.select(plain_arrays(encodable_text())).collect())
+        texts = docs.select(encodable_text().alias("text"))
+        sample = sample_texts(texts, sample_docs, sample_bytes)
+        arrays = sorted(bytes(row[0]) for row in sample.select(plain_arrays("text")).collect())
         dictionary = train_dictionary(arrays, DICTIONARY_BYTES, _SEGMENT_BYTES)
         storage.write_bytes(self.spark, self._at("dictionary.zstd"), dictionary)
 
@@ -134,10 +135,11 @@ class TokenStore:
         wanted = self.index() if where is None else self.index().where(where)
         starts = enumerate(accumulate(manifest["shard_tokens"], initial=0))
         shards = small_table(self.spark, starts, struct(shard=INT, shard_start=LONG))
+        stretch = F.floor(F.col("offset") / _READ_BYTES)
         return (
             wanted.join(F.broadcast(shards), "shard")
             .withColumn("start", F.col("shard_start") + F.col("start"))
-            .repartition(len(manifest["shard_tokens"]), "shard", F.floor(F.col("offset") / _READ_BYTES))
+            .repartition(len(manifest["shard_tokens"]), "shard", stretch)
             .sortWithinPartitions("shard", "offset")
             .mapInArrow(
                 lambda entries: _read_frames(entries, folder, dictionary, id_type),

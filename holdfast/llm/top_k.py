@@ -122,7 +122,8 @@ def _usable(vectors: DataFrame, number: str) -> DataFrame:
     vector = F.col("embedding").cast(f"array<{number}>")
     is_finite = F.forall(vector, lambda x: F.abs(x.cast("double")) < math.inf)
     rows = vectors.where(F.col("vec_id").isNotNull() & is_finite)
-    return rows.groupBy(F.col("vec_id").cast("bigint").alias("id")).agg(F.max(vector).alias("vector"))
+    by_id = rows.groupBy(F.col("vec_id").cast("bigint").alias("id"))
+    return by_id.agg(F.max(vector).alias("vector"))
 
 
 def _own_block(n_blocks: int) -> Column:

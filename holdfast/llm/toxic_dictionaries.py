@@ -112,8 +112,8 @@ def _look_alikes(ordinary: Words, wording: set[bytes]) -> list[bytes]:
     """Each occurrence of an ordinary word that shares a fragment with the toxic wording."""
 
     def fragments(word: bytes) -> list[bytes]:
-        spaced = b" " + word
-        return [spaced[end - _FRAGMENT_BYTES : end] for end in range(_FRAGMENT_BYTES, len(word) + 2)]
+        spaced, size = b" " + word, _FRAGMENT_BYTES
+        return [spaced[start : start + size] for start in range(len(spaced) - size + 1)]
 
     known = set().union(*map(fragments, wording))
     words = _as_array(ordinary)

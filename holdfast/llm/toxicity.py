@@ -120,7 +120,8 @@ def score_toxicity(
     """
     labels = materialize(binary_labels(labels))
     evidence = compression_evidence(train_dictionaries(docs, labels, sample_docs, sample_bytes))
-    measured = materialize(docs.select("doc_id", row_key().alias("key"), evidence.alias("evidence")))
+    key = row_key().alias("key")
+    measured = materialize(docs.select("doc_id", key, evidence.alias("evidence")))
     score = Calibration.fit(measured.join(labels, "doc_id")).probability(F.col("evidence"))
     predicted = (score >= 0.5).cast("int")
     return measured.select("doc_id", "key", score.alias("score"), predicted.alias("predicted"))

@@ -57,7 +57,8 @@ class Words(NamedTuple):
 
     def byte_range(self, first: int, end: int) -> tuple[int, int]:
         """Where the words from `first` up to, but not including, `end` lie in their text."""
-        return self.starts[first], self.starts[end - 1] + self.bounds[end] - self.bounds[end - 1] - 1
+        last_size = self.bounds[end] - self.bounds[end - 1] - 1
+        return self.starts[first], self.starts[end - 1] + last_size
 
     def window_hashes(self, longest: int) -> Iterator[tuple[int, np.ndarray]]:
         """For each length from 1 on, a hash of the window that starts at each word.

@@ -36,7 +36,7 @@ ODD_ROWS = [
     (9004, "A repeated row."),
     (9005, "One text of a shared id"),
     (9005, "and its other text"),
-    (-(2**63), "ÀÉ 漢字　📞 \x00\x7f\x0b it's <|endoftext|> é"),
+    (-(2**63), "ÀÉ\u00a0漢字\u3000📞 \x00\x7f\x0b it's <|endoftext|> e\u0301"),
     (2**63 - 1, "x" * 3_000),
     (9006, LONG_TEXT),
 ]

@@ -64,7 +64,8 @@ def test_words_with_the_same_hash_are_told_apart(spark):
 
 def test_a_twentieth_of_the_words_is_the_limit(spark):
     docs = documents(spark, [(n_other, f"{prose(2, n_other)} {ITEM}") for n_other in (380, 381)])
-    assert [row[0] for row in rows_of(drop_contaminated(docs, benchmark(spark, [(1, ITEM)])))] == [381]
+    kept = drop_contaminated(docs, benchmark(spark, [(1, ITEM)]))
+    assert rows_of(kept.select("doc_id")) == [(381,)]
 
 
 def test_spans_are_cut_out_and_the_rest_is_untouched(spark):
@@ -75,7 +76,8 @@ def test_spans_are_cut_out_and_the_rest_is_untouched(spark):
 
 
 def test_odd_rows_and_odd_items(spark):
-    items = [(None, "repeated ROW"), (1, None), (2, "?!"), (3, LONG_TEXT[-300:]), (3, "shared id")] * 2
+    items = [(None, "repeated ROW"), (1, None), (2, "?!"), (3, LONG_TEXT[-300:])]
+    items += [(3, "shared id")] * 2
     docs = with_clashing_columns(documents(spark, ODD_ROWS))
     assert_like_brute_force(docs, items)
     kept = drop_contaminated(docs, benchmark(spark, items))

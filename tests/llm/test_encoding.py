@@ -18,7 +18,7 @@ from holdfast.llm.queries import BYTE_VOCABULARY, WORD_VOCABULARY
 from tests.llm.corpus import prose
 
 FRAGMENTS = [
-    *" \n\t\r\x0b\x1c\x7f\x85\xa0   　.,!'aZs19éß×Σİ́漢ก📞",
+    *" \n\t\r\x0b\x1c\x7f\x85\xa0\u1680\u2003\u2028\u3000.,!'aZs19éß×Σİ\u0301漢ก📞",
     "'ll",
     "word",
     "<|endoftext|>",

@@ -18,7 +18,8 @@ def brute_force(texts: list[str], min_lines: int, min_words: int) -> list[str]:
         for first in range(len(filled)):
             for last in range(first, len(filled)):
                 run = tuple(lines[at].strip() for at in filled[first : last + 1])
-                if run in seen and (len(run) >= min_lines or len(" ".join(run).split()) >= min_words):
+                is_long = len(run) >= min_lines or len(" ".join(run).split()) >= min_words
+                if is_long and run in seen:
                     deleted.update(range(filled[first], filled[last] + 1))
                 seen.add(run)
         results.append("\n".join(line for at, line in enumerate(lines) if at not in deleted))

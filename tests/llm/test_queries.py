@@ -53,7 +53,8 @@ def test_query_matches_its_sql(spark, medium_dir, query, sql):
     ids=["quality", "toxicity"],
 )
 def test_classifiers_on_their_held_out_fold(spark, medium_dir, query, label, n_folds, fold):
-    rows = query(spark, medium_dir).join(read_table(spark, medium_dir, "labels"), "doc_id").collect()
+    labels = read_table(spark, medium_dir, "labels")
+    rows = query(spark, medium_dir).join(labels, "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % n_folds == fold) for row in rows)
     assert np.mean([row.predicted == row[label] for row in rows if row.held_out]) > 0.95
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+from functools import partial
 
 import numpy as np
 import pytest
@@ -43,7 +44,8 @@ def clustered_values(n_values: int) -> list[int]:
     """Distinct signed values, a third of them crowded around zero."""
     draw = random.Random(0)
     centres = [0] * 25 + [draw.getrandbits(64) for _ in range(50)]
-    flips = (sum(1 << bit for bit in draw.sample(range(64), draw.randrange(5))) for _ in range(n_values))
+    bits = [1 << bit for bit in range(64)]
+    flips = (sum(draw.sample(bits, draw.randrange(5))) for _ in range(n_values))
     return sorted({(draw.choice(centres) ^ flip) - 2**63 for flip in flips})
 
 
@@ -62,7 +64,8 @@ def test_a_tree_finds_exactly_the_values_within_the_radius(radius):
 def test_links_are_complete_however_buckets_are_split_and_trees_sent(
     spark, monkeypatch, no_automatic_broadcast, shard_size, max_bytes
 ):
-    monkeypatch.setattr(simhash, "broadcast_if_small", lambda side: broadcast_if_small(side, max_bytes))
+    limited = partial(broadcast_if_small, max_bytes=max_bytes)
+    monkeypatch.setattr(simhash, "broadcast_if_small", limited)
     values = clustered_values(900)
     distinct = small_table(spark, zip(values), struct(fingerprint=LONG)).coalesce(2)
     edges = link_fingerprints(distinct, 2, shard_size)

@@ -62,4 +62,5 @@ def test_odd_vectors(spark):
 
 def test_no_queries_no_candidates_or_only_the_query_itself(spark):
     one, none = vectors(spark, [(1, [1.0])]), vectors(spark, [])
-    assert [exact_top_k(*sides, 3).count() for sides in ((none, one), (one, none), (one, one))] == [0] * 3
+    for queries, candidates in ((none, one), (one, none), (one, one)):
+        assert exact_top_k(queries, candidates, 3).collect() == []
