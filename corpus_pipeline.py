@@ -5,6 +5,8 @@ Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of the tabl
 texts pass the filters, of which near-duplicate removal keeps one; an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,11 +19,12 @@ from holdfast.llm.queries import BYTE_VOCABULARY, in_fold, training_labels
 from holdfast.llm.simhash import drop_near_duplicates
 from holdfast.llm.toxicity import drop_toxic
 from holdfast.scratch import materialize
+from holdfast.session import build_session
 from holdfast.sources.tables import read_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the toxicity classifier rejects. A fifth of the labels is held out."""
+    """Drop what the toxicity classifier rejects. It learns from four fifths of the labels."""
     return drop_toxic(docs, training_labels(spark, sf_dir, "toxic", in_fold(0, n_folds=5)))
 
 
@@ -65,3 +68,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line and store its result."""
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into sequences.")
+    parser.add_argument("--data-dir", required=True, help="the folder of Parquet tables")
+    parser.add_argument("--output", required=True, help="a new Parquet table for the pieces")
+    arguments = parser.parse_args()
+    run(build_session("holdfast-corpus"), arguments.data_dir).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
