@@ -26,8 +26,9 @@ TOXIC_BYTES = 16 << 10
 
 # Wording is compared by its first few bytes, which joins inflected forms, and as whole words.
 _STEM_BYTES = (4, 5, 6, 7, 8, 64)
-_MIN_SUPPORT = 3
-_MIN_RATE_RATIO = 30
+_MIN_TEXTS = 3
+_MAX_SUPPORT_PER_TEXT = 3
+_MIN_RATE_RATIO = 12
 _FRAGMENT_BYTES = 5
 _SEGMENT_BYTES = 24
 
@@ -49,9 +50,9 @@ class Dictionaries(NamedTuple):
     @classmethod
     def train(cls, ordinary: Words, toxic: Words) -> "Dictionaries":
         """Train each dictionary on its own sample. If a sample is empty, nothing saves a byte."""
-        wording = _distinctive_words(toxic, ordinary)
+        wording, others = _split_wording(toxic, ordinary)
         return cls(
-            _dictionary_of(_look_alikes(ordinary, set(wording)), ORDINARY_BYTES),
+            _dictionary_of(_look_alikes(others, set(wording)), ORDINARY_BYTES),
             _dictionary_of(wording, TOXIC_BYTES),
         )
 
@@ -81,43 +82,45 @@ def _dictionary_of(words: list[bytes], max_bytes: int) -> bytes:
     return train_dictionary([b" " + word + _GAP for word in words], max_bytes, _SEGMENT_BYTES)
 
 
-def _distinctive_words(toxic: Words, ordinary: Words) -> list[bytes]:
-    """Each occurrence of a word whose stem is too frequent in toxic text to be so by chance.
+def _split_wording(toxic: Words, ordinary: Words) -> tuple[list[bytes], pa.Array]:
+    """The toxic sample's words that have a toxic stem, and the ordinary sample's that have none.
 
-    A stem counts once per text and once per neighbouring word, so neither a group of near copies
-    nor one text's favourite word passes for toxic wording.
+    A stem is toxic if it is far more frequent in toxic text, and too frequent for that to be
+    chance. It counts once per neighbouring word and a few times per text, so neither a group of
+    near copies nor one text's favourite word passes for toxic wording.
     """
     n_toxic, n_ordinary = len(toxic.starts), len(ordinary.starts)
     if not n_toxic or not n_ordinary:
-        return []
+        return [], _as_array(ordinary)
     coded = pa.concat_arrays([_as_array(toxic), _as_array(ordinary)]).dictionary_encode()
     in_toxic, in_ordinary = np.split(coded.indices.to_numpy(), [n_toxic])
     contexts = [toxic.text_of(np.arange(n_toxic)), np.roll(in_toxic, 1), np.roll(in_toxic, -1)]
     surprise = math.log((n_toxic + n_ordinary) / n_toxic)
-    is_distinctive = np.zeros(n_toxic, bool)
+    has_toxic_stem = np.zeros(len(coded.dictionary), bool)
     for n_bytes in _STEM_BYTES:
         stemmed = pc.binary_slice(coded.dictionary, 0, n_bytes).dictionary_encode()
         stem_of, n_stems = stemmed.indices.to_numpy().astype(np.int64), len(stemmed.dictionary)
-        pairs = [pc.unique(stem_of[in_toxic] << 32 | context).to_numpy() for context in contexts]
-        support = np.min([np.bincount(pair >> 32, minlength=n_stems) for pair in pairs], axis=0)
+        pairs = (pc.unique(stem_of[in_toxic] << 32 | context).to_numpy() for context in contexts)
+        n_texts, *n_neighbours = (np.bincount(pair >> 32, minlength=n_stems) for pair in pairs)
+        support = np.min([_MAX_SUPPORT_PER_TEXT * n_texts, *n_neighbours], axis=0)
         elsewhere = np.bincount(stem_of[in_ordinary], minlength=n_stems)
         by_chance = math.log1p(np.count_nonzero(support > 1)) / surprise
-        is_frequent = (support > by_chance) & (support >= _MIN_SUPPORT)
+        is_frequent = (support > by_chance) & (n_texts >= _MIN_TEXTS)
         is_rare_elsewhere = support * n_ordinary >= _MIN_RATE_RATIO * elsewhere * n_toxic
-        is_distinctive |= (is_frequent & is_rare_elsewhere)[stem_of[in_toxic]]
-    return _as_array(toxic).filter(is_distinctive).to_pylist()
+        has_toxic_stem |= (is_frequent & is_rare_elsewhere)[stem_of]
+    wording = _as_array(toxic).filter(has_toxic_stem[in_toxic])
+    return wording.to_pylist(), _as_array(ordinary).filter(~has_toxic_stem[in_ordinary])
 
 
-def _look_alikes(ordinary: Words, wording: set[bytes]) -> list[bytes]:
-    """Each occurrence of an ordinary word that shares a fragment with the toxic wording."""
+def _look_alikes(words: pa.Array, wording: set[bytes]) -> list[bytes]:
+    """Those of the ordinary `words` that share a fragment with the toxic wording."""
 
     def fragments(word: bytes) -> list[bytes]:
         spaced, size = b" " + word, _FRAGMENT_BYTES
         return [spaced[start : start + size] for start in range(len(spaced) - size + 1)]
 
     known = set().union(*map(fragments, wording))
-    words = _as_array(ordinary)
-    others = set(words.unique().to_numpy(zero_copy_only=False)) - wording
+    others = words.unique().to_numpy(zero_copy_only=False)
     alike = pa.array([word for word in others if not known.isdisjoint(fragments(word))], words.type)
     return words.filter(pc.is_in(words, alike)).to_pylist()
 
