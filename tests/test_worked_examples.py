@@ -369,7 +369,8 @@ def test_a_correction_replaces_the_plan_of_its_export_time(ask):
     plans = [(1, 1, "A"), (2, 2, "wrong"), (3, 2, "A"), (4, 4, None), (5, 5, "A")]
     drops = records(*[(day, "a", {"exported_at": DAY[at], "contract": x}) for day, at, x in plans])
     found = ask(upkeep.customer_change_history, customer_drops=drops)
-    assert rows_of(found.select("version_no", "valid_from", "valid_to", "contract", "n_records")) == [
+    versions = found.select("version_no", "valid_from", "valid_to", "contract", "n_records")
+    assert rows_of(versions) == [
         (1, DAY[1], DAY[4], "A", 2),
         (2, DAY[4], DAY[5], None, 1),
         (3, DAY[5], None, "A", 1),
