@@ -104,7 +104,7 @@ def _split_wording(toxic: Words, ordinary: Words) -> tuple[list[bytes], pa.Array
         n_texts, *n_neighbours = (np.bincount(pair >> 32, minlength=n_stems) for pair in pairs)
         support = np.min([_MAX_SUPPORT_PER_TEXT * n_texts, *n_neighbours], axis=0)
         elsewhere = np.bincount(stem_of[in_ordinary], minlength=n_stems)
-        by_chance = math.log1p(np.count_nonzero(support > 1)) / surprise
+        by_chance = math.log1p(len(_STEM_BYTES) * np.count_nonzero(support > 1)) / surprise
         is_frequent = (support > by_chance) & (n_texts >= _MIN_TEXTS)
         is_rare_elsewhere = support * n_ordinary >= _MIN_RATE_RATIO * elsewhere * n_toxic
         has_toxic_stem |= (is_frequent & is_rare_elsewhere)[stem_of]
