@@ -33,6 +33,11 @@ TEMPLATES = {
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 "
         "International License.",
     ),
+    "cc-by-nd": (
+        "Licensed under CC BY-ND 4.0",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 "
+        "International License.",
+    ),
     "cc-by-sa": (
         "Licensed under CC BY-SA 4.0",
         "Text is available under the Creative Commons Attribution-ShareAlike License.",

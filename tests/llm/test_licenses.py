@@ -15,6 +15,7 @@ EXPECTED = {
     "The parser is covered by the GNU Lesser General Public License.": ["lgpl"],
     "The photos are licensed under CC BY-NC 4.0 unless noted.": ["cc-by-nc"],
     "The maps are licensed under CC BY-SA 4.0 unless noted.": ["cc-by-sa"],
+    "The songs are licensed under CC BY-ND 4.0 unless noted.": ["cc-by-nd"],
     "The data are licensed under CC BY 4.0 unless noted.": ["cc-by"],
     "// SPDX-License-Identifier: MPL-2.0": ["mpl"],
     f"{prose(1, 90)}. Released under the MIT License. {prose(2, 90)}": ["mit"],
