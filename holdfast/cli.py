@@ -146,11 +146,13 @@ def _require(command: argparse.ArgumentParser, **options: str) -> argparse.Argum
 
 
 def _add_model_options(command: argparse.ArgumentParser) -> None:
-    pickled = command.add_argument_group("options for a pickled model")
-    pickled.add_argument("--kind", type=OutputKind, choices=list(OutputKind), help="its output")
-    pickled.add_argument("--threshold", type=float, help="the probability above which it labels 1")
-    pickled.add_argument(
-        "--accepts-missing", action="store_const", const=True, help="pass it incomplete rows as NaN"
+    command.add_argument("--kind", type=OutputKind, choices=list(OutputKind), help="model's output")
+    command.add_argument("--threshold", type=float, help="the score above which the label is 1")
+    command.add_argument(
+        "--accepts-missing",
+        action="store_const",
+        const=True,
+        help="pass incomplete rows to a pickled model, with NaN for what is missing",
     )
 
 

@@ -14,6 +14,9 @@ from holdfast.models.supplied import SuppliedModel
 # Enough of a file's start to get past the white space before JSON.
 _SNIFFED_BYTES = 4096
 
+# The options that JSON weights take, and the saved values that they override.
+_SAVED_AS = {"kind": "kind", "threshold": "cutoff"}
+
 
 def model_named(saved_models: DataFrame, name: str) -> LayeredModel:
     """One model of the model table."""
@@ -40,24 +43,31 @@ def save_model(spark: SparkSession, model: LayeredModel | PipelineClassifier, pa
 def load_model(spark: SparkSession, path: str, **options) -> Model:
     """Load JSON weights, a Spark ML pipeline folder or a pickled object, whichever is at `path`.
 
-    The format is told from the content. `options` are those of SuppliedModel and apply to a
-    pickled object only. Unpickling runs code, so only name a file that you trust.
+    The format is told from the content. `options` are those of SuppliedModel; JSON weights take
+    `kind` and `threshold` only, and a pipeline none. Unpickling runs code, so only name a file that
+    you trust.
     """
     if not storage.exists(spark, path):
         raise MissingInput(f"no model at {path}")
     try:
         return _load(spark, storage.status(spark, path), options)
+    except ModelError:
+        raise
     except Exception as error:
         raise ModelError(f"the model at {path} is unreadable: {error}") from error
 
 
 def _load(spark: SparkSession, artifact: storage.Entry, options: dict) -> Model:
-    start = b"" if artifact.is_folder else storage.read_bytes(spark, artifact.path, _SNIFFED_BYTES)
-    is_json = start.lstrip().startswith(b"{")
-    if not (artifact.is_folder or is_json):
+    if artifact.is_folder:
+        _refuse(set(options), "a pipeline")
+        return PipelineClassifier(PipelineModel.load(artifact.path))
+    if not storage.read_bytes(spark, artifact.path, _SNIFFED_BYTES).lstrip().startswith(b"{"):
         return SuppliedModel.from_file(artifact.path, **options)
+    _refuse(set(options) - set(_SAVED_AS), "JSON weights")
+    overrides = {_SAVED_AS[name]: value for name, value in options.items()}
+    return LayeredModel.from_dict(storage.read_json(spark, artifact.path) | overrides)
+
+
+def _refuse(options: set[str], model: str) -> None:
     if options:
-        raise ValueError(f"{', '.join(options)} can only be set for a pickled object")
-    if is_json:
-        return LayeredModel.from_dict(storage.read_json(spark, artifact.path))
-    return PipelineClassifier(PipelineModel.load(artifact.path))
+        raise ModelError(f"{', '.join(sorted(options))} cannot be set for {model}")

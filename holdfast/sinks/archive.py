@@ -61,7 +61,9 @@ class PredictionArchive:
         `predictions` may be derived from the archived run that it replaces.
         """
         name, rows = _FILE_NAME % run_stamp(run_ts), predictions.select(*_layout(predictions))
-        folder = f"{name}/{uuid.uuid4().hex}"
+        named, version = storage.join(self.folder, name), uuid.uuid4().hex
+        is_foreign_file = storage.is_file(self.spark, named)
+        folder = f"runs-{version}/{name}" if is_foreign_file else f"{name}/{version}"
         n_rows = write_csv(rows, storage.join(self.folder, folder))
         self._commit({name: folder}, rows.schema)
         return n_rows

@@ -44,6 +44,11 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return exists(spark, path) and status(spark, path).is_folder
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file at `path`."""
+    return exists(spark, path) and not status(spark, path).is_folder
+
+
 def qualify(spark: SparkSession, path: str) -> str:
     """`path` made absolute, with the scheme of the file system that holds it."""
     system, location = _locate(spark, path)

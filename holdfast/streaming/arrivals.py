@@ -68,8 +68,10 @@ def _score_plain(
 
     def choose_times() -> dict[str, str]:
         taken, chosen = set(sinks.archive.run_times() if sinks.archive else []), {}
-        last_change = utc_second(F.timestamp_seconds(F.max("modified")))
-        for path, moment in sorted(scored.groupBy("path").agg(last_change).collect()):
+        drops = scored.groupBy("path").agg(utc_second(F.timestamp_seconds(F.max("modified"))))
+        moment = datetime.min
+        for changed, path in sorted((changed, path) for path, changed in drops.collect()):
+            moment = max(moment, changed)
             while moment in taken:
                 moment += timedelta(seconds=1)
             taken.add(moment)

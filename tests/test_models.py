@@ -102,6 +102,14 @@ def test_the_format_of_a_model_is_told_from_its_content(spark, features, tmp_pat
     assert rows_of(score_features(features, load_model(spark, str(path))))[2] == ("c", 1, 0.75)
 
 
+def test_saved_weights_take_a_threshold_but_no_missing_values(spark, tmp_path):
+    path = str(tmp_path / "model.json")
+    save_model(spark, tenure_model(), path)
+    assert load_model(spark, path, threshold=0.2).cutoff == 0.2
+    with pytest.raises(ModelError, match="accepts_missing cannot be set"):
+        load_model(spark, path, accepts_missing=True)
+
+
 def test_a_model_trained_on_feature_file_names_also_scores_raw_records(spark, tmp_path):
     trained = SimpleNamespace(
         feature_names_in_=["Contract_Two_year", "Contract_Month-to-month", "SeniorCitizen"],

@@ -99,6 +99,14 @@ def test_correcting_a_run_touches_no_other(spark, predictions, tmp_path):
     assert set(tmp_path.glob("predictions/*0309*/*")) == other_parts
 
 
+def test_a_single_file_from_elsewhere_can_be_corrected(spark, tmp_path):
+    label = {"customerID": "007", "prediction": "Yes"}
+    write_csv_file(tmp_path / "predictions" / "predictions_20250309_023005.csv", [label, label])
+    archive = PredictionArchive(spark, str(tmp_path))
+    assert correct_run(archive, RUN_TS) == 1
+    assert rows_of(archive.read()) == [(RUN_TS, "007", "Yes", None, True)]
+
+
 def test_a_failed_replacement_leaves_the_old_run(spark, predictions, breaking_off, tmp_path):
     archive = PredictionArchive(spark, str(tmp_path))
     archive.put(predictions, RUN_TS)
