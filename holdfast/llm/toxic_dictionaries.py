@@ -1,22 +1,18 @@
 """A zstandard dictionary of toxic text, one of ordinary text, and the bytes that tell them apart.
 
-Even a toxic document is mostly ordinary prose, so dictionaries of whole documents hardly differ.
-The toxic dictionary is trained on the wording that sets the toxic sample apart, and the ordinary
-one on the wording of the ordinary sample that most resembles it. A window is compressed with the
-ordinary dictionary, and again with the toxic one on top. The difference, its saving, is about zero
-for ordinary prose and several bytes for each piece of toxic wording, also in unseen word forms.
+A window is compressed with the ordinary dictionary, and again with the toxic one on top. The
+difference, its saving, is about zero for ordinary prose and several bytes for each piece of toxic
+wording, also in word forms that training never saw.
 """
 
-import math
+import random
+from collections import Counter
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 
-from holdfast.llm.chunks import Chunk
 from holdfast.llm.dictionaries import train_dictionary
 from holdfast.llm.words import Words
 
@@ -24,12 +20,6 @@ WINDOW_WORDS = 8
 ORDINARY_BYTES = 64 << 10
 TOXIC_BYTES = 16 << 10
 
-# Wording is compared by its first few bytes, which joins inflected forms, and as whole words.
-_STEM_BYTES = (4, 5, 6, 7, 8, 64)
-_MIN_TEXTS = 3
-_MAX_SUPPORT_PER_TEXT = 3
-_MIN_RATE_RATIO = 12
-_FRAGMENT_BYTES = 5
 _SEGMENT_BYTES = 24
 
 # Shorter matches arise by chance. The tables are large enough to index both dictionaries whole.
@@ -48,13 +38,9 @@ class Dictionaries(NamedTuple):
     toxic: bytes
 
     @classmethod
-    def train(cls, ordinary: Words, toxic: Words) -> "Dictionaries":
-        """Train each dictionary on its own sample. If a sample is empty, nothing saves a byte."""
-        wording, others = _split_wording(toxic, ordinary)
-        return cls(
-            _dictionary_of(_look_alikes(others, set(wording)), ORDINARY_BYTES),
-            _dictionary_of(wording, TOXIC_BYTES),
-        )
+    def train(cls, ordinary: Counter[bytes], toxic: Counter[bytes]) -> "Dictionaries":
+        """Train each dictionary on its own wording. Without toxic wording, nothing saves a byte."""
+        return cls(_dictionary_of(ordinary, ORDINARY_BYTES), _dictionary_of(toxic, TOXIC_BYTES))
 
     def savings(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The saving of every window, and the number of each text's first window, then of all."""
@@ -78,52 +64,9 @@ def _compressed_lengths(windows: list[bytes], dictionary: bytes) -> np.ndarray:
     return np.fromiter(map(len, map(compressor.compress, windows)), np.int64, len(windows))
 
 
-def _dictionary_of(words: list[bytes], max_bytes: int) -> bytes:
-    return train_dictionary([b" " + word + _GAP for word in words], max_bytes, _SEGMENT_BYTES)
-
-
-def _split_wording(toxic: Words, ordinary: Words) -> tuple[list[bytes], pa.Array]:
-    """The toxic sample's words that have a toxic stem, and the ordinary sample's that have none.
-
-    A stem is toxic if it is far more frequent in toxic text, and too frequent for that to be
-    chance. It counts once per neighbouring word and a few times per text, so neither a group of
-    near copies nor one text's favourite word passes for toxic wording.
-    """
-    n_toxic, n_ordinary = len(toxic.starts), len(ordinary.starts)
-    if not n_toxic or not n_ordinary:
-        return [], _as_array(ordinary)
-    coded = pa.concat_arrays([_as_array(toxic), _as_array(ordinary)]).dictionary_encode()
-    in_toxic, in_ordinary = np.split(coded.indices.to_numpy(), [n_toxic])
-    contexts = [toxic.text_of(np.arange(n_toxic)), np.roll(in_toxic, 1), np.roll(in_toxic, -1)]
-    surprise = math.log((n_toxic + n_ordinary) / n_toxic)
-    has_toxic_stem = np.zeros(len(coded.dictionary), bool)
-    for n_bytes in _STEM_BYTES:
-        stemmed = pc.binary_slice(coded.dictionary, 0, n_bytes).dictionary_encode()
-        stem_of, n_stems = stemmed.indices.to_numpy().astype(np.int64), len(stemmed.dictionary)
-        pairs = (pc.unique(stem_of[in_toxic] << 32 | context).to_numpy() for context in contexts)
-        n_texts, *n_neighbours = (np.bincount(pair >> 32, minlength=n_stems) for pair in pairs)
-        support = np.min([_MAX_SUPPORT_PER_TEXT * n_texts, *n_neighbours], axis=0)
-        elsewhere = np.bincount(stem_of[in_ordinary], minlength=n_stems)
-        by_chance = math.log1p(len(_STEM_BYTES) * np.count_nonzero(support > 1)) / surprise
-        is_frequent = (support > by_chance) & (n_texts >= _MIN_TEXTS)
-        is_rare_elsewhere = support * n_ordinary >= _MIN_RATE_RATIO * elsewhere * n_toxic
-        has_toxic_stem |= (is_frequent & is_rare_elsewhere)[stem_of]
-    wording = _as_array(toxic).filter(has_toxic_stem[in_toxic])
-    return wording.to_pylist(), _as_array(ordinary).filter(~has_toxic_stem[in_ordinary])
-
-
-def _look_alikes(words: pa.Array, wording: set[bytes]) -> list[bytes]:
-    """Those of the ordinary `words` that share a fragment with the toxic wording."""
-
-    def fragments(word: bytes) -> list[bytes]:
-        spaced, size = b" " + word, _FRAGMENT_BYTES
-        return [spaced[start : start + size] for start in range(len(spaced) - size + 1)]
-
-    known = set().union(*map(fragments, wording))
-    others = words.unique().to_numpy(zero_copy_only=False)
-    alike = pa.array([word for word in others if not known.isdisjoint(fragments(word))], words.type)
-    return words.filter(pc.is_in(words, alike)).to_pylist()
-
-
-def _as_array(words: Words) -> pa.Array:
-    return Chunk(np.frombuffer(words.normalised, np.uint8), words.bounds).to_arrow()
+def _dictionary_of(words: Counter[bytes], max_bytes: int) -> bytes:
+    entries = Counter({b" " + word + _GAP: n for word, n in sorted(words.items())})
+    samples = list(entries.elements())
+    # The trainer takes one segment from each stretch of its input, so a word has to be spread out.
+    random.Random(0).shuffle(samples)
+    return train_dictionary(samples, max_bytes, _SEGMENT_BYTES)

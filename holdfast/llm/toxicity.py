@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.additive_model import sigmoid
-from holdfast.llm.chunks import Chunk, chunks
+from holdfast.llm.chunks import chunks
 from holdfast.llm.documents import binary_labels, row_key, sample_texts, spare_name, with_verdicts
 from holdfast.llm.toxic_dictionaries import Dictionaries
+from holdfast.llm.toxic_wording import training_wording
 from holdfast.llm.words import Words, terminated_text
 from holdfast.scratch import materialize
 
@@ -77,13 +78,12 @@ def train_dictionaries(
     drawn = F.broadcast(ordinary_ids.union(toxic_ids))
     examples = materialize(docs.select("doc_id", "text").join(drawn, "doc_id"))
 
-    def words(label: int) -> Words:
+    def sample(label: int) -> DataFrame:
         own = examples.where(F.col("label") == label)
-        sample = sample_texts(own, sample_docs, sample_bytes // shares[label])
-        texts = sample.select(terminated_text()).toArrow()[0].combine_chunks()
-        return Words.of(Chunk.of(texts.sort()))
+        texts = sample_texts(own, sample_docs, sample_bytes // shares[label])
+        return texts.withColumn("label", F.lit(label))
 
-    return Dictionaries.train(words(0), words(1))
+    return Dictionaries.train(*training_wording(materialize(sample(0).union(sample(1)))))
 
 
 def compression_evidence(dictionaries: Dictionaries) -> Column:

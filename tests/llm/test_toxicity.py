@@ -9,6 +9,7 @@ import pytest
 from holdfast.llm.chunks import Chunk
 from holdfast.llm.documents import sample_texts
 from holdfast.llm.toxic_dictionaries import Dictionaries
+from holdfast.llm.toxic_wording import training_wording
 from holdfast.llm.toxicity import drop_toxic, score_toxicity
 from holdfast.llm.words import Words
 from tests.comparison import rows_of
@@ -56,10 +57,11 @@ def test_odd_rows_are_scored_and_clean(scores):
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in scores)
 
 
-def test_toxic_wording_saves_bytes_also_inflected_but_the_words_of_near_copies_do_not():
+def test_toxic_wording_saves_bytes_also_inflected_but_the_words_of_near_copies_do_not(spark):
     copies = [f"{prose(5, 20)} quixotry {abusive(7, 40)} {copy}" for copy in range(30)]
-    toxic = words(*[text for doc, text in ROWS if doc % 6 == 0], *copies)
-    trained = Dictionaries.train(words(*[text for doc, text in ROWS if doc % 6]), toxic)
+    labelled = [(int(doc % 6 == 0), text) for doc, text in ROWS] + [(1, text) for text in copies]
+    sample = documents(spark, labelled).withColumnRenamed("doc_id", "label")
+    trained = Dictionaries.train(*training_wording(sample))
     tried = words("el snurgwit an", "el blorptwerping an", "el quixotry an", prose(999, 8))
     assert (trained.savings(tried)[0] >= 4).tolist() == [True, True, False, False]
 
