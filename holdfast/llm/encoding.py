@@ -7,12 +7,13 @@ worker has not seen lately go to the library. The ids equal those of the whole t
 
 import os
 from collections.abc import Iterator
-from itertools import batched, islice
+from itertools import batched
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
@@ -24,8 +25,9 @@ from holdfast.llm.documents import text_or_empty
 # Ids travel between Spark and the tasks as binary values of this element type.
 ID_TYPE = np.dtype("<u4")
 
-MAX_REMEMBERED = 600_000
-_MAX_REMEMBERED_BYTES = 48
+MAX_REMEMBERED_BYTES = 40 << 20
+# Going through a remembered pre-token costs about this share of encoding one.
+_LOOK_UP_COST = 0.002
 _PRE_TOKENS_PER_CALL = 128
 
 # Texts are always cut between these two characters, so no pre-token can contain them both.
@@ -48,15 +50,14 @@ class Encoder:
         self._tokenizer = _load(definition)
         self._tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
         self._separator_id = self._tokenizer.token_to_id(_SEPARATOR)
-        self._known: dict[bytes, bytes] = {}
+        self._known = self._encoded(pa.array([], pa.large_binary()))
 
     def pre_tokens(self, texts: Chunk) -> PreTokens:
         """Cut UTF-8 texts into pre-tokens, or short runs of them, and encode each."""
         bounds = _certain_boundaries(texts)
         pieces = Chunk(texts.data, bounds)
         coded = pieces.to_arrow().dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = pa.array(self._look_up(distinct), pa.large_binary()).take(coded.indices)
+        ids = self._look_up(coded.dictionary).combine_chunks().take(coded.indices)
         return PreTokens(np.searchsorted(bounds, texts.offsets), pieces, Chunk.of(ids))
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> Iterator[bytes]:
@@ -65,21 +66,29 @@ class Encoder:
         for chunk in chunks(texts):
             first, _, ids = self.pre_tokens(chunk)
             yield from (body + ending for body in Chunk(ids.data, ids.offsets[first]).strings())
-
-    def _look_up(self, pieces: list[bytes]) -> list[bytes]:
-        if len(self._known) > MAX_REMEMBERED:
-            # Frequent words are met early, so the older half is the more useful one.
-            self._known = dict(islice(self._known.items(), MAX_REMEMBERED // 2))
-        found = list(map(self._known.get, pieces))
-        unseen = [at for at, ids in enumerate(found) if ids is None]
-        for group in batched(unseen, _PRE_TOKENS_PER_CALL):
-            for at, ids in zip(group, self._encode_each([pieces[at] for at in group]), strict=True):
-                found[at] = ids
-                if len(pieces[at]) <= _MAX_REMEMBERED_BYTES:
-                    self._known[pieces[at]] = ids
-        return found
-
-    def _encode_each(self, pieces: list[bytes]) -> list[bytes]:
+        pa.default_memory_pool().release_unused()
+
+    def _look_up(self, pieces: pa.Array) -> pa.ChunkedArray:
+        """The ids of distinct pre-tokens, from memory where that is quicker."""
+        if len(pieces) < _LOOK_UP_COST * len(self._known):
+            return self._encoded(pieces)["ids"]
+        places = pc.index_in(self._known["text"], value_set=pieces)
+        seen = places.drop_null().to_numpy()
+        unseen = np.delete(np.arange(len(pieces)), seen)
+        learnt = self._encoded(pieces.take(unseen))
+        found = pa.concat_tables([self._known.filter(places.is_valid()), learnt])["ids"]
+        self._known = pa.concat_tables([self._known, learnt])
+        while self._known.nbytes > MAX_REMEMBERED_BYTES:
+            # Frequent words are met early, so the older entries are the more useful ones.
+            self._known = self._known[: len(self._known) * 3 // 4]
+        return found.take(np.argsort(np.concatenate([seen, unseen])))
+
+    def _encoded(self, pieces: pa.Array) -> pa.Table:
+        groups = batched(pieces.to_numpy(zero_copy_only=False), _PRE_TOKENS_PER_CALL)
+        ids = [own for group in groups for own in self._encode_each(group)]
+        return pa.table({"text": pieces, "ids": pa.array(ids, pa.large_binary())})
+
+    def _encode_each(self, pieces: tuple[bytes, ...]) -> list[bytes]:
         joined = _SEPARATOR.encode().join([*pieces, b""]).decode()
         encoded = self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0]
         ids = np.array(encoded.ids, ID_TYPE)

@@ -44,7 +44,7 @@ def test_any_text_gets_the_ids_of_the_library(encode, name, texts):
 
 
 def test_forgetting_pre_tokens_changes_no_id(encode, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_REMEMBERED", 20)
+    monkeypatch.setattr(encoding, "MAX_REMEMBERED_BYTES", 800)
     for text in (prose(seed, 60) for seed in (1, 2, 1, 3)):
         assert ids_of(BYTE_VOCABULARY, [text]) == [encode(text)]
 
