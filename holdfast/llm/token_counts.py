@@ -26,7 +26,15 @@ PRE_TOKENS_PER_LEAF = 8
 _MAX_PER_LEAF = 4 * PRE_TOKENS_PER_LEAF
 _DOCUMENTS_PER_STEP = 512
 _COUNTED = pa.struct({"count_tree": pa.binary(), "n_tokens": pa.int64()})
-_EDITED = pa.struct([*_COUNTED, ("text", pa.string()), ("n_chars_encoded", pa.int64())])
+_EDITED = pa.struct(
+    {
+        "count_tree": pa.binary(),
+        "n_tokens": pa.int64(),
+        "text": pa.string(),
+        "n_tokens_before": pa.int64(),
+        "n_chars_encoded": pa.int64(),
+    }
+)
 
 
 class CountTree:
@@ -104,45 +112,49 @@ class TokenCounter:
 
         @F.arrow_udf(from_arrow_type(_COUNTED))
         def counted(texts: pa.Array) -> pa.Array:
-            leaves = map(_as_leaves, _pre_token_sizes(tokenizer.encoder(), texts))
-            trees = map(CountTree.of_leaves, leaves)
+            trees = _new_trees(tokenizer.encoder(), texts)
             return pa.array([(tree.to_bytes(), tree.n_tokens) for tree in trees], _COUNTED)
 
         return with_fields(docs, counted(encodable_text()))
 
-    def edit(self, counted: DataFrame, edits: Column) -> DataFrame:
-        """Apply edits to counted documents, updating `text`, `count_tree` and `n_tokens`.
+    def edit(self, docs: DataFrame, edits: Column, trees: str | None = "count_tree") -> DataFrame:
+        """Apply edits to documents, updating `text`, `count_tree` and `n_tokens`.
 
         Args:
-            counted: Rows that `count` or an earlier `edit` returned.
+            docs: Rows that `count` or an earlier `edit` returned, and any new documents.
             edits: An array of structs, applied in order. Each replaces `length` characters after
                 the first `start` with `replacement`. Positions are clipped to the text as it then
                 is. A null array or edit changes nothing; other nulls are 0 or the empty text.
+            trees: The column of stored trees, if any. A document without one is counted first.
 
         Returns:
-            The rows, with `n_chars_encoded`: how much text the edits made it encode again.
+            The rows, with `n_tokens_before` the edits, and `n_chars_encoded`: how much text the
+            edits made it encode again.
         """
         tokenizer = self.tokenizer
 
         @F.arrow_udf(from_arrow_type(_EDITED))
-        def edited(texts: pa.Array, trees: pa.Array, changes: pa.Array) -> pa.Array:
+        def edited(texts: pa.Array, stored: pa.Array, changes: pa.Array) -> pa.Array:
             steps = []
             for first in range(0, len(texts), _DOCUMENTS_PER_STEP):
                 rows = slice(first, first + _DOCUMENTS_PER_STEP)
-                parts = [column[rows].to_pylist() for column in (texts, trees, changes)]
+                parts = [column[rows].to_pylist() for column in (texts, stored, changes)]
                 steps.append(_apply_edits(tokenizer.encoder(), *parts))
             return pa.concat_arrays(steps)
 
         present = F.coalesce(F.array_compact(edits), F.array())
-        return with_fields(counted, edited(encodable_text(), "count_tree", present))
+        known = F.col(trees) if trees else F.lit(None).cast("binary")
+        return with_fields(docs, edited(encodable_text(), known, present))
 
 
 def _apply_edits(
-    encoder: Encoder, texts: list[str], stored: list[bytes], edits: Sequence[list[dict]]
+    encoder: Encoder, texts: list[str], stored: list[bytes | None], edits: Sequence[list[dict]]
 ) -> pa.Array:
     """Apply every document's first edit, then every second one, and so on, encoding in bulk."""
-    trees = [CountTree(tree) for tree in stored]
-    n_encoded = [0] * len(texts)
+    uncounted = [text for text, tree in zip(texts, stored) if tree is None]
+    new = _new_trees(encoder, pa.array(uncounted, pa.large_string()))
+    trees = [next(new) if tree is None else CountTree(tree) for tree in stored]
+    n_before, n_encoded = [tree.n_tokens for tree in trees], [0] * len(texts)
     active, turn = range(len(texts)), 0
     while active := [doc for doc in active if turn < len(edits[doc])]:
         touched, regions = [], []
@@ -155,8 +167,12 @@ def _apply_edits(
         for doc, leaves, sizes in zip(active, touched, encoded):
             trees[doc] = trees[doc].replaced(*leaves, sizes)
         turn += 1
-    rows = [(tree.to_bytes(), tree.n_tokens, *rest) for tree, *rest in zip(trees, texts, n_encoded)]
-    return pa.array(rows, _EDITED)
+    rows = zip(trees, texts, n_before, n_encoded)
+    return pa.array([(tree.to_bytes(), tree.n_tokens, *rest) for tree, *rest in rows], _EDITED)
+
+
+def _new_trees(encoder: Encoder, texts: pa.Array) -> Iterator[CountTree]:
+    return (CountTree.of_leaves(_as_leaves(sizes)) for sizes in _pre_token_sizes(encoder, texts))
 
 
 def _touch(text: str, tree: CountTree, edit: dict) -> tuple[str, tuple[int, int], str]:

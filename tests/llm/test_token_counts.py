@@ -11,8 +11,9 @@ from holdfast.llm.token_counts import CountTree, TokenCounter
 from holdfast.scratch import materialize
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, prose, with_clashing_columns
 
-SCHEMA = "doc_id long, text string, edits array<struct<start: int, length: int, replacement: string>>"
-INSERTS = ["", " ", "\n\n", "'s", ".", "é", "x", " ", "  12", "<|endof", "text|>", prose(0, 400)]
+SCHEMA = "doc_id long, text string, edits array<struct<start int, length int, replacement string>>"
+INSERTS = ["", " ", "\n\n", "'s", ".", "é", "x", "\u00a0", "  12", "<|endof", "text|>"]
+INSERTS += [prose(0, 400)]
 
 
 @pytest.fixture(scope="module")
@@ -58,7 +59,8 @@ def test_an_edit_to_a_long_text_encodes_only_its_surroundings(spark, counter, en
 
 
 def test_odd_rows_and_odd_edits(spark, counter, encode):
-    edits = [None, [], [None], [(None, None, None)], [(-5, -1, "a"), (10**9, 5, "z")], [(0, 10**9, "")]]
+    edits = [None, [], [None], [(None, None, None)]]
+    edits += [[(-5, -1, "a"), (10**9, 5, "z")], [(0, 10**9, "")]]
     rows = [(*row, changes) for row in ODD_ROWS[:-1] for changes in edits]
     counted = counter.count(with_clashing_columns(with_edits(spark, rows)))
     assert [row.n_tokens for row in counted.collect()] == [len(encode(row[1])) for row in rows]
@@ -68,5 +70,14 @@ def test_odd_rows_and_odd_edits(spark, counter, encode):
     assert {row["fields"] for row in found} == {"mine"}
 
 
+def test_new_documents_are_counted_in_the_same_step(spark, counter, encode):
+    docs = with_edits(spark, [(doc, prose(doc, 30), [(9, 4, " x")]) for doc in range(6)])
+    every_other = F.when(F.col("doc_id") % 2 == 0, F.col("count_tree"))
+    some = counter.count(docs).withColumn("count_tree", every_other)
+    found = counter.edit(some, F.col("edits")).select("n_tokens_before", "n_tokens").collect()
+    texts = [prose(doc, 30) for doc in range(6)]
+    assert found == [(len(encode(text)), len(encode(f"{text[:9]} x{text[13:]}"))) for text in texts]
+
+
 def test_an_empty_table(spark, counter):
     assert counter.edit(counter.count(with_edits(spark, [])), F.col("edits")).collect() == []
