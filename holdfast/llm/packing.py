@@ -20,7 +20,7 @@ from holdfast.llm.encoding import ID_TYPE, SharedTokenizer, encodable_text
 from holdfast.scratch import materialize
 
 # The leftovers of this many partitions are merged together, which bounds a merging task's memory.
-MERGED_PARTITIONS = 64
+MERGED_PARTITIONS = 4
 
 _SEQUENCE_BITS = 32
 _WINDOWS_PER_BATCH = 512
