@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# Noting the Python call site of every column expression costs more than building it, and a
+# streaming job builds its expressions again for each batch. This can only be set at start-up.
+START_UP_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The JVM never compiles a method of more than 8000 bytes. Cleaning twenty columns at once
@@ -23,8 +27,9 @@ DEFAULT_SETTINGS = {
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """The session for command-line jobs. Whatever spark-submit or `settings` set comes first."""
-    spark = SparkSession.builder.appName(name).config(map=dict(settings or {})).getOrCreate()
+    """The session for command-line jobs. spark-submit and `settings` beat `DEFAULT_SETTINGS`."""
+    builder = SparkSession.builder.appName(name)
+    spark = builder.config(map=START_UP_SETTINGS | dict(settings or {})).getOrCreate()
     for option, value in DEFAULT_SETTINGS.items():
         if spark.conf.get(option, None) is None:
             spark.conf.set(option, value)
