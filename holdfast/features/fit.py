@@ -77,9 +77,8 @@ class FeatureFit:
         if not storage.exists(spark, path):
             raise MissingInput(f"no saved fit at {path}")
         saved = storage.read_json(spark, path)
-        return cls(
-            ColumnRoles(**saved["roles"]), saved["plain"], saved["ranges"], saved["categories"]
-        )
+        roles, spellings = ColumnRoles(**saved["roles"]), saved.get("spellings", {})
+        return cls(roles, saved["plain"], saved["ranges"], saved["categories"], spellings)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the fit, with the order of its features, as a JSON file."""

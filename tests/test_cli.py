@@ -82,7 +82,7 @@ def test_the_delivered_spelling_can_be_kept(spark, holdfast, tmp_path):
     write_csv_file(tmp_path / "inbox" / "customers.csv", records)
     holdfast(
         "run --source @/inbox --work-dir @/work --model @/model.json --keep-spelling"
-        " --archive @/out --warehouse @/out"
+        " --archive @/out --warehouse @/out --retry-seconds 0"
     )
 
     def header(pattern: str) -> set[str]:
