@@ -15,12 +15,30 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.arrays import all_of, total
 from holdfast.llm.documents import row_key, spare_name, with_fields, with_verdicts
+from holdfast.llm.word_runs import remove_repeated_words
 from holdfast.operators.skew import join_unique
 from holdfast.scratch import materialize
 
 _BLANKS = " \t\r\v\f"
 
 
+def remove_repeated_text(
+    docs: DataFrame,
+    min_lines: int = 3,
+    min_words: int = 50,
+    count_columns: tuple[str, str] = ("n_lines_removed", "n_words_removed"),
+) -> DataFrame:
+    """Delete repeated runs of whole lines, and then the repeated runs inside the lines that remain.
+
+    `count_columns` get the lines that the first step removed and the words that the second did.
+    Every row is returned; `remove_repeated_runs` and `remove_repeated_words` say what becomes of
+    nulls, ties and repeated rows.
+    """
+    n_lines, n_words = count_columns
+    rest = materialize(remove_repeated_runs(docs, min_lines, min_words, n_lines))
+    return remove_repeated_words(rest, min_words, n_words)
+
+
 def remove_repeated_runs(
     docs: DataFrame, min_lines: int = 3, min_words: int = 50, count_column: str = "n_lines_removed"
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from holdfast.llm.decontamination import find_contamination
 from holdfast.llm.encoding import tokenizer_file
 from holdfast.llm.licenses import scan_licenses
-from holdfast.llm.line_dedup import remove_repeated_runs
+from holdfast.llm.line_dedup import remove_repeated_text
 from holdfast.llm.packing import pack_documents
 from holdfast.llm.quality import score_quality
 from holdfast.llm.simhash import near_duplicate_groups
@@ -38,7 +38,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the runs of three lines or fifty words that occurred before."""
-    return remove_repeated_runs(_texts(spark, data_dir))
+    return remove_repeated_text(_texts(spark, data_dir))
 
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ SYLLABLES = ["an", "ber", "co", "dé", "el", "fi", "gor", "ha", "in", "ju", "ka"
 # Column names that the operators use inside or return, and one that needs quoting.
 CLASHING = (
     "key fields verdict rejected deleted lines context count row spans item_ids label features "
-    "fingerprint shard start ids score evidence notices n_tokens n_lines_removed odd.name"
+    "fingerprint shard start ids score evidence notices n_tokens n_lines_removed odd.name "
+    "anchors n_words_removed"
 ).split()
 
 

@@ -16,6 +16,7 @@ PLANTED = [
     (1003, prose(2003, 2000)),
     (1004, prose(2003, 2000) + " again"),
     (1005, f"{prose(2004, 100)} {ITEM}"),
+    (1006, f"pasted {PASSAGE} into a line"),
 ]
 
 
@@ -46,6 +47,8 @@ def test_each_stage_removes_its_own_cases(spark, tmp_path, encode):
     }
     shortened = docs.where("doc_id = 1001").select("text", "n_chars", "n_lines_removed")
     assert rows_of(shortened) == [(prose(2002, 20), len(prose(2002, 20)), "mine")]
+    inside_a_line = docs.where("doc_id = 1006").select("text", "n_chars")
+    assert rows_of(inside_a_line) == [("pasted  into a line", 19)]
     n_packed = corpus_pipeline.pack(spark, docs, folder).agg(F.sum("length")).first()[0]
     assert n_packed == sum(len(encode(row.text)) + 1 for row in docs.collect())
 

@@ -14,6 +14,7 @@ from holdfast.sources.tables import read_table
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.llm.test_line_dedup import brute_force
 from tests.llm.test_simhash import close_pairs, fingerprint, groups_of
+from tests.llm.test_word_runs import without_later_windows
 
 # The licence lines that occur in the sample tables, by a part of their wording.
 NOTICES = {
@@ -61,7 +62,9 @@ def test_classifiers_on_their_held_out_fold(spark, medium_dir, query, label, n_f
 
 def test_texts_without_repeats(spark, small_dir, texts):
     found = [row[1] for row in rows_of(queries.texts_without_repeats(spark, small_dir))]
-    assert found == brute_force(list(texts.values()), 3, 50) != list(texts.values())
+    by_lines = brute_force(list(texts.values()), 3, 50)
+    assert found == [text for text, _ in without_later_windows(by_lines, 50)]
+    assert found != by_lines != list(texts.values())
 
 
 def test_license_notices(spark, small_dir, texts):
