@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from holdfast.llm.decontamination import drop_contaminated
 from holdfast.llm.documents import spare_name
 from holdfast.llm.encoding import tokenizer_file
-from holdfast.llm.line_dedup import remove_repeated_runs
+from holdfast.llm.line_dedup import remove_repeated_text
 from holdfast.llm.packing import pack_documents
 from holdfast.llm.queries import BYTE_VOCABULARY, in_fold, training_labels
 from holdfast.llm.simhash import drop_near_duplicates
@@ -29,13 +29,14 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines seen before, update `n_chars`, and drop documents left without text."""
-    count = spare_name(docs, "n_lines_removed")
-    is_cut = F.col(count) > 0
-    rest = remove_repeated_runs(docs, count_column=count)
+    """Delete runs seen before, update `n_chars`, and drop documents left without text."""
+    counts = spare_name(docs, "n_lines_removed"), spare_name(docs, "n_words_removed")
+    is_cut = F.greatest(*counts) > 0
+    rest = remove_repeated_text(docs, count_columns=counts)
     n_chars = F.when(is_cut, F.length("text")).otherwise(F.col("n_chars"))
     kept = rest.where(~is_cut | F.col("text").rlike(r"\S"))
-    return (kept.withColumn("n_chars", n_chars) if "n_chars" in docs.columns else kept).drop(count)
+    measured = kept.withColumn("n_chars", n_chars) if "n_chars" in docs.columns else kept
+    return measured.drop(*counts)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
