@@ -10,6 +10,9 @@ add up to the whole run. Nothing is compared pair by pair, so a line that a thir
 share costs no more than any other. Everything here is a Spark SQL expression.
 """
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,7 +59,9 @@ def remove_repeated_runs(
     positions = materialize(_fingerprint_positions(docs, min_lines, min_words))
     counts = positions.groupBy("fingerprint").count()
     shared = join_unique(positions, counts.where("count > 1").drop("count"), "fingerprint")
-    extensions = F.inline(F.array(*_windows_around(F.col("context"), min_lines, min_words)))
+    context = [F.col("context")[at] for at in range(2 * _reach(min_lines) + 1)]
+    windows = [F.when(*window) for window in _windows_around(context, min_lines, min_words)]
+    extensions = F.inline(F.array(*windows))
     matches = materialize(shared.select("key", extensions).where(F.col("content").isNotNull()))
 
     place = F.struct("key", "first_line")
@@ -91,28 +96,30 @@ def _fingerprint_positions(docs: DataFrame, min_lines: int, min_words: int) -> D
             F.size(F.split(line["text"], r"\s+", min_words)).alias("n_words"),
         )
 
-    def context(_: Column, at: Column) -> Column:
-        return F.array(*[F.get("lines", at + step) for step in range(-reach, reach + 1)])
-
     reach = _reach(min_lines)
+    context = [F.get("lines", F.col("at") + step) for step in range(-reach, reach + 1)]
+    chosen = [is_minimum for is_minimum, _ in _windows_around(context, min_lines, min_words)]
     filled = F.filter(F.transform(F.split("text", "\n"), trimmed), lambda line: line["text"] != "")
+    split = F.struct(row_key().alias("key"), F.transform(filled, hashed).alias("lines"))
     return (
-        docs.select(row_key().alias("key"), F.transform(filled, hashed).alias("lines"))
-        .select("key", F.explode(F.transform("lines", context)).alias("context"))
-        .where(F.coalesce(*_windows_around(F.col("context"), min_lines, min_words)).isNotNull())
-        .withColumn("fingerprint", F.col("context")[reach]["hash"])
+        docs.select(F.inline(F.array(split)))
+        .select("*", F.posexplode("lines.hash").alias("at", "fingerprint"))
+        .where(reduce(operator.or_, chosen))
+        .select("key", F.array(*context).alias("context"), "fingerprint")
     )
 
 
-def _windows_around(context: Column, min_lines: int, min_words: int) -> list[Column]:
-    """Each way to extend the middle line both ways: a window whose minimum it is, or else null.
+def _windows_around(
+    context: list[Column], min_lines: int, min_words: int
+) -> list[tuple[Column, Column]]:
+    """For each way to extend the middle line: whether it is that window's minimum, and the match.
 
     Of equal hashes the rightmost counts as the minimum.
     """
     middle = _reach(min_lines)
     fingerprint = context[middle]["hash"]
 
-    def window(first: int, last: int) -> Column:
+    def window(first: int, last: int) -> tuple[Column, Column]:
         lines = [context[at] for at in range(first, last + 1)]
         conditions = [context[at]["hash"] >= fingerprint for at in range(first, middle)]
         conditions += [context[at]["hash"] > fingerprint for at in range(middle + 1, last + 1)]
@@ -124,7 +131,7 @@ def _windows_around(context: Column, min_lines: int, min_words: int) -> list[Col
             lines[0]["number"].alias("first_line"),
             lines[-1]["number"].alias("last_line"),
         )
-        return F.when(all_of(conditions), match)
+        return all_of(conditions), match
 
     firsts = range(middle + 1)
     return [window(first, last) for first in firsts for last in range(middle, first + middle + 1)]

@@ -1,8 +1,8 @@
 """The finer step of line deduplication: repeated runs that begin or end inside a line.
 
 A passage pasted into the middle of a line changes that line's hash, so the same winnowing is done
-over the words that the line step has left. A window's anchor is the smallest word hash among its
-first words, and the words from there on are its fingerprint. Copies of a window have the same
+over the words that the line step has left. A window's anchor is the smallest of its first words,
+and a hash of the words from there on is its fingerprint. Copies of a window have the same
 anchor, so none is missed. Only anchors whose fingerprint recurs are extended, both ways, to the
 windows around them. Everything here is a Spark SQL expression.
 """
@@ -12,11 +12,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.functions.arrays import all_of
 from holdfast.llm.documents import row_key, spare_name, with_fields, with_verdicts
 from holdfast.operators.skew import broadcast_if_small, join_unique
 from holdfast.scratch import materialize
 
-_POSITION_BITS = 32
+# Most words lose against one of a few neighbours, which spares finding their window's minimum.
+_QUICK_COMPARISONS = 8
 _AFTER_A_WORD = r"(?<=\S)(?=\s)"
 
 
@@ -35,11 +37,12 @@ def remove_repeated_words(
         `count_column`. A text may become blank; a null text stays null, an empty table empty.
     """
     windows = materialize(_candidate_windows(docs.select("doc_id", "text"), min_words))
-    place = F.struct("key", "first_word")
-    earliest = windows.groupBy("content").agg(F.min(place).alias("earliest"))
+    place = F.struct("key", "first_word", "check")
+    summary = F.min(place).alias("earliest"), F.count("*").alias("n_copies")
+    repeated = windows.groupBy("content").agg(*summary).where("n_copies > 1")
     deleted = (
-        join_unique(windows, earliest, "content")
-        .where(place > F.col("earliest"))
+        join_unique(windows, repeated, "content")
+        .where((place > F.col("earliest")) & (F.col("check") == F.col("earliest.check")))
         .groupBy("key")
         .agg(F.sort_array(F.collect_set("first_word")).alias("firsts"))
         .select("key", _merged_runs(F.col("firsts"), min_words).alias("verdict"))
@@ -56,60 +59,64 @@ def remove_repeated_words(
 
 
 def _candidate_windows(docs: DataFrame, min_words: int) -> DataFrame:
-    """The `key`, `first_word` and `content` hash of each window around a recurring anchor."""
-    # The largest power of two that leaves a third of a window to the fingerprint.
-    n_choices = 1 << (min_words // 3).bit_length()
-    found = _using(_words(), lambda words: _anchors(words, n_choices, min_words - n_choices + 1))
-    positions = materialize(docs.withColumn("key", row_key()).select("key", F.inline(found)))
+    """The `key`, `first_word` and two hashes of each window around a recurring anchor."""
+    positions = materialize(_anchors(docs, min_words))
     recurring = positions.groupBy("fingerprint").count().where("count > 1").drop("count")
     shared = positions.join(broadcast_if_small(recurring), "fingerprint", "left_semi")
-    anchors = shared.groupBy("key").agg(F.collect_set("word").alias("verdict"))
-
-    def around_anchors(words: Column) -> Column:
-        def window(first: Column) -> Column:
-            half = min_words // 2
-            halves = _digest(words, first, half), _digest(words, first + half, min_words - half)
-            content = F.concat_ws(":", *map(F.hex, halves))
-            return F.struct(first.alias("first_word"), content.alias("content"))
-
-        near = F.flatten(F.transform("anchors", lambda at: F.sequence(at - n_choices + 1, at)))
-        last = F.size(words) - min_words
-        return F.transform(F.filter(F.array_distinct(near), lambda at: at.between(0, last)), window)
-
+    anchors = shared.groupBy("key").agg(F.collect_set(F.array("first", "last")).alias("verdict"))
     suspects = with_verdicts(docs, anchors, "anchors").where(F.col("anchors").isNotNull())
-    keyed = suspects.withColumn("key", row_key())
-    return keyed.select("key", F.inline(_using(_words(), around_anchors)))
-
+    firsts = F.flatten(F.transform("anchors", lambda ends: F.sequence(ends[0], ends[1])))
+    suspects = suspects.select("doc_id", "text", F.array_distinct(firsts).alias("firsts"))
+    return _windows(suspects, F.col("firsts")).select(
+        "key",
+        "first_word",
+        F.xxhash64(_stretch(0, min_words)).alias("content"),
+        F.hash(_word(0), _word(min_words // 2), _word(min_words - 1)).alias("check"),
+    )
 
-def _anchors(words: Column, n_choices: int, fingerprint_words: int) -> Column:
-    """The `word` number and `fingerprint` of the smallest hash of every `n_choices` words.
 
-    A word's number is packed below its hash, so that of equal hashes the leftmost wins.
-    """
+def _anchors(docs: DataFrame, min_words: int) -> DataFrame:
+    """Each anchor's `fingerprint`, and the `first` and `last` window that can have chosen it."""
+    n_choices = max(1, 2 * min_words // 3)
+    # The anchor changes where the smallest word has just left the choices or just entered them.
+    left, entered, stayed = _word(-1), _word(n_choices - 1), _stretch(0, n_choices - 1)
+    rivals = [_word(step) for step in range(n_choices - 1)[:_QUICK_COMPARISONS]]
+    rivals += [F.array_min(stayed)] if rivals else []
+    has_left = all_of(left <= rival for rival in rivals)
+    has_entered = all_of(entered < rival for rival in rivals)
+    choices = _stretch(0, n_choices)
+    step = F.array_position(choices, F.array_min(choices)).cast("int") - 1
+    last = F.size("words") - min_words
+    return (
+        _windows(docs, F.when(last >= 0, F.sequence(F.lit(0), last)))
+        .where((F.col("first_word") == 0) | has_left | has_entered)
+        .withColumn("step", step)
+        .select(
+            "key",
+            F.col("first_word").alias("first"),
+            F.least(F.col("first_word") + F.col("step"), last).alias("last"),
+            F.xxhash64(_stretch(F.col("step"), min_words - n_choices + 1)).alias("fingerprint"),
+        )
+    )
 
-    def packed(word: Column, at: Column) -> Column:
-        return F.shiftleft(F.xxhash64(word), _POSITION_BITS).bitwiseOR(at)
 
-    def anchor(minimum: Column) -> Column:
-        at = minimum.bitwiseAND((1 << _POSITION_BITS) - 1).cast("int")
-        fingerprint = _digest(words, at, fingerprint_words)
-        return F.struct(at.alias("word"), fingerprint.alias("fingerprint"))
+def _windows(docs: DataFrame, firsts: Column) -> DataFrame:
+    """A row for each `first_word` in `firsts`, with its document's `key` and `words`.
 
-    minima = F.transform(words, packed)
-    for doubling in range(n_choices.bit_length() - 1):
-        minima = _least_with_later(minima, 1 << doubling)
-    n_windows = F.size(words) - n_choices - fingerprint_words + 2
-    chosen = F.array_distinct(F.slice(minima, 1, n_windows))
-    return F.when(n_windows > 0, F.transform(chosen, anchor))
+    Generated code shares `words` among these rows, so what follows must drop that column before
+    any lambda or shuffle, which would copy it for every row.
+    """
+    words = F.array_remove(F.split("text", r"\s"), "").alias("words")
+    split = docs.select("*", F.inline(F.array(F.struct(row_key().alias("key"), words))))
+    return split.select("key", "words", F.explode(firsts).alias("first_word"))
 
 
-def _least_with_later(values: Column, distance: int) -> Column:
-    """Turn the minima of windows of `distance` values into those of windows twice as long."""
+def _word(step: int) -> Column:
+    return F.get("words", F.col("first_word") + step)
 
-    def paired(own: Column) -> Column:
-        return F.zip_with(own, F.slice(own, distance + 1, F.size(own)), lambda a, b: F.least(a, b))
 
-    return _using(values, paired)
+def _stretch(step: Column | int, length: int) -> Column:
+    return F.slice("words", F.col("first_word") + (step + 1), length)
 
 
 def _merged_runs(firsts: Column, length: int) -> Column:
@@ -134,17 +141,4 @@ def _without_runs(runs: Column) -> Column:
         ends = F.array_append(runs["firsts"], F.size(spaced_words))
         return F.array_join(F.zip_with(F.array_prepend(runs["ends"], 0), ends, between), "")
 
-    return _using(F.split("text", _AFTER_A_WORD), remaining)
-
-
-def _words() -> Column:
-    return F.array_remove(F.split("text", r"\s+"), "")
-
-
-def _digest(words: Column, first: Column, length: int) -> Column:
-    return F.xxhash64(F.slice(words, first + 1, length))
-
-
-def _using(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, with `value` computed once however often `use` refers to it."""
-    return F.transform(F.array(value), use)[0]
+    return F.transform(F.array(F.split("text", _AFTER_A_WORD)), remaining)[0]

@@ -52,7 +52,8 @@ def test_a_run_in_a_third_of_all_documents_stays_only_in_the_first(spark, no_aut
     assert deduplicated(spark, texts) == expected
 
 
-def test_odd_rows_stay_as_they_are_and_a_long_copy_is_emptied(spark):
+def test_odd_rows_stay_as_they_are_and_a_long_copy_is_emptied(spark, set_option):
+    set_option("spark.sql.codegen.hugeMethodLimit", 8000)
     odd = with_clashing_columns(documents(spark, ODD_ROWS))
     copy = with_clashing_columns(documents(spark, [(None, LONG_TEXT)]))
     result = remove_repeated_runs(odd.union(copy), count_column="n")

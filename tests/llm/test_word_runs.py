@@ -61,7 +61,8 @@ def test_a_passage_in_a_third_of_all_documents_stays_once(spark, no_automatic_br
     assert shortened(spark, texts) == without_later_windows(texts, 50)
 
 
-def test_odd_rows_stay_as_they_are_and_a_long_copy_on_one_line_is_emptied(spark):
+def test_odd_rows_stay_as_they_are_and_a_long_copy_on_one_line_is_emptied(spark, set_option):
+    set_option("spark.sql.codegen.hugeMethodLimit", 8000)
     odd = with_clashing_columns(documents(spark, ODD_ROWS + [(1, prose(1, 80))] * 2))
     copy = with_clashing_columns(documents(spark, [(None, LONG_TEXT.replace("\n", " "))]))
     result = remove_repeated_words(odd.union(copy), count_column="n")
