@@ -22,6 +22,8 @@ from holdfast.scratch import materialize
 from holdfast.session import build_session
 from holdfast.sources.tables import read_table
 
+MIN_SHARE_LEFT = 0.02
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the toxicity classifier rejects. It learns from four fifths of the labels."""
@@ -29,14 +31,20 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs seen before, update `n_chars`, and drop documents left without text."""
+    """Delete runs seen before, update `n_chars`, and drop documents cut down to a remnant.
+
+    A near copy is left blank or with its few changed words, which the next stage could no longer
+    match with the original. So a document goes if under `MIN_SHARE_LEFT` of its bytes remain.
+    """
+    size = spare_name(docs, "size_before")
     counts = spare_name(docs, "n_lines_removed"), spare_name(docs, "n_words_removed")
     is_cut = F.greatest(*counts) > 0
-    rest = remove_repeated_text(docs, count_columns=counts)
+    rest = remove_repeated_text(docs.withColumn(size, F.octet_length("text")), count_columns=counts)
     n_chars = F.when(is_cut, F.length("text")).otherwise(F.col("n_chars"))
-    kept = rest.where(~is_cut | F.col("text").rlike(r"\S"))
+    enough_is_left = F.octet_length("text") >= MIN_SHARE_LEFT * F.col(size)
+    kept = rest.where(~is_cut | (enough_is_left & F.col("text").rlike(r"\S")))
     measured = kept.withColumn("n_chars", n_chars) if "n_chars" in docs.columns else kept
-    return measured.drop(*counts)
+    return measured.drop(size, *counts)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
