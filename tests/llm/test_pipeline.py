@@ -17,6 +17,7 @@ PLANTED = [
     (1004, prose(2003, 2000) + " again"),
     (1005, f"{prose(2004, 100)} {ITEM}"),
     (1006, f"pasted {PASSAGE} into a line"),
+    (1007, prose(2003, 2000).replace("a", "A") + " again"),
 ]
 
 
@@ -41,8 +42,8 @@ def test_each_stage_removes_its_own_cases(spark, tmp_path, encode):
         docs, removed[name] = kept, [doc_id for doc_id, in rows_of(gone)]
     assert removed == {
         "toxicity": list(range(0, 600, 6)),
-        "line_dedup": [1002],
-        "simhash_near_dedup": [None, 1004, 9002, 9003, 9004],
+        "line_dedup": [1002, 1004],
+        "simhash_near_dedup": [None, 1007, 9002, 9003, 9004],
         "decontamination": [1005],
     }
     shortened = docs.where("doc_id = 1001").select("text", "n_chars", "n_lines_removed")
