@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.arrays import all_of, total
 from holdfast.llm.documents import row_key, spare_name, with_fields, with_verdicts
+from holdfast.llm.repeats import later_copies, shared_positions
 from holdfast.llm.word_runs import remove_repeated_words
-from holdfast.operators.skew import join_unique
 from holdfast.scratch import materialize
 
 _BLANKS = " \t\r\v\f"
@@ -56,19 +56,14 @@ def remove_repeated_runs(
         Every row of `docs`, with what remains of its `text`, and the number of lines removed in
         `count_column`. A text may become empty; a null text stays null, an empty table empty.
     """
-    positions = materialize(_fingerprint_positions(docs, min_lines, min_words))
-    counts = positions.groupBy("fingerprint").count()
-    shared = join_unique(positions, counts.where("count > 1").drop("count"), "fingerprint")
+    shared = shared_positions(materialize(_fingerprint_positions(docs, min_lines, min_words)))
     context = [F.col("context")[at] for at in range(2 * _reach(min_lines) + 1)]
     windows = [F.when(*window) for window in _windows_around(context, min_lines, min_words)]
     extensions = F.inline(F.array(*windows))
     matches = materialize(shared.select("key", extensions).where(F.col("content").isNotNull()))
 
-    place = F.struct("key", "first_line")
-    earliest = matches.groupBy("content").agg(F.min(place).alias("earliest"))
     deleted = (
-        join_unique(matches, earliest, "content")
-        .where(place > F.col("earliest"))
+        later_copies(matches, "first_line")
         .select("key", F.explode(F.sequence("first_line", "last_line")).alias("line"))
         .groupBy("key")
         .agg(F.collect_set("line").alias("verdict"))

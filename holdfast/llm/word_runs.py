@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.arrays import all_of
 from holdfast.llm.documents import row_key, spare_name, with_fields, with_verdicts
-from holdfast.operators.skew import broadcast_if_small, join_unique
+from holdfast.llm.repeats import later_copies, shared_positions
 from holdfast.scratch import materialize
 
 # Most words lose against one of a few neighbours, which spares finding their window's minimum.
@@ -37,12 +37,8 @@ def remove_repeated_words(
         `count_column`. A text may become blank; a null text stays null, an empty table empty.
     """
     windows = materialize(_candidate_windows(docs.select("doc_id", "text"), min_words))
-    place = F.struct("key", "first_word", "check")
-    summary = F.min(place).alias("earliest"), F.count("*").alias("n_copies")
-    repeated = windows.groupBy("content").agg(*summary).where("n_copies > 1")
     deleted = (
-        join_unique(windows, repeated, "content")
-        .where((place > F.col("earliest")) & (F.col("check") == F.col("earliest.check")))
+        later_copies(windows, "first_word", "check")
         .groupBy("key")
         .agg(F.sort_array(F.collect_set("first_word")).alias("firsts"))
         .select("key", _merged_runs(F.col("firsts"), min_words).alias("verdict"))
@@ -60,14 +56,22 @@ def remove_repeated_words(
 
 def _candidate_windows(docs: DataFrame, min_words: int) -> DataFrame:
     """The `key`, `first_word` and two hashes of each window around a recurring anchor."""
-    positions = materialize(_anchors(docs, min_words))
-    recurring = positions.groupBy("fingerprint").count().where("count > 1").drop("count")
-    shared = positions.join(broadcast_if_small(recurring), "fingerprint", "left_semi")
-    anchors = shared.groupBy("key").agg(F.collect_set(F.array("first", "last")).alias("verdict"))
-    suspects = with_verdicts(docs, anchors, "anchors").where(F.col("anchors").isNotNull())
-    firsts = F.flatten(F.transform("anchors", lambda ends: F.sequence(ends[0], ends[1])))
-    suspects = suspects.select("doc_id", "text", F.array_distinct(firsts).alias("firsts"))
-    return _windows(suspects, F.col("firsts")).select(
+    n_choices = max(1, 2 * min_words // 3)
+    stretches = (
+        shared_positions(materialize(_anchors(docs, min_words, n_choices)))
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_set("first_word")).alias("firsts"))
+        .select("key", _merged_runs(F.col("firsts"), n_choices).alias("verdict"))
+    )
+    firsts = F.zip_with("near.firsts", "near.ends", lambda first, end: F.sequence(first, end - 1))
+    suspects = (
+        with_verdicts(docs, stretches, "near")
+        .where(F.col("near").isNotNull())
+        .select("doc_id", "text", F.flatten(firsts).alias("firsts"))
+    )
+    fits = F.col("first_word") + min_words <= F.size("words")
+    windows = _windows(suspects, F.col("firsts")).where(fits)
+    return windows.select(
         "key",
         "first_word",
         F.xxhash64(_stretch(0, min_words)).alias("content"),
@@ -75,9 +79,8 @@ def _candidate_windows(docs: DataFrame, min_words: int) -> DataFrame:
     )
 
 
-def _anchors(docs: DataFrame, min_words: int) -> DataFrame:
-    """Each anchor's `fingerprint`, and the `first` and `last` window that can have chosen it."""
-    n_choices = max(1, 2 * min_words // 3)
+def _anchors(docs: DataFrame, min_words: int, n_choices: int) -> DataFrame:
+    """Each anchor's `fingerprint`, and the first of at most `n_choices` windows that choose it."""
     # The anchor changes where the smallest word has just left the choices or just entered them.
     left, entered, stayed = _word(-1), _word(n_choices - 1), _stretch(0, n_choices - 1)
     rivals = [_word(step) for step in range(n_choices - 1)[:_QUICK_COMPARISONS]]
@@ -93,8 +96,7 @@ def _anchors(docs: DataFrame, min_words: int) -> DataFrame:
         .withColumn("step", step)
         .select(
             "key",
-            F.col("first_word").alias("first"),
-            F.least(F.col("first_word") + F.col("step"), last).alias("last"),
+            "first_word",
             F.xxhash64(_stretch(F.col("step"), min_words - n_choices + 1)).alias("fingerprint"),
         )
     )
