@@ -19,8 +19,10 @@ from holdfast.functions.numbers import Bound, min_max_scale
 from holdfast.functions.text import indicator, named
 from holdfast.models.base import Model, ModelInput
 from holdfast.operators.dedup import keep_first
+from holdfast.operators.flags import pack_flags, unpack_flags
 from holdfast.schema import KEY, MEASURES, ROW_ID
 from holdfast.scratch import materialize
+from holdfast.session import SHORT_METHODS, default_settings
 
 log = logging.getLogger(__name__)
 
@@ -100,12 +102,16 @@ def first_inputs(
     """A stored table with the unscaled inputs of each customer's first record in each drop.
 
     The records are parsed once, and only numbers are shuffled. The three measures keep their
-    names, and the other inputs are named by position.
+    names, and the other inputs are named by position. Nearly all of these are 0 or 1, so they are
+    held as bits while the first records are chosen.
     """
     numbers = {name: CUSTOMER_ROLES.model_value(name) for name in MEASURES}
     numbers |= {name: raw_input(item) for name, item in _by_stored_name(model)}
     parsed = drops.select(drop, KEY, ROW_ID, *keep, *[x.alias(name) for name, x in numbers.items()])
-    return materialize(keep_first(parsed, [drop, KEY], ROW_ID).drop(ROW_ID))
+    flags = [name for name in numbers if name not in MEASURES]
+    kept = keep_first(pack_flags(parsed, flags), [drop, KEY], ROW_ID).drop(ROW_ID)
+    with default_settings(drops.sparkSession, SHORT_METHODS):
+        return unpack_flags(materialize(kept), flags)
 
 
 def stored_inputs(model: Model, ranges: Ranges | None = None) -> dict[str, Column]:

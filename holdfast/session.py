@@ -1,6 +1,7 @@
 """Building a Spark session, and small helpers around one."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +12,13 @@ from pyspark.sql.types import StructType
 # streaming job builds its expressions again for each batch. This can only be set at start-up.
 START_UP_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
 
+# The JVM never compiles a method of more than 8000 bytes. Cleaning twenty columns at once
+# generates one, and runs twice as fast when Spark is told to split it.
+SHORT_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # The JVM never compiles a method of more than 8000 bytes. Cleaning twenty columns at once
-    # generates one, and runs twice as fast when Spark is told to split it.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    **SHORT_METHODS,
     # Splitting rows into accepted and quarantined ones then needs no sort.
     "spark.sql.maxConcurrentOutputFileWriters": "2",
     # Weeks of records for deduplicating and joining streams do not fit on the heap.
@@ -36,6 +39,19 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return spark
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within a block, apply those of `settings` that the session has not set itself."""
+    unset = [option for option in settings if spark.conf.get(option, None) is None]
+    try:
+        for option in unset:
+            spark.conf.set(option, settings[option])
+        yield
+    finally:
+        for option in unset:
+            spark.conf.unset(option)
+
+
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks that the session expects a wide step to be spread over."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

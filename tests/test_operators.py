@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from holdfast.operators.batches import sum_over_batches
 from holdfast.operators.dedup import keep_first, keep_last
+from holdfast.operators.flags import pack_flags, unpack_flags
 from holdfast.operators.loads import split_by_time
 from holdfast.operators.ordering import SLICE, SlicedOrder, exact_quantiles, with_rank
 from holdfast.operators.skew import broadcast_if_small, heavy_keys, join_unique
@@ -112,3 +113,12 @@ def test_loads_hold_every_row_once_and_in_order(spark, awkward_dir):
     loads = split_by_time(runs, "run_ts", 3)
     times = [time for load in loads for time in sorted(row.run_ts for row in load.collect())]
     assert times == sorted(row.run_ts for row in runs.collect())
+
+
+@pytest.mark.parametrize("n_flags", [0, 3, 70])
+def test_packed_flags_come_back_whatever_their_values(spark, n_flags):
+    names, draw = [f"flag.{number}" for number in range(n_flags)], random.Random(0)
+    kinds = [[0.0], [1.0], [0.0, 1.0], [1.0, None], [0.0, 2.0], [1.0, -0.5]]
+    rows = [(key, *draw.choices(values, k=n_flags)) for key, values in enumerate(kinds * 5)]
+    wide = small_table(spark, rows, struct(key=LONG, **dict.fromkeys(names, DOUBLE)))
+    assert sorted(unpack_flags(pack_flags(wide, names), names).collect()) == rows

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from holdfast.models import scoring
 from holdfast.models.scoring import score_drops, score_features
 from holdfast.plans import evaluation, preparation, quality, risk
 from holdfast.plans.model_table import saved_model
@@ -61,6 +62,18 @@ def test_drops_are_deduplicated_as_narrow_rows_without_a_sort(spark, small_dir):
     assert "partial_min_by" in plan and "Sort" not in plan
 
 
+def test_first_records_are_chosen_without_a_column_for_each_input(spark, small_dir, monkeypatch):
+    keep_first, widths = scoring.keep_first, []
+
+    def measured(rows, keys, order):
+        widths.append(len(rows.columns))
+        return keep_first(rows, keys, order)
+
+    monkeypatch.setattr(scoring, "keep_first", measured)
+    evaluation.refit_score_shift(spark, small_dir)
+    assert widths == [8]
+
+
 def test_the_top_customers_are_cut_before_their_shuffle(spark, small_dir):
     plan = physical_plan(risk.top_risk_customers(spark, small_dir), "formatted")
     assert re.search(r"row_number\(\), 100, Partial", plan)
