@@ -57,12 +57,15 @@ def set_option(spark):
     changed = []
 
     def change(name: str, value) -> None:
-        changed.append((name, spark.conf.get(name)))
+        changed.append((name, spark.conf.get(name, None)))
         spark.conf.set(name, value)
 
     yield change
     for name, before in reversed(changed):
-        spark.conf.set(name, before)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
 
 
 @pytest.fixture
