@@ -6,6 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.operators.skew import broadcast_if_small
+from holdfast.scratch import materialize
+from holdfast.session import default_settings
+
+TEXT_BATCH_BYTES = 4 << 20
 
 _LAST_ID = 2**63 - 1
 
@@ -44,6 +48,17 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     return computed.withColumns({field: F.col(name)[field] for field in names}).drop(name)
 
 
+def materialize_in_small_batches(rows: DataFrame) -> DataFrame:
+    """Store the result of a Python step over texts, which gets them a few megabytes at a time.
+
+    Spark's own batches hold up to 64 MB. Each is copied several times outside the heap, and a
+    Python worker keeps much of that memory for later steps. A longer text still arrives whole.
+    """
+    limit = {"spark.sql.execution.arrow.maxBytesPerBatch": str(TEXT_BATCH_BYTES)}
+    with default_settings(rows.sparkSession, limit):
+        return materialize(rows)
+
+
 def with_verdicts(docs: DataFrame, verdicts: DataFrame, name: str) -> DataFrame:
     """Add the column `name`: each document's `verdict`, or null if it has none.
 

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from holdfast.llm.documents import materialize_in_small_batches
 from holdfast.llm.encoding import ID_TYPE, SharedTokenizer, encodable_text
-from holdfast.scratch import materialize
 
 # The leftovers of this many partitions are merged together, which bounds a merging task's memory.
 MERGED_PARTITIONS = 4
@@ -123,7 +123,7 @@ def pack_documents(
     schema = from_arrow_schema(_PLACED)
     texts = docs.select(F.col("doc_id").alias("doc_id"), encodable_text().alias("text"))
     # Placement depends on row order, so it is stored: a repeated task must not place anew.
-    placed = materialize(texts.mapInArrow(pack_partition, schema))
+    placed = materialize_in_small_batches(texts.mapInArrow(pack_partition, schema))
     group = F.floor(F.shiftright("sequence_id", _SEQUENCE_BITS + 1) / MERGED_PARTITIONS)
     leftovers = placed.where("is_leftover").withColumn("group", group).groupBy("group")
     merged = leftovers.applyInArrow(merge_group, schema)

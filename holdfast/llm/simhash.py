@@ -18,7 +18,13 @@ from xxhash import xxh64_intdigest
 from holdfast.llm import bk_tree
 from holdfast.llm.chunks import Chunk
 from holdfast.llm.components import connected_components, smallest_connected
-from holdfast.llm.documents import row_key, spare_name, text_or_empty, with_verdicts
+from holdfast.llm.documents import (
+    materialize_in_small_batches,
+    row_key,
+    spare_name,
+    text_or_empty,
+    with_verdicts,
+)
 from holdfast.operators.skew import broadcast_if_small, join_unique
 from holdfast.scratch import materialize
 
@@ -65,7 +71,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
         group) and `component_id`: the group's smallest id, which is null only if all its ids are.
     """
     fingerprint = simhash(text_or_empty(), shingle_words).alias("fingerprint")
-    rows = materialize(docs.select("doc_id", row_key().alias("key"), fingerprint))
+    rows = materialize_in_small_batches(docs.select("doc_id", row_key().alias("key"), fingerprint))
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest")))
     components = connected_components(link_fingerprints(distinct.select("fingerprint"), radius))
     linked = materialize(components.toDF("fingerprint", "component").join(distinct, "fingerprint"))

@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.additive_model import sigmoid
 from holdfast.llm.chunks import chunks
-from holdfast.llm.documents import binary_labels, row_key, sample_texts, spare_name, with_verdicts
+from holdfast.llm.documents import (
+    binary_labels,
+    materialize_in_small_batches,
+    row_key,
+    sample_texts,
+    spare_name,
+    with_verdicts,
+)
 from holdfast.llm.toxic_dictionaries import Dictionaries
 from holdfast.llm.toxic_wording import training_wording
 from holdfast.llm.words import Words, terminated_text
@@ -121,7 +128,7 @@ def score_toxicity(
     labels = materialize(binary_labels(labels))
     evidence = compression_evidence(train_dictionaries(docs, labels, sample_docs, sample_bytes))
     key = row_key().alias("key")
-    measured = materialize(docs.select("doc_id", key, evidence.alias("evidence")))
+    measured = materialize_in_small_batches(docs.select("doc_id", key, evidence.alias("evidence")))
     score = Calibration.fit(measured.join(labels, "doc_id")).probability(F.col("evidence"))
     predicted = (score >= 0.5).cast("int")
     return measured.select("doc_id", "key", score.alias("score"), predicted.alias("predicted"))

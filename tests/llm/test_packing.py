@@ -1,6 +1,7 @@
 """Packing loses no id, wastes little room, and follows the bounded best-fit rule."""
 
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 
@@ -58,6 +59,19 @@ def test_odd_rows_are_all_packed(spark, encode):
     assert checked_fill(pieces, ODD_ROWS, encode, 2048) > 0.97
 
 
+def test_texts_reach_the_encoder_a_few_megabytes_at_a_time(spark, monkeypatch):
+    def batch_size_as_id(texts, end_id) -> list[bytes]:
+        return [texts.nbytes.to_bytes(4, "little")] * len(texts)
+
+    tokenizer = SimpleNamespace(encoder=lambda: SimpleNamespace(encode=batch_size_as_id))
+    monkeypatch.setattr(packing, "SharedTokenizer", lambda *_: tokenizer)
+    text = "repeat(format_string('%10d', id), 10000) AS text"
+    pieces = pack(spark.range(200, numPartitions=1).selectExpr("id AS doc_id", text)).collect()
+    sizes = [int.from_bytes(piece.ids, "little") for piece in pieces]
+    assert len(sizes) == 200 and max(sizes) < 5 << 20
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
+
+
 def test_an_empty_table_has_no_pieces(spark):
     assert pack(documents(spark, [])).count() == 0
 
