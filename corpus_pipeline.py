@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.llm.decontamination import drop_contaminated
-from holdfast.llm.documents import spare_name
+from holdfast.llm.documents import materialize_in_small_batches, spare_name
 from holdfast.llm.encoding import tokenizer_file
 from holdfast.llm.line_dedup import remove_repeated_text
 from holdfast.llm.packing import pack_documents
@@ -53,8 +53,12 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of whose words a twentieth or more is benchmark text."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop the documents of whose words a twentieth or more is benchmark text.
+
+    The result is stored here, since a scan left to the caller would get Spark's large batches.
+    """
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    return materialize_in_small_batches(drop_contaminated(docs, benchmark))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

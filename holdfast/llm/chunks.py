@@ -40,10 +40,23 @@ class Chunk(NamedTuple):
 
 
 def chunks(values: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[Chunk]:
-    """Consecutive runs of whole values. Only a run of one value can exceed `max_bytes`."""
+    """Consecutive runs of whole values. Only a run of one value can exceed `max_bytes`.
+
+    Freed memory goes back to the system afterwards, also if the caller does not read to the end.
+    """
     whole, first = Chunk.of(values), 0
-    while first < len(values):
-        fitting = np.searchsorted(whole.offsets, whole.offsets[first] + max_bytes, "right") - 1
-        end = max(first + 1, fitting)
-        yield whole.part(first, end)
-        first = end
+    try:
+        while first < len(values):
+            fitting = np.searchsorted(whole.offsets, whole.offsets[first] + max_bytes, "right") - 1
+            end = max(first + 1, fitting)
+            yield whole.part(first, end)
+            first = end
+    finally:
+        _release_freed_memory()
+
+
+def _release_freed_memory() -> None:
+    """Spark reuses its Python workers, which would otherwise stay as large as they ever were."""
+    pa.default_memory_pool().release_unused()
+    # This pool is the C library's allocator, which NumPy and the tokenizers use too.
+    pa.system_memory_pool().release_unused()

@@ -9,7 +9,8 @@ from holdfast.operators.skew import broadcast_if_small
 from holdfast.scratch import materialize
 from holdfast.session import default_settings
 
-TEXT_BATCH_BYTES = 4 << 20
+# A batch ends just beyond this size, and the JVM reuses only Arrow buffers of up to 4 MB.
+TEXT_BATCH_BYTES = 2 << 20
 
 _LAST_ID = 2**63 - 1
 

@@ -66,7 +66,6 @@ class Encoder:
         for chunk in chunks(texts):
             first, _, ids = self.pre_tokens(chunk)
             yield from (body + ending for body in Chunk(ids.data, ids.offsets[first]).strings())
-        pa.default_memory_pool().release_unused()
 
     def _look_up(self, pieces: pa.Array) -> pa.ChunkedArray:
         """The ids of distinct pre-tokens, from memory where that is quicker."""

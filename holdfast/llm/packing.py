@@ -16,14 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from holdfast.llm.documents import materialize_in_small_batches
+from holdfast.llm.documents import TEXT_BATCH_BYTES, materialize_in_small_batches
 from holdfast.llm.encoding import ID_TYPE, SharedTokenizer, encodable_text
 
 # The leftovers of this many partitions are merged together, which bounds a merging task's memory.
 MERGED_PARTITIONS = 4
 
 _SEQUENCE_BITS = 32
-_WINDOWS_PER_BATCH = 512
 _PLACED = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -98,6 +97,7 @@ def pack_documents(
         as little-endian 32-bit integers, `sequence_id`, and `offset` within that sequence.
     """
     tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_path)
+    windows_per_batch = max(1, TEXT_BATCH_BYTES // (capacity * ID_TYPE.itemsize))
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
         for batch in batches:
@@ -110,7 +110,7 @@ def pack_documents(
         packer = BestFit(capacity, max_open)
         numbers = _sequence_ids(2 * TaskContext.get().partitionId())
         closed = filter(None, map(packer.place, pieces(batches)))
-        for windows in batched(closed, _WINDOWS_PER_BATCH):
+        for windows in batched(closed, windows_per_batch):
             yield _to_batch(windows, numbers)
         yield _to_batch(packer.open, numbers, is_leftover=True)
 

@@ -3,6 +3,7 @@
 import json
 from functools import cache
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +50,14 @@ def test_forgetting_pre_tokens_changes_no_id(encode, monkeypatch):
         assert ids_of(BYTE_VOCABULARY, [text]) == [encode(text)]
 
 
+def test_freed_memory_is_released_also_if_the_caller_stops_at_the_last_text(monkeypatch):
+    pools = {"default_memory_pool": Mock(), "system_memory_pool": Mock()}
+    for name, pool in pools.items():
+        monkeypatch.setattr(pa, name, Mock(return_value=pool))
+    next(encoder(BYTE_VOCABULARY).encode(pa.array(["the only text"])))
+    assert [pool.release_unused.call_count for pool in pools.values()] == [1, 1]
+
+
 def test_a_tokenizer_whose_words_depend_on_their_position_is_refused(spark, tmp_path):
     definition = json.loads(Path(tokenizer_file(BYTE_VOCABULARY)).read_text(encoding="utf-8"))
     definition["pre_tokenizer"]["add_prefix_space"] = True

@@ -72,6 +72,25 @@ def test_texts_reach_the_encoder_a_few_megabytes_at_a_time(spark, monkeypatch):
     assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
 
 
+def test_pieces_leave_python_in_batches_of_under_four_megabytes(spark, monkeypatch):
+    to_batch = packing._to_batch
+
+    def small_batch(*arguments, **options):
+        batch = to_batch(*arguments, **options)
+        if batch.nbytes >= 4 << 20:
+            raise ValueError(f"a batch of {batch.nbytes} bytes")
+        return batch
+
+    def one_sequence_each(texts, end_id) -> list[bytes]:
+        return [bytes(8192 * ID_TYPE.itemsize)] * len(texts)
+
+    tokenizer = SimpleNamespace(encoder=lambda: SimpleNamespace(encode=one_sequence_each))
+    monkeypatch.setattr(packing, "SharedTokenizer", lambda *_: tokenizer)
+    monkeypatch.setattr(packing, "_to_batch", small_batch)
+    docs = spark.range(200, numPartitions=1).selectExpr("id AS doc_id", "'text' AS text")
+    assert pack(docs, capacity=8192).count() == 200
+
+
 def test_an_empty_table_has_no_pieces(spark):
     assert pack(documents(spark, [])).count() == 0
 

@@ -3,6 +3,8 @@
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from holdfast.llm import decontamination
+from holdfast.llm.chunks import chunks
 from holdfast.scratch import materialize
 from tests.comparison import rows_of
 from tests.llm.corpus import ODD_ROWS, documents, labels, prose, with_clashing_columns
@@ -54,5 +56,18 @@ def test_each_stage_removes_its_own_cases(spark, tmp_path, encode):
     assert n_packed == sum(len(encode(row.text)) + 1 for row in docs.collect())
 
 
+def test_texts_reach_the_benchmark_scan_a_few_megabytes_at_a_time(spark, tmp_path, monkeypatch):
+    def chunks_of_a_small_batch(texts):
+        if texts.nbytes >= 4 << 20:
+            raise ValueError(f"a batch of {texts.nbytes} bytes")
+        return chunks(texts)
+
+    monkeypatch.setattr(decontamination, "chunks", chunks_of_a_small_batch)
+    text = "repeat(format_string('%10d', id), 10000) AS text"
+    docs = spark.range(100, numPartitions=1).selectExpr("id AS doc_id", text)
+    kept = corpus_pipeline.remove_contaminated(spark, docs, data_folder(spark, tmp_path, []))
+    assert kept.count() == 100
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, [])).collect() == []
