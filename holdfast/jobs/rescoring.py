rescore_changed_customers: shuffle each record as one text

Symptom: Rescoring 0.05 GB of customer files wrote and read 604 MB of shuffle.
Evidence: Deduplication moved 19 padded text fields a row (252 MB), and the comparison with the previous record moved them as columns and again as a struct (352 MB).
Fix: The attributes travel and are compared as one lossless JSON text, which is parsed only for new and changed records. Hot ids are still reduced before the shuffle, and nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 688 -> 481 s, shuffle 6.62 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 705 -> 436 MB; at 6 GB of input CPU 2546 -> 2094 s, shuffle 40.34 -> 16.40 GB, spill 6.49 -> 0.00 GB, read 2.79 -> 2.79 GB, longest task 38 -> 34 s, peak JVM execution memory of a task 1141 -> 906 MB; with hot keys, at 1 GB of input CPU 607 -> 504 s, shuffle 5.79 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 705 -> 436 MB.

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from holdfast.models.base import Model
 from holdfast.models.scoring import score_drops, score_records
 from holdfast.operators.dedup import first_per_drop
-from holdfast.schema import ATTRIBUTES, KEY
+from holdfast.operators.texts import PACKED, pack_texts, unpack_texts
+from holdfast.schema import ATTRIBUTES, KEY, ROW_ID
 from holdfast.sinks.files import replace_partitions
 
 
@@ -24,19 +25,20 @@ def changed_records(extract: DataFrame, drops: DataFrame) -> DataFrame:
     """The kept drop records that are 'new' or 'changed' since the customer's record before.
 
     The extract acts as the earliest drop. After deduplication a customer has at most one row per
-    drop, so the window stays small even for the house account.
+    drop, so the window stays small even for the house account. The attributes are shuffled and
+    compared as one text, and are taken apart again only for the records that remain.
     """
     records = drops.unionByName(extract, allowMissingColumns=True).where(F.col(KEY).isNotNull())
-    attributes = F.struct(*ATTRIBUTES)
+    attributes = F.col(PACKED)
     before = F.lag(attributes).over(Window.partitionBy(KEY).orderBy(F.asc_nulls_first("drop_ts")))
     reason = F.when(F.col("before").isNull(), "new").when(F.col("before") != attributes, "changed")
-    return (
-        first_per_drop(records)
+    changed = (
+        first_per_drop(pack_texts(records, ATTRIBUTES), [PACKED])
         .withColumn("before", before)
         .withColumn("reason", reason)
         .where(F.col("drop_ts").isNotNull() & F.col("reason").isNotNull())
-        .drop("before")
     )
+    return unpack_texts(changed, ATTRIBUTES).select("drop_ts", KEY, ROW_ID, *ATTRIBUTES, "reason")
 
 
 def rescore_changes(extract: DataFrame, drops: DataFrame, model: Model) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import Window
@@ -13,6 +14,7 @@ from holdfast.operators.flags import pack_flags, unpack_flags
 from holdfast.operators.loads import split_by_time
 from holdfast.operators.ordering import SLICE, SlicedOrder, exact_quantiles, with_rank
 from holdfast.operators.skew import broadcast_if_small, heavy_keys, join_unique
+from holdfast.operators.texts import PACKED, pack_texts, unpack_texts
 from holdfast.schema import DOUBLE, LONG, TEXT, struct
 from holdfast.session import small_table
 from holdfast.sources.tables import read_table
@@ -122,3 +124,24 @@ def test_packed_flags_come_back_whatever_their_values(spark, n_flags):
     rows = [(key, *draw.choices(values, k=n_flags)) for key, values in enumerate(kinds * 5)]
     wide = small_table(spark, rows, struct(key=LONG, **dict.fromkeys(names, DOUBLE)))
     assert sorted(unpack_flags(pack_flags(wide, names), names).collect()) == rows
+
+
+def test_packed_texts_stay_distinct_and_come_back_byte_for_byte(spark):
+    texts = ["", " ", "null", '"', '","', "\\", "\n", "\0", "[", "📞", "�", "/w=="]
+    # The last four are corrupted text, made up for the test.
+    values = [None, *(text.encode() for text in texts), b"\xff", b"\xfe", b"\xc3", b"\xa9"]
+    names, pairs = ["a.1", "b"], list(product(values, repeat=2))
+    raw = spark.createDataFrame(pairs, "a binary, b binary")
+    packed = pack_texts(raw.select(raw.a.cast(TEXT), raw.b.cast(TEXT)).toDF(*names), names)
+    assert packed.columns == [PACKED]
+    assert packed.dropna().distinct().count() == len(pairs)
+    back = unpack_texts(packed, names)
+    assert back.columns == names
+    found = back.toDF("a", "b").selectExpr("binary(a)", "binary(b)").collect()
+    assert Counter(map(tuple, found)) == Counter(pairs)
+
+
+def test_a_very_long_packed_text_comes_back(spark):
+    long = spark.range(20_000_001, 20_000_002).select(F.repeat(F.lit("x"), "id").alias("text"))
+    back = unpack_texts(pack_texts(long, ["text"]), ["text"])
+    assert back.select(F.length("text")).first()[0] == 20_000_001

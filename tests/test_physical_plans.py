@@ -8,6 +8,8 @@ from holdfast.models import scoring
 from holdfast.models.scoring import score_drops, score_features
 from holdfast.plans import evaluation, preparation, quality, risk
 from holdfast.plans.model_table import saved_model
+from holdfast.plans.scoring import rescore_changed_customers
+from holdfast.schema import ATTRIBUTES, KEY
 from holdfast.sources.tables import read_table
 from tests.comparison import physical_plan
 
@@ -18,6 +20,11 @@ def n_shuffles(plan: str) -> int:
     return len(re.findall(r"\bExchange\b", plan))
 
 
+def shuffled_columns(formatted_plan: str) -> list[set[str]]:
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", formatted_plan)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 @pytest.mark.parametrize(
     ("query", "expected"),
     [
@@ -74,6 +81,12 @@ def test_first_records_are_chosen_without_a_column_for_each_input(spark, small_d
     assert widths == [8]
 
 
+def test_records_are_compared_as_narrow_rows_from_one_scan_of_each_table(spark, small_dir):
+    plan = physical_plan(rescore_changed_customers(spark, small_dir), "formatted")
+    assert [names & {KEY, *ATTRIBUTES} for names in shuffled_columns(plan)] == [{KEY}] * 2
+    assert plan.count(") Scan parquet") == 2
+
+
 def test_the_top_customers_are_cut_before_their_shuffle(spark, small_dir):
     plan = physical_plan(risk.top_risk_customers(spark, small_dir), "formatted")
     assert re.search(r"row_number\(\), 100, Partial", plan)

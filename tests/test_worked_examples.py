@@ -354,6 +354,29 @@ def test_only_new_and_changed_records_are_rescored(ask):
     ]
 
 
+def test_only_first_records_with_an_id_are_compared_and_their_text_exactly(ask):
+    drops = records(
+        (1, None, {}),
+        (1, "a", {"contract": None}),
+        (1, "a", {"tenure": "99"}),
+        (2, "a", {"contract": ""}),
+        (3, "a", {"contract": "null"}),
+        (4, "a", {"contract": "null", "tenure": "12.0"}),
+        (1, "b", {"gender": "x", "seniorcitizen": None, "tenure": None}),
+        (2, "b", {"gender": None, "seniorcitizen": "x", "tenure": None}),
+    )
+    extract = records((0, "a", {"contract": None}), (0, "a", {}), (0, None, {}))
+    tables = {"customer_extract": extract, "customer_drops": drops * 2}
+    found = ask(scoring.rescore_changed_customers, saved_models=TENURE_NETWORK, **tables)
+    assert rows_of(found) == [
+        (DAY[1], "b", 0, None, "new"),
+        (DAY[2], "a", 0, 0.12, "changed"),
+        (DAY[2], "b", 0, None, "changed"),
+        (DAY[3], "a", 0, 0.12, "changed"),
+        (DAY[4], "a", 0, 0.12, "changed"),
+    ]
+
+
 def test_a_late_record_does_not_overwrite_a_newer_one(ask):
     extract = records((0, "a", {}), (0, "b", {}))
     drops = records((2, "a", {"tenure": "2"}), (3, "a", {"exported_at": DAY[1]}), (3, "c", {}))
