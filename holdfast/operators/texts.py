duplicate_key_conflicts: shuffle each record once, as one text

Symptom: Listing the conflicts in 0.04 GB of drops wrote and read 297 MB of shuffle.
Evidence: The window that finds repeated ids moved 19 padded text fields a row (210 MB). The union with the hot ids then lost its partitioning, so two more shuffles followed (47 and 41 MB).
Fix: Each record crosses one shuffle, with its attributes as one lossless JSON text, and ordinary ids are compared in the window's own tasks. Hot ids are still spread over all tasks, and nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 449 -> 332 s, shuffle 2.95 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 294 -> 268 MB; at 6 GB of input CPU 1436 -> 1215 s, shuffle 17.71 -> 7.48 GB, spill 0.00 -> 0.00 GB, read 5.79 -> 5.79 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 436 -> 671 MB; with hot keys, at 1 GB of input CPU 455 -> 390 s, shuffle 2.87 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.90 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 470 -> 302 MB.

@@ -6,7 +6,7 @@ eight. For words such as "Yes" and "No" that is most of the row, and the offsets
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.text import named
@@ -33,9 +33,13 @@ def pack_texts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def unpack_texts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Restore the columns that `pack_texts` replaced, after all others."""
-    packed = F.col(PACKED)
-    texts = F.from_json(packed, "array<string>", _ANY_LENGTH)
-    as_bytes = F.from_json(packed, "bytes array<binary>", _ANY_LENGTH)["bytes"]
-    values = F.when(packed.startswith("["), texts).otherwise(as_bytes.cast("array<string>"))
+    values = packed_values(F.col(PACKED))
     restored = {name: F.col("_values")[at] for at, name in enumerate(names)}
     return rows.withColumn("_values", values).withColumns(restored).drop(PACKED, "_values")
+
+
+def packed_values(packed: Column) -> Column:
+    """The texts in a JSON of `pack_texts`, as an array in the order of their names."""
+    texts = F.from_json(packed, "array<string>", _ANY_LENGTH)
+    as_bytes = F.from_json(packed, "bytes array<binary>", _ANY_LENGTH)["bytes"]
+    return F.when(packed.startswith("["), texts).otherwise(as_bytes.cast("array<string>"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.arrays import names_where
 from holdfast.operators.skew import broadcast_if_small, hot_keys, is_one_of
+from holdfast.operators.texts import PACKED, pack_texts, packed_values, unpack_texts
 from holdfast.schema import ATTRIBUTES, CUSTOMER_COLUMNS, KEY, ROW_ID
 from holdfast.scratch import materialize
 
@@ -12,32 +13,13 @@ from holdfast.scratch import materialize
 def key_conflicts(drops: DataFrame) -> DataFrame:
     """What deduplication discards: ids repeated within a drop, and where their rows disagree.
 
-    Most ids occur once and are dropped early by a window. Hot ids go around that window, and are
-    spread over all tasks by grouping on the whole row first. A column differs when its least and
-    greatest value do, or when only some versions have a value.
+    Each record is shuffled once, with its attributes as one text. Most ids are settled by a
+    window. Hot ids go around that window, so that they do not pile up on one task.
     """
     is_hot = is_one_of(F.col(KEY), hot_keys(drops, KEY))
-    n_with_id = F.count("*").over(Window.partitionBy(KEY, "drop_ts"))
-    repeated = drops.where(~is_hot).withColumn("n", n_with_id).where(F.col("n") > 1).drop("n")
-
-    def differs(name: str) -> Column:
-        partly_null = F.count(name).between(1, F.count("*") - 1)
-        return (F.min(name) != F.max(name)) | partly_null
-
-    return (
-        repeated.unionByName(drops.where(is_hot))
-        .groupBy(KEY, "drop_ts", *ATTRIBUTES)
-        .agg(F.count("*").alias("n_copies"), F.min(ROW_ID).alias(ROW_ID))
-        .groupBy(KEY, "drop_ts")
-        .agg(
-            F.sum("n_copies").alias("n_rows"),
-            F.count("*").alias("n_versions"),
-            F.min(ROW_ID).alias("kept_row_id"),
-            names_where({name: differs(name) for name in ATTRIBUTES}).alias("differing_columns"),
-        )
-        .where(F.col("n_rows") > 1)
-        .select("drop_ts", KEY, "n_rows", "n_versions", "kept_row_id", "differing_columns")
-    )
+    records = pack_texts(drops.select(KEY, "drop_ts", ROW_ID, *ATTRIBUTES), ATTRIBUTES)
+    ordinary = _ordinary_conflicts(records.where(~is_hot))
+    return ordinary.unionByName(_hot_conflicts(records.where(is_hot)))
 
 
 def repeated_drops(drops: DataFrame, row_hash: Column | None = None) -> DataFrame:
@@ -70,6 +52,64 @@ def repeated_drops(drops: DataFrame, row_hash: Column | None = None) -> DataFram
     )
 
 
+def _ordinary_conflicts(records: DataFrame) -> DataFrame:
+    """Sort each id's records, so that copies lie together, and compare each with the one before.
+
+    Most ids occur once and are dropped early. Only records that disagree are taken apart.
+    """
+    in_order = Window.partitionBy(KEY, "drop_ts").orderBy(PACKED)
+    same_id = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    record, before = F.col(PACKED), F.col("before")
+    disagrees = record != before
+    differs = {
+        name: F.bool_or(~F.col("old")[at].eqNullSafe(F.col("new")[at])).over(same_id)
+        for at, name in enumerate(ATTRIBUTES)
+    }
+    repeated = records.withColumns(
+        {"n_rows": F.count("*").over(same_id), "before": F.lag(record).over(in_order)}
+    ).where(F.col("n_rows") > 1)
+    return (
+        repeated.withColumn("is_first", before.isNull())
+        .withColumn("old", F.when(disagrees, packed_values(before)))
+        .withColumn("new", F.when(disagrees, packed_values(record)))
+        .withColumns(
+            {
+                "n_versions": 1 + F.count_if(disagrees).over(same_id),
+                "kept_row_id": F.min(ROW_ID).over(same_id),
+                "differing_columns": names_where(differs),
+            }
+        )
+        .where("is_first")
+        .select("drop_ts", KEY, "n_rows", "n_versions", "kept_row_id", "differing_columns")
+    )
+
+
+def _hot_conflicts(records: DataFrame) -> DataFrame:
+    """Spread each id over all tasks by grouping on the whole record first.
+
+    A column differs when its least and greatest value do, or when only some versions have a value.
+    """
+
+    def differs(name: str) -> Column:
+        partly_null = F.count(name).between(1, F.count("*") - 1)
+        return (F.min(name) != F.max(name)) | partly_null
+
+    versions = records.groupBy(KEY, "drop_ts", PACKED).agg(
+        F.count("*").alias("n_copies"), F.min(ROW_ID).alias(ROW_ID)
+    )
+    return (
+        unpack_texts(versions, ATTRIBUTES)
+        .groupBy(KEY, "drop_ts")
+        .agg(
+            F.sum("n_copies").alias("n_rows"),
+            F.count("*").alias("n_versions"),
+            F.min(ROW_ID).alias("kept_row_id"),
+            names_where({name: differs(name) for name in ATTRIBUTES}).alias("differing_columns"),
+        )
+        .where(F.col("n_rows") > 1)
+    )
+
+
 def _compare(drops: DataFrame, candidates: DataFrame) -> DataFrame:
     """Whether each row of a later drop is as frequent in the earliest one, of the same size."""
     is_earliest = F.col("drop_ts") == F.col("earliest")

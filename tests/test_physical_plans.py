@@ -87,6 +87,14 @@ def test_records_are_compared_as_narrow_rows_from_one_scan_of_each_table(spark,
     assert plan.count(") Scan parquet") == 2
 
 
+def test_conflicts_are_found_with_one_narrow_shuffle_of_each_record(spark, small_dir):
+    conflicts = quality.duplicate_key_conflicts(spark, small_dir)
+    shuffled = shuffled_columns(physical_plan(conflicts, "formatted"))
+    assert [names & {KEY, *ATTRIBUTES} for names in shuffled] == [{KEY}] * 3
+    after_window, window, _ = physical_plan(conflicts).partition("Window")
+    assert window and n_shuffles(after_window) == 0
+
+
 def test_the_top_customers_are_cut_before_their_shuffle(spark, small_dir):
     plan = physical_plan(risk.top_risk_customers(spark, small_dir), "formatted")
     assert re.search(r"row_number\(\), 100, Partial", plan)

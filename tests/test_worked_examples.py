@@ -303,6 +303,24 @@ def test_null_differs_from_text_among_duplicates(ask):
     assert found == [(DAY[1], None, 3, 2, 0, ["gender"])]
 
 
+@pytest.mark.parametrize("n_others", [0, 1000], ids=["hot ids", "rare ids"])
+def test_conflicts_do_not_depend_on_the_share_of_an_id(ask, n_others):
+    drops = records(
+        *[(1, None, {"contract": text}) for text in (None, "", None, "null")],
+        (2, None, {}),
+        (1, "a", {"gender": "x", "seniorcitizen": None}),
+        (1, "a", {"gender": None, "seniorcitizen": "x"}),
+        (1, "b", {"tenure": None}),
+        *[(1, f"other-{number}", {}) for number in range(n_others)],
+    )
+    found = rows_of(ask(quality.duplicate_key_conflicts, customer_drops=[*drops, drops[7]]))
+    assert found == [
+        (DAY[1], None, 4, 3, 0, ["contract"]),
+        (DAY[1], "a", 2, 2, 5, ["gender", "seniorcitizen"]),
+        (DAY[1], "b", 2, 1, 7, []),
+    ]
+
+
 def test_a_group_with_a_missing_indicator_is_not_judged(ask):
     rows = features(
         ("a", {"tenure": 1.5, "contract_one_year": 1}),
